@@ -1,0 +1,16 @@
+"""Projections whose expressions are too costly to repeat."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Like `withColumns` for new columns, but each is evaluated exactly once per row.
+
+    Catalyst pushes a filter below a projection by copying the projected expressions into it, so a
+    parsed document would be parsed again for every test on it. It doesn't do so for a generator.
+    """
+    values = F.struct(*[value.alias(name) for name, value in columns.items()])
+    return rows.select("*", F.inline(F.array(values)))
