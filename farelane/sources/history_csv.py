@@ -11,7 +11,7 @@ import csv
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import parse_decimal
@@ -135,29 +135,24 @@ def read_csv_export(spark: SparkSession, path: str) -> Export:
     if not Files(spark).exists(path):
         raise ExportError(f"The CSV export {path} does not exist.")
     text = spark.read.text(path)
-    paths = sorted(text.inputFiles())
-    # The row number within a block never exceeds its length in bytes, so the sum keeps rising.
-    row_number = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK)
-    located = text.select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
-        (F.col("_metadata.file_block_start") + row_number).alias("offset"),
-    )
-    headers = _first_lines(text)
+    files = materialize(_list_files(text), "csv_files")
+    headers = [row.header for row in files.select("header").distinct().take(2)]
     if len(headers) != 1:
         problem = "its files have different headers" if headers else "it holds no lines"
         raise ExportError(f"Cannot read the CSV export {path}: {problem}.")
-    positions = spark.createDataFrame(list(enumerate(paths)), "position long, file_path string")
+    # A block has no more lines than bytes, so start plus row number rises from block to block.
+    row_number = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK)
+    offset = F.col("_metadata.file_block_start") + row_number
+    lines = text.select("value", "_metadata.file_path", "_metadata.file_name", offset.alias("offset"))
     line_id = F.shiftleft("position", FILE_OFFSET_BITS) + F.col("offset")
-    numbered = lookup_join(located, materialize(positions, "files"), "file_path")
-    return Export(numbered.select(line_id.alias("line_id"), "file_name", "line"), headers[0])
+    numbered = lookup_join(lines, files.drop("header"), "file_path").select(line_id, "file_name", "value")
+    return Export(numbered.toDF(*HISTORY_LINES.names), headers[0])
 
 
-def _first_lines(text: DataFrame) -> list[str]:
-    """Up to two of the distinct first lines of the files: enough to tell whether they agree."""
+def _list_files(text: DataFrame) -> DataFrame:
+    """One row per file that isn't empty: its `file_path`, its `header` and its `position` by name."""
     first_blocks = text.where(F.col("_metadata.file_block_start") == 0).select(
-        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("position")
+        "value", "_metadata.file_path", F.monotonically_increasing_id().alias("row")
     )
-    firsts = first_blocks.groupBy("file_path").agg(F.min_by("value", "position").alias("line"))
-    return [row.line for row in firsts.select("line").distinct().take(2)]
+    files = first_blocks.groupBy("file_path").agg(F.min_by("value", "row").alias("header"))
+    return files.withColumn("position", F.row_number().over(Window.orderBy("file_path")).cast("long"))

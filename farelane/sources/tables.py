@@ -146,10 +146,11 @@ class PartitionedTable:
         if not self.exists():
             self.replace(changes)
             return
-        with cached(changes):
-            touched = self.partitions_of(changes)
-            unchanged = self.read(touched).join(changes, list(key), "left_anti")
-            self.replace_partitions(touched, unchanged.unionByName(changes))
+        # Written down first, so that a stateful stream behind `changes` is evaluated only once.
+        changes = Table(self.spark, f"{self.path}.changes").replace(changes)
+        touched = self.partitions_of(changes)
+        unchanged = self.read(touched).join(changes, list(key), "left_anti")
+        self.replace_partitions(touched, unchanged.unionByName(changes))
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(schema_of(self.schema, **{self._column: TEXT})).parquet(path)
