@@ -6,15 +6,17 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, timedelta
 from typing import Any
 
 from farelane.jobs import Job, all_jobs, summary
 from farelane.plans.history import clean_csv_folder
 from farelane.plans.live_table import empty_table
+from farelane.schemas import INPUT_TABLES
 from farelane.serving import Slicers
 from farelane.session import build_session
 from farelane.sources.history_csv import ExportError
+from farelane.sources.inputs import INPUT_SETTING
 from farelane.sources.tables import Table
 from farelane.streaming.runner import Pace
 
@@ -27,6 +29,14 @@ def build_parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job")
     run.add_argument("job", choices=sorted(all_jobs()), metavar="JOB")
     run.add_argument("--data", required=True, help="folder of input tables")
+    run.add_argument(
+        "--input",
+        type=_input_place,
+        action="append",
+        default=[],
+        metavar="NAME=PLACE",
+        help="read one input table from another Parquet path or a catalog table",
+    )
     run.add_argument("--warehouse", help="folder for tables, checkpoints and models")
     run.add_argument("--output", help="write the result to this new Parquet folder")
     run.add_argument("--cut", type=date.fromisoformat, help="first day held out from training")
@@ -38,6 +48,7 @@ def build_parser() -> argparse.ArgumentParser:
     streams = run.add_argument_group("streams")
     streams.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     streams.add_argument("--files-per-batch", type=int)
+    streams.add_argument("--lookback", type=_hours, metavar="HOURS", help="longest re-send delay")
 
     clean = commands.add_parser("clean-csv", help="clean a folder of raw history CSV files")
     clean.add_argument("input_dir")
@@ -48,12 +59,24 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _input_place(text: str) -> tuple[str, str]:
+    name, _, place = text.partition("=")
+    if name not in INPUT_TABLES or not place:
+        raise argparse.ArgumentTypeError(f"NAME must be one of {', '.join(INPUT_TABLES)}")
+    return name, place
+
+
+def _hours(text: str) -> timedelta:
+    return timedelta(hours=float(text))
+
+
 def job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     """The job's keyword arguments. Raises ValueError for an option that it doesn't take."""
     slicers = Slicers(arguments.first_date, arguments.last_date, arguments.tier, arguments.source)
     pace = Pace(arguments.every, arguments.files_per_batch)
     given = {
         "cut": arguments.cut,
+        "lookback": arguments.lookback,
         "slicers": slicers if slicers != Slicers() else None,
         "pace": pace if pace != Pace() else None,
     }
@@ -93,7 +116,9 @@ def _run(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> None
         options = job_options(job, arguments)
     except ValueError as problem:
         parser.error(str(problem))
-    result = job(build_session(f"farelane {arguments.job}"), arguments.data, **options)
+    inputs = {INPUT_SETTING.format(name): place for name, place in arguments.input}
+    spark = build_session(f"farelane {arguments.job}", settings=inputs)
+    result = job(spark, arguments.data, **options)
     if arguments.output:
         result.write.parquet(arguments.output)
     else:

@@ -38,7 +38,11 @@ MESSAGE_TEMPLATES = {
     "environment": "**Temp:** {temperature}°F\n**Precip:** {precip_intensity}",
     "footer": "📅 {event_time} | ID: {id}",
 }
-FIELD_HEADINGS = {"route": "📍 Route", "trip_info": "🚘 Trip Info", "environment": "🌡️ Environment"}
+FIELD_HEADINGS = {
+    "route": "📍 Route",
+    "trip_info": "🚘 Trip Info",
+    "environment": "🌡️ Environment",
+}
 SHOWN_ID_LENGTH = 8
 
 # Keywords that sort a trigger tag into a group; the first group that matches wins.

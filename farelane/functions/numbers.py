@@ -37,7 +37,8 @@ def parse_decimal(text: Column) -> Column:
     A bare cast would also take '11f', '1.5d', 'Infinity' and hexadecimal numbers.
     """
     number = F.when(text.rlike(DECIMAL_NUMBER), text.try_cast("double"))
-    return F.nullif(F.nullif(number, F.lit(float("inf"))), F.lit(float("-inf")))
+    # This remainder leaves a finite number as it is, and makes an overflowed one NaN.
+    return F.nanvl(number % float("inf"), F.lit(None))
 
 
 def plain_decimal(number: Column) -> Column:

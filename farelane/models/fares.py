@@ -11,46 +11,22 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.times import day_of_week, hour_of_day, midnight
+from farelane.functions.times import midnight
+from farelane.models.features import FEATURES, LEVELS, Encoding, time_features
 from farelane.models.zones import ZoneModel
 from farelane.sources.files import Files
+from farelane.sources.tables import materialize
 
 # Rides before this day train the model; the later ones are held out to test it.
 CUT_DATE = date(2018, 12, 14)
 
-FEATURES = (
-    "distance",
-    "surge_multiplier",
-    "cab_type",
-    "name",
-    "temperature",
-    "precip_intensity",
-    "cluster_id",
-    "hour_of_day",
-    "day_of_week",
-)
-TEXT_FEATURES = ("cab_type", "name")
-NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
-
-TREE_SETTINGS = {
-    "maxIter": 50,
-    "stepSize": 0.3,
-    "maxDepth": 4,
-    "maxBins": 128,
-    "minInstancesPerNode": 5,
-    "seed": 42,
-}
-
-# Every tree level is a pass over the training rows. A task should be long enough to be worth
-# starting, and short enough for its rows to stay in memory.
-MIN_ROWS_PER_TASK = 20_000
-MAX_ROWS_PER_TASK = 1_000_000
-
-
-def time_features() -> dict[str, Column]:
-    """The features that come from `event_time`."""
-    time = F.col("event_time")
-    return {"hour_of_day": hour_of_day(time), "day_of_week": day_of_week(time)}
+TREE_SETTINGS = {"maxIter": 50, "stepSize": 0.3, "maxDepth": 4, "maxBins": LEVELS, "seed": 42}
+MIN_RIDES_PER_LEAF = 5
+
+# Every tree level is a pass over the training examples. A task should be long enough to be worth
+# starting, and short enough for its examples to stay in memory.
+MIN_EXAMPLES_PER_TASK = 15_000
+MAX_EXAMPLES_PER_TASK = 1_000_000
 
 
 def is_before(cut: date) -> Column:
@@ -58,53 +34,6 @@ def is_before(cut: date) -> Column:
     return F.col("event_time") < midnight(cut)
 
 
-@dataclass(frozen=True)
-class Encoding:
-    """Turns features into a vector, whatever is null or new.
-
-    A null number becomes its training mean. Each text feature has its commonest training values as
-    categories 1 to n; category 0 takes null, unseen values, and those too rare for a tree bin.
-    """
-
-    means: dict[str, float]
-    categories: dict[str, list[str]]
-    training_rows: int
-
-    @classmethod
-    def fit(cls, training: DataFrame) -> Encoding:
-        rows, *means = training.agg(F.count("*"), *map(F.avg, NUMERIC_FEATURES)).first()
-        if not rows:
-            raise ValueError("There are no rides to train the fare model on.")
-        # MLlib allows a feature no more categories than there are bins, or rows.
-        room = min(TREE_SETTINGS["maxBins"], rows) - 1
-        categories = {name: _commonest(training, name, room) for name in TEXT_FEATURES}
-        return cls(dict(zip(NUMERIC_FEATURES, (mean or 0.0 for mean in means))), categories, rows)
-
-    def vector(self) -> Column:
-        values = F.array(*[self._encoded(name).cast("double") for name in FEATURES])
-        attributes: dict[str, list[dict]] = {"numeric": [], "nominal": []}
-        for index, name in enumerate(FEATURES):
-            attribute = {"idx": index, "name": name}
-            if self.categories.get(name):
-                attributes["nominal"].append({**attribute, "num_vals": len(self.categories[name]) + 1})
-            else:
-                attributes["numeric"].append(attribute)
-        attributes = {kind: members for kind, members in attributes.items() if members}
-        metadata = {"ml_attr": {"attrs": attributes, "num_attrs": len(FEATURES)}}
-        return array_to_vector(values).alias("features", metadata=metadata)
-
-    def _encoded(self, name: str) -> Column:
-        if name in self.means:
-            return F.coalesce(F.col(name), F.lit(self.means[name]))
-        known = F.lit(self.categories[name]).cast("array<string>")
-        return F.coalesce(F.array_position(known, F.col(name)), F.lit(0))
-
-
-def _commonest(training: DataFrame, feature: str, count: int) -> list[str]:
-    values = training.where(F.col(feature).isNotNull()).groupBy(feature).count()
-    return [row[feature] for row in values.orderBy(F.desc("count"), feature).take(count)]
-
-
 @dataclass(frozen=True)
 class FareModel:
     """Trees with all that they need to price a ride.
@@ -123,20 +52,23 @@ class FareModel:
         """Train on the rows before `cut` of a stored table with `FEATURES` and `price`."""
         training = training.where(is_before(cut))
         encoding = Encoding.fit(training)
-        rows = encoding.training_rows
-        cores = training.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, rows // MIN_ROWS_PER_TASK), math.ceil(rows / MAX_ROWS_PER_TASK))
-        examples = training.select(*FEATURES, "price").repartition(tasks)
-        solver = GBTRegressor(labelCol="price", predictionCol="predicted_price", **TREE_SETTINGS)
-        return cls(solver.fit(examples.select(encoding.vector(), "price")), encoding, zones, cut)
+        # MLlib takes a leaf's least weight as a share, which has to stay below one half.
+        leaf_share = MIN_RIDES_PER_LEAF / (encoding.training_rows + 2 * MIN_RIDES_PER_LEAF)
+        solver = GBTRegressor(
+            featuresCol="_features",
+            labelCol="price",
+            weightCol="rides",
+            predictionCol="predicted_price",
+            minWeightFractionPerNode=leaf_share,
+            **TREE_SETTINGS,
+        )
+        return cls(solver.fit(_weighted_examples(training, encoding)), encoding, zones, cut)
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `predicted_price`, never null, to a table or stream of rides with `lat` and `lon`."""
-        derived = {"cluster_id": self.zones.zone(), **time_features()}
-        features = [derived.get(name, F.col(name)).alias(name) for name in FEATURES]
-        prepared = rides.select(F.struct("*").alias("ride"), *features)
-        scored = self.trees.transform(prepared.select("ride", self.encoding.vector()))
-        return scored.select("ride.*", "predicted_price")
+        numbers = self.encoding.encode({"cluster_id": self.zones.zone(), **time_features()})
+        prepared = rides.withColumn("_features", array_to_vector(F.array(*numbers)))
+        return self.trees.transform(prepared).drop("_features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.trees.write().save(f"{folder}/trees")
@@ -157,18 +89,37 @@ class FareModel:
         )
 
 
+def _weighted_examples(training: DataFrame, encoding: Encoding) -> DataFrame:
+    """One example for all `rides` that are encoded alike, with their mean price.
+
+    Under squared loss that leaves the gain of every split as it is, and the two hundred passes of
+    boosting then take as long as there are distinct examples, however many rides there are. The
+    examples are put in a fixed order, so that the same rides give the same model.
+    """
+    alike = training.select(*encoding.encode(), "price").groupBy(*FEATURES)
+    merged = alike.agg(F.avg("price").alias("price"), F.count("*").alias("rides"))
+    examples = materialize(merged, "examples")
+    count, cores = examples.count(), training.sparkSession.sparkContext.defaultParallelism
+    tasks = max(
+        min(cores, count // MIN_EXAMPLES_PER_TASK), math.ceil(count / MAX_EXAMPLES_PER_TASK)
+    )
+    ordered = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
+    return ordered.select(array_to_vector(F.array(*FEATURES)).alias("_features"), "price", "rides")
+
+
 def feature_importance(spark: SparkSession, folder: str, learning_rate: float) -> DataFrame:
-    """Per feature of a saved model: its splits, their mean loss reduction and mean rows reached."""
+    """Per feature of a saved model: its splits, their mean gain and the mean rides reached."""
     splits = spark.read.parquet(f"{folder}/trees/data").where(F.col("nodeData.leftChild") >= 0)
-    rows_reached = F.col("nodeData.rawCount")
-    # A node's gain is per row, in units of the tree's own target. The first tree fits the price.
+    # A node's statistics start with the summed weight of its examples.
+    rides_reached = F.col("nodeData.impurityStats")[0]
+    # A node's gain is per ride, in units of the tree's own target. The first tree fits the price.
     # Later ones fit twice the residual and are added at rate w, which takes w(1 - w) of their
     # gain off the summed squared error.
     realized = F.when(F.col("treeID") == 0, 1.0).otherwise(learning_rate * (1 - learning_rate))
     used = splits.groupBy(F.col("nodeData.split.featureIndex").alias("id")).agg(
         F.count("*").alias("importance_weight"),
-        F.avg(F.col("nodeData.gain") * rows_reached * realized).alias("importance_gain"),
-        F.avg(rows_reached).alias("importance_cover"),
+        F.avg(F.col("nodeData.gain") * rides_reached * realized).alias("importance_gain"),
+        F.avg(rides_reached).alias("importance_cover"),
     )
     name = F.get(F.lit(list(FEATURES)), F.col("id").cast("int")).alias("feature")
     every_feature = spark.range(len(FEATURES), numPartitions=1).join(used, "id", "left")

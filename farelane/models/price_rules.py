@@ -6,7 +6,7 @@ the fare model's predictions are held against.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import round_cents, whole_cents
@@ -25,7 +25,7 @@ def paid_trips(history: DataFrame) -> DataFrame:
 def fit_price_rules(history: DataFrame) -> DataFrame:
     """The least-squares line of price on distance per name, null where all distances are equal."""
     has_spread = F.min("distance") < F.max("distance")
-    slope = F.when(has_spread, F.try_divide(F.covar_pop("price", "distance"), F.var_pop("distance")))
+    slope = F.when(has_spread, F.regr_slope("price", "distance"))
     lines = (
         paid_trips(history)
         .groupBy("name")
@@ -49,14 +49,17 @@ def with_rule(rides: DataFrame, rules: DataFrame) -> DataFrame:
 
 
 def with_rule_price(rides: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add the rule and the fare that it gives, as `actual_price` and in whole `fare_cents`.
+    """Add the rule and the fare that it gives, as `actual_price` and in whole `fare_cents`."""
+    priced = with_rule(rides, rules).withColumn("fare_cents", fare_cents(F.col("surge_multiplier")))
+    return priced.withColumn("actual_price", F.col("fare_cents") / 100)
+
 
-    Surge raises the distance part only. A ride without distance or surge, or with a distance of
-    zero, has no fare.
+def fare_cents(surge: Column) -> Column:
+    """The fare of a ride `with_rule` at some surge, which raises the distance part only.
+
+    A ride without distance or surge, or with a distance of zero, has no fare.
     """
     miles = F.when(F.col("distance") != 0, F.col("distance"))
     rate = F.coalesce("rate_per_mile", F.lit(DEFAULT_RATE_PER_MILE))
     base = F.coalesce("base_fare", F.lit(DEFAULT_BASE_FARE))
-    fare = base + miles * rate * F.col("surge_multiplier")
-    priced = with_rule(rides, rules).withColumn("fare_cents", whole_cents(fare))
-    return priced.withColumn("actual_price", F.col("fare_cents") / 100)
+    return whole_cents(base + miles * rate * surge)

@@ -9,14 +9,8 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.models.fares import (
-    CUT_DATE,
-    FEATURES,
-    FareModel,
-    feature_importance,
-    is_before,
-    time_features,
-)
+from farelane.models.fares import CUT_DATE, FareModel, feature_importance, is_before
+from farelane.models.features import FEATURES, time_features
 from farelane.models.price_rules import fit_price_rules
 from farelane.models.registry import ModelRegistry, Release
 from farelane.models.zones import ZONE_COUNT, ZoneModel, fit_zones
@@ -53,7 +47,8 @@ class Models:
 
     def training_rows(self, history: DataFrame, cut: date) -> DataFrame:
         """The rides before `cut` that start at a listed place, with the fare model's features."""
-        rides = at_listed_places(history.where(is_before(cut)), self.zoned_locations(), "cluster_id")
+        earlier = history.where(is_before(cut))
+        rides = at_listed_places(earlier, self.zoned_locations(), "cluster_id")
         return rides.withColumns(time_features()).select("price", *FEATURES, "event_time", "source")
 
     def predict_holdout(self, history: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ class Release:
     price_rules: str | None = None
     fare_model: str | None = None
 
+    def folders(self) -> dict[str, str | None]:
+        """The folders by model name, as `ModelRegistry.publish` takes them."""
+        return {name: folder for name, folder in asdict(self).items() if name != "version"}
+
 
 class ModelRegistry:
     """Numbered releases of the models, for one publisher at a time and any number of readers.

@@ -5,9 +5,9 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import product
+from itertools import compress, product
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,11 @@ class ZoneModel:
         axes = zip(("lat", "lon"), self.mean, self.spread)
         return F.array(*[(F.col(axis) - mean) / spread for axis, mean, spread in axes])
 
+    def in_degrees(self, standardized: Sequence[float]) -> Point:
+        """The place of a point in the standardized space."""
+        axes = zip(standardized, self.mean, self.spread)
+        return tuple(float(value * spread + mean) for value, mean, spread in axes)
+
     def zone(self) -> Column:
         """The zone whose centre is nearest to a row's `lat` and `lon`; ties go to the lowest."""
 
@@ -80,7 +85,8 @@ class ZoneModel:
         saved = Files(spark).read_json(f"{folder}/zone_model.json")
         if saved is None:
             raise FileNotFoundError(f"There is no zone model in {folder}.")
-        return cls(tuple(saved["mean"]), tuple(saved["spread"]), tuple(map(tuple, saved["centres"])))
+        centres = tuple(map(tuple, saved["centres"]))
+        return cls(tuple(saved["mean"]), tuple(saved["spread"]), centres)
 
 
 def fit_zones(
@@ -96,25 +102,27 @@ def fit_zones(
         (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
     ).where(F.col("weight") > 0)
 
-    def fit_once(start: tuple[int, int]) -> tuple[int, float, tuple[Point, ...]]:
+    def fit_once(start: tuple[int, int]) -> KMeansModel:
         zones, seed = start
         solver = KMeans(k=zones, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, weightCol="weight")
-        fitted = solver.fit(points)
-        centres = [
-            tuple(float(value) for value in centre * scaling.spread + scaling.mean)
-            for centre, size in zip(fitted.clusterCenters(), fitted.summary.clusterSizes)
-            if size
-        ]
-        return zones - len(centres), fitted.summary.trainingCost, tuple(sorted(centres))
+        return solver.fit(points)
 
     with cached(points):
         if points.isEmpty():
             raise ValueError(f"No location has a positive {weight}.")
         starts = product(zone_counts, range(RESTARTS))
         fits = map_concurrently(locations.sparkSession, fit_once, starts)
-    # The best fit has the fewest empty zones, and then the lowest cost.
-    best_fits = (min(fits[first : first + RESTARTS]) for first in range(0, len(fits), RESTARTS))
-    return [replace(scaling, centres=centres) for _, _, centres in best_fits]
+        per_count = (fits[first : first + RESTARTS] for first in range(0, len(fits), RESTARTS))
+        best = [_best_centres(restarts) for restarts in per_count]
+    in_degrees = (sorted(map(scaling.in_degrees, centres)) for centres in best)
+    return [replace(scaling, centres=tuple(centres)) for centres in in_degrees]
+
+
+def _best_centres(fits: Sequence[KMeansModel]) -> list[Sequence[float]]:
+    """The centres of the fit with the lowest cost, preferring one that leaves no zone empty."""
+    by_cost = sorted(fits, key=lambda fit: fit.summary.trainingCost)
+    best = next((fit for fit in by_cost if all(fit.summary.clusterSizes)), by_cost[0])
+    return list(compress(best.clusterCenters(), best.summary.clusterSizes))
 
 
 def refine_zones(start: ZoneModel, locations: DataFrame, weight: str) -> ZoneModel:

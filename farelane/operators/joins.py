@@ -1,4 +1,4 @@
-"""Joining many rows to a lookup table."""
+"""Joins that broadcast only what is known to be small, and that one hot key can't stall."""
 
 from __future__ import annotations
 
@@ -11,31 +11,53 @@ BROADCAST_LIMIT_BYTES = 16 * 2**20
 MAX_SALTS = 32
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's size estimate. For a stored table it comes from the file sizes."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def source_bytes(rows: DataFrame) -> int:
+    """The whole size of the files, or the cached data, that `rows` are computed from.
+
+    Unlike the optimizer's estimate, it doesn't guess what filters and projections leave over.
+    """
+    sources = rows._jdf.queryExecution().withCachedData().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(int(str(size)) for size in sizes)
 
 
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that one hot key in `facts` can't stall.
+    """An inner, left, semi or anti join of a table or stream of `facts` to a lookup table.
 
     A lookup within `BROADCAST_LIMIT_BYTES` is broadcast, and `facts` isn't shuffled at all. A
     larger one is joined by a shuffle in which each key is salted over several tasks, which
-    adaptive execution splits further where needed. `facts` may be a stream.
+    adaptive execution splits further where needed.
 
-    Pass a stored lookup (see `materialize`), since the estimate for an aggregate is far too high.
+    An aggregate counts as large as its input, so store it first; see `materialize`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lookup_bytes = estimated_bytes(lookup)
+    lookup_bytes = source_bytes(lookup)
     if lookup_bytes <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
     salts = MAX_SALTS
     if not facts.isStreaming:
         # The copies of the lookup shouldn't outweigh the facts.
-        salts = max(2, min(salts, estimated_bytes(facts) // lookup_bytes))
+        salts = max(2, min(salts, source_bytes(facts) // lookup_bytes))
     # Salting by input partition also separates rows that are exact copies of each other.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def narrowed_to(stored: DataFrame, arrivals: DataFrame, key: str) -> DataFrame:
+    """At least the `stored` rows whose key is among the `arrivals`, found without a shuffle.
+
+    Few arrivals pick their rows out during the scan, which spares a later join the shuffle of a
+    whole table. For many arrivals that shuffle is due anyway, and all rows are returned.
+    """
+    if source_bytes(arrivals) > BROADCAST_LIMIT_BYTES:
+        return stored
+    return stored.join(F.broadcast(arrivals.select(key)), key, "left_semi")
+
+
+def without_known_keys(arrivals: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Of `arrivals` with distinct keys, those that `stored` lacks. Its keys may repeat freely."""
+    known = narrowed_to(stored.select(key), arrivals, key).distinct()
+    return arrivals.join(known, key, "left_anti")

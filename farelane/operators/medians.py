@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.projection import scanned_once
+
 # Values in one band differ by less than 0.07%.
 BANDS_PER_DOUBLING = 1024
 # Lifts the logarithm of the smallest double above zero, so that bands order like their values.
@@ -22,7 +24,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     """
     # As a struct, a group that has null keys still joins to itself.
     group = F.struct(F.lit(0).alias("_all"), *keys).alias("_group")
-    counts = (
+    counts = scanned_once(
         rows.where(F.col(value).isNotNull())
         .groupBy(*keys, F.col(value).alias("_value"))
         .agg(F.count("*").alias("_copies"))
@@ -44,7 +46,8 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     candidates = counts.join(middle_bands, ["_group", "_band"]).withColumn("_before", before_value)
     is_lower, is_upper = _holds_middle(F.col("_before"), F.col("_copies"))
     lower, upper = (F.max(F.when(found, F.col("_value"))) for found in (is_lower, is_upper))
-    return candidates.groupBy(*[F.col(f"_group.{key}").alias(key) for key in keys], "value_count").agg(
+    restored_keys = [F.col(f"_group.{key}").alias(key) for key in keys]
+    return candidates.groupBy(*restored_keys, "value_count").agg(
         lower.alias("lower_median"), (lower / 2 + upper / 2).alias("median")
     )
 

@@ -83,7 +83,9 @@ def cluster_quality(
     )
 
 
-def _with_worst_ratio(clusters: DataFrame, label: str, per: Sequence[str], blocks: int) -> DataFrame:
+def _with_worst_ratio(
+    clusters: DataFrame, label: str, per: Sequence[str], blocks: int
+) -> DataFrame:
     """Each cluster scans the others block by block, so no row per pair is ever produced."""
     rivals = clusters.groupBy(*per, F.pmod(F.xxhash64(label), F.lit(blocks)).alias("_block")).agg(
         F.collect_list(F.struct("centre", "scatter")).alias("_rivals")

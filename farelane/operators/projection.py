@@ -1,4 +1,4 @@
-"""Projections whose expressions are too costly to repeat."""
+"""Keeping the optimizer from repeating costly work."""
 
 from __future__ import annotations
 
@@ -7,10 +7,19 @@ from pyspark.sql import functions as F
 
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Like `withColumns` for new columns, but each is evaluated exactly once per row.
+    """Like `withColumns` for new columns, but all columns are evaluated exactly once per row.
 
     Catalyst pushes a filter below a projection by copying the projected expressions into it, so a
     parsed document would be parsed again for every test on it. It doesn't do so for a generator.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select("*", F.inline(F.array(values)))
+
+
+def scanned_once(aggregate: DataFrame) -> DataFrame:
+    """An aggregate for several branches of one query, which then share its scan and its shuffle.
+
+    Spark reuses a shuffle only between identical branches. Passing the rows through a generator
+    keeps each branch's own filters and column choice from reaching the aggregate.
+    """
+    return aggregate.select(F.inline(F.array(F.struct(*aggregate.columns))))

@@ -6,29 +6,61 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.dedupe import fingerprint
+from farelane.operators.joins import lookup_join
+from farelane.sources.tables import materialize
 
+BUCKETS = 2**14
 
-def sample_per_group(rows: DataFrame, group: str, size: int, seed: int = 0) -> DataFrame:
-    """`size` rows of each group, drawn uniformly without replacement; all, if it has fewer.
 
-    Every row gets a random waiting time and the shortest waits win. The randomness is a hash of
-    the row, so neither row order nor partitioning nor a task retry changes the sample. Equal rows
-    would share a hash, so they are counted instead, and only the `size` shortest waits among the
-    copies are generated. Each task passes on at most `size` rows per group.
+def sample_per_group(
+    rows: DataFrame, group: str, size: int, seed: int = 0, buckets: int = BUCKETS
+) -> DataFrame:
+    """`size` rows of each non-null group, or all if it has fewer, with the `group_rows` it has.
+
+    The draw is uniform and without replacement, and equal rows each have their own chance. Its
+    randomness is a hash of the row, so neither row order nor a task retry changes the sample.
+
+    A first pass counts the rows per hash bucket and deals the draws out to the buckets. The second
+    draws within those few buckets, so the bulk of the rows is never shuffled.
     """
-    distinct = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
-    draws = distinct.withColumn("_hash", fingerprint(rows.columns, F.lit(seed))).withColumn(
-        "_copy", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(size)).cast("int")))
-    )
-    wait = F.aggregate(
-        F.sequence(F.lit(1), F.col("_copy")), F.lit(0.0), lambda total, step: total + _gap(step)
+    hashed = rows.withColumn("_hash", fingerprint(rows.columns, F.lit(seed)))
+    hashed = hashed.withColumn("_bucket", F.pmod("_hash", F.lit(buckets)))
+    copies = F.count("*").alias("_copies")
+
+    bucket_sizes = hashed.groupBy(group, "_bucket").agg(copies)
+    bucket_sizes = bucket_sizes.withColumns(
+        {
+            "_hash": F.xxhash64(group, "_bucket", F.lit(seed)),
+            "_quota": F.lit(size),
+            "group_rows": F.sum("_copies").over(Window.partitionBy(group)),
+        }
     )
-    place = F.row_number().over(Window.partitionBy(group).orderBy("_wait", "_hash"))
-    drawn = draws.withColumn("_wait", wait).withColumn("_place", place)
-    return drawn.where(F.col("_place") <= size).select(*rows.columns)
+    dealt = _draw(bucket_sizes, [group]).groupBy(group, "_bucket", "group_rows")
+    quotas = materialize(dealt.agg(F.count("*").alias("_quota")), "quotas")
+
+    candidates = lookup_join(hashed, quotas, [group, "_bucket"])
+    drawn = _draw(candidates.groupBy(*candidates.columns).agg(copies), [group, "_bucket"])
+    return drawn.select(*rows.columns, "group_rows")
+
+
+def _draw(items: DataFrame, urn: list[str]) -> DataFrame:
+    """One row for each of `_quota` draws from every urn, which holds `_copies` of each item.
+
+    Every copy gets a random waiting time, and the shortest waits win. An item's waits are made in
+    ascending order, and only as many of them as could win.
+    """
+
+    def shortest_waits(waiting: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*urn).orderBy("_wait", "_hash"))
+        return waiting.withColumn("_place", place).where(F.col("_place") <= F.col("_quota"))
+
+    contenders = shortest_waits(items.withColumn("_wait", _gap(F.lit(1).cast("long"))))
+    turns = F.explode(F.sequence(F.lit(1).cast("long"), F.least("_copies", "_quota")))
+    wait = F.sum(_gap(F.col("_turn"))).over(Window.partitionBy(*urn, "_hash").orderBy("_turn"))
+    return shortest_waits(contenders.withColumn("_turn", turns).withColumn("_wait", wait))
 
 
-def _gap(step: Column) -> Column:
-    """The time from one copy's turn to the next: exponential, at the rate of those still waiting."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_hash", step), 12) + 0.5) / float(2**52)
-    return -F.log(uniform) / (F.col("_copies") - step + 1)
+def _gap(turn: Column) -> Column:
+    """The time until the next copy's turn: exponential, at the rate of those still waiting."""
+    uniform = (F.shiftrightunsigned(F.xxhash64("_hash", turn), 12) + 0.5) / float(2**52)
+    return -F.log(uniform) / (F.col("_copies") - turn + 1)

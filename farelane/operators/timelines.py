@@ -12,8 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.operators.projection import scanned_once
+
 SLICE_SECONDS = 600
 MINUTES_PER_DAY = 1440
+SECONDS_PER_DAY = 60 * MINUTES_PER_DAY
 
 
 def _slice_of(time: str, seconds: int) -> Column:
@@ -78,9 +81,9 @@ def _merge_neighbours(pieces: DataFrame, key: str, state: str, totals: Sequence[
 
 def with_max_before(
     rows: DataFrame,
-    key: str,
+    key: Sequence[str],
     time: str,
-    ties: Sequence[Column],
+    ties: Sequence[str],
     value: str,
     result: str,
     slice_seconds: int = SLICE_SECONDS,
@@ -88,12 +91,25 @@ def with_max_before(
     """Add the greatest `value` among the key's earlier rows, in order of `time` and `ties`."""
     earlier_rows = (Window.unboundedPreceding, -1)
     sliced = rows.withColumn("_slice", _slice_of(time, slice_seconds))
-    slices = sliced.groupBy(key, "_slice").agg(F.max(value).alias("_greatest"))
-    earlier_slices = Window.partitionBy(key).orderBy("_slice").rowsBetween(*earlier_rows)
-    carried = slices.select(key, "_slice", F.max("_greatest").over(earlier_slices).alias("_carried"))
-    in_slice = Window.partitionBy(key, "_slice").orderBy(time, *ties).rowsBetween(*earlier_rows)
-    greatest = F.greatest("_carried", F.max(value).over(in_slice))
-    return sliced.join(carried, [key, "_slice"]).select(*rows.columns, greatest.alias(result))
+    slices = sliced.groupBy(*key, "_slice").agg(F.max(value).alias("_greatest"))
+    earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(*earlier_rows)
+    carried = slices.withColumn("_greatest", F.max("_greatest").over(earlier_slices))
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(time, *ties).rowsBetween(*earlier_rows)
+    greatest = F.greatest("_greatest", F.max(value).over(in_slice))
+    return sliced.join(carried, [*key, "_slice"]).select(*rows.columns, greatest.alias(result))
+
+
+def gaps(rows: DataFrame, time: str, min_seconds: int) -> DataFrame:
+    """Where neighbouring times lie `min_seconds` or more apart: `gap_start`, `gap_end`, `seconds`.
+
+    No such gap fits inside a slice of that length, so only each slice's first and last time count.
+    """
+    slices = rows.dropna(subset=time).groupBy(_slice_of(time, min_seconds).alias("slot"))
+    spans = scanned_once(slices.agg(F.min(time).alias("gap_end"), F.max(time).alias("last")))
+    linked = with_max_before(spans, [], "gap_end", [], "last", "gap_start", SECONDS_PER_DAY)
+    seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1e6
+    measured = linked.select("gap_start", "gap_end", seconds.alias("seconds"))
+    return measured.where(F.col("seconds") >= min_seconds)
 
 
 def with_trailing_day(minutes: DataFrame, minute: str, totals: Sequence[str]) -> DataFrame:

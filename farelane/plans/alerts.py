@@ -56,13 +56,15 @@ def alert_tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         tags.groupBy("tag")
         .agg(F.sum("rides").alias("rides"))
         .select(
-            *("tag", tag_group(F.col("tag")).alias("tag_group"), "rides"),
+            "tag", tag_group(F.col("tag")).alias("tag_group"), "rides",
             (F.col("rides") / rides.agg(F.count("*")).scalar()).alias("share"),
         )
     )
 
 
-def ride_context_tags(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
+def ride_context_tags(
+    spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING
+) -> DataFrame:
     """The trigger text that each ride's own values call for, whatever its sender wrote."""
     rush_hour = is_rush_hour(F.col("event_time"))
     tags = F.concat_ws(
@@ -73,7 +75,7 @@ def ride_context_tags(spark: SparkSession, data_dir: str, slicers: Slicers = EVE
         distance_tag(),
     )
     return listed_rides(Workspace(spark, data_dir), slicers, "demand_level").select(
-        *("ride_id", "event_time", "source", "demand_level", rush_hour.alias("is_rush_hour")),
+        "ride_id", "event_time", "source", "demand_level", rush_hour.alias("is_rush_hour"),
         weather().alias("weather"),
         F.nullif(tags, F.lit("")).alias("context_tags"),
     )

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.operators.dedupe import first_per_key
-from farelane.operators.joins import lookup_join
+from farelane.operators.joins import without_known_keys
 from farelane.schemas import LIVE_RIDES, RIDE_MESSAGES
 from farelane.sources.messages import PAYLOAD_KEYS, is_accepted, validate
-from farelane.sources.tables import cached
+from farelane.sources.tables import cached, materialize
 from farelane.workspace import Workspace
 
 # Without one of these a ride can't be de-duplicated, placed in time, located or priced.
@@ -39,10 +39,10 @@ def ingest_merge_new_rides(
 
         offered = messages.where(is_accepted()).withColumnRenamed("publish_time", "stored_at")
         offered = offered.select("message_id", *LIVE_RIDES.names)
-        stored_ids = table.read().select("ride_id")
-        known = lookup_join(stored_ids, offered.select("ride_id").distinct(), "ride_id", "left_semi")
         earliest = first_per_key(offered, ["ride_id"], ["stored_at", "message_id"])
-        table.append(earliest.join(known.distinct(), "ride_id", "left_anti"), table.next_batch_id())
+        earliest = materialize(earliest, "backlog")
+
+    table.append(without_known_keys(earliest, table.read(), "ride_id"), table.next_batch_id())
     is_new = F.col("batch_id") != GIVEN_RIDES_BATCH
     return table.read().select(*LIVE_RIDES.names, is_new.alias("is_new"))
 
@@ -100,3 +100,19 @@ def ingest_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         (accepted - stored).alias("duplicate_rides"),
         stored.alias("stored_rides"),
     )
+
+
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why messages are rejected, and since when: the list to take to the senders.
+
+    One row per reason and `faulty_key`, which is a message's first unknown key or else its first
+    key with a bad value. It is null for messages that can't be read at all.
+    """
+    rejected = validate(Workspace(spark, data_dir).read("ride_messages")).where(~is_accepted())
+    faulty_key = F.coalesce(F.get("unknown_keys", 0), "bad_key").alias("faulty_key")
+    return rejected.groupBy("reason", faulty_key).agg(
+        F.count_distinct("message_id").alias("messages"),
+        F.min("publish_time").alias("first_seen"),
+        F.max("publish_time").alias("last_seen"),
+        F.min("message_id").alias("example_message_id"),
+    )

@@ -14,7 +14,14 @@ from farelane.functions.quality import dq_status
 from farelane.functions.times import midnight
 from farelane.operators.enrich import with_service_tier
 from farelane.schemas import NUMBER, TEXT, TIME, WHOLE, schema_of
-from farelane.serving import DASHBOARD, EVERYTHING, Slicers, priced_rides, scored_rides
+from farelane.serving import (
+    DASHBOARD,
+    EVERYTHING,
+    Slicers,
+    dashboard_rows,
+    priced_rides,
+    serving_models,
+)
 from farelane.sources.tables import PartitionedTable, by_day, cached
 from farelane.workspace import Workspace
 
@@ -39,9 +46,11 @@ def dashboard_view(
 ) -> DataFrame:
     """Publish the serving view: live rides with zone, rule price, prediction, error and status.
 
-    It replaces an older view of that name, and stores no rows.
+    It replaces an older view of that name. It stores no rows, so it also shows the rides that are
+    appended later.
     """
-    rides = scored_rides(Workspace(spark, data_dir, warehouse_dir), EVERYTHING)
+    workspace = Workspace(spark, data_dir, warehouse_dir)
+    rides = dashboard_rows(workspace.input("live_rides").read_growing(), serving_models(workspace))
     rides.select(*DASHBOARD.names).createOrReplaceTempView(name)
     return spark.table(name)
 
@@ -54,9 +63,10 @@ def priced_ride_feed(
 ) -> DataFrame:
     """Each live ride with its service tier, rule price and data-quality status; no model needed."""
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    return with_service_tier(priced_rides(workspace, slicers), workspace.read("car_classes")).select(
-        *("ride_id", "event_time", "source", "name", "service_tier", "distance"),
-        *("surge_multiplier", "alert_trigger", "actual_price", dq_status().alias("dq_status")),
+    rides = with_service_tier(priced_rides(workspace, slicers), workspace.read("car_classes"))
+    return rides.select(
+        "ride_id", "event_time", "source", "name", "service_tier", "distance",
+        "surge_multiplier", "alert_trigger", "actual_price", dq_status().alias("dq_status"),
     )
 
 

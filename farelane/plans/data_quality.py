@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.measures import quantile_estimates, ride_count, ride_date
@@ -15,9 +15,11 @@ from farelane.functions.quality import (
     dq_status,
     extended_dq_status,
 )
+from farelane.functions.weather import START_TAGS, weather_severity
 from farelane.models.published import published
 from farelane.operators.joins import lookup_join
 from farelane.operators.medians import exact_medians
+from farelane.operators.timelines import gaps
 from farelane.serving import EVERYTHING, Slicers, listed_rides
 from farelane.sources.tables import materialize
 from farelane.workspace import Workspace
@@ -25,6 +27,7 @@ from farelane.workspace import Workspace
 # A distance is suspect beyond this factor of its route's usual one, in either direction.
 SUSPECT_DISTANCE_FACTOR = 2
 LATE_AFTER_SECONDS = 3600
+NOTABLE_GAP_SECONDS = 600
 
 
 def dq_status_share(spark: SparkSession, data_dir: str, slicers: Slicers = EVERYTHING) -> DataFrame:
@@ -79,7 +82,7 @@ def dimension_miss_audit(
         .select(
             F.explode("lookups").alias("lookup"),
             F.coalesce("source", "name").alias("missed_value"),
-            *("rides", "first_seen", "last_seen"),
+            "rides", "first_seen", "last_seen",
         )
     )
     return lookup_join(values, known, ["lookup", "missed_value"], "left_anti")
@@ -106,7 +109,7 @@ def distance_quality_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
 def trigger_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per distance tag, whether senders set it exactly on the rides whose values deserve it."""
 
-    def agreement(tag: str):
+    def agreement(tag: str) -> Column:
         deserved, carried = F.col("deserved").eqNullSafe(tag), carries(tag)
         return F.struct(
             F.lit(tag).alias("tag"),
@@ -120,6 +123,34 @@ def trigger_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return rides.agg(F.array(*map(agreement, DISTANCE_TAGS)).alias("tags")).select(F.inline("tags"))
 
 
+def weather_tag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the rides that announce a storm or a freeze show that weather in their own readings.
+
+    Such a tag raises the most severe alerts, so a `contradicted` one is a false alarm.
+    """
+
+    def agreement(announced: int, tag: str) -> Column:
+        tagged, measured = carries(tag), F.col("measured")
+        return F.struct(
+            F.lit(tag).alias("tag"),
+            F.count_if(tagged).alias("rides"),
+            F.count_if(tagged & (measured == announced)).alias("confirmed"),
+            F.count_if(tagged & (measured != announced)).alias("contradicted"),
+            F.count_if(tagged & measured.isNull()).alias("unmeasured"),
+        )
+
+    rides = Workspace(spark, data_dir).read("live_rides").withColumn("measured", weather_severity())
+    per_tag = F.array(*[agreement(announced, tag) for announced, tag in START_TAGS.items()])
+    return rides.agg(per_tag.alias("tags")).select(F.inline("tags"))
+
+
+def feed_gaps(
+    spark: SparkSession, data_dir: str, min_seconds: int = NOTABLE_GAP_SECONDS
+) -> DataFrame:
+    """The stretches of `min_seconds` or more for which the feed has no ride: likely outages."""
+    return gaps(Workspace(spark, data_dir).read("live_rides"), "event_time", min_seconds)
+
+
 def route_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live rides under half or over twice their route's median past distance: positioning drift."""
     workspace = Workspace(spark, data_dir)
@@ -136,7 +167,7 @@ def route_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         distance > usual_distance * SUSPECT_DISTANCE_FACTOR, "long"
     )
     return rides.select(
-        *("ride_id", "event_time", *route, "distance", "usual_distance", "history_rides"),
+        "ride_id", "event_time", *route, "distance", "usual_distance", "history_rides",
         finding.alias("finding"),
     ).dropna(subset="finding")
 

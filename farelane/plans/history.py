@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import parse_decimal
 from farelane.functions.times import format_time
 from farelane.operators.dedupe import first_per_key
-from farelane.operators.joins import lookup_join
+from farelane.operators.joins import lookup_join, narrowed_to
 from farelane.operators.projection import computed_once
 from farelane.schemas import HISTORY_LINES, RIDE_HISTORY, TEXT, schema_of
+from farelane.sources.files import Files
 from farelane.sources.history_csv import (
     BROKEN,
     CSV_READ_OPTIONS,
@@ -50,19 +51,21 @@ class CleanedExport:
 def open_export(workspace: Workspace) -> Export:
     """The export in the input folder: CSV files under `history_csv`, or the table of its lines."""
     csv_folder = f"{workspace.data_dir}/history_csv"
-    if workspace.files.exists(csv_folder):
+    if Files(workspace.spark).exists(csv_folder):
         return read_csv_export(workspace.spark, csv_folder)
-    lines = workspace.input_path("history_lines")
-    if not workspace.files.exists(lines):
+    lines = workspace.input("history_lines")
+    if not lines.exists():
         raise ExportError(f"There is no CSV export: neither {csv_folder} nor {lines} exists.")
-    return Export(workspace.read("history_lines"))
+    return Export(lines.read())
 
 
 def with_outcome(lines: DataFrame, outcome: str) -> DataFrame:
+    """Those of an export's typed lines that end in `outcome`."""
     return lines.where(F.col("outcome") == outcome)
 
 
 def quarantine_broken(lines: DataFrame, quarantine: Table) -> None:
+    """Keep the broken lines as they were, with the file and position that they came from."""
     quarantine.replace(with_outcome(lines, BROKEN).select(*HISTORY_LINES.names))
 
 
@@ -114,7 +117,7 @@ def history_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
     outcome = F.col("outcome")
     by_outcome = lines.groupBy("file_name", "outcome").count()
 
-    def lines_that_are(*outcomes: str):
+    def lines_that_are(*outcomes: str) -> Column:
         return F.sum(F.when(outcome.isin(*outcomes), F.col("count")).otherwise(0))
 
     return by_outcome.groupBy("file_name").agg(
@@ -129,11 +132,11 @@ def history_clean_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per required CSV field: how many values are missing or junk, and the range of the numbers."""
-    records = open_export(Workspace(spark, data_dir)).raw_fields().where(F.col("fault").isNull())
+    records = open_export(Workspace(spark, data_dir)).raw_fields()
     fields = list(REQUIRED_FIELDS.values())
     numbers = {f"{name}_value": parse_decimal(F.col(name)) for name in NUMERIC_FIELDS}
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         given = F.count(name)
         if name in NUMERIC_FIELDS:
             value = F.col(f"{name}_value")
@@ -178,18 +181,19 @@ def history_load_merge(
 
 def _merge_by_id(table: PartitionedTable, stored: DataFrame, latest: DataFrame) -> None:
     """Later loads rewrite only the days that gain or lose a row."""
-    matches = lookup_join(stored, latest.select("id"), "id", "left_semi")
     # A row that an earlier load inserted stays 'inserted', however often it is loaded again.
     was_given = F.bool_or(F.col("origin") != "inserted").alias("was_given")
-    replaced = materialize(matches.groupBy("id").agg(was_given), "replaced")
+    stored_ids = narrowed_to(stored, latest, "id").groupBy("id").agg(was_given)
+    replaced = materialize(stored_ids.join(latest, "id", "left_semi"), "replaced")
     origin = F.when(F.col("was_given"), "updated").otherwise("inserted").alias("origin")
-    incoming = lookup_join(latest, replaced, "id", "left").select(*RIDE_HISTORY.names, origin)
+    incoming = latest.join(replaced, "id", "left").select(*RIDE_HISTORY.names, origin)
 
     def merged(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, replaced.select("id"), "id", "left_anti").unionByName(incoming)
 
     if table.exists():
-        days = table.partitions_of(matches) | table.partitions_of(latest)
+        outgoing = lookup_join(stored, replaced.select("id"), "id", "left_semi")
+        days = table.partitions_of(outgoing) | table.partitions_of(latest)
         table.replace_partitions(days, merged(table.read(days)))
     else:
         table.replace(merged(stored))

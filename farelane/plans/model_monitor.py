@@ -9,6 +9,7 @@ from farelane.functions.measures import hour_start, ride_count
 from farelane.functions.quality import accuracy_counts
 from farelane.functions.weather import weather_severity
 from farelane.operators.enrich import with_service_tier
+from farelane.operators.ranking import numbered_top
 from farelane.serving import EVERYTHING, Slicers, scored_rides
 from farelane.workspace import Workspace
 
@@ -113,6 +114,22 @@ def accuracy_by_dq_status(
     )
 
 
+def largest_prediction_errors(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    slicers: Slicers = EVERYTHING,
+    count: int = 20,
+) -> DataFrame:
+    """The rides behind the residual plot's outliers, worst first, with what may explain them."""
+    rides = _comparable_rides(Workspace(spark, data_dir, warehouse_dir), slicers).select(
+        "ride_id", "event_time", "source", "name", "distance", "surge_multiplier", "dq_status",
+        "actual_price", "predicted_price", "abs_error",
+    )
+    worst_first = [F.desc("abs_error"), *map(F.asc_nulls_last, rides.columns)]
+    return numbered_top(rides, worst_first, count, "error_rank")
+
+
 def live_history_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the live mix of classes, places, weather and whole miles is from the history's.
 

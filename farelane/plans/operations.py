@@ -14,6 +14,7 @@ from farelane.functions.weather import weather
 from farelane.models.published import published
 from farelane.operators.enrich import with_service_tier
 from farelane.operators.joins import lookup_join
+from farelane.operators.projection import scanned_once
 from farelane.operators.ranking import numbered_top
 from farelane.serving import EVERYTHING, Slicers, listed_rides, priced_rides
 from farelane.workspace import Workspace
@@ -58,7 +59,7 @@ def revenue_by_source(
     rank = F.rank().over(Window.orderBy(F.desc_nulls_last("revenue"))).cast("long")
     return lookup_join(totals, places, "source").select(
         *places.columns,
-        *("rides", "revenue", "avg_fare"),
+        "rides", "revenue", "avg_fare",
         F.when(F.col("revenue").isNotNull(), rank).alias("revenue_rank"),
     )
 
@@ -91,6 +92,26 @@ def revenue_by_zone(
     )
 
 
+def zone_flows(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    slicers: Slicers = EVERYTHING,
+) -> DataFrame:
+    """Rides and revenue from each operating zone to each other, to see where the cars end up.
+
+    `to_zone` is null for destinations that aren't listed. `share` is of the pickup zone's rides.
+    """
+    workspace = Workspace(spark, data_dir, warehouse_dir)
+    zones = published(workspace, zones=True).zoned_locations().select("location_name", "cluster_id")
+    rides = priced_rides(workspace, slicers)
+    rides = lookup_join(rides, zones.toDF("source", "from_zone"), "source")
+    rides = lookup_join(rides, zones.toDF("destination", "to_zone"), "destination", "left")
+    flows = rides.groupBy("from_zone", "to_zone").agg(ride_count(), revenue().alias("revenue"))
+    departures = F.sum("rides").over(Window.partitionBy("from_zone"))
+    return flows.withColumn("share", F.col("rides") / departures)
+
+
 def tier_price_ladder(
     spark: SparkSession,
     data_dir: str,
@@ -104,13 +125,13 @@ def tier_price_ladder(
         .groupBy("name")
         .agg(ride_count(), F.count("fare_cents").alias("fares"), F.sum("fare_cents").alias("cents"))
     )
-    classes = with_service_tier(per_class, workspace.read("car_classes"))
+    classes = with_service_tier(scanned_once(per_class), workspace.read("car_classes"))
     # A join, not a window: there is no bound on the unlisted names that share one tier.
     tiers = classes.groupBy("service_tier").agg(
         F.try_divide(F.sum("cents"), F.sum("fares") * 100).alias("tier_avg_fare")
     )
     return classes.join(tiers, "service_tier").select(
-        *("name", "service_tier", "rides"),
+        "name", "service_tier", "rides",
         (F.col("cents") / 100).alias("revenue"),
         F.try_divide("cents", F.col("fares") * 100).alias("avg_fare"),
         "tier_avg_fare",

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from farelane.functions.measures import average_surge, quantile_estimates, ride_count
 from farelane.functions.times import is_rush_slot
-from farelane.models.fares import time_features
+from farelane.models.features import time_features
 from farelane.models.price_rules import paid_trips
 from farelane.operators.enrich import with_service_tier
 from farelane.operators.medians import exact_medians
+from farelane.operators.projection import scanned_once
 from farelane.operators.ranking import rank_by_size
 from farelane.operators.sampling import sample_per_group
 from farelane.workspace import Workspace
@@ -32,7 +33,8 @@ def distance_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     A bin includes its lower edge, and the last closed bin also its upper edge.
     """
     distance = F.col("distance")
-    edges_passed = [distance >= edge for edge in DISTANCE_EDGES[:-1]] + [distance > DISTANCE_EDGES[-1]]
+    *opening_edges, closing_edge = DISTANCE_EDGES
+    edges_passed = [distance >= edge for edge in opening_edges] + [distance > closing_edge]
     bin_number = sum(passed.cast("long") for passed in edges_passed).alias("bin_number")
     rides = Workspace(spark, data_dir).read("ride_history").dropna(subset="distance")
     counts = rides.groupBy(bin_number).agg(ride_count())
@@ -73,9 +75,8 @@ def weekly_demand_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def provider_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each provider charged within a tier. `price_index` is 1 at the tier's price per mile."""
     trips = _paid_trips_by_tier(Workspace(spark, data_dir))
-    totals = trips.groupBy("service_tier", "cab_type").agg(
-        ride_count(), F.sum("price").alias("paid"), F.sum("distance").alias("miles")
-    )
+    sums = ride_count(), F.sum("price").alias("paid"), F.sum("distance").alias("miles")
+    totals = scanned_once(trips.groupBy("service_tier", "cab_type").agg(*sums))
     tiers = totals.groupBy("service_tier").agg((F.sum("paid") / F.sum("miles")).alias("tier_rate"))
     medians = exact_medians(trips, ["service_tier", "cab_type"], "price").select(
         F.struct("service_tier", "cab_type").alias("provider"), "median"
@@ -85,7 +86,7 @@ def provider_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
         totals.join(tiers, "service_tier")
         .join(medians, F.struct("service_tier", "cab_type") == F.col("provider"))
         .select(
-            *("service_tier", "cab_type", "rides"),
+            "service_tier", "cab_type", "rides",
             (F.col("paid") / F.col("rides")).alias("avg_price"),
             F.col("median").alias("median_price"),
             per_mile.alias("price_per_mile"),
@@ -117,6 +118,5 @@ def tier_scatter_sample(
     """An even, repeatable sample of past rides from each tier, for the price-by-distance plot."""
     shown = ("id", "event_time", "name", "distance", "surge_multiplier", "price")
     trips = _paid_trips_by_tier(Workspace(spark, data_dir)).select("service_tier", *shown)
-    tier_sizes = trips.groupBy("service_tier").agg(F.count("*").alias("tier_rides"))
     sample = sample_per_group(trips, "service_tier", size)
-    return sample.join(tier_sizes, "service_tier").select("service_tier", "tier_rides", *shown)
+    return sample.select("service_tier", F.col("group_rows").alias("tier_rides"), *shown)

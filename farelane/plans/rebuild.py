@@ -40,8 +40,8 @@ def batch_layer_rebuild(
     predicted = with_rule(models.predict_holdout(history), models.price_rules())
     holdout = workspace.table("holdout_predictions").replace(
         at_listed_places(predicted, models.zoned_locations(), "cluster_id").select(
-            *("line_id", "id", "event_time", "source", "name", "price"),
-            *("rate_per_mile", "base_fare", "cluster_id", "predicted_price"),
+            "line_id", "id", "event_time", "source", "name", "price",
+            "rate_per_mile", "base_fare", "cluster_id", "predicted_price",
         )
     )
     workspace.table("holdout_report").replace(holdout_figures(holdout))

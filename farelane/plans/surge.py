@@ -9,6 +9,7 @@ from farelane.functions.measures import (
     average_surge,
     high_surge_rides,
     hour_start,
+    revenue,
     ride_count,
     ride_date,
     surge_extremes,
@@ -16,8 +17,10 @@ from farelane.functions.measures import (
 from farelane.functions.quality import SURGE_RANGE
 from farelane.functions.times import is_rush_hour
 from farelane.functions.weather import weather_name, weather_severity
+from farelane.models.price_rules import fare_cents
+from farelane.operators.enrich import with_service_tier
 from farelane.operators.timelines import with_trailing_day
-from farelane.serving import EVERYTHING, Slicers, listed_rides
+from farelane.serving import EVERYTHING, Slicers, listed_rides, priced_rides
 from farelane.workspace import Workspace
 
 
@@ -40,8 +43,8 @@ def surge_heartbeat(spark: SparkSession, data_dir: str, slicers: Slicers = EVERY
         .agg(ride_count(), F.sum("surge_multiplier").alias("surge"), *surge_extremes())
     )
     return with_trailing_day(minutes, "minute_start", ["rides", "surge"]).select(
-        *("minute_start", "rides", (F.col("surge") / F.col("rides")).alias("avg_surge")),
-        *("min_surge", "max_surge", (F.col("surge_24h") / F.col("rides_24h")).alias("trend_24h")),
+        "minute_start", "rides", (F.col("surge") / F.col("rides")).alias("avg_surge"),
+        "min_surge", "max_surge", (F.col("surge_24h") / F.col("rides_24h")).alias("trend_24h"),
     )
 
 
@@ -64,8 +67,8 @@ def surge_driver_breakdown(
     overall = F.sum("surge").over(everything) / F.sum("rides").over(everything)
     mean = F.col("surge") / F.col("rides")
     return situations.select(
-        *("is_rush_hour", "demand_level", weather_name(F.col("weather")).alias("weather"), "rides"),
-        *(mean.alias("avg_surge"), "high_surge_rides", F.try_divide(mean, overall).alias("lift")),
+        "is_rush_hour", "demand_level", weather_name(F.col("weather")).alias("weather"), "rides",
+        mean.alias("avg_surge"), "high_surge_rides", F.try_divide(mean, overall).alias("lift"),
     )
 
 
@@ -81,3 +84,29 @@ def surge_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(surge > highest).alias("above_range"),
         *surge_extremes(),
     )
+
+
+def surge_revenue_uplift(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    slicers: Slicers = EVERYTHING,
+) -> DataFrame:
+    """What surge pricing earns in each service tier, in and outside the rush hours.
+
+    `uplift` is the revenue beyond what the same rides would have cost at a surge of 1.
+    """
+    workspace = Workspace(spark, data_dir, warehouse_dir)
+    rides = priced_rides(workspace, slicers).dropna(subset="fare_cents")
+    uplift_cents = F.sum(F.col("fare_cents") - fare_cents(surge=F.lit(1.0)))
+    return (
+        with_service_tier(rides, workspace.read("car_classes"))
+        .groupBy("service_tier", is_rush_hour(F.col("event_time")).alias("is_rush_hour"))
+        .agg(
+            F.count("*").alias("priced_rides"),
+            F.count_if(F.col("surge_multiplier") > 1).alias("surged_rides"),
+            revenue().alias("revenue"),
+            (uplift_cents / 100).alias("uplift"),
+            F.try_divide(uplift_cents, F.sum("fare_cents")).alias("uplift_share"),
+        )
+    )

@@ -45,8 +45,8 @@ def fare_model_train(
     folder = build_fare_model(workspace.registry, zones, history, training_table, cut)
     models = Models(spark, workspace.registry.publish(fare_model=folder))
     return models.predict_holdout(history).select(
-        *("id", "event_time", "source", "cab_type", "name", "distance", "surge_multiplier"),
-        *("temperature", "precip_intensity", "price", "predicted_price"),
+        "id", "event_time", "source", "cab_type", "name", "distance", "surge_multiplier",
+        "temperature", "precip_intensity", "price", "predicted_price",
     )
 
 
@@ -60,9 +60,10 @@ def fare_model_evaluate(
 ) -> DataFrame:
     """The usual regression metrics of the saved fare model on the held-out rides."""
     predictions = _holdout_predictions(Workspace(spark, data_dir, warehouse_dir))
-    return regression_metrics(materialize(predictions, "holdout"), "price", "predicted_price").select(
-        *("test_rows", "price_variance", "mean_absolute_error", "mean_squared_error"),
-        *("median_absolute_error", "mean_squared_log_error", "r2_score", "explained_variance"),
+    metrics = regression_metrics(materialize(predictions, "holdout"), "price", "predicted_price")
+    return metrics.select(
+        "test_rows", "price_variance", "mean_absolute_error", "mean_squared_error",
+        "median_absolute_error", "mean_squared_log_error", "r2_score", "explained_variance",
     )
 
 
@@ -167,6 +168,6 @@ def time_split_report(spark: SparkSession, data_dir: str, cut: date = CUT_DATE)
     per_split = ids.agg(F.array(*id_counts).alias("splits")).select(F.inline("splits"))
     share = F.col("rides") / F.sum("rides").over(Window.partitionBy())
     return sizes.join(per_split, "split_name").select(
-        *("split_name", "rides", share.alias("share"), "first_time", "last_time", "avg_price"),
-        *("distinct_ids", "leaked_ids"),
+        "split_name", "rides", share.alias("share"), "first_time", "last_time", "avg_price",
+        "distinct_ids", "leaked_ids",
     )

@@ -32,7 +32,7 @@ def _spells(workspace: Workspace) -> DataFrame:
 def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place's spells of unchanged weather, with their length, demand and surge."""
     return _spells(Workspace(spark, data_dir)).select(
-        *("source", "first_time", "last_time", "next_time"),
+        "source", "first_time", "last_time", "next_time",
         weather_name(F.col("severity")).alias("weather"),
         "rides",
         F.try_divide("surge_sum", "surge_count").alias("avg_surge"),

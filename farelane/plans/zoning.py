@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farelane.models.published import Models, build_zones, published
@@ -51,8 +51,8 @@ def zone_count_sweep(
         .agg(F.sort_array(F.collect_list("members")).alias("zones"))
     )
     k = F.substring_index("model_name", "=", -1).cast("long").alias("k")
-    scored = zones.select("model_name", k, "zones").join(score_zones(models, locations), "model_name")
-    return scored.orderBy("model_name")
+    scores = score_zones(models, locations)
+    return zones.select("model_name", k, "zones").join(scores, "model_name").orderBy("model_name")
 
 
 def zone_model_build(
@@ -70,16 +70,20 @@ def zone_model_build(
 def zone_model_evaluate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Check how well the saved zones fit the current location list, and where each one lies.
+    """Check how well the saved zones fit the listed places, and how evenly they share demand.
 
-    One row per zone. A high `worst_ratio` marks a zone that blurs into a neighbour.
+    One row per zone. A high `worst_ratio` marks a zone that blurs into a neighbour, and a high
+    `ride_share` one that carries too much of the live demand.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     model = published(workspace, zones=True).zone_model()
-    points = model.assign(workspace.read("locations")).withColumn("point", model.standardized())
-    centres = points.select("cluster_id", "centre_lat", "centre_lon").distinct()
+    demand = _demand_per_location(workspace.read("locations"), workspace.read("live_rides"))
+    points = model.assign(demand).withColumn("point", model.standardized())
+    zones = points.groupBy("cluster_id", "centre_lat", "centre_lon")
+    share = F.try_divide("rides", F.sum("rides").over(Window.partitionBy()))
+    loads = zones.agg(F.sum("rides").alias("rides")).withColumn("ride_share", share)
     quality = cluster_quality(points, "cluster_id", "point", dimensions=2)
-    return centres.join(quality.withColumnRenamed("points", "locations"), "cluster_id")
+    return loads.join(quality.withColumnRenamed("points", "locations"), "cluster_id")
 
 
 def _saved_model_scores(models: Models) -> DataFrame:
@@ -87,14 +91,16 @@ def _saved_model_scores(models: Models) -> DataFrame:
 
 
 def demand_weighted_zones(spark: SparkSession, data_dir: str, zones: int = ZONE_COUNT) -> DataFrame:
-    """Zones in which each place weighs as much as its past rides, so busy places pull the centres."""
+    """Zones in which a place weighs as much as its past rides, so busy places pull the centres."""
     workspace = Workspace(spark, data_dir)
     demand = _demand_per_location(workspace.read("locations"), workspace.read("ride_history"))
     (model,) = fit_zones(demand, [zones], weight="rides")
     return model.assign(demand).select(*DEMAND_ZONE_COLUMNS)
 
 
-def zone_refresh_from_hubs(spark: SparkSession, data_dir: str, zones: int = ZONE_COUNT) -> DataFrame:
+def zone_refresh_from_hubs(
+    spark: SparkSession, data_dir: str, zones: int = ZONE_COUNT
+) -> DataFrame:
     """Redraw the zones from live demand. Zone n grows from the n-th busiest place.
 
     There is no random start, so the same demand always gives the same zones and ids.
@@ -111,7 +117,8 @@ def zone_refresh_from_hubs(spark: SparkSession, data_dir: str, zones: int = ZONE
 def _demand_per_location(locations: DataFrame, rides: DataFrame) -> DataFrame:
     """Each location with its number of `rides`. Stored, so that clustering rereads no rides."""
     counts = rides.groupBy(F.col("source").alias("location_name")).agg(F.count("*").alias("rides"))
-    return materialize(locations.join(counts, "location_name", "left").fillna({"rides": 0}), "demand")
+    demand = locations.join(counts, "location_name", "left").fillna({"rides": 0})
+    return materialize(demand, "demand")
 
 
 def cluster_quality_given_labels(

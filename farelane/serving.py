@@ -5,13 +5,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import plain_decimal, round_cents
 from farelane.functions.quality import accuracy_status, dq_status
 from farelane.functions.times import midnight
-from farelane.models.fares import time_features
+from farelane.models.features import time_features
 from farelane.models.price_rules import with_rule_price
 from farelane.models.published import Models, published
 from farelane.operators.enrich import at_listed_places, with_service_tier
@@ -73,30 +73,29 @@ class Slicers:
 EVERYTHING = Slicers()
 
 
-def dashboard_rows(rides: DataFrame, models: Models) -> DataFrame:
-    """A table or stream of rides with the columns of `DASHBOARD`; nothing is shuffled.
+def score(rides: DataFrame, models: Models, *place_details: Column) -> DataFrame:
+    """Add zone, rule price, prediction, error and statuses to a table or stream of rides.
 
-    Rides without a time or a listed pickup place drop out. `mape` is one ride's absolute error as
-    a fraction of its rule price.
+    Nothing is shuffled. Rides without a time or a listed pickup place drop out. `mape` is one
+    ride's absolute error as a fraction of its rule price.
     """
-    coordinates = F.concat_ws(",", plain_decimal(F.col("lat")), plain_decimal(F.col("lon")))
-    place_details = ("lat", "lon", "cluster_id", coordinates.alias("coordinates"))
-    located = at_listed_places(rides, models.zoned_locations(), *place_details)
+    places = models.zoned_locations()
+    located = at_listed_places(rides, places, "lat", "lon", "cluster_id", *place_details)
     predicted = models.fare_model().predict(with_rule_price(located, models.price_rules()))
     return (
         predicted.withColumn("predicted_price", round_cents(F.col("predicted_price")))
         .withColumn("abs_error", F.abs(F.col("actual_price") - F.col("predicted_price")))
         .withColumn("mape", F.try_divide("abs_error", "actual_price"))
-        .withColumns(
-            {
-                **time_features(),
-                "dq_status": dq_status(),
-                "accuracy_status": accuracy_status(F.col("mape")),
-            }
-        )
+        .withColumns({"dq_status": dq_status(), "accuracy_status": accuracy_status(F.col("mape"))})
     )
 
 
+def dashboard_rows(rides: DataFrame, models: Models) -> DataFrame:
+    """`score`, completed to all columns of `DASHBOARD`."""
+    coordinates = F.concat_ws(",", F.transform(F.array("lat", "lon"), plain_decimal))
+    return score(rides, models, coordinates.alias("coordinates")).withColumns(time_features())
+
+
 def listed_rides(workspace: Workspace, slicers: Slicers, *place_details: str) -> DataFrame:
     """The selected live rides that a dashboard shows: those with a time and a listed source."""
     rides = slicers.apply(workspace.read("live_rides"), workspace)
@@ -110,6 +109,11 @@ def priced_rides(workspace: Workspace, slicers: Slicers) -> DataFrame:
 
 
 def scored_rides(workspace: Workspace, slicers: Slicers) -> DataFrame:
-    """The `dashboard_rows` of the selected live rides."""
-    models = published(workspace, price_rules=True, fare_model=True)
-    return dashboard_rows(slicers.apply(workspace.read("live_rides"), workspace), models)
+    """The selected live rides, with all that `score` adds."""
+    rides = slicers.apply(workspace.read("live_rides"), workspace)
+    return score(rides, serving_models(workspace))
+
+
+def serving_models(workspace: Workspace) -> Models:
+    """The published zones, price rules and fare model; any that is missing is built first."""
+    return published(workspace, zones=True, price_rules=True, fare_model=True)

@@ -20,6 +20,13 @@ JOB_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# Settings that only take effect when a session starts.
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every column makes building a plan several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     app_name: str = "farelane",
@@ -27,7 +34,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or join a session. Without `master`, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
     if master:
         builder = builder.master(master)
     return prepare(builder.config(map=dict(settings or {})).getOrCreate())
@@ -53,16 +60,23 @@ def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iter
             spark.conf.set(key, value)
 
 
-def application_folder(spark: SparkSession) -> str:
-    """This application's own folder inside the cluster's shared `spark.checkpoint.dir`."""
+def shared_folder(spark: SparkSession) -> str:
+    """The cluster's `spark.checkpoint.dir`. Only a local session may do without the setting.
+
+    It also becomes the context's checkpoint folder, where MLlib cuts the lineage of a training run.
+    """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not context.getCheckpointDir():
+        if not named and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="farelane-"))
-        shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/farelane-{context.applicationId}"
+        context.setCheckpointDir(named or tempfile.mkdtemp(prefix="farelane-"))
+    return (named or context.getCheckpointDir()).rstrip("/")
+
+
+def application_folder(spark: SparkSession) -> str:
+    """This application's own part of the `shared_folder`."""
+    return f"{shared_folder(spark)}/farelane-{spark.sparkContext.applicationId}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -13,7 +13,8 @@ class Files:
     """Listing, and reading or writing the small JSON notes that sit beside tables and models."""
 
     def __init__(self, spark: SparkSession):
-        self._path_of = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._path_of = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._settings = spark._jsparkSession.sessionState().newHadoopConf()
 
     def _locate(self, path: str):
@@ -28,15 +29,30 @@ class Files:
         system, located = self._locate(path)
         return system.isDirectory(located)
 
+    def is_plain_folder(self, path: str) -> bool:
+        """Whether `path` is a folder without partitions, and without a streaming sink's log."""
+        return self.is_folder(path) and not self.glob(f"{path}/{{*=*,_spark_metadata}}")
+
+    def qualified(self, path: str) -> str:
+        """The absolute path, with its file system's scheme."""
+        system, located = self._locate(path)
+        return system.makeQualified(located).toString()
+
     def glob(self, pattern: str) -> list[str]:
+        """The matching paths. They leave the JVM as one text, however many there are."""
         system, located = self._locate(pattern)
-        return [status.getPath().toString() for status in system.globStatus(located) or []]
+        found = system.globStatus(located)
+        if not found:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        listing = getattr(self._jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return listing.split("\n")
 
-    def fingerprint(self, *paths: str) -> str:
-        """A short text that changes when files are added to or replaced under the paths."""
-        facts: list[Any] = list(paths)
-        for path in filter(self.exists, paths):
-            system, located = self._locate(path)
+    def fingerprint(self, path: str) -> str:
+        """A short text that changes when files are added to or replaced under the path."""
+        system, located = self._locate(path)
+        facts: list[Any] = [path]
+        if system.exists(located):
             summary = system.getContentSummary(located)
             changed = system.getFileStatus(located).getModificationTime()
             facts += [summary.getFileCount(), summary.getLength(), changed]

@@ -30,8 +30,8 @@ STANDARD_HEADER = (
 
 # Exact, case-sensitive words that mark a missing value.
 NULL_WORDS = (
-    *("", "NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "-NaN", "-nan", "<NA>"),
-    *("#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"),
+    "", "NA", "N/A", "n/a", "null", "NULL", "None", "NaN", "nan", "-NaN", "-nan", "<NA>",
+    "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
 # History columns whose CSV field is spelled differently.
@@ -43,6 +43,8 @@ NUMERIC_FIELDS = [
 
 FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 WELL_QUOTED_LINE = rf"\A{FIELD}(?:,{FIELD})*+\z"
+# A comma and the field after it, of which the part inside any enclosing quotes is captured.
+NEXT_FIELD_CONTENT = r',"?+((?<=")(?:[^"]++|"")*+|[^",]*+)"?+'
 
 # What becomes of a line.
 SKIPPED, BROKEN, DROPPED, KEPT = "skipped", "broken", "dropped", "kept"
@@ -81,25 +83,9 @@ class Export:
         return next(csv.reader([self.header.lstrip("\ufeff")]), [])
 
     def raw_fields(self) -> DataFrame:
-        """Every line, with the unquoted text of each required field and a `fault`.
-
-        Absent fields and null words are null. `fault` is SKIPPED for empty and header lines,
-        BROKEN for bad quoting or surplus fields, and otherwise null.
-        """
-        line, fields = F.col("line"), F.col("_fields")
-        quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({FIELD})"))
-        split = F.when(~line.contains('"'), F.split(line, ",")).when(
-            line.rlike(WELL_QUOTED_LINE), quoted_fields
-        )
-        fault = F.when(line.isin("", self.header), SKIPPED).when(
-            fields.isNull() | (F.size(fields) > len(self.field_names)), BROKEN
-        )
-        texts = [
-            _field_text(F.get(fields, self.field_names.index(name))).alias(name)
-            for name in REQUIRED_FIELDS.values()
-        ]
-        with_fields = computed_once(self.lines, _fields=split)
-        return with_fields.select(*HISTORY_LINES.names, fault.alias("fault"), *texts)
+        """The text of each required field in the good lines; null if absent or a null word."""
+        texts = [self._text(name).alias(name) for name in REQUIRED_FIELDS.values()]
+        return self._split().where(F.col("fault").isNull()).select(*texts)
 
     def typed(self) -> DataFrame:
         """Every line, with the history's columns and its `outcome`.
@@ -108,26 +94,42 @@ class Export:
         text of a `line` is retained only where it is BROKEN.
         """
         values = {
-            column: parse_decimal(F.col(field)) if field in NUMERIC_FIELDS else F.col(field)
-            for column, field in REQUIRED_FIELDS.items()
+            column: parse_decimal(self._field(name)) if name in NUMERIC_FIELDS else self._text(name)
+            for column, name in REQUIRED_FIELDS.items()
         }
-        values["event_time"] = from_epoch(values["event_time"])
+        typed = self._split().withColumns(values)
         priced = F.when(F.col("price").isNull(), DROPPED).otherwise(KEPT)
-        typed = self.raw_fields().select(
-            "line_id",
-            "file_name",
-            F.when(F.col("fault") == BROKEN, F.col("line")).alias("line"),
-            "fault",
-            *[value.alias(column) for column, value in values.items()],
-        )
-        return typed.withColumn("outcome", F.coalesce("fault", priced)).drop("fault")
+        derived = {
+            "line": F.when(F.col("fault") == BROKEN, F.col("line")),
+            "event_time": from_epoch(F.col("event_time")),
+            "outcome": F.coalesce("fault", priced),
+        }
+        return typed.withColumns(derived).drop("fields", "fault")
 
+    def _split(self) -> DataFrame:
+        """Add each line's `fields` and its `fault`, which is null for a good line.
 
-def _field_text(field: Column) -> Column:
-    inside_quotes = F.substr(field, F.lit(2), F.length(field) - 2)
-    unquoted = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
-    text = F.when(field.startswith('"'), unquoted).otherwise(field)
-    return F.when(~text.isin(*NULL_WORDS), text)
+        Empty and header lines are SKIPPED; bad quoting or surplus fields make a line BROKEN.
+        """
+        line, fields = F.col("line"), F.col("fields")
+        contents = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(NEXT_FIELD_CONTENT))
+        split = F.when(~line.contains('"'), F.split(line, ","))
+        split = split.when(line.rlike(WELL_QUOTED_LINE), contents)
+        is_broken = fields.isNull() | (F.size(fields) > len(self.field_names))
+        fault = F.when(line.isin("", self.header), SKIPPED).when(is_broken, BROKEN)
+        return computed_once(self.lines, fields=split).withColumn("fault", fault)
+
+    def _field(self, name: str) -> Column:
+        return F.get("fields", self.field_names.index(name))
+
+    def _text(self, name: str) -> Column:
+        field = self._field(name)
+        is_given = ~F.array_contains(self._null_words, field)
+        return F.when(is_given, F.replace(field, F.lit('""'), F.lit('"')))
+
+    @cached_property
+    def _null_words(self) -> Column:
+        return F.lit(list(NULL_WORDS))
 
 
 def read_csv_export(spark: SparkSession, path: str) -> Export:
@@ -142,17 +144,19 @@ def read_csv_export(spark: SparkSession, path: str) -> Export:
         raise ExportError(f"Cannot read the CSV export {path}: {problem}.")
     # A block has no more lines than bytes, so start plus row number rises from block to block.
     row_number = F.monotonically_increasing_id().bitwiseAND(ROW_IN_PARTITION_MASK)
-    offset = F.col("_metadata.file_block_start") + row_number
-    lines = text.select("value", "_metadata.file_path", "_metadata.file_name", offset.alias("offset"))
+    offset = (F.col("_metadata.file_block_start") + row_number).alias("offset")
+    lines = text.select("value", "_metadata.file_path", "_metadata.file_name", offset)
     line_id = F.shiftleft("position", FILE_OFFSET_BITS) + F.col("offset")
-    numbered = lookup_join(lines, files.drop("header"), "file_path").select(line_id, "file_name", "value")
-    return Export(numbered.toDF(*HISTORY_LINES.names), headers[0])
+    placed = lookup_join(lines, files.drop("header"), "file_path")
+    numbered = placed.select(line_id, "file_name", "value").toDF(*HISTORY_LINES.names)
+    return Export(numbered, headers[0])
 
 
 def _list_files(text: DataFrame) -> DataFrame:
-    """One row per file that isn't empty: its `file_path`, its `header` and its `position` by name."""
+    """One row per file that isn't empty: its `file_path`, `header` and `position` by name."""
     first_blocks = text.where(F.col("_metadata.file_block_start") == 0).select(
         "value", "_metadata.file_path", F.monotonically_increasing_id().alias("row")
     )
     files = first_blocks.groupBy("file_path").agg(F.min_by("value", "row").alias("header"))
-    return files.withColumn("position", F.row_number().over(Window.orderBy("file_path")).cast("long"))
+    position = F.row_number().over(Window.orderBy("file_path"))
+    return files.withColumn("position", position.cast("long"))

@@ -12,8 +12,7 @@ absent or null, and no others are allowed:
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
+from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +33,12 @@ MALFORMED_JSON = "malformed_json"
 UNKNOWN_FIELD = "unknown_field"
 BAD_VALUE = "bad_value"
 
+# The JVM tests a spelled-out character class several times faster than one made of ranges.
+BASE64_TEXT = rf"\A[{ascii_letters}{digits}+/]*+={{0,2}}\z"
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# How a JSON value other than a string or null looks once it has been read as text.
+LIKE_OTHER_JSON = r'\A(?:[\[{"]|(?:true|false|-?[0-9][0-9.eE+-]*+)\z)'
+
 # Kafka offsets take the low bits of a message id, and the partition the bits above them.
 KAFKA_OFFSET_BITS = 48
 
@@ -42,43 +47,31 @@ def validate(messages: DataFrame) -> DataFrame:
     """Judge each message of a table or stream. No body, however bad, raises an error.
 
     Adds the ride's columns, the `reason` for a rejection (null if accepted), the sorted
-    `unknown_keys`, and `values_fit`, which tells whether all known keys have proper values.
+    `unknown_keys`, and `bad_key`, the first known key whose value has the wrong form.
     """
-    body, raw, text = F.col("body"), F.col("_raw"), F.col("_text")
-    decoded = computed_once(messages, _raw=F.try_to_binary(body, F.lit("base64")))
-    utf8 = F.when(_is_padded_base64(body, raw), F.try_validate_utf8(raw.cast("string")))
-    decoded = computed_once(decoded, _text=utf8)
-
-    # The JSON parser stops after the first value and would overlook trailing text. So the payload
-    # is parsed as an array's first element, and the second must be the seal that was put there.
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    parsed = computed_once(decoded, _json=F.try_parse_json(sealed))
-    is_whole = F.try_variant_get("_json", "$[1]", "long") == seal
-    fields = F.when(is_whole, F.try_variant_get("_json", "$[0]", "map<string,string>"))
-    parsed = computed_once(parsed, _fields=fields)
-
+    decoded = messages.withColumn("_payload", decode_body(F.col("body")))
+    parsed = _with_entries(decoded)
+    texts = {f"_{column}": _last_value(key) for column, key in PAYLOAD_KEYS.items()}
     values = {column: _typed_value(column) for column in RIDE.names}
-    typed = computed_once(parsed, **values)
-    known_keys = F.lit(list(PAYLOAD_KEYS.values()))
-    given_keys = F.map_keys("_fields")
-    fitting = [
-        F.col(column).isNotNull() | F.col("_fields")[key].isNull()
+    typed = parsed.withColumns(texts).withColumns(values)
+
+    misfits = [
+        F.when(F.col(column).isNull() & F.col(f"_{column}").isNotNull(), key)
         for column, key in PAYLOAD_KEYS.items()
     ]
     checked = computed_once(
         typed,
-        unknown_keys=F.sort_array(F.array_except(given_keys, known_keys)),
-        values_fit=reduce(and_, fitting),
+        unknown_keys=F.sort_array(F.array_except("_keys", F.lit(list(PAYLOAD_KEYS.values())))),
+        bad_key=F.coalesce(*misfits),
     )
     reason = (
-        F.when(text.isNull(), UNDECODABLE)
-        .when(F.col("_fields").isNull(), MALFORMED_JSON)
+        F.when(F.col("_payload").isNull(), UNDECODABLE)
+        .when(F.col("_keys").isNull(), MALFORMED_JSON)
         .when(F.size("unknown_keys") > 0, UNKNOWN_FIELD)
-        .when(~F.col("values_fit"), BAD_VALUE)
+        .when(F.col("bad_key").isNotNull(), BAD_VALUE)
     )
     judged = checked.withColumn("reason", reason)
-    return judged.select(*messages.columns, *RIDE.names, "reason", "unknown_keys", "values_fit")
+    return judged.select(*messages.columns, *RIDE.names, "reason", "unknown_keys", "bad_key")
 
 
 def is_accepted() -> Column:
@@ -86,29 +79,51 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
-def _is_padded_base64(body: Column, raw: Column) -> Column:
-    """Spark's decoder skips white space and forgives missing padding; either shows in the length."""
-    padding = F.pmod(-F.length(raw), F.lit(3))
-    has_full_length = F.octet_length(body) * 3 == (F.length(raw) + padding) * 4
-    return has_full_length & body.endswith(F.repeat(F.lit("="), padding))
+def decode_body(body: Column) -> Column:
+    """The text of a body; null unless it is standard padded base64 of valid UTF-8.
+
+    Spark's decoder alone would skip white space and forgive missing padding.
+    """
+    is_base64 = (F.octet_length(body) % 4 == 0) & body.rlike(BASE64_TEXT)
+    return F.try_validate_utf8(F.unbase64(F.when(is_base64, body)).cast("string"))
+
+
+def _with_entries(decoded: DataFrame) -> DataFrame:
+    """Add the payload's `_keys` and `_values` as text, last first; null unless it is one object.
+
+    The JSON parser stops after the first value and would overlook trailing text. So the payload is
+    parsed as an array's first element, and the second must be the seal that was put there.
+    """
+    seal = F.xxhash64("_payload").cast("string")
+    sealed = F.concat(F.lit("["), "_payload", F.lit(',{"seal":"'), seal, F.lit('"}]'))
+    objects = F.from_json(sealed, "array<map<string,string>>", STRICT_JSON)
+    entries = F.when(F.get("_objects", 1)["seal"] == seal, F.get("_objects", 0))
+    return decoded.withColumn("_objects", objects).withColumns(
+        {"_keys": F.reverse(F.map_keys(entries)), "_values": F.reverse(F.map_values(entries))}
+    )
+
+
+def _last_value(key: str) -> Column:
+    """A key that the payload repeats counts by its last value."""
+    return F.get("_values", F.array_position("_keys", key).cast("int") - 1)
 
 
 def _typed_value(column: str) -> Column:
-    """A ride column from the payload; null if the key has no value or one of the wrong form."""
-    key = PAYLOAD_KEYS[column]
-    text = F.col("_fields")[key]
+    """A ride column from its text; null if the key has no value or one of the wrong form."""
+    text = F.col(f"_{column}")
     if RIDE[column].dataType == NUMBER:
         return parse_decimal(text)
     if RIDE[column].dataType == TIME:
         return parse_time(text)
-    json_type = F.schema_of_variant(F.try_variant_get("_json", f"$[0].{key}", "variant"))
-    value = F.when(text.isNull() | (json_type == "STRING"), text)
+    # As text, 5 and "5" are alike. Only such a value is worth the slow parser that keeps types.
+    exact = F.try_variant_get(F.try_parse_json("_payload"), f"$.{PAYLOAD_KEYS[column]}", "variant")
+    json_type = F.when(text.rlike(LIKE_OTHER_JSON), F.schema_of_variant(exact)).otherwise("STRING")
+    value = F.when(json_type == "STRING", text)
     if column != "alert_trigger":
         return value
-    tags = F.try_variant_get("_json", f"$[0].{key}", "array<string>")
-    # Sorting puts a null element first.
-    all_strings = (json_type == "ARRAY<STRING>") & F.get(F.sort_array(tags), 0).isNotNull()
-    return value.when(all_strings | (F.size(tags) == 0), F.array_join(tags, TAG_SEPARATOR))
+    tags = F.from_json(text, "array<string>")
+    only_strings = json_type.isin("ARRAY<STRING>", "ARRAY<VOID>") & (F.array_compact(tags) == tags)
+    return value.when(only_strings, F.array_join(tags, TAG_SEPARATOR))
 
 
 def encode_payload() -> Column:

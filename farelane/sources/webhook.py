@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import time
 import urllib.request
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from urllib.parse import urlsplit
 
+import pandas as pd
 from pyspark.sql import DataFrame
 
 from farelane.schemas import TEXT, WHOLE, schema_of
@@ -22,6 +24,9 @@ OUTCOME = schema_of(status=TEXT, attempts=WHOLE, error=TEXT)
 
 def http_poster(url: str, timeout_seconds: float = 10.0) -> Poster:
     """A function that posts one document to `url`, and raises unless it is accepted."""
+    # The address is a secret, so it must not reach the delivery log inside an error text.
+    if urlsplit(url).scheme not in ("http", "https") or url.split() != [url]:
+        raise ValueError("The webhook's address must be an http or https URL.")
 
     def post(payload: str) -> None:
         headers = {"Content-Type": "application/json", "User-Agent": "farelane"}
@@ -37,10 +42,14 @@ def post_all(
     senders: int = 8,
     max_attempts: int = 3,
     backoff_seconds: float = 0.5,
+    max_failures_in_a_row: int = 10,
 ) -> DataFrame:
     """Post each row's `payload`, adding the columns of `OUTCOME`. A failure never raises.
 
     At most `senders` posts are under way at once, which keeps within the channel's rate limit.
+    After `max_failures_in_a_row` a sender takes the channel to be down, and marks its remaining
+    rows as skipped instead of waiting for each of them to fail.
+
     Write the result exactly once: every evaluation posts again, and so does a retried task.
     """
 
@@ -56,11 +65,16 @@ def post_all(
                 time.sleep(backoff_seconds * 2 ** (attempt - 1))
         return FAILED, max_attempts, error
 
-    def deliver_batches(batches):
-        for batch in batches:
-            if len(batch):
-                statuses, attempts, errors = zip(*map(deliver, batch["payload"]))
-                yield batch.assign(status=statuses, attempts=attempts, error=errors)
-
-    schema = schema_of(messages.schema, OUTCOME)
-    return messages.repartition(senders).mapInPandas(deliver_batches, schema)
+    def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        failures_in_a_row = 0
+        for batch in filter(len, batches):
+            outcomes = []
+            for payload in batch["payload"]:
+                is_down = failures_in_a_row >= max_failures_in_a_row
+                outcome = (SKIPPED, 0, "The channel is down.") if is_down else deliver(payload)
+                failures_in_a_row = 0 if outcome[0] == SENT else failures_in_a_row + 1
+                outcomes.append(outcome)
+            statuses, attempts, errors = zip(*outcomes)
+            yield batch.assign(status=statuses, attempts=attempts, error=errors)
+
+    return messages.repartition(senders).mapInPandas(send, schema_of(messages.schema, OUTCOME))

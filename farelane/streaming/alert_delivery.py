@@ -29,7 +29,7 @@ def deliver_alerts(gate: Gate, post: Poster | None) -> DataFrame:
     """Post the alerts that haven't been sent yet, and return each alert's latest outcome.
 
     Every run adds a batch to `alert_deliveries`. Alerts that failed, or were skipped for want of
-    a channel, are tried again by the next run. Delivery is at least once.
+    a working channel, are tried again by the next run. Delivery is at least once.
     """
     deliveries = gate.workspace.batch_table("alert_deliveries", POSTS)
     sent = deliveries.read().where(F.col("status") == SENT).select("message_id")
@@ -39,8 +39,8 @@ def deliver_alerts(gate: Gate, post: Poster | None) -> DataFrame:
         outcomes = post_all(posts, post)
     else:
         log.warning("%s is not set, so alerts are recorded but not posted", WEBHOOK_SETTING)
-        attempts, error = F.lit(0).cast("long"), F.lit(None).cast("string")
-        outcomes = posts.withColumns({"status": F.lit(SKIPPED), "attempts": attempts, "error": error})
+        skipped = {"status": SKIPPED, "attempts": 0, "error": None}
+        outcomes = posts.withColumns({name: F.lit(skipped[name]) for name in skipped}).to(POSTS)
     run_id = deliveries.next_batch_id()
     deliveries.append(outcomes, run_id)
     failed = deliveries.batch(run_id).read().where(F.col("status") == FAILED).count()

@@ -8,7 +8,7 @@ from farelane.functions.quality import dq_status
 from farelane.models.price_rules import with_rule_price
 from farelane.models.published import published
 from farelane.operators.enrich import at_listed_places
-from farelane.serving import dashboard_rows
+from farelane.serving import score, serving_models
 from farelane.streaming.runner import CATCH_UP, Pace, append_rows
 from farelane.workspace import Workspace
 
@@ -21,8 +21,8 @@ def stream_priced_rides(
     rides = workspace.read_stream("live_rides", pace.files_per_batch)
     located = at_listed_places(rides, workspace.read("locations"), "lat", "lon")
     feed = with_rule_price(located, published(workspace, price_rules=True).price_rules()).select(
-        *("ride_id", "event_time", "source", "name", "lat", "lon", "distance", "surge_multiplier"),
-        *("actual_price", dq_status().alias("dq_status")),
+        "ride_id", "event_time", "source", "name", "lat", "lon", "distance", "surge_multiplier",
+        "actual_price", dq_status().alias("dq_status"),
     )
     return append_rows(feed, workspace, "priced_feed", pace)
 
@@ -35,10 +35,9 @@ def stream_fare_scoring(
     Rides with missing values or an unknown car class get a prediction too.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    models = published(workspace, price_rules=True, fare_model=True)
-    scored = dashboard_rows(workspace.read_stream("live_rides", pace.files_per_batch), models)
-    predictions = scored.select(
-        *("ride_id", "event_time", "source", "name", "distance", "surge_multiplier"),
-        *("actual_price", "predicted_price"),
+    rides = workspace.read_stream("live_rides", pace.files_per_batch)
+    predictions = score(rides, serving_models(workspace)).select(
+        "ride_id", "event_time", "source", "name", "distance", "surge_multiplier",
+        "actual_price", "predicted_price",
     )
     return append_rows(predictions, workspace, "fare_predictions", pace)

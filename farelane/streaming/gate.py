@@ -3,6 +3,9 @@
 Each ride is stored once, from its earliest message by publish time and then message id. The queue
 doesn't deliver in that order, so a message may arrive that beats a stored one. All tables stay
 append-only nevertheless: the beaten message is listed in `superseded`, and readers leave it out.
+
+The `rides` folder has all columns of `live_rides`, so dashboards and monitors can take it as that
+input. To them a superseded message is one more repeat of its ride.
 """
 
 from __future__ import annotations
@@ -19,7 +22,7 @@ from pyspark.sql.types import ArrayType
 
 from farelane.functions.alerts import alert_priority, is_alerting, severity_columns
 from farelane.operators.dedupe import first_per_key
-from farelane.operators.joins import lookup_join
+from farelane.operators.joins import lookup_join, narrowed_to, without_known_keys
 from farelane.schemas import RIDE, RIDE_MESSAGES, TEXT, TIME, WHOLE, schema_of
 from farelane.sources.messages import UNKNOWN_FIELD, is_accepted, validate
 from farelane.sources.tables import BatchTable, cached
@@ -31,7 +34,7 @@ log = logging.getLogger(__name__)
 MESSAGE_ORDER = ("publish_time", "message_id")
 RIDE_MESSAGE = schema_of(schema_of(message_id=WHOLE, publish_time=TIME), RIDE)
 # `dropped_keys` is null except for rides that were recovered from a dead letter.
-STORED_RIDES = schema_of(RIDE_MESSAGE, dropped_keys=ArrayType(TEXT))
+STORED_RIDES = schema_of(RIDE_MESSAGE, stored_at=TIME, dropped_keys=ArrayType(TEXT))
 REJECTIONS = schema_of(RIDE_MESSAGES, reason=TEXT, deliveries=WHOLE)
 ALERTS = schema_of(RIDE_MESSAGE, priority=WHOLE, color=WHOLE, title=TEXT)
 
@@ -77,7 +80,9 @@ class Gate:
 
     def start(self, messages: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start on any stream of (message_id, publish_time, body), resuming an earlier run."""
-        return start_batches(messages, self.process, self.workspace.checkpoint("gate"), pace)
+        rejected_body = F.when(~is_accepted(), F.col("body")).alias("body")
+        judged = validate(messages).select(*RIDE_MESSAGE.names, "reason", rejected_body)
+        return start_batches(judged, self._route, self.workspace.checkpoint("gate"), pace)
 
     def run(self, pace: Pace = CATCH_UP) -> Gate:
         """Run on the workspace's `ride_messages` until the stream ends."""
@@ -87,9 +92,11 @@ class Gate:
         return self
 
     def rides(self) -> DataFrame:
+        """Every stored ride, once."""
         return self.current(self._rides)
 
     def alerts(self) -> DataFrame:
+        """The alerts of the stored rides."""
         return self.current(self._alerts)
 
     def dead_letters(self) -> DataFrame:
@@ -102,6 +109,7 @@ class Gate:
         return letters.agg(F.sum("deliveries").alias("deliveries"))
 
     def recovered_rides(self) -> DataFrame:
+        """The rides that replays have recovered from dead letters."""
         return self._rides.read(self._replay_ids()).drop("batch_id")
 
     def current(self, table: BatchTable) -> DataFrame:
@@ -114,20 +122,6 @@ class Gate:
         beaten = self._superseded.read(in_effect).select("message_id")
         return lookup_join(rows, beaten, "message_id", "left_anti").select(*rows.columns)
 
-    def process(self, messages: DataFrame, batch_id: int) -> None:
-        """Store one micro-batch. The rides are written last, and mark the batch as done."""
-        if not self._rides.has(batch_id):
-            judged = validate(messages).withColumn("body", F.when(~is_accepted(), F.col("body")))
-            with cached(judged.drop("unknown_keys", "values_fit")) as checked:
-                letters = checked.where(~is_accepted()).groupBy(*RIDE_MESSAGES.names, "reason")
-                self._rejections.append(letters.agg(F.count("*").alias("deliveries")), batch_id)
-                self._store(checked.where(is_accepted()).select(*RIDE_MESSAGE.names), batch_id)
-        for follower in self._followers:
-            try:
-                self._update(follower)
-            except Exception:
-                log.exception("%s is behind; the next batch retries it", follower.table.path)
-
     def update_followers(self) -> None:
         """Derive whatever the followers still lack. Unlike in the stream, a failure raises."""
         for follower in self._followers:
@@ -140,31 +134,50 @@ class Gate:
         stream is stopped.
         """
         letters = self.dead_letters().where(F.col("reason") == UNKNOWN_FIELD)
-        repaired = validate(letters.select(*RIDE_MESSAGES.names)).where("values_fit")
+        repaired = validate(letters.select(*RIDE_MESSAGES.names))
+        repaired = repaired.where(F.col("bad_key").isNull())
         candidates = repaired.select(
             *RIDE_MESSAGE.names, F.col("unknown_keys").alias("dropped_keys"), _ride_key()
         )
         with cached(first_per_key(candidates, ["ride_key"], MESSAGE_ORDER)) as earliest:
             if earliest.count():
-                stored = self._stored_rivals(earliest, self.rides())
-                replay_id = min(self._replay_ids(), default=0) - 1
-                self._rides.append(earliest.join(stored, "ride_key", "left_anti"), replay_id)
+                new = without_known_keys(earliest, self.rides().select(_ride_key()), "ride_key")
+                self._append_rides(new, min(self._replay_ids(), default=0) - 1)
         self.update_followers()
 
+    def _route(self, judged: DataFrame, batch_id: int) -> None:
+        """Store one micro-batch. The rides are written last, and mark the batch as done."""
+        if not self._rides.has(batch_id):
+            with cached(judged):
+                letters = judged.where(~is_accepted()).groupBy(*RIDE_MESSAGES.names, "reason")
+                self._rejections.append(letters.agg(F.count("*").alias("deliveries")), batch_id)
+                self._store(judged.where(is_accepted()).select(*RIDE_MESSAGE.names), batch_id)
+        for follower in self._followers:
+            try:
+                self._update(follower)
+            except Exception:
+                log.exception("%s is behind; the next batch retries it", follower.table.path)
+
     def _store(self, accepted: DataFrame, batch_id: int) -> None:
+        """Append each ride's earliest message, unless an earlier one is stored already."""
         earliest = first_per_key(accepted.select("*", _ride_key()), ["ride_key"], MESSAGE_ORDER)
         earliest = earliest.withColumn("dropped_keys", F.lit(None).cast("array<string>"))
         if not self._rides.batch_ids():
-            self._rides.append(earliest, batch_id)
+            self._append_rides(earliest, batch_id)
             return
+        order = F.struct(*MESSAGE_ORDER)
         with cached(earliest):
-            rivals = self._stored_rivals(earliest, self._recent_rides(earliest))
-            wins = F.col("rival").isNull() | (F.struct(*MESSAGE_ORDER) < F.col("rival"))
+            stored = self._recent_rides(earliest).select(_ride_key(), order.alias("rival"))
+            rivals = narrowed_to(stored, earliest, "ride_key")
+            wins = F.col("rival").isNull() | (order < F.col("rival"))
             with cached(earliest.join(rivals, "ride_key", "left").where(wins)) as winners:
                 beaten = winners.select("rival.message_id").dropna()
                 if beaten.count():
                     self._superseded.append(beaten, batch_id)
-                self._rides.append(winners, batch_id)
+                self._append_rides(winners, batch_id)
+
+    def _append_rides(self, rides: DataFrame, batch_id: int) -> None:
+        self._rides.append(rides.withColumn("stored_at", F.current_timestamp()), batch_id)
 
     def _recent_rides(self, arrivals: DataFrame) -> DataFrame:
         # This also fills the cache of `arrivals`, so that their size is known to the join.
@@ -174,12 +187,6 @@ class Gate:
         since = F.timestamp_micros(F.lit(oldest)) - F.lit(self._lookback)
         return self.rides().where(F.col("publish_time") >= since)
 
-    @staticmethod
-    def _stored_rivals(arrivals: DataFrame, stored: DataFrame) -> DataFrame:
-        """The stored messages of the arriving rides. A small batch finds them without a shuffle."""
-        keys = stored.select(_ride_key(), F.struct(*MESSAGE_ORDER).alias("rival"))
-        return keys.join(arrivals.select("ride_key"), "ride_key", "left_semi")
-
     def _replay_ids(self) -> list[int]:
         return [number for number in self._rides.batch_ids() if number < 0]
 
@@ -189,10 +196,14 @@ class Gate:
 
 
 def ride_ingest_stream(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Run the gate, and return the stored rides with whether each one raised an alert."""
-    rides = Gate(Workspace(spark, data_dir, warehouse_dir)).run(pace).rides()
+    rides = Gate(Workspace(spark, data_dir, warehouse_dir), lookback=lookback).run(pace).rides()
     return rides.select("message_id", *RIDE.names, is_alerting().alias("alerted"))
 
 
@@ -209,8 +220,8 @@ def ingest_alert_dispatch(
     """Run the gate, and return one alert per stored ride with a high surge or an alert keyword."""
     alerts = Gate(Workspace(spark, data_dir, warehouse_dir)).run(pace).alerts()
     return alerts.select(
-        *("message_id", "ride_id", "event_time", "source", "surge_multiplier", "alert_trigger"),
-        *("priority", "color", "title"),
+        "message_id", "ride_id", "event_time", "source", "surge_multiplier", "alert_trigger",
+        "priority", "color", "title",
     )
 
 
@@ -223,4 +234,4 @@ def dead_letter_replay(
     """
     gate = Gate(Workspace(spark, data_dir, warehouse_dir)).run()
     gate.replay_dead_letters()
-    return gate.recovered_rides().drop("publish_time")
+    return gate.recovered_rides().select("message_id", *RIDE.names, "dropped_keys")

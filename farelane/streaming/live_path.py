@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import round_cents
-from farelane.models.published import Models, day_after_history, published, retrain_all
+from farelane.models.published import Models, day_after_history, retrain_all
 from farelane.models.registry import ModelRegistry
 from farelane.schemas import WHOLE, schema_of
-from farelane.serving import DASHBOARD, dashboard_rows
+from farelane.serving import DASHBOARD, dashboard_rows, serving_models
 from farelane.streaming.gate import Follower, Gate
 from farelane.streaming.runner import CATCH_UP, Pace
 from farelane.workspace import Workspace
@@ -28,12 +27,15 @@ class LivePath:
     `model_version`. Publishing a new release is all it takes to switch a running stream over.
     """
 
-    def __init__(self, workspace: Workspace, registry: ModelRegistry):
+    def __init__(
+        self, workspace: Workspace, registry: ModelRegistry, lookback: timedelta | None = None
+    ):
         self._registry = registry
         self._table = workspace.batch_table("dashboard", DASHBOARD_TABLE)
-        self.gate = Gate(workspace, [Follower(self._table, self._score)])
+        self.gate = Gate(workspace, [Follower(self._table, self._score)], lookback)
 
     def dashboard(self) -> DataFrame:
+        """The scored rides so far."""
         return self.gate.current(self._table)
 
     def _score(self, rides: DataFrame) -> DataFrame:
@@ -43,16 +45,20 @@ class LivePath:
 
 
 def speed_layer_to_dashboard(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    pace: Pace = CATCH_UP,
+    lookback: timedelta | None = None,
 ) -> DataFrame:
     """Run queue messages through the gate and the saved models into the dashboard table."""
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    published(workspace, price_rules=True, fare_model=True)
-    path = LivePath(workspace, workspace.registry)
+    serving_models(workspace)
+    path = LivePath(workspace, workspace.registry, lookback)
     path.gate.run(pace)
     return path.dashboard().select(
-        *("message_id", "ride_id", "event_time", "source", "name", "distance", "surge_multiplier"),
-        *("cluster_id", "actual_price", "predicted_price"),
+        "message_id", "ride_id", "event_time", "source", "name", "distance", "surge_multiplier",
+        "cluster_id", "actual_price", "predicted_price",
     )
 
 
@@ -68,9 +74,9 @@ def stream_model_replacement(
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     registry, history = workspace.own_registry, workspace.read("ride_history")
-    in_force = asdict(published(workspace, price_rules=True, fare_model=True).release)
+    in_force = serving_models(workspace).release
     if not registry.current().version:
-        registry.publish(**{name: folder for name, folder in in_force.items() if name != "version"})
+        registry.publish(**in_force.folders())
 
     path = LivePath(workspace, registry)
     query = path.gate.start(workspace.read_stream("ride_messages"), WHILE_RETRAINING)
@@ -86,7 +92,7 @@ def stream_model_replacement(
     on_arrival = path.dashboard().withColumnRenamed("predicted_price", "price_on_arrival")
     rescored = models.fare_model().predict(on_arrival)
     return rescored.select(
-        *("message_id", "ride_id", "event_time", "source", "name", "cluster_id", "actual_price"),
+        "message_id", "ride_id", "event_time", "source", "name", "cluster_id", "actual_price",
         "model_version",
         F.col("price_on_arrival").alias("predicted_price"),
         F.lit(models.release.version).cast("long").alias("new_model_version"),

@@ -16,12 +16,13 @@ from farelane.functions.measures import (
     revenue,
     ride_count,
 )
-from farelane.functions.quality import SHORT_TAG, distance_tag, lacks_data
+from farelane.functions.quality import SHORT_TAG, accuracy_counts, distance_tag, lacks_data
 from farelane.functions.weather import weather
 from farelane.models.price_rules import with_rule_price
 from farelane.models.published import published
 from farelane.operators.enrich import at_listed_places
 from farelane.schemas import TEXT, TIME, WHOLE, schema_of
+from farelane.serving import score, serving_models
 from farelane.sources.messages import MALFORMED_JSON, UNDECODABLE, validate
 from farelane.sources.tables import by_day, by_hash
 from farelane.streaming.runner import CATCH_UP, Pace, in_hours_of, start_batches, upsert_aggregate
@@ -55,6 +56,27 @@ def stream_live_kpis(
     return upsert_aggregate(cards, workspace, "live_kpis", key, partitioning, pace)
 
 
+def stream_model_accuracy(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep the fare model's hourly error against the rule price in `model_accuracy`."""
+    workspace = Workspace(spark, data_dir, warehouse_dir)
+    rides = workspace.read_stream("live_rides", pace.files_per_batch)
+    errors = (
+        score(rides, serving_models(workspace))
+        .dropna(subset="actual_price")
+        .groupBy(hour_start())
+        .agg(
+            F.count("*").alias("priced_rides"),
+            F.avg("abs_error").alias("mae"),
+            (F.avg("mape") * 100).alias("mape_pct"),
+            *accuracy_counts(F.col("accuracy_status")),
+        )
+    )
+    key, partitioning = ["hour_start"], by_day("hour_start")
+    return upsert_aggregate(errors, workspace, "model_accuracy", key, partitioning, pace)
+
+
 def stream_surge_by_source(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -97,7 +119,7 @@ def stream_current_conditions(
 def stream_missing_data_rate(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep the hourly rate of rides that lack data, and the too short ones, in `missing_data_rate`."""
+    """Keep the hourly rate of rides that lack data or are too short in `missing_data_rate`."""
     workspace = Workspace(spark, data_dir, warehouse_dir)
     rides, missing = F.count("*"), F.count_if(lacks_data())
     rates = (
@@ -129,13 +151,14 @@ def stream_malformed_rate(
     schema = _rejection_rates(verdicts.read([])).schema
     table = workspace.partitioned_table("malformed_rate", schema, by_day("hour_start"))
 
-    def recount(messages: DataFrame, batch_id: int) -> None:
-        verdicts.append(validate(messages).select("*", hour_start("publish_time")), batch_id)
+    def recount(arrivals: DataFrame, batch_id: int) -> None:
+        verdicts.append(arrivals, batch_id)
         touched = in_hours_of(verdicts.batch(batch_id).read(), "hour_start")
         table.upsert(_rejection_rates(verdicts.read().where(touched)), ["hour_start"])
 
     messages = workspace.read_stream("ride_messages", pace.files_per_batch)
-    start_batches(messages, recount, workspace.checkpoint("malformed_rate"), pace).awaitTermination()
+    judged = validate(messages).select("message_id", hour_start("publish_time"), "reason")
+    start_batches(judged, recount, workspace.checkpoint("malformed_rate"), pace).awaitTermination()
     return table.read()
 
 

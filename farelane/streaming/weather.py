@@ -40,6 +40,7 @@ class WeatherWatch:
         self._starts = workspace.batch_table("weather_starts", STARTS)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
+        """Take one micro-batch. The state is written last, and marks the batch as done."""
         if self._state.has(batch_id):
             return
         carried = self._state.read([batch_id - 1] if batch_id else []).drop("batch_id")
@@ -76,16 +77,16 @@ def _announcements(readings: DataFrame) -> DataFrame:
     """The state before a reading is that of the newest reading among those stored before it."""
     compared = with_max_before(
         readings.withColumn("reading", F.struct("event_time", "severity")),
-        key="source",
+        key=["source"],
         time="stored_at",
-        ties=[F.col("event_time")],
+        ties=["event_time"],
         value="reading",
         result="state",
     )
     is_news = F.col("state").isNull() | (F.col("event_time") > F.col("state.event_time"))
     previous = F.coalesce("state.severity", F.lit(CLEAR))
     changes = compared.where(is_news & (F.col("stored_at") != _long_ago())).select(
-        *("source", "event_time", "stored_at", weather_name(previous).alias("previous_weather")),
+        "source", "event_time", "stored_at", weather_name(previous).alias("previous_weather"),
         start_tag(previous, F.col("severity")).alias("tag"),
     )
     return changes.dropna(subset="tag")

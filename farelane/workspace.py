@@ -8,18 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from farelane.models.registry import ModelRegistry
-from farelane.schemas import INPUT_TABLES
 from farelane.session import application_folder, prepare, scratch_folder
-from farelane.sources.files import Files
+from farelane.sources.inputs import CatalogInput, ParquetInput, locate_input
 from farelane.sources.tables import BatchTable, PartitionedTable, Partitioning, Table
 
+MODEL_INPUTS = ("ride_history", "locations")
+
 
 class Workspace:
-    """The input folder and the warehouse of one job run.
+    """The inputs and the warehouse of one job run.
 
-    `data_dir` holds one Parquet file or folder per input table, named `<table>.parquet`; it is
-    only ever read. `warehouse_dir` receives tables, stream checkpoints and models, each in a
-    subfolder of its own.
+    `data_dir` holds the input tables; see `farelane.sources.inputs`. `warehouse_dir` receives
+    tables, stream checkpoints and models, each in a subfolder of its own.
 
     Without a warehouse, tables go to a new folder under `spark.checkpoint.dir`. Models then go to
     a folder that the jobs of one Spark application share for as long as the history and the
@@ -31,10 +31,6 @@ class Workspace:
         self.data_dir = str(data_dir).rstrip("/")
         self._given_warehouse = str(warehouse_dir).rstrip("/") if warehouse_dir else None
 
-    @cached_property
-    def files(self) -> Files:
-        return Files(self.spark)
-
     @cached_property
     def warehouse_dir(self) -> str:
         return self._given_warehouse or scratch_folder(self.spark, "run")
@@ -44,32 +40,32 @@ class Workspace:
         """The published zones, price rules and fare model."""
         if self._given_warehouse:
             return self.own_registry
-        inputs = self.files.fingerprint(*map(self.input_path, ("ride_history", "locations")))
-        return ModelRegistry(self.spark, f"{application_folder(self.spark)}/models-{inputs}")
+        versions = [self.input(name).version() for name in MODEL_INPUTS]
+        if None in versions:
+            return self.own_registry
+        folder = f"{application_folder(self.spark)}/models-{'-'.join(versions)}"
+        return ModelRegistry(self.spark, folder)
 
     @cached_property
     def own_registry(self) -> ModelRegistry:
         """The registry inside this run's warehouse, for models that learn from other data."""
         return ModelRegistry(self.spark, self.path("models"))
 
-    def input_path(self, name: str) -> str:
-        return f"{self.data_dir}/{name}.parquet"
+    def input(self, name: str) -> ParquetInput | CatalogInput:
+        return locate_input(self.spark, self.data_dir, name)
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.input_path(name))
+        """An input table as it is now."""
+        return self.input(name).read()
 
     def read_stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """An input table as a stream of its files, oldest first."""
-        path = self.input_path(name)
-        if not self.files.exists(path):
-            raise FileNotFoundError(f"Input table {path} does not exist.")
-        if not self.files.is_folder(path):
-            # The file source takes folders and patterns only; this pattern matches the one file.
-            path = f"{self.data_dir}/{{{name}.parquet}}"
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
+        """An input table as a stream."""
+        table, reader = self.input(name), self.spark.readStream
+        if not table.exists():
+            raise FileNotFoundError(f"Input table {table} does not exist.")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(path)
+        return table.read_stream(reader)
 
     def path(self, name: str) -> str:
         return f"{self.warehouse_dir}/{name}"

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.python.sql.dataFrameDebugging.enabled": "false",
     }
     session = build_session("farelane tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

@@ -42,70 +42,80 @@ LISTED = [place["location_name"] for place in LOCATIONS[:-1]]
 PLACES = [HOT_PLACE] * 8 + LISTED + [None, "", "quay", "Quay ", "Cafe\u0301 Mile", "x" * 3000]
 NAMES = ["Zev Go"] * 4 + ["Tolmo City", "Tolmo Élite", "Zev Shuttle", "Unlisted", "", None]
 PROVIDERS = ["Zevrin", "Zevrin", "Tolmo", "", None]
-DISTANCES = [None, -1.0, -0.0, 0.0, 1e-5, 0.02, 0.2, 0.21, 0.52, 1.0, 2.0, 4.0, 5.99, 6.0, 8.02, 8.03]
+DISTANCES = [
+    None, -1.0, -0.0, 0.0, 1e-5, 0.02, 0.2, 0.21, 0.52, 1.0, 2.0, 4.0, 5.99, 6.0, 8.02, 8.03,
+]
 SURGES = [None, 0.0, 0.99, 1.0, 1.0, 1.25, 1.99, 2.0, 2.5, 2.51, 3.0]
 TEMPERATURES = [None, -4.5, 31.9, 32.0, 32.1, 50.0]
 PRECIPITATION = [None, -0.1, 0.0, 0.0, 0.0001, 0.4, 0.4]
+LAGS = [-150, 0, 150, 300, 3600, 90_000]
 TRIGGERS = [None] * 6 + [
-    *("", " ", ",", "dq: short", "🚫 DQ: MISSING DATA", "⚠️ DQ: SHORT", "DQ", "🛣️ LONG", "BELONGS"),
-    *("STORM STARTED, FREEZE STARTED", "DQ: SHORT,STORM", "HOT ZONE, HOT ZONE ,, RUSH HOUR"),
-    *("\tWEATHER\u00a0", "～", "😀", 'say "hi" \\ \n{id} %s', "y" * 3000),
+    "", " ", ",", "dq: short", "🚫 DQ: MISSING DATA", "⚠️ DQ: SHORT", "DQ", "🛣️ LONG", "BELONGS",
+    "STORM STARTED, FREEZE STARTED", "DQ: SHORT,STORM", "HOT ZONE, HOT ZONE ,, RUSH HOUR",
+    "\tWEATHER\u00a0", "～", "😀", 'say "hi" \\ \n{id} %s', "y" * 3000,
 ]
 
 # Payloads at the edge of what the gate accepts.
 ODD_PAYLOADS = [
-    *("", " ", "null", "12", '"text"', "[]", "[{}]", "not json", "{", "{}", " \t\r\n{}\n"),
-    *("{} x", "{}{}", "{},{}", "{}]", "{}] x", "{},1", "{}}", "\ufeff{}", "{,}", "{}\u00a0"),
-    *("{'name': 'a'}", '{name: "a"}', '{"name": "a",}', '{"name": "a" /* note */}'),
-    *('{"name": "tab\there"}', '{"name": "\\x41"}', '{"name": "\\u00e9\\ud83d\\ude00\\/\\"\\u0000"}'),
-    *('{"n\\u0061me": "escaped key"}', '{"Name": "a"}', '{"tip": null}', '{"": 1}'),
-    *('{"name": 1, "name": "last"}', '{"name": "first", "name": 1}', '{"name": "a", "name": null}'),
-    *('{"b": 1, "a": {"k": 1, "k": [2]}, "b": 2, "😀": 0, "～": 0}', '{"tip": 1, "name": 1}'),
-    *('{"ride_id": 5}', '{"ride_id": "5"}', '{"source": true}', '{"source": "true"}'),
-    *('{"name": ["a"]}', '{"name": {"a": 1}}', '{"name": "{\\"a\\": 1}"}', '{"name": "  "}'),
+    "", " ", "null", "12", '"text"', "[]", "[{}]", "not json", "{", "{}", " \t\r\n{}\n",
+    "{} x", "{}{}", "{},{}", "{}]", "{}] x", "{},1", "{}}", "\ufeff{}", "{,}", "{}\u00a0",
+    "{'name': 'a'}", '{name: "a"}', '{"name": "a",}', '{"name": "a" /* note */}',
+    '{"name": "tab\there"}', '{"name": "\\x41"}', '{"name": "\\u00e9\\ud83d\\ude00\\/\\"\\u0000"}',
+    '{"n\\u0061me": "escaped key"}', '{"Name": "a"}', '{"tip": null}', '{"": 1}',
+    '{"name": 1, "name": "last"}', '{"name": "first", "name": 1}', '{"name": "a", "name": null}',
+    '{"b": 1, "a": {"k": 1, "k": [2]}, "b": 2, "😀": 0, "～": 0}', '{"tip": 1, "name": 1}',
+    '{"ride_id": 5}', '{"ride_id": "5"}', '{"source": true}', '{"source": "true"}',
+    '{"name": ["a"]}', '{"name": {"a": 1}}', '{"name": "{\\"a\\": 1}"}', '{"name": "  "}',
     *(
         f'{{"distance": {number}}}'
         for number in (
-            *("1", "-0", "100", "1.50", "2e3", "1E-7", "0.1234567890123456789", "9" * 50, "1e999"),
-            *("NaN", "Infinity", "01", "+1", ".5", "5.", "true", "[]", "[1]", "{}", "null"),
-            *('" 2.5 "', '"+.5"', '"5."', '"-1e2"', '""', '"NaN"', '"Infinity"', '"1e999"', '"1.5d"'),
-            *('"0x10"', '"1_0"', '"\\t1"', '"1\\n"', '"٣"', '"."', '"1e"', '"1 2"'),
+            "1", "-0", "100", "1.50", "2e3", "1E-7", "0.1234567890123456789", "9" * 50, "1e999",
+            "NaN", "Infinity", "01", "+1", ".5", "5.", "true", "[]", "[1]", "{}", "null",
+            '" 2.5 "', '"+.5"', '"5."', '"-1e2"', '""', '"NaN"', '"Infinity"', '"1e999"', '"1.5d"',
+            '"0x10"', '"1_0"', '"\\t1"', '"1\\n"', '"٣"', '"."', '"1e"', '"1 2"',
         )
     ),
     *(
         f'{{"timestamp": {json.dumps(time)}}}'
         for time in (
-            *("2020-02-29 23:59:59", "0001-01-01 00:00:00", "9999-12-31 23:59:59", "", 1549238400),
-            *("1582-10-10 00:00:00", "2019-02-29 00:00:00", "2019-02-04 24:00:00", "2019-02-04"),
-            *("2019-02-04 23:59:60", "0000-01-01 00:00:00", "2019-2-4 1:02:03", "2019-02-04T00:00:00"),
-            *("2019-02-04 00:00:00.5", "2019-02-04 00:00:00Z", "2019-02-04 00:00:00\n"),
+            "2020-02-29 23:59:59", "0001-01-01 00:00:00", "9999-12-31 23:59:59", "", 1549238400,
+            "1582-10-10 00:00:00", "2019-02-29 00:00:00", "2019-02-04 24:00:00", "2019-02-04",
+            "2019-02-04 23:59:60", "0000-01-01 00:00:00", "2019-2-4 1:02:03", "2019-02-04T00:00:00",
+            "2019-02-04 00:00:00.5", "2019-02-04 00:00:00Z", "2019-02-04 00:00:00\n",
         )
     ),
     *(
         f'{{"alert_trigger": {json.dumps(trigger)}}}'
         for trigger in (
-            *([], [""], ["", ""], ["DQ", "STORM"], '["DQ"]', "[]", [None], ["a", None], [1], ["a", 1]),
-            *([["a"]], [[]], {}, 0, False),
+            [], [""], ["", ""], ["DQ", "STORM"], '["DQ"]', "[]", [None], ["a", None], [1], ["a", 1],
+            [["a"]], [[]], {}, 0, False,
         )
     ),
+    *(
+        f'{{"name": {value}}}'
+        for value in ("1e999", "-1e999", "-0", "1E+2", '"1E+2"', '"\\u005b1]"', '"\\"a"', '"null"')
+    ),
+    '{},{"seal":"0"}]', '{"tip": 1e999, "alert_trigger": ["a"]}',
 ]
 ODD_BODIES = [
-    *(None, "e30", "e30==", "e30= ", "e3 0=", "e30=\n", "e30 ", "=e30", "e30=e30=", "====", "%%%%"),
-    *("e31=", "e30é", "A", "_-8="),
+    None, "e30", "e30==", "e30= ", "e3 0=", "e30=\n", "e30 ", "=e30", "e30=e30=", "====", "%%%%",
+    "e31=", "e30é", "A", "_-8=",
     *map(body_of, (b'{"name": "\xc9lite"}', b'{"name": "\xed\xa0\x80"}', b'{"name": "\xc0\xaf"}')),
     *map(body_of, ODD_PAYLOADS),
 ]
 
 # CSV fields at the edge of what is a number, a null word or well quoted.
 ODD_NUMBERS = [
-    *("", "NA", '"NA"', " NA", "na", "#N/A N/A", "-1.#QNAN", '""', " 18.5 ", '"7"', "2.1e+01", "+.5"),
-    *("5.", "-5", "0", "11f", "$9", "1e999", "inf", "0x1A", '"12,50"', "\t3", "٣"),
+    "", "NA", '"NA"', " NA", "na", "#N/A N/A", "-1.#QNAN", '""', " 18.5 ", '"7"', "2.1e+01", "+.5",
+    "5.", "-5", "0", "11f", "$9", "1e999", "inf", "0x1A", '"12,50"', "\t3", "٣",
 ]
 ODD_TEXTS = [
-    *("", "None", "none", '"null"', " padded ", '" a, ""b"" "', '""""', "back\\slash", "#hash", "é"),
-    *('"\\"', "\uffff", "\ufeff", "a\tb", "x" * 3000, 'mid"quote', '"open', '"a"b', ' "a"', "a,b"),
+    "", "None", "none", '"null"', " padded ", '" a, ""b"" "', '""""', "back\\slash", "#hash", "é",
+    '"\\"', "\uffff", "\ufeff", "a\tb", "x" * 3000, 'mid"quote', '"open', '"a"b', ' "a"', "a,b",
+]
+ODD_EPOCHS = [
+    "0", "-0.5", "0.999", "3999999999.9", "4000000000", "1544952607890", "1.5449e9", "noon",
 ]
-ODD_EPOCHS = ["0", "-0.5", "0.999", "3999999999.9", "4000000000", "1544952607890", "1.5449e9", "noon"]
 
 
 def build():
@@ -125,7 +135,8 @@ def _live_time(pick):
     """Mostly a few busy hours around day and rush-hour boundaries, on a coarse grid with ties."""
     if pick.random() < 0.2:
         return at(days=1, hours=8)
-    day, hour = pick.choice([0, 1, 2, 4, 5, 7, 8, 11]), pick.choice([0, 6, 7, 9, 10, 17, 19, 20, 23])
+    day = pick.choice([0, 1, 2, 4, 5, 7, 8, 11])
+    hour = pick.choice([0, 6, 7, 9, 10, 17, 19, 20, 23])
     fraction = pick.choice([0, 0, 0, 999_999])
     return at(days=day, hours=hour, seconds=pick.randrange(0, 3600, 150), microseconds=fraction)
 
@@ -134,9 +145,10 @@ def _live_rides(pick):
     rides = []
     for number in range(1500):
         time = _live_time(pick)
+        ids = [f"r{number}"] * 4 + ["hot"] * 3 + [None, "", f"😀{number % 90}"]
         rides.append(
             {
-                "ride_id": pick.choice([f"r{number}"] * 4 + ["hot"] * 3 + [None, "", f"😀{number % 90}"]),
+                "ride_id": pick.choice(ids),
                 "event_time": None if pick.random() < 0.03 else time,
                 "source": pick.choice(PLACES),
                 "destination": pick.choice(PLACES),
@@ -147,7 +159,7 @@ def _live_rides(pick):
                 "temperature": pick.choice(TEMPERATURES),
                 "precip_intensity": pick.choice(PRECIPITATION),
                 "alert_trigger": pick.choice(TRIGGERS),
-                "stored_at": time + timedelta(seconds=pick.choice([-150, 0, 150, 300, 3600, 90_000])),
+                "stored_at": time + timedelta(seconds=pick.choice(LAGS)),
             }
         )
     later_copies = [
@@ -163,7 +175,9 @@ def _history(pick):
     rides = []
     for number in range(1500):
         name, surge = pick.choice(NAMES), pick.choice([None, 1.0, 1.0, 1.0, 1.25, 2.0])
-        distance = 1.1 if name == "Zev Shuttle" else pick.choice(DISTANCES + [pick.uniform(0, 9)] * 20)
+        distance = 1.1
+        if name != "Zev Shuttle":
+            distance = pick.choice(DISTANCES + [pick.uniform(0, 9)] * 20)
         fare = 4 + len(name or "") + 2.5 * (distance or 2) * (surge or 1) + pick.random()
         time = at(days=pick.randrange(-80, -45), hours=pick.choice([0, 0, 7, 19, 23]))
         rides.append(
@@ -188,8 +202,9 @@ def _history(pick):
 def _messages(pick):
     bodies = ODD_BODIES + [body_of("not json")] * 20
     for number in range(600):
+        ids = [f"m{number % 300}"] * 3 + ["hot", "busy", f"r{number}", None, ""]
         payload = {
-            "ride_id": pick.choice([f"m{number % 300}"] * 3 + ["hot", "busy", f"r{number}", None, ""]),
+            "ride_id": pick.choice(ids),
             "timestamp": pick.choice([None] + [f"{_live_time(pick):%Y-%m-%d %H:%M:%S}"] * 9),
             "source": pick.choice(PLACES),
             "name": pick.choice(NAMES),
@@ -222,17 +237,17 @@ def _lines(pick):
             now_and_then(ODD_TEXTS, pick.choice([f"h{number}", f"new{number % 200}", "hot"])),
             now_and_then(ODD_EPOCHS + ODD_NUMBERS, pick.choice([epoch, epoch, "1543000000"])),
             now_and_then(ODD_TEXTS, pick.choice([HOT_PLACE, "Quay", '"The ""Spindle"", East"'])),
-            *(now_and_then(ODD_TEXTS, "Campus"), "Zevrin", "p1", name),
+            now_and_then(ODD_TEXTS, "Campus"), "Zevrin", "p1", name,
             now_and_then(ODD_NUMBERS, str(round(len(name) * 2 + distance * 3))),
-            *(now_and_then(ODD_NUMBERS, str(distance)), "1.0", now_and_then(ODD_NUMBERS, "40.1")),
-            *(now_and_then(ODD_TEXTS, "Dry"), "0.0", "0.5", "surplus"),
+            now_and_then(ODD_NUMBERS, str(distance)), "1.0", now_and_then(ODD_NUMBERS, "40.1"),
+            now_and_then(ODD_TEXTS, "Dry"), "0.0", "0.5", "surplus",
         ]
         texts.append(",".join(fields[: now_and_then([1, 7, 8, 9, 13, 15], 14)]))
     texts += ["", " ", ",", '"', "," * 13, "," * 14, STANDARD_HEADER, STANDARD_HEADER + " "]
     texts += pick.sample(texts, 100)
     pick.shuffle(texts)
     files = {"a.csv": texts[:700], "A.csv": texts[700:], "only header.csv": []}
-    lines = [(file, line) for file, content in files.items() for line in [STANDARD_HEADER, *content]]
+    lines = [(file, line) for file in files for line in [STANDARD_HEADER, *files[file]]]
     return [
         {"line_id": number * 3, "file_name": file, "line": line}
         for number, (file, line) in enumerate(lines)

@@ -39,12 +39,17 @@ def assert_quantiles(row, ordered, percents):
         assert up_to >= (share - 0.002) * len(ordered) - 1
 
 
-def ks_distance(sample, population):
-    sample, population = sorted(sample), sorted(population)
-    return max(
-        abs(bisect_right(sample, value) / len(sample) - bisect_right(population, value) / len(population))
-        for value in population
-    )
+def share_up_to(ordered, value):
+    return bisect_right(ordered, value) / len(ordered)
+
+
+def ks_distance(sample, whole):
+    sample, whole = sorted(sample), sorted(whole)
+    return max(abs(share_up_to(sample, value) - share_up_to(whole, value)) for value in whole)
+
+
+def copies_of(rows):
+    return Counter(tuple(row.values()) for row in rows)
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
@@ -55,7 +60,8 @@ def test_few_active_rides_are_counted_exactly(spark, request, tables):
 
 def test_many_active_rides_are_estimated_and_repeats_change_nothing(spark, odd_dir, tmp_path):
     template = spark.createDataFrame([ride()], LIVE_RIDES)
-    rides = template.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(200_000)))).withColumns(
+    numbers = F.explode(F.sequence(F.lit(1), F.lit(200_000)))
+    rides = template.withColumn("number", numbers).withColumns(
         {
             "ride_id": (F.col("number") % 150_001).cast("string"),
             "event_time": F.timestamp_add("day", F.col("number") % 4, F.lit(at())),
@@ -74,18 +80,22 @@ def test_many_active_rides_are_estimated_and_repeats_change_nothing(spark, odd_d
 
 
 def test_price_quantiles(spark, data_dir):
-    statement = "SELECT service_tier, list(price ORDER BY price) AS prices FROM tiered_history WHERE price > 0 GROUP BY ALL"
+    statement = """
+        SELECT service_tier, list(price ORDER BY price) AS prices
+        FROM tiered_history WHERE price > 0 GROUP BY ALL"""
     prices = {row["service_tier"]: row["prices"] for row in query_shared(data_dir, statement)}
     for row in rows_of(approx_price_quantiles(spark, data_dir)):
         ordered = prices.pop(row["service_tier"])
-        assert (row["rides"], row["min_price"], row["max_price"]) == (len(ordered), ordered[0], ordered[-1])
+        assert row["rides"] == len(ordered)
+        assert (row["min_price"], row["max_price"]) == (ordered[0], ordered[-1])
         assert_quantiles(row, ordered, (10, 50, 90, 99))
     assert not prices
 
 
 def test_arrival_lags(spark, data_dir):
     statement = """
-        SELECT stored_at::DATE AS day, list_sort(list((epoch_us(stored_at) - epoch_us(event_time)) / 1e6)) AS lags
+        SELECT stored_at::DATE AS day,
+            list_sort(list((epoch_us(stored_at) - epoch_us(event_time)) / 1e6)) AS lags
         FROM live_rides WHERE event_time IS NOT NULL GROUP BY day"""
     lags = {row["day"]: row["lags"] for row in query(data_dir, statement)}
     for row in rows_of(approx_arrival_lag(spark, data_dir)):
@@ -97,15 +107,17 @@ def test_arrival_lags(spark, data_dir):
     assert not lags
 
 
-def test_the_scatter_sample_is_even_unbiased_and_independent_of_row_order(spark, data_dir, tmp_path):
+def test_the_scatter_sample_is_even_unbiased_and_ignores_row_order(spark, data_dir, tmp_path):
     statement = """
-        SELECT service_tier, count(*) OVER (PARTITION BY service_tier) AS tier_rides, id, event_time,
-            name, distance, surge_multiplier, price
+        SELECT service_tier, count(*) OVER (PARTITION BY service_tier) AS tier_rides,
+            id, event_time, name, distance, surge_multiplier, price
         FROM tiered_history WHERE price > 0 AND distance > 0"""
-    usable, sample = query_shared(data_dir, statement), rows_of(tier_scatter_sample(spark, data_dir))
-    assert Counter(tuple(row.values()) for row in sample) <= Counter(tuple(row.values()) for row in usable)
+    usable = query_shared(data_dir, statement)
+    sample = rows_of(tier_scatter_sample(spark, data_dir))
+    assert copies_of(sample) <= copies_of(usable)
     for tier in {row["service_tier"] for row in usable}:
-        drawn, offered = ([row for row in rows if row["service_tier"] == tier] for rows in (sample, usable))
+        drawn = [row for row in sample if row["service_tier"] == tier]
+        offered = [row for row in usable if row["service_tier"] == tier]
         assert len(drawn) == min(200, len(offered))
         for column in ("price", "event_time"):
             values = ([row[column] for row in rows if row[column]] for rows in (drawn, offered))

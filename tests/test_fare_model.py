@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farelane.models import fares
+from farelane.models.features import FEATURES
 from farelane.models.published import published
 from farelane.plans import training
 from farelane.plans.rebuild import batch_layer_rebuild
@@ -14,6 +15,7 @@ from farelane.workspace import Workspace
 from tests.support import (
     assert_same_rows,
     copy_tables,
+    deliver,
     query,
     query_shared,
     read_table,
@@ -43,6 +45,11 @@ def class_mean_errors(data_dir, first="2018-12-14", end="9999-01-01"):
     return errors
 
 
+def importance_by_feature(spark, data_dir):
+    rows = rows_of(training.fare_feature_importance(spark, data_dir))
+    return {row["feature"]: row for row in rows}
+
+
 @pytest.fixture(scope="module")
 def holdout(spark, sample_dir, trained):
     return trained.predict_holdout(Workspace(spark, sample_dir).read("ride_history"))
@@ -96,9 +103,11 @@ def test_the_reports_agree_with_the_predictions(spark, sample_dir, holdout):
 
 
 def test_the_gains_add_up_to_the_reduction_of_the_training_error(spark, sample_dir, trained):
-    features = {row["feature"]: row for row in rows_of(training.fare_feature_importance(spark, sample_dir))}
-    assert set(features) == set(fares.FEATURES)
-    totals = {name: row["importance_weight"] * row["importance_gain"] for name, row in features.items()}
+    features = importance_by_feature(spark, sample_dir)
+    assert set(features) == set(FEATURES)
+    totals = {
+        name: row["importance_weight"] * row["importance_gain"] for name, row in features.items()
+    }
     assert totals["name"] + totals["distance"] > sum(totals.values()) / 2
 
     model, history = trained.fare_model(), Workspace(spark, sample_dir).read("ride_history")
@@ -106,7 +115,8 @@ def test_the_gains_add_up_to_the_reduction_of_the_training_error(spark, sample_d
         trained.zoned_locations(), F.col("source") == F.col("location_name")
     )
     error = F.col("price") - F.col("predicted_price")
-    rows, before, after = model.predict(rides).agg(F.count("*"), F.var_pop("price"), F.avg(error**2)).first()
+    squared_errors = model.predict(rides).agg(F.count("*"), F.var_pop("price"), F.avg(error**2))
+    rows, before, after = squared_errors.first()
     assert sum(totals.values()) == pytest.approx(rows * (before - after), rel=1e-6)
     splits = (model.trees.totalNumNodes - model.trees.getNumTrees) // 2
     assert sum(row["importance_weight"] for row in features.values()) == splits
@@ -135,7 +145,9 @@ def test_odd_rides_are_all_predicted_and_held_out_prices_have_no_influence(
 
 
 @pytest.mark.parametrize("rides", [1, 400])
-def test_training_copes_with_all_null_features_and_a_name_per_ride(spark, odd_dir, tmp_path, few_trees, rides):
+def test_training_copes_with_all_null_features_and_a_name_per_ride(
+    spark, odd_dir, tmp_path, few_trees, rides
+):
     early, late = CUT.replace(day=1), CUT.replace(day=20)
     history = [
         {"event_time": time, "source": "Quay", "name": f"class {number}", "price": 5.0 + number % 3}
@@ -145,10 +157,35 @@ def test_training_copes_with_all_null_features_and_a_name_per_ride(spark, odd_di
     copy_tables(odd_dir, tmp_path, "locations")
     (row,) = rows_of(training.fare_model_train(spark, str(tmp_path)))
     assert 4 < row["predicted_price"] < 8
-    unused = {row["feature"]: row for row in rows_of(training.fare_feature_importance(spark, str(tmp_path)))}
+    unused = importance_by_feature(spark, str(tmp_path))
     assert list(unused["distance"].values()) == ["distance", 0, 0.0, 0.0]
 
 
+def test_the_same_rides_in_another_order_give_the_same_model(spark, odd_dir, tmp_path, few_trees):
+    history, predictions = read_table(odd_dir, "ride_history"), []
+    for name, files in {"whole": [history], "dealt": [history[::-2], history[::2]]}.items():
+        copy_tables(odd_dir, tmp_path / name, "locations")
+        for rows in files:
+            deliver(tmp_path / name, "ride_history", rows)
+        predictions.append(training.fare_model_train(spark, str(tmp_path / name)))
+    assert_same_rows(*predictions)
+
+
+def test_rides_that_are_merged_into_one_example_keep_their_weight(
+    spark, odd_dir, tmp_path, few_trees
+):
+    def rides(count, day, distance, price):
+        start = {"event_time": CUT.replace(day=day), "source": "Quay"}
+        return [start | {"distance": distance, "price": price}] * count
+
+    early = rides(300, 1, 1.0, 10.0) + rides(100, 1, 1.0, 14.0) + rides(50, 1, 5.0, 30.0)
+    write_table(tmp_path, "ride_history", early + rides(1, 22, 1.0, 0.0) + rides(1, 22, 5.0, 0.0))
+    copy_tables(odd_dir, tmp_path, "locations")
+    predicted = training.fare_model_train(spark, str(tmp_path)).orderBy("distance")
+    assert [row.predicted_price for row in predicted.collect()] == pytest.approx([11.0, 30.0])
+    assert importance_by_feature(spark, str(tmp_path))["distance"]["importance_cover"] == 450
+
+
 def test_training_without_rides_says_so(spark, empty_dir):
     with pytest.raises(ValueError, match="no rides to train"):
         training.fare_model_train(spark, empty_dir)
@@ -160,13 +197,16 @@ def test_each_weekly_model_beats_the_class_means(spark, sample_dir):
     assert [row["cut_date"] for row in rows] == cuts
     assert list(rows[0].values())[1:] == [0, 0, None, None]
     for row in rows[1:]:
-        baseline = class_mean_errors(sample_dir, row["cut_date"], row["cut_date"] + training.TEST_PERIOD)
-        assert (row["train_rows"], row["test_rows"]) == (baseline["train_rows"], baseline["test_rows"])
+        cut = row["cut_date"]
+        baseline = class_mean_errors(sample_dir, cut, cut + training.TEST_PERIOD)
+        assert all(row[count] == baseline[count] for count in ("train_rows", "test_rows"))
         assert row["baseline_mae"] == pytest.approx(baseline["mae"])
         assert row["mae"] <= 0.75 * baseline["mae"]
 
 
-def test_a_rebuild_that_stopped_publishes_nothing_and_can_be_repeated(spark, sample_dir, warehouse, monkeypatch):
+def test_a_rebuild_that_stopped_publishes_nothing_and_can_be_repeated(
+    spark, sample_dir, warehouse, monkeypatch
+):
     def stop(*_):
         raise RuntimeError("stopped")
 
@@ -191,7 +231,8 @@ def test_a_rebuild_that_stopped_publishes_nothing_and_can_be_repeated(spark, sam
             GROUP BY name HAVING count(DISTINCT distance) > 1
         ) USING (name)
         WHERE event_time >= '2018-12-14'"""
-    assert_same_rows(result.drop("predicted_price"), query_shared(sample_dir, statement, zoned=zoned))
+    expected = query_shared(sample_dir, statement, zoned=zoned)
+    assert_same_rows(result.drop("predicted_price"), expected)
 
     mean_price = workspace.table("training_data").read().agg(F.avg("price")).first()[0]
     report = workspace.table("holdout_report").read().first()

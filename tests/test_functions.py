@@ -30,7 +30,8 @@ def test_cents_are_rounded_on_the_double_with_halves_away_from_zero(spark):
     pick = random.Random(1)
     amounts = [1.005, 0.125, -0.125, 2.675, 0.005, -0.004, 0.0049999999999999994, 1e15, 1e300]
     amounts += [pick.randrange(-99999, 99999) / 1000 for _ in range(2000)]
-    expected = [float(Decimal(amount * 100).to_integral_value(ROUND_HALF_UP)) / 100 for amount in amounts]
+    cents = [Decimal(amount * 100).to_integral_value(ROUND_HALF_UP) for amount in amounts]
+    expected = [float(whole) / 100 for whole in cents]
     assert evaluate(spark, numbers.round_cents, [*amounts, None], "double") == [*expected, None]
 
 
@@ -39,7 +40,10 @@ def test_plain_decimal_is_the_shortest_text_without_an_exponent(spark):
     values = [0.0, -0.0, 2.0, 0.001, 0.00099, -1e-5, 9999999.5, 1e7, 12345678.5, 1e22, 2e23, 1e-300]
     values += [2.82879384806159e17, 0.1 + 0.2, 1.7976931348623157e308]
     values += [round(pick.uniform(-50, 50), pick.randrange(6)) for _ in range(500)]
-    values += [float(f"{pick.uniform(1, 10):.{pick.randrange(14)}f}e{pick.randrange(-30, 30)}") for _ in range(500)]
+    values += [
+        float(f"{pick.uniform(1, 10):.{pick.randrange(14)}f}e{pick.randrange(-30, 30)}")
+        for _ in range(500)
+    ]
     assert evaluate(spark, numbers.plain_decimal, values, "double") == list(map(plain, values))
 
 
@@ -53,7 +57,8 @@ def test_plain_decimal_reads_back_as_the_same_double(spark):
 
 def test_only_decimal_numbers_are_parsed(spark):
     cases = {" 12.5 ": 12.5, "+.5": 0.5, "5.": 5.0, "-2E+1": -20.0, "1e-999": 0.0}
-    cases |= dict.fromkeys(["", ".", "11f", "1.5d", "NaN", "Infinity", "1e999", "0x1p3", "1\n", None])
+    junk = ["", ".", "11f", "1.5d", "NaN", "Infinity", "1e999", "-1e999", "0x1p3", "1\n", None]
+    cases |= dict.fromkeys(junk)
     assert evaluate(spark, numbers.parse_decimal, cases, "string") == list(cases.values())
 
 
@@ -75,7 +80,8 @@ def test_epoch_fractions_are_cut_off_and_milliseconds_are_refused(spark):
 
 
 def test_accuracy_classes_start_above_their_thresholds(spark):
-    statuses = evaluate(spark, quality.accuracy_status, [None, -3.0, 0.2, 0.21, 0.5, 0.51], "double")
+    errors = [None, -3.0, 0.2, 0.21, 0.5, 0.51]
+    statuses = evaluate(spark, quality.accuracy_status, errors, "double")
     assert statuses == ["NORMAL 🟢"] * 3 + ["WARNING 🟡"] * 2 + ["CRITICAL 🔴"]
 
 
@@ -98,7 +104,8 @@ def test_alert_messages_fill_the_templates(spark, data_dir):
     expected = []
     for row in read_table(data_dir, "live_rides"):
         trigger, surge = row["alert_trigger"], row["surge_multiplier"]
-        if (surge or 0) < 2 and not any(word in (trigger or "") for word in ("DQ", "STORM", "FREEZE")):
+        has_keyword = any(word in (trigger or "") for word in ("DQ", "STORM", "FREEZE"))
+        if (surge or 0) < 2 and not has_keyword:
             continue
         source, destination = shown(row["source"], "Unknown"), shown(row["destination"], "Unknown")
         surge_text = "Unknown" if surge is None else f"x{plain(surge)}"

@@ -25,7 +25,10 @@ from tests.support import (
 )
 
 STATEMENTS = all_statements()
-SHORT_HEADER = "price,id,timestamp,cab_type,name,distance,surge_multiplier,source,destination,temperature,precipIntensity"
+SHORT_HEADER = (
+    "price,id,timestamp,cab_type,name,distance,surge_multiplier,source,destination,"
+    "temperature,precipIntensity"
+)
 
 
 def write_csv(folder, name, *lines):
@@ -53,7 +56,8 @@ def test_csv_files_are_cleaned_like_the_table_of_their_lines(spark, data_dir, tm
     assert spark.read.parquet(str(tmp_path / "out" / "broken_lines")).count() == cleaned.broken
 
     parts = sorted((tmp_path / "out" / "clean_history").glob("*.csv"))
-    times = [row["event_time"] for part in parts for row in csv.DictReader(part.open(encoding="utf-8"))]
+    rows = [row for part in parts for row in csv.DictReader(part.open(encoding="utf-8"))]
+    times = [row["event_time"] for row in rows]
     assert len(parts) > 1 and times == sorted(times, key=lambda time: (not time, time))
     assert [row.event_time for row in cleaned.preview] == times[:5]
 
@@ -83,7 +87,8 @@ def test_an_unusable_export_is_refused_with_the_reason(spark, tmp_path, files, c
 
 def test_line_ids_rise_through_files_that_are_read_in_pieces(spark, tmp_path):
     for name, count in {"a b.csv": 300, "c.csv": 2000, "d.csv": 5}.items():
-        write_csv(tmp_path, name, SHORT_HEADER, *[f"{name} {number:04d}" for number in range(count)])
+        numbered = [f"{name} {number:04d}" for number in range(count)]
+        write_csv(tmp_path, name, SHORT_HEADER, *numbered)
     pieces = {"spark.sql.files.maxPartitionBytes": "3000", "spark.sql.files.openCostInBytes": "1"}
     with temporary_settings(spark, pieces):
         lines = rows_of(read_csv_export(spark, str(tmp_path)).lines.orderBy("line_id"))
@@ -116,12 +121,13 @@ def test_merging_the_same_backlog_again_adds_nothing(spark, odd_dir, warehouse):
     merged_again = ingest_merge_new_rides(spark, odd_dir, warehouse)
     assert_same_rows(merged_again, query(odd_dir, STATEMENTS["ingest_merge_new_rides"]))
     reasons = spark.read.parquet(f"{warehouse}/backlog_quarantine").select("reason").distinct()
-    assert {"missing_ride_id", "undecodable", "bad_value"} < {row.reason for row in reasons.collect()}
+    assert {"missing_ride_id", "undecodable", "bad_value"} < {row[0] for row in reasons.collect()}
 
 
 def test_incomplete_messages_are_kept_with_their_bodies(spark, odd_dir, warehouse):
     found = ingest_essential_fields(spark, odd_dir, warehouse).count()
-    assert spark.read.parquet(f"{warehouse}/incomplete_messages").dropna(subset="body").count() == found
+    kept = spark.read.parquet(f"{warehouse}/incomplete_messages")
+    assert kept.dropna(subset="body").count() == found
 
 
 def test_a_revenue_refresh_counts_each_ride_once_across_stops(

@@ -27,7 +27,8 @@ def typed(key, value):
     if value is None:
         return None
     if key in MEASURES:
-        is_number = type(value) in (int, float) or type(value) is str and re.fullmatch(DECIMAL, value)
+        is_decimal_text = type(value) is str and re.fullmatch(DECIMAL, value)
+        is_number = type(value) in (int, float) or is_decimal_text
         return float(value) if is_number and math.isfinite(float(value)) else refuse(value)
     if key == "alert_trigger" and type(value) is list and all(type(tag) is str for tag in value):
         return ", ".join(value)
@@ -88,9 +89,11 @@ def test_randomly_damaged_messages_are_judged_like_python_does(spark):
         return text[:place] + pick.choice([*alphabet, ""]) + text[place + pick.randrange(2) :]
 
     whole = '{"name": "Go", "distance": 1.5e0, "alert_trigger": ["a", "b"], "source": null}'
-    payloads = [damaged(pick.choice([whole, *ODD_PAYLOADS[:60]]), '{}[]",:. \n0e-\\') for _ in range(4000)]
+    intact = [whole, *ODD_PAYLOADS[:60]]
+    payloads = [damaged(pick.choice(intact), '{}[]",:. \n0e-\\') for _ in range(4000)]
     bodies = [body_of(text) for text in payloads if "\\ud" not in text.lower()]
-    assert_judged_alike(spark, bodies + [damaged(body_of('{"name":"x"}  '), "A= \n-") for _ in range(400)])
+    bodies += [damaged(body_of('{"name":"x"}  '), "A= \n-") for _ in range(400)]
+    assert_judged_alike(spark, bodies)
 
 
 def test_encoded_rides_pass_the_gate_unchanged(spark, data_dir, warehouse):

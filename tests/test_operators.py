@@ -3,7 +3,7 @@
 import random
 import statistics
 from collections import Counter
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -14,7 +14,7 @@ from farelane.operators.dedupe import first_per_key
 from farelane.operators.medians import exact_medians
 from farelane.operators.metrics import cluster_quality, regression_metrics
 from farelane.operators.sampling import sample_per_group
-from farelane.operators.timelines import runs, with_max_before
+from farelane.operators.timelines import gaps, runs, with_max_before
 from farelane.sources.tables import materialize
 from tests.support import assert_same_rows, at, rows_of
 
@@ -37,6 +37,19 @@ def test_a_lookup_too_large_to_broadcast_is_salted_with_the_same_result(spark, m
     assert_same_rows(large, small)
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 2**20])
+def test_known_keys_are_left_out_however_often_they_are_stored(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", broadcast_limit)
+    stored = spark.createDataFrame([(1,)] * 50 + [(None,), (3,), (9,)], "id long")
+    new = joins.without_known_keys(spark.range(5), stored, "id")
+    assert sorted(row.id for row in new.collect()) == [0, 2, 4]
+
+
+def test_a_narrow_projection_does_not_make_a_large_table_look_small(spark):
+    table = materialize(spark.range(5000).withColumn("text", F.md5(F.bin("id"))), "wide")
+    assert joins.source_bytes(table.select("id").where("id < 5")) == joins.source_bytes(table)
+
+
 def test_first_per_key_keeps_whole_rows_and_can_put_nulls_last(spark):
     rows = [("a", 1, None, 5), ("a", 1, "z", 9), ("a", 2, "b", 1), (None, None, "n", 0)]
     frame = spark.createDataFrame(rows, "key string, time int, text string, number int")
@@ -95,31 +108,56 @@ def test_runs_do_not_depend_on_the_slice_length(spark, slice_seconds):
 @pytest.mark.parametrize("slice_seconds", [1, 30, 100_000])
 def test_the_running_maximum_crosses_slices(spark, slice_seconds):
     pick = random.Random(7)
-    rows = [(pick.choice("ab"), at(seconds=pick.randrange(200)), tie, pick.random()) for tie in range(300)]
+    rows = [
+        (pick.choice("ab"), at(seconds=pick.randrange(200)), tie, pick.random())
+        for tie in range(300)
+    ]
     frame = spark.createDataFrame(rows, "key string, time timestamp, tie int, value double")
-    found = with_max_before(frame, "key", "time", [F.col("tie")], "value", "before", slice_seconds)
+    found = with_max_before(frame, ["key"], "time", ["tie"], "value", "before", slice_seconds)
     assert {row.tie: row.before for row in found.collect()} == {
         tie: max((row[3] for row in rows if row[0] == key and row[1:3] < (time, tie)), default=None)
         for key, time, tie, _ in rows
     }
 
 
-def test_a_sample_treats_copies_as_rows_of_their_own(spark):
+@pytest.mark.parametrize("min_seconds", [1, 600, 200_000])
+def test_gaps_are_found_within_and_across_days(spark, min_seconds):
+    pick = random.Random(10)
+    seconds = [0, 0, 600, 1199.5, 900_000] + [pick.randrange(3000, 250_000) for _ in range(400)]
+    times = sorted(at(seconds=second) for second in seconds)
+    frame = spark.createDataFrame([(time,) for time in [*times, None]], "time timestamp")
+    expected = [
+        {"gap_start": start, "gap_end": end, "seconds": (end - start).total_seconds()}
+        for start, end in pairwise(times)
+        if (end - start).total_seconds() >= min_seconds
+    ]
+    assert_same_rows(gaps(frame, "time", min_seconds), expected)
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 2**14])
+def test_a_sample_treats_copies_as_rows_of_their_own(spark, buckets):
     value = F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")).alias("value")
     large = spark.range(30_000).select(F.lit("large").alias("group"), value)
-    small = spark.createDataFrame([("small", 1), ("small", 1), ("small", None)], "group string, value long")
+    few = [("small", 1), ("small", 1), ("small", None)]
+    small = spark.createDataFrame(few, "group string, value long")
     rows = large.unionByName(small)
-    sample = Counter(sample_per_group(rows, "group", 600).collect())
-    assert sample.total() == 603 and sample["small", 1] == 2
+    sample, after_shuffling = (
+        Counter(sample_per_group(given, "group", 600, buckets=buckets).collect())
+        for given in (rows, rows.repartition(5))
+    )
+    assert after_shuffling == sample
+    assert sample.total() == 603 and sample.pop(("small", 1, 3)) == 2
     # A third of 600, within four standard deviations.
-    assert 154 <= sample["large", -1] <= 246
-    assert Counter(sample_per_group(rows.repartition(5), "group", 600).collect()) == sample
+    assert 154 <= sample.pop(("large", -1, 30_000)) <= 246
+    assert set(sample.values()) == {1}
 
 
 def test_regression_metrics_follow_their_definitions(spark):
-    truth, guess = np.array([10.0, 0.0, -5.0, 20.0, 8.0, 9.0]), np.array([12.0, 1.0, 3.0, 15.0, -2.0, 9.0])
+    truth = np.array([10.0, 0.0, -5.0, 20.0, 8.0, 9.0])
+    guess = np.array([12.0, 1.0, 3.0, 15.0, -2.0, 9.0])
     frame = spark.createDataFrame(zip(truth.tolist(), guess.tolist()), "truth double, guess double")
     error, has_logs = truth - guess, (truth > -1) & (guess > -1)
+    log_error = np.log1p(truth[has_logs]) - np.log1p(guess[has_logs])
     assert rows_of(regression_metrics(frame, "truth", "guess"))[0] == pytest.approx(
         {
             "test_rows": 6,
@@ -127,7 +165,7 @@ def test_regression_metrics_follow_their_definitions(spark):
             "mean_absolute_error": abs(error).mean(),
             "mean_squared_error": (error**2).mean(),
             "median_absolute_error": np.median(abs(error)),
-            "mean_squared_log_error": ((np.log1p(truth[has_logs]) - np.log1p(guess[has_logs])) ** 2).mean(),
+            "mean_squared_log_error": (log_error**2).mean(),
             "mape_pct": 100 * abs(error[truth != 0] / truth[truth != 0]).mean(),
             "r2_score": 1 - (error**2).mean() / truth.var(),
             "explained_variance": 1 - error.var() / truth.var(),

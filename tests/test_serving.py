@@ -1,6 +1,5 @@
 """The serving view, the pages on top of it, and the live path that fills the dashboard table."""
 
-from dataclasses import asdict
 from datetime import date
 
 import pytest
@@ -33,13 +32,15 @@ TIERED_VIEW = """(
 )"""
 PAGES = {
     "live_model_scorecard": """
-        SELECT count(*) AS rides, count(actual_price) AS priced_rides, avg(actual_price) AS avg_actual,
+        SELECT count(*) AS rides, count(actual_price) AS priced_rides,
+            avg(actual_price) AS avg_actual,
             avg(predicted_price) FILTER (actual_price IS NOT NULL) AS avg_predicted,
             avg(abs_error) AS mae, avg(100 * mape) AS mape_pct
         FROM dashboard""",
     "actual_vs_predicted_trend": """
         SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS priced_rides,
-            avg(actual_price) AS avg_actual, avg(predicted_price) AS avg_predicted, avg(abs_error) AS mae
+            avg(actual_price) AS avg_actual, avg(predicted_price) AS avg_predicted,
+            avg(abs_error) AS mae
         FROM dashboard WHERE actual_price IS NOT NULL GROUP BY ALL""",
     "parity_grid": f"""
         SELECT service_tier, actual_bin, sum(cell)::BIGINT AS rides,
@@ -57,7 +58,8 @@ PAGES = {
     "accuracy_by_dq_status": """
         SELECT dq_status, count(*) AS rides, count(*) - count(actual_price) AS unpriced,
             count(*) FILTER (mape > 0.5) AS critical,
-            count(*) FILTER (mape > 0.2 AND mape <= 0.5) AS warning, rides - critical - warning AS normal
+            count(*) FILTER (mape > 0.2 AND mape <= 0.5) AS warning,
+            rides - critical - warning AS normal
         FROM dashboard GROUP BY dq_status""",
     "revenue_by_zone": """
         SELECT cluster_id, list(location_name ORDER BY location_name) AS members,
@@ -67,6 +69,28 @@ PAGES = {
             SELECT source, count(*) AS rides, sum(fare) AS revenue FROM priced_rides GROUP BY source
         ) ON source = location_name
         GROUP BY cluster_id""",
+    "zone_flows": """
+        SELECT pickup.cluster_id AS from_zone, drop_off.cluster_id AS to_zone, count(*) AS rides,
+            sum(fare) AS revenue, rides / sum(rides) OVER (PARTITION BY from_zone) AS share
+        FROM priced_rides
+        JOIN zoned AS pickup ON source = pickup.location_name
+        LEFT JOIN zoned AS drop_off ON destination = drop_off.location_name
+        GROUP BY from_zone, to_zone""",
+    "largest_prediction_errors": """
+        SELECT row_number() OVER (
+                ORDER BY abs_error DESC, ride_id, event_time, source, name, distance,
+                    surge_multiplier, dq_status
+            ) AS error_rank,
+            ride_id, event_time, source, name, distance, surge_multiplier, dq_status,
+            actual_price, predicted_price, abs_error
+        FROM dashboard WHERE abs_error IS NOT NULL QUALIFY error_rank <= 20""",
+    "stream_model_accuracy": """
+        SELECT date_trunc('hour', event_time) AS hour_start, count(*) AS priced_rides,
+            avg(abs_error) AS mae, avg(100 * mape) AS mape_pct,
+            count(*) FILTER (mape > 0.5) AS critical,
+            count(*) FILTER (mape > 0.2 AND mape <= 0.5) AS warning,
+            priced_rides - critical - warning AS normal
+        FROM dashboard WHERE actual_price IS NOT NULL GROUP BY hour_start""",
     "stream_fare_scoring": """
         SELECT ride_id, event_time, source, name, distance, surge_multiplier, actual_price,
             predicted_price
@@ -79,8 +103,7 @@ def serving(spark, sample_dir, trained, tmp_path, warehouse):
     """A workspace with the sample's dimensions and trained models, but without any live rides."""
     copy_tables(sample_dir, tmp_path / "data", "locations", "car_classes", "ride_history")
     workspace = Workspace(spark, tmp_path / "data", warehouse)
-    folders = {name: folder for name, folder in asdict(trained.release).items() if name != "version"}
-    workspace.registry.publish(**folders)
+    workspace.registry.publish(**trained.release.folders())
     return workspace
 
 
@@ -113,7 +136,9 @@ def test_the_view_has_every_listed_ride_once_with_its_prices_and_statuses(odd_se
         actual, predicted = row["actual_price"], row["predicted_price"]
         error = None if actual is None else abs(actual - predicted)
         ratio = error / actual if actual else None
-        status = "CRITICAL 🔴" if (ratio or 0) > 0.5 else "WARNING 🟡" if (ratio or 0) > 0.2 else "NORMAL 🟢"
+        status = "NORMAL 🟢"
+        if ratio and ratio > 0.2:
+            status = "CRITICAL 🔴" if ratio > 0.5 else "WARNING 🟡"
         assert predicted == round(predicted, 2)
         assert (row["abs_error"], row["mape"], row["accuracy_status"]) == (error, ratio, status)
 
@@ -127,7 +152,8 @@ def test_the_view_predicts_what_the_model_predicts(odd_serving, trained):
 @pytest.mark.parametrize("name", PAGES)
 def test_a_page_agrees_with_the_view(odd_serving, trained, name):
     frames = {"dashboard": run(odd_serving, "dashboard_view"), "zoned": trained.zoned_locations()}
-    assert_same_rows(run(odd_serving, name), query_shared(odd_serving.data_dir, PAGES[name], **frames))
+    expected = query_shared(odd_serving.data_dir, PAGES[name], **frames)
+    assert_same_rows(run(odd_serving, name), expected)
 
 
 def test_predictions_follow_the_rule_price_on_live_rides(spark, sample_dir, trained):
@@ -142,7 +168,6 @@ def test_the_view_shows_rides_that_are_appended_later(spark, serving):
     dashboard_view(spark, serving.data_dir, serving.warehouse_dir, name="watched")
     assert spark.sql("SELECT count(predicted_price) FROM watched").first()[0] == 1
     deliver(serving.data_dir, "live_rides", [ride(ride_id="later")])
-    spark.sql("REFRESH TABLE watched")
     assert spark.sql("SELECT count(predicted_price) FROM watched").first()[0] == 2
 
 
@@ -157,9 +182,11 @@ def test_the_view_shows_rides_that_are_appended_later(spark, serving):
 )
 def test_a_slicer_left_out_selects_everything(spark, odd_dir, slicers, condition):
     statement = f"""
-        SELECT ride_date, count(*) AS rides, sum(fare) AS revenue, avg(surge_multiplier) AS avg_surge
+        SELECT ride_date, count(*) AS rides, sum(fare) AS revenue,
+            avg(surge_multiplier) AS avg_surge
         FROM priced_rides WHERE {condition} GROUP BY ride_date"""
-    assert_same_rows(sliced_dashboard(spark, odd_dir, slicers=slicers), query_shared(odd_dir, statement))
+    cards = sliced_dashboard(spark, odd_dir, slicers=slicers)
+    assert_same_rows(cards, query_shared(odd_dir, statement))
 
 
 def test_the_live_path_fills_the_dashboard_across_restarts(serving, sample_dir, odd_dir, trained):
@@ -168,7 +195,8 @@ def test_the_live_path_fills_the_dashboard_across_restarts(serving, sample_dir,
         deliver(serving.data_dir, "ride_messages", rows)
         result = run(serving, "speed_layer_to_dashboard")
     statement = """
-        SELECT message_id, ride_id, event_time, source, name, distance, surge_multiplier, cluster_id,
+        SELECT message_id, ride_id, event_time, source, name, distance, surge_multiplier,
+            cluster_id,
             round((coalesce(base_fare, 10.34) + nullif(distance, 0) * coalesce(rate_per_mile, 2.83)
                 * surge_multiplier) * 100) / 100 AS actual_price
         FROM stored_messages
@@ -181,7 +209,11 @@ def test_the_live_path_fills_the_dashboard_across_restarts(serving, sample_dir,
 
 def test_a_running_stream_switches_to_a_new_release(serving, monkeypatch):
     def arrive(number):
-        payload = {"timestamp": "2019-02-04 10:00:00", "source": "Orvane Terminal", "name": "Zev Go"}
+        payload = {
+            "timestamp": "2019-02-04 10:00:00",
+            "source": "Orvane Terminal",
+            "name": "Zev Go",
+        }
         ride_message = message(number, distance=2, surge_multiplier=1, **payload)
         deliver(serving.data_dir, "ride_messages", [ride_message])
 
@@ -204,14 +236,16 @@ def test_a_running_stream_switches_to_a_new_release(serving, monkeypatch):
     assert after.predicted_price > 5 * before.predicted_price
 
 
-def test_a_replacement_scores_every_ride_and_leaves_the_shared_models_alone(spark, sample_dir, trained):
+def test_a_replacement_scores_every_ride_and_spares_the_shared_models(spark, sample_dir, trained):
     workspace = Workspace(spark, sample_dir)
     shared_before = published(workspace).release
     replaced = JOBS["stream_model_replacement"](spark, sample_dir)
     assert published(workspace).release == shared_before
 
     on_old_models = JOBS["speed_layer_to_dashboard"](spark, sample_dir)
-    assert_same_rows(replaced.select("message_id", "actual_price"), on_old_models.select("message_id", "actual_price"))
-    error = F.abs(F.try_divide(F.col("new_predicted_price") - F.col("actual_price"), "actual_price"))
+    unaffected = ["message_id", "actual_price"]
+    assert_same_rows(replaced.select(unaffected), on_old_models.select(unaffected))
+    difference = F.col("new_predicted_price") - F.col("actual_price")
+    error = F.abs(F.try_divide(difference, "actual_price"))
     assert replaced.agg(F.avg(error)).first()[0] < 0.2
     assert {row.new_model_version for row in replaced.collect()} == {2}

@@ -12,14 +12,13 @@ from pyspark.errors import StreamingQueryException
 
 from farelane.jobs import all_jobs
 from farelane.operators import joins
-from farelane.schemas import RIDE_MESSAGES
 from farelane.sources.tables import BatchTable
 from farelane.sources.webhook import http_poster, post_all
 from farelane.sql_statements import all_statements
 from farelane.streaming import gate as gate_module
 from farelane.streaming.alert_delivery import alert_webhook_delivery
 from farelane.streaming.dedupe import stream_ride_dedupe
-from farelane.streaming.gate import Gate, dead_letter_replay
+from farelane.streaming.gate import Gate, dead_letter_replay, ride_ingest_stream
 from farelane.streaming.runner import Pace
 from farelane.workspace import Workspace
 from tests.support import (
@@ -81,7 +80,9 @@ def run_with_restart(spark, job, feed, warehouse, table, pieces):
         ("stream_malformed_rate", "ride_messages"),
     ],
 )
-def test_batches_in_any_order_and_a_restart_change_nothing(spark, odd_dir, feed, warehouse, name, table):
+def test_batches_in_any_order_and_a_restart_change_nothing(
+    spark, odd_dir, feed, warehouse, name, table
+):
     pieces = cut(read_table(odd_dir, table), 3) + [[]]
     result = run_with_restart(spark, JOBS[name], feed, warehouse, table, pieces)
     assert_same_rows(result, query(odd_dir, STATEMENTS[name]))
@@ -106,7 +107,8 @@ def test_weather_starts_survive_cuts_between_rides_stored_at_one_instant(spark,
         for number in range(300)
     ]
     pieces = [rides[:50], rides[50:60], [], rides[60:200], rides[200:]]
-    result = run_with_restart(spark, JOBS["stream_weather_starts"], feed, warehouse, "live_rides", pieces)
+    job = JOBS["stream_weather_starts"]
+    result = run_with_restart(spark, job, feed, warehouse, "live_rides", pieces)
     expected = query(feed, STATEMENTS["stream_weather_starts"])
     assert len(expected) > 20
     assert_same_rows(result, expected)
@@ -114,7 +116,8 @@ def test_weather_starts_survive_cuts_between_rides_stored_at_one_instant(spark,
 
 def test_dedupe_keeps_every_ride_and_drops_close_copies(spark, odd_dir, feed, warehouse):
     given = read_table(odd_dir, "live_rides")
-    result = run_with_restart(spark, stream_ride_dedupe, feed, warehouse, "live_rides", cut(given, 4))
+    pieces = cut(given, 4)
+    result = run_with_restart(spark, stream_ride_dedupe, feed, warehouse, "live_rides", pieces)
     offered, passed = defaultdict(list), defaultdict(list)
     for rows, by_id in ((given, offered), (rows_of(result), passed)):
         for row in rows:
@@ -139,7 +142,7 @@ def assert_gate_tables_are_right(spark, feed, warehouse):
         assert_same_rows(JOBS[name](spark, feed, warehouse), query(feed, STATEMENTS[name]))
 
 
-def test_the_gate_stores_the_earliest_message_whichever_batch_brings_it(spark, odd_dir, feed, warehouse):
+def test_the_gate_stores_the_earliest_message_of_any_batch(spark, odd_dir, feed, warehouse):
     pieces = cut(read_table(odd_dir, "ride_messages"), 4)
     run_with_restart(spark, JOBS["ride_ingest_stream"], feed, warehouse, "ride_messages", pieces)
     assert spark.read.parquet(f"{warehouse}/superseded").count() > 0
@@ -151,7 +154,7 @@ def test_the_gate_stores_the_earliest_message_whichever_batch_brings_it(spark, o
     assert gate.dead_letters().count() == sum(day["dead_letters"] for day in days)
 
 
-def test_the_gate_recovers_from_a_stop_just_before_a_batch_of_rides(spark, feed, warehouse, monkeypatch):
+def test_the_gate_recovers_from_a_stop_just_before_the_rides(spark, feed, warehouse, monkeypatch):
     deliver(feed, "ride_messages", [message(2, minute=5, ride_id="a", surge_multiplier=3)])
     gate = Gate(Workspace(spark, feed, warehouse)).run()
     deliver(feed, "ride_messages", [message(1, minute=0, ride_id="a"), message(3, tip=1)])
@@ -173,7 +176,8 @@ def test_the_gate_recovers_from_a_stop_just_before_a_batch_of_rides(spark, feed,
 
 def test_failing_alerts_hold_up_no_ride_and_are_raised_later(spark, feed, warehouse, monkeypatch):
     for number in range(2):
-        deliver(feed, "ride_messages", [message(number, ride_id=str(number), alert_trigger="STORM")])
+        storm = message(number, ride_id=str(number), alert_trigger="STORM")
+        deliver(feed, "ride_messages", [storm])
     workspace = Workspace(spark, feed, warehouse)
     with monkeypatch.context() as broken:
         broken.setattr(gate_module, "raise_alerts", lambda rides: rides.select("no_such_column"))
@@ -183,12 +187,11 @@ def test_failing_alerts_hold_up_no_ride_and_are_raised_later(spark, feed, wareho
     assert Gate(workspace).run().alerts().count() == 2
 
 
-def test_a_lookback_limits_how_far_back_ids_are_compared(spark, tmp_path, warehouse):
-    gate = Gate(Workspace(spark, tmp_path, warehouse), lookback=timedelta(hours=1))
-    for batch_id, minute in enumerate([0, 60, 500]):
-        batch = spark.createDataFrame([message(batch_id, minute, ride_id="a")], RIDE_MESSAGES)
-        gate.process(batch, batch_id)
-    assert sorted(row.message_id for row in gate.rides().collect()) == [0, 2]
+def test_a_lookback_limits_how_far_back_ids_are_compared(spark, feed, warehouse):
+    for number, minute in enumerate([0, 60, 500]):
+        deliver(feed, "ride_messages", [message(number, minute, ride_id="a")])
+    rides = ride_ingest_stream(spark, feed, warehouse, ONE_FILE_AT_A_TIME, timedelta(hours=1))
+    assert sorted(row.message_id for row in rides.collect()) == [0, 2]
 
 
 def test_a_replay_moves_letters_to_the_rides_once(spark, odd_dir, warehouse):
@@ -196,9 +199,11 @@ def test_a_replay_moves_letters_to_the_rides_once(spark, odd_dir, warehouse):
     dead_letter_replay(spark, odd_dir, warehouse)
     assert_same_rows(dead_letter_replay(spark, odd_dir, warehouse), expected)
 
-    gate, recovered = Gate(Workspace(spark, odd_dir, warehouse)), {row["message_id"] for row in expected}
+    gate = Gate(Workspace(spark, odd_dir, warehouse))
+    recovered = {row["message_id"] for row in expected}
     letters = query(odd_dir, STATEMENTS["ingest_dead_letters"])
-    assert_same_rows(gate.dead_letters(), [row for row in letters if row["message_id"] not in recovered])
+    remaining = [row for row in letters if row["message_id"] not in recovered]
+    assert_same_rows(gate.dead_letters(), remaining)
     stored = rows_of(gate.rides())
     assert recovered <= {row["message_id"] for row in stored}
     ids = [row["ride_id"] for row in stored if row["ride_id"] is not None]
@@ -207,7 +212,8 @@ def test_a_replay_moves_letters_to_the_rides_once(spark, odd_dir, warehouse):
 
 def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, warehouse, tmp_path):
     triggers = ["STORM", "DQ", None]
-    deliver(feed, "ride_messages", [message(n, alert_trigger=text) for n, text in enumerate(triggers)])
+    messages = [message(number, alert_trigger=text) for number, text in enumerate(triggers)]
+    deliver(feed, "ride_messages", messages)
     outbox = tmp_path / "outbox"
 
     def channel(refused_word):
@@ -231,7 +237,7 @@ def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, wa
     assert Counter(card["color"] for card in cards) == {15105570: 1, 16776960: 1}
 
 
-def test_the_http_poster_sends_json_and_its_errors_are_recorded(spark, monkeypatch):
+def test_the_http_poster_sends_json(monkeypatch):
     requests = []
 
     def urlopen(request, timeout):
@@ -246,6 +252,21 @@ def test_the_http_poster_sends_json_and_its_errors_are_recorded(spark, monkeypat
     assert (request.method, request.data.decode()) == ("POST", '{"text": "é"}')
     assert request.get_header("Content-type") == "application/json"
 
-    posts = spark.createDataFrame([("{}",)], "payload string")
-    (row,) = post_all(posts, http_poster("not an address"), backoff_seconds=0).collect()
-    assert (row.status, row.attempts) == ("failed", 3) and row.error.startswith("ValueError")
+
+@pytest.mark.parametrize("address", ["not an address", "file:///hook", "https://chat.invalid/a b"])
+def test_a_bad_webhook_address_is_refused_without_being_shown(address):
+    with pytest.raises(ValueError) as refusal:
+        http_poster(address)
+    assert address not in str(refusal.value)
+
+
+def test_a_sender_records_errors_and_stops_trying_once_the_channel_is_down(spark):
+    def refuse(payload):
+        raise ValueError("refused")
+
+    posts = spark.createDataFrame([("{}",)] * 6, "payload string")
+    outcomes = post_all(posts, refuse, senders=1, backoff_seconds=0, max_failures_in_a_row=2)
+    assert Counter(outcomes.drop("payload").collect()) == {
+        ("failed", 3, "ValueError: refused"): 2,
+        ("skipped", 0, "The channel is down."): 4,
+    }

@@ -41,7 +41,7 @@ def test_a_partition_can_lose_all_its_rows(spark, warehouse):
     assert_same_rows(table.read(), counts(spark, ("a", 2, 1), ("b", 1, 1)))
 
 
-def test_a_change_that_stopped_halfway_is_finished_by_the_next_reader(spark, warehouse, monkeypatch):
+def test_the_next_reader_finishes_a_change_that_stopped_halfway(spark, warehouse, monkeypatch):
     table = PartitionedTable(spark, warehouse, COUNTS, by_day("time"))
     table.replace(counts(spark, ("a", 0, 1), ("b", 0, 1)))
     with monkeypatch.context() as stopped:

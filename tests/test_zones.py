@@ -63,10 +63,12 @@ def lowest_cost(points, weights, zones):
 def assert_good_zoning(points, weights, labels, zones):
     """No zone is empty, every place is with its nearest centre, and the cost is near the best."""
     assert set(labels[weights > 0]) == set(labels) == set(range(zones))
-    centres = np.array([np.average(points[labels == z], 0, weights[labels == z]) for z in range(zones)])
+    members = [labels == zone for zone in range(zones)]
+    centres = np.array([np.average(points[inside], 0, weights[inside]) for inside in members])
     distances = squared_distances(points, centres)
     assert (distances[np.arange(len(points)), labels] <= distances.min(axis=1) + 1e-9).all()
-    assert cost(points, weights, labels, centres) <= 1.5 * lowest_cost(points, weights, zones) + 1e-12
+    best = lowest_cost(points, weights, zones)
+    assert cost(points, weights, labels, centres) <= 1.5 * best + 1e-12
     return centres
 
 
@@ -74,7 +76,8 @@ def davies_bouldin(points, labels, centres):
     zones = range(len(centres))
     scatter = [np.linalg.norm(points[labels == z] - centres[z], axis=1).mean() for z in zones]
     gaps = np.sqrt(squared_distances(centres, centres))
-    return np.mean([max((scatter[a] + scatter[b]) / gaps[a, b] for b in zones if b != a) for a in zones])
+    worst = [max((scatter[a] + scatter[b]) / gaps[a, b] for b in zones if b != a) for a in zones]
+    return np.mean(worst)
 
 
 def test_the_sweep_scores_a_good_zoning_for_each_count(spark, data_dir, warehouse):
@@ -90,8 +93,10 @@ def test_the_sweep_scores_a_good_zoning_for_each_count(spark, data_dir, warehous
         centres = assert_good_zoning(places.points, places.equal_weights, labels, row["k"])
         spread = cost(places.points, places.equal_weights, labels, centres)
         assert row["mean_squared_distance"] == pytest.approx(spread)
-        assert row["davies_bouldin_index"] == pytest.approx(davies_bouldin(places.points, labels, centres))
-        assert len(ZoneModel.load(spark, f"{warehouse}/zone_sweep/{row['model_name']}").centres) == row["k"]
+        index = davies_bouldin(places.points, labels, centres)
+        assert row["davies_bouldin_index"] == pytest.approx(index)
+        saved = ZoneModel.load(spark, f"{warehouse}/zone_sweep/{row['model_name']}")
+        assert len(saved.centres) == row["k"]
 
 
 def test_the_published_zones_are_good_repeatable_and_scored(spark, data_dir, warehouse):
@@ -110,11 +115,16 @@ def test_the_published_zones_are_good_repeatable_and_scored(spark, data_dir, war
     assert workspace.table("zone_model_scores").read().first().davies_bouldin_index == index
     zones = rows_of(zoning.zone_model_evaluate(spark, data_dir, warehouse))
     assert {zone["cluster_id"] - 1: zone["locations"] for zone in zones} == Counter(labels)
-    assert all(zone["davies_bouldin_index"] == index for zone in zones)
+    rides = places.rides_in("live_rides")
+    for zone in zones:
+        assert zone["davies_bouldin_index"] == index
+        assert zone["rides"] == rides[labels == zone["cluster_id"] - 1].sum()
+        assert zone["ride_share"] == pytest.approx(zone["rides"] / rides.sum())
 
 
 def centres_of(places, rows):
-    return places.standardized(np.stack([places.column(rows, f"centre_{axis}") for axis in ("lat", "lon")], 1))
+    degrees = np.stack([places.column(rows, f"centre_{axis}") for axis in ("lat", "lon")], 1)
+    return places.standardized(degrees)
 
 
 def test_busy_places_pull_the_centres(spark, data_dir):
@@ -130,7 +140,7 @@ def test_zones_grow_from_the_busiest_places(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
     places, rows = Places(data_dir), rows_of(zoning.zone_refresh_from_hubs(spark, data_dir))
     rides = places.rides_in("live_rides")
-    busiest_first = sorted(range(len(rides)), key=lambda index: (-rides[index], places.names[index]))
+    busiest_first = sorted(range(len(rides)), key=lambda at: (-rides[at], places.names[at]))
     hubs = list(dict.fromkeys(tuple(places.points[index]) for index in busiest_first))[:6]
     labels, centres = lloyd(places.points, rides, np.array(hubs))
     assert (places.column(rows, "rides") == rides).all()
