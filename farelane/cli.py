@@ -1,4 +1,4 @@
-"""The command line: `python -m farelane list | run JOB | clean-csv | empty-table`."""
+"""The command line: `python -m farelane list | run JOB | clean-csv`."""
 
 from __future__ import annotations
 
@@ -11,13 +11,11 @@ from typing import Any
 
 from farelane.jobs import Job, all_jobs, summary
 from farelane.plans.history import clean_csv_folder
-from farelane.plans.live_table import empty_table
 from farelane.schemas import INPUT_TABLES
 from farelane.serving import Slicers
 from farelane.session import build_session
 from farelane.sources.history_csv import ExportError
 from farelane.sources.inputs import INPUT_SETTING
-from farelane.sources.tables import Table
 from farelane.streaming.runner import Pace
 
 
@@ -53,9 +51,6 @@ def build_parser() -> argparse.ArgumentParser:
     clean = commands.add_parser("clean-csv", help="clean a folder of raw history CSV files")
     clean.add_argument("input_dir")
     clean.add_argument("output_dir")
-
-    empty = commands.add_parser("empty-table", help="remove a table's rows, keeping its schema")
-    empty.add_argument("table_dir")
     return parser
 
 
@@ -102,8 +97,6 @@ def main(command_line: Sequence[str] | None = None) -> None:
                 print(f"{name:30} {summary(job)}")
         elif arguments.command == "clean-csv":
             clean_csv_folder(build_session(), arguments.input_dir, arguments.output_dir)
-        elif arguments.command == "empty-table":
-            empty_table(Table(build_session(), arguments.table_dir)).show(truncate=False)
         else:
             _run(parser, arguments)
     except (ExportError, FileNotFoundError) as problem:

@@ -2,41 +2,31 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from itertools import compress, product
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.operators.kmeans import Centres, Point, cluster, settle
 from farelane.operators.metrics import cluster_quality
-from farelane.parallel import map_concurrently
 from farelane.sources.files import Files
 from farelane.sources.tables import cached
 
 ZONE_COUNT = 6
-# k-means finds a local optimum only, so it is started from several seeds.
-RESTARTS = 8
-MAX_ITERATIONS = 300
-# Centres that move less than this, in standard deviations, differ by summation order only.
-SETTLED = 1e-10
-
-Point = tuple[float, float]
 
 
 @dataclass(frozen=True)
 class ZoneModel:
-    """Zone n has the centre `centres[n - 1]`. Points are (lat, lon) in degrees.
+    """Zone n has the centre `centres[n - 1]`.
 
-    Distances are measured after subtracting `mean` and dividing by `spread`.
+    Centres and distances are standardized: from (lat, lon) in degrees, `mean` is subtracted, and
+    the rest is divided by `spread`.
     """
 
     mean: Point
     spread: Point
-    centres: tuple[Point, ...] = ()
+    centres: Centres = ()
 
     @classmethod
     def scaled_for(cls, locations: DataFrame) -> ZoneModel:
@@ -50,32 +40,28 @@ class ZoneModel:
 
     def standardized(self) -> Column:
         """A row's `lat` and `lon` as an array in the standardized space."""
-        axes = zip(("lat", "lon"), self.mean, self.spread)
-        return F.array(*[(F.col(axis) - mean) / spread for axis, mean, spread in axes])
-
-    def in_degrees(self, standardized: Sequence[float]) -> Point:
-        """The place of a point in the standardized space."""
-        axes = zip(standardized, self.mean, self.spread)
-        return tuple(float(value * spread + mean) for value, mean, spread in axes)
+        return F.array(*map(F.expr, self._axes()))
 
     def zone(self) -> Column:
         """The zone whose centre is nearest to a row's `lat` and `lon`; ties go to the lowest."""
-
-        def squared_distance(centre: Point) -> str:
-            axes = zip(("lat", "lon"), centre, self.spread)
-            gaps = [f"(({axis} - {value!r}D) / {spread!r}D)" for axis, value, spread in axes]
-            return " + ".join(f"{gap} * {gap}" for gap in gaps)
-
-        distances = F.expr(f"array({', '.join(map(squared_distance, self.centres))})")
+        lat, lon = self._axes()
+        squared = [f"pow({lat} - {x!r}D, 2) + pow({lon} - {y!r}D, 2)" for x, y in self.centres]
+        distances = F.expr(f"array({', '.join(squared)})")
         return F.array_position(distances, F.array_min(distances))
 
     def assign(self, locations: DataFrame) -> DataFrame:
         """Add each location's `cluster_id`, and its zone's `centre_lat` and `centre_lon`."""
         index = F.col("cluster_id").cast("int") - 1
-        lats, lons = (F.lit(list(axis)) for axis in zip(*self.centres))
-        return locations.withColumn("cluster_id", self.zone()).withColumns(
-            {"centre_lat": F.get(lats, index), "centre_lon": F.get(lons, index)}
+        lat, lon = (
+            F.get(F.lit(list(values)), index) * spread + mean
+            for values, mean, spread in zip(zip(*self.centres), self.mean, self.spread)
         )
+        zoned = locations.withColumn("cluster_id", self.zone())
+        return zoned.withColumns({"centre_lat": lat, "centre_lon": lon})
+
+    def _axes(self) -> list[str]:
+        scales = zip(("lat", "lon"), self.mean, self.spread)
+        return [f"({axis} - {mean!r}D) / {spread!r}D" for axis, mean, spread in scales]
 
     def save(self, spark: SparkSession, folder: str) -> None:
         Files(spark).write_json(f"{folder}/zone_model.json", asdict(self))
@@ -97,51 +83,26 @@ def fit_zones(
     Zones are numbered from south to north, so that equal zonings get equal ids.
     """
     scaling = ZoneModel.scaled_for(locations)
-    points = locations.select(
-        array_to_vector(scaling.standardized()).alias("features"),
-        (F.col(weight) if weight else F.lit(1)).cast("double").alias("weight"),
-    ).where(F.col("weight") > 0)
-
-    def fit_once(start: tuple[int, int]) -> KMeansModel:
-        zones, seed = start
-        solver = KMeans(k=zones, seed=seed, maxIter=MAX_ITERATIONS, tol=SETTLED, weightCol="weight")
-        return solver.fit(points)
-
-    with cached(points):
-        if points.isEmpty():
-            raise ValueError(f"No location has a positive {weight}.")
-        starts = product(zone_counts, range(RESTARTS))
-        fits = map_concurrently(locations.sparkSession, fit_once, starts)
-        per_count = (fits[first : first + RESTARTS] for first in range(0, len(fits), RESTARTS))
-        best = [_best_centres(restarts) for restarts in per_count]
-    in_degrees = (sorted(map(scaling.in_degrees, centres)) for centres in best)
-    return [replace(scaling, centres=tuple(centres)) for centres in in_degrees]
-
-
-def _best_centres(fits: Sequence[KMeansModel]) -> list[Sequence[float]]:
-    """The centres of the fit with the lowest cost, preferring one that leaves no zone empty."""
-    by_cost = sorted(fits, key=lambda fit: fit.summary.trainingCost)
-    best = next((fit for fit in by_cost if all(fit.summary.clusterSizes)), by_cost[0])
-    return list(compress(best.clusterCenters(), best.summary.clusterSizes))
-
-
-def refine_zones(start: ZoneModel, locations: DataFrame, weight: str) -> ZoneModel:
-    """Run weighted k-means from the given centres, keeping their numbers.
-
-    MLlib can't start from chosen centres. Each pass here is one aggregation that returns a row per
-    zone; a centre whose locations weigh nothing stays where it is.
-    """
-    model = start
-    for _ in range(MAX_ITERATIONS):
-        means = [F.sum(F.col(axis) * F.col(weight)) / F.sum(weight) for axis in ("lat", "lon")]
-        zones = locations.where(F.col(weight) > 0).groupBy(model.zone()).agg(*means)
-        moved = {zone: (lat, lon) for zone, lat, lon in zones.collect()}
-        centres = tuple(moved.get(zone, old) for zone, old in enumerate(model.centres, start=1))
-        step = max(map(math.dist, centres, model.centres)) / min(model.spread)
-        model = replace(model, centres=centres)
-        if step < SETTLED:
-            return model
-    raise RuntimeError(f"The zones did not settle within {MAX_ITERATIONS} passes.")
+    with cached(_weighted_points(scaling, locations, weight)) as points:
+        fits = cluster(points, zone_counts)
+    if not all(fits):
+        raise ValueError(f"No location has a positive {weight}.")
+    return [replace(scaling, centres=tuple(sorted(centres))) for centres in fits]
+
+
+def grow_zones(locations: DataFrame, hubs: DataFrame, weight: str) -> ZoneModel:
+    """The weighted k-means zoning in which zone n starts from the n-th of a few ordered `hubs`."""
+    scaling = ZoneModel.scaled_for(locations)
+    start = tuple(tuple(point) for (point,) in hubs.select(scaling.standardized()).collect())
+    with cached(_weighted_points(scaling, locations, weight)) as points:
+        (centres,) = settle(points, [start])
+    return replace(scaling, centres=centres)
+
+
+def _weighted_points(scaling: ZoneModel, locations: DataFrame, weight: str | None) -> DataFrame:
+    point, total = scaling.standardized(), F.sum(weight) if weight else F.count("*")
+    places = locations.groupBy(point[0].alias("x"), point[1].alias("y"))
+    return places.agg(total.alias("weight")).where(F.col("weight") > 0)
 
 
 def score_zones(models: dict[str, ZoneModel], locations: DataFrame) -> DataFrame:

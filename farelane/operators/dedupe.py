@@ -36,6 +36,12 @@ def first_per_key(
     return firsts.select(*restored, *firsts.columns[len(grouping) + 1 :])
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], position: str) -> DataFrame:
+    """Per key, the whole row with the highest number in `position`."""
+    flipped = {position: -F.col(position)}
+    return first_per_key(rows.withColumns(flipped), key, [position]).withColumns(flipped)
+
+
 def fingerprint(columns: Sequence[str], *extra: Column) -> Column:
     """A 64-bit hash of the columns. Unlike bare `xxhash64`, it tells where the nulls are."""
     parts = [part for name in columns for part in (F.col(name).isNull(), F.col(name))]

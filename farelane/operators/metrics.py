@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.joins import lookup_join
 from farelane.operators.medians import exact_medians
+from farelane.operators.projection import scanned_once
 from farelane.sources.tables import materialize
 
 # Centres are compared in blocks of about this many coordinates, a few megabytes each.
@@ -68,8 +69,8 @@ def cluster_quality(
             F.sum("squared").alias("squared"),
         )
     )
-    clusters = materialize(lookup_join(clusters, centres, cluster), "clusters")
-    blocks = 1 + clusters.count() * dimensions // coordinates_per_block
+    clusters = lookup_join(scanned_once(clusters), centres, cluster)
+    blocks = 1 + centres.count() * dimensions // coordinates_per_block
     clustering = Window.partitionBy(*per)
     return _with_worst_ratio(clusters, label, per, blocks).select(
         *cluster,

@@ -12,6 +12,12 @@ from farelane.sources.tables import materialize
 BUCKETS = 2**14
 
 
+def exponential_draw(*seeds: Column | str) -> Column:
+    """A random waiting time with a mean of 1 that depends on nothing but the seed columns."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(*seeds), 12) + 0.5) / float(2**52)
+    return -F.log(uniform)
+
+
 def sample_per_group(
     rows: DataFrame, group: str, size: int, seed: int = 0, buckets: int = BUCKETS
 ) -> DataFrame:
@@ -62,5 +68,4 @@ def _draw(items: DataFrame, urn: list[str]) -> DataFrame:
 
 def _gap(turn: Column) -> Column:
     """The time until the next copy's turn: exponential, at the rate of those still waiting."""
-    uniform = (F.shiftrightunsigned(F.xxhash64("_hash", turn), 12) + 0.5) / float(2**52)
-    return -F.log(uniform) / (F.col("_copies") - turn + 1)
+    return exponential_draw("_hash", turn) / (F.col("_copies") - turn + 1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import parse_decimal
 from farelane.functions.times import format_time
-from farelane.operators.dedupe import first_per_key
+from farelane.operators.dedupe import last_per_key
 from farelane.operators.joins import lookup_join, narrowed_to
 from farelane.operators.projection import computed_once
 from farelane.schemas import HISTORY_LINES, RIDE_HISTORY, TEXT, schema_of
@@ -170,8 +170,8 @@ def history_load_merge(
         quarantine_broken(lines, workspace.table("broken_lines"))
         rides = with_outcome(lines, KEPT).select("line_id", *RIDE_HISTORY.names)
         workspace.table("history_without_id").replace(rides.where(F.col("id").isNull()))
-        named = rides.where(F.col("id").isNotNull()).withColumn("line_id", -F.col("line_id"))
-        latest = materialize(first_per_key(named, ["id"], ["line_id"]).drop("line_id"), "export")
+        last_lines = last_per_key(rides.dropna(subset="id"), ["id"], "line_id")
+        latest = materialize(last_lines.drop("line_id"), "export")
 
     table = workspace.partitioned_table("history", MERGED_HISTORY, by_day("event_time"))
     given = workspace.read("ride_history").withColumn("origin", F.lit("kept"))

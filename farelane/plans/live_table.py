@@ -49,7 +49,7 @@ def live_table_reset(
 ) -> DataFrame:
     """Load `live_rides` into the warehouse's `live_rides_copy`, and empty that table again.
 
-    The input is never touched. Use `empty_table` to reset any table of the warehouse.
+    The input is never touched, and the emptied table takes appends again.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     table = workspace.table("live_rides_copy")

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,9 +11,8 @@ from pyspark.sql import functions as F
 from farelane.models.published import Models, build_zones, published
 from farelane.models.zones import (
     ZONE_COUNT,
-    ZoneModel,
     fit_zones,
-    refine_zones,
+    grow_zones,
     score_zones,
     zonings,
 )
@@ -109,9 +107,8 @@ def zone_refresh_from_hubs(
     demand = _demand_per_location(workspace.read("locations"), workspace.read("live_rides"))
     busiest_first = ["fewer_rides", "location_name"]
     ranked = demand.select("location_name", "lat", "lon", (-F.col("rides")).alias("fewer_rides"))
-    hubs = first_per_key(ranked, ["lat", "lon"], busiest_first).orderBy(*busiest_first).take(zones)
-    start = replace(ZoneModel.scaled_for(demand), centres=tuple((hub.lat, hub.lon) for hub in hubs))
-    return refine_zones(start, demand, "rides").assign(demand).select(*DEMAND_ZONE_COLUMNS)
+    hubs = first_per_key(ranked, ["lat", "lon"], busiest_first).orderBy(*busiest_first).limit(zones)
+    return grow_zones(demand, hubs, "rides").assign(demand).select(*DEMAND_ZONE_COLUMNS)
 
 
 def _demand_per_location(locations: DataFrame, rides: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ JOB_SETTINGS = {
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Split the hot partition of a join even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Otherwise a small cached micro-batch is written as one file per shuffle partition.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
 
 # Settings that only take effect when a session starts.

@@ -59,7 +59,12 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "lineSep": "\n"}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+}
 
 
 class ExportError(ValueError):

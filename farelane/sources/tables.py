@@ -3,6 +3,7 @@
 * `Table` is replaced as a whole.
 * `PartitionedTable` takes upserts, which rewrite only the partitions that they touch.
 * `BatchTable` grows by one numbered folder per load or micro-batch, and is never rewritten.
+* `DailyLog` grows likewise, but day by day, for a stream that looks back at its own recent output.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from itertools import groupby
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,8 @@ WRITE_OPTIONS = {
     "partitionOverwriteMode": "static",
 }
 
+SECONDS_PER_HOUR = 3600
+
 
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
@@ -210,3 +214,52 @@ class BatchTable:
         if not folders:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+
+
+class DailyLog:
+    """An append-only table with a folder per day of its `time` column, and in it one per batch.
+
+    Reading some hours lists only their days, so it costs the same however long the log has grown.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, time: str):
+        self.spark, self.path, self.schema, self._time = spark, path, schema, time
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add a batch. A replayed batch replaces what it wrote before."""
+        folders = {"day": by_day(self._time).value, "batch_id": F.lit(batch_id)}
+        writer = rows.select(*self.schema.names).withColumns(folders).write.partitionBy(*folders)
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self) -> DataFrame:
+        """All rows, with their `batch_id`."""
+        return self._scan([self.path])
+
+    def read_around(self, rows: DataFrame, margin_hours: int = 0) -> DataFrame:
+        """The logged rows of the clock hours in which `rows` lie, give or take the margin."""
+        own = F.floor(F.unix_seconds(self._time) / SECONDS_PER_HOUR)
+        nearby = F.sequence(F.col("own") - margin_hours, F.col("own") + margin_hours)
+        hours = rows.select(own.alias("own")).distinct().select(F.explode(nearby).alias("hour"))
+        started = hours.withColumn("start", F.timestamp_seconds(F.col("hour") * SECONDS_PER_HOUR))
+        days = dict(started.select("hour", by_day("start").value).collect())
+        folders = [f"{self.path}/day={day}" for day in set(days.values())]
+        return self._scan(folders).where(_in_hours(self._time, days.keys()))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        schema = schema_of(self.schema, day=TEXT, batch_id=WHOLE)
+        present = list(filter(Files(self.spark).exists, folders))
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*present) if present else empty_frame(self.spark, schema)
+        return rows.drop("day")
+
+
+def _in_hours(time: str, hours: Iterable[int]) -> Column:
+    """A test for hours since 1970, as a few plain ranges by which a Parquet scan can skip files."""
+    ranges = []
+    for _, run in groupby(enumerate(sorted(hours)), lambda numbered: numbered[1] - numbered[0]):
+        starts = [hour * SECONDS_PER_HOUR for _, hour in run]
+        ranges.append(
+            f"`{time}` >= timestamp_seconds({starts[0]})"
+            f" AND `{time}` < timestamp_seconds({starts[-1] + SECONDS_PER_HOUR})"
+        )
+    return F.expr(" OR ".join(ranges) or "false")

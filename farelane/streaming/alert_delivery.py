@@ -10,12 +10,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.alerts import webhook_payload
-from farelane.operators.dedupe import first_per_key
+from farelane.operators.dedupe import last_per_key
 from farelane.schemas import TEXT, WHOLE, schema_of
-from farelane.sources.webhook import FAILED, OUTCOME, SENT, SKIPPED, Poster, http_poster, post_all
+from farelane.sources.tables import cached
+from farelane.sources.webhook import OUTCOME, SENT, SKIPPED, Poster, http_poster, post_all
 from farelane.streaming.gate import Gate
+from farelane.streaming.runner import CATCH_UP, Pace, start_batches
 from farelane.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -25,39 +28,86 @@ WEBHOOK_SETTING = "spark.farelane.webhook.secretUrl"
 POSTS = schema_of(schema_of(message_id=WHOLE, ride_id=TEXT, priority=WHOLE, payload=TEXT), OUTCOME)
 
 
-def deliver_alerts(gate: Gate, post: Poster | None) -> DataFrame:
-    """Post the alerts that haven't been sent yet, and return each alert's latest outcome.
+def configured_channel(spark: SparkSession) -> Poster | None:
+    """The chat channel that `WEBHOOK_SETTING` names, if any."""
+    url = spark.conf.get(WEBHOOK_SETTING, None)
+    return http_poster(url) if url else None
+
+
+class AlertDelivery:
+    """Posts a gate's alerts at least once, and logs every outcome in `alert_deliveries`.
 
-    Every run adds a batch to `alert_deliveries`. Alerts that failed, or were skipped for want of
-    a working channel, are tried again by the next run. Delivery is at least once.
+    Alerts that failed, or were skipped for want of a working channel, are tried again next time.
     """
-    deliveries = gate.workspace.batch_table("alert_deliveries", POSTS)
-    sent = deliveries.read().where(F.col("status") == SENT).select("message_id")
-    pending = gate.alerts().join(sent, "message_id", "left_anti")
-    posts = pending.select("message_id", "ride_id", "priority", webhook_payload().alias("payload"))
-    if post:
-        outcomes = post_all(posts, post)
-    else:
-        log.warning("%s is not set, so alerts are recorded but not posted", WEBHOOK_SETTING)
-        skipped = {"status": SKIPPED, "attempts": 0, "error": None}
-        outcomes = posts.withColumns({name: F.lit(skipped[name]) for name in skipped}).to(POSTS)
-    run_id = deliveries.next_batch_id()
-    deliveries.append(outcomes, run_id)
-    failed = deliveries.batch(run_id).read().where(F.col("status") == FAILED).count()
-    if failed:
-        log.warning("%d alerts could not be posted; see %s", failed, deliveries.batch(run_id).path)
-    newest_first = deliveries.read().withColumn("batch_id", -F.col("batch_id"))
-    return first_per_key(newest_first, ["message_id"], ["batch_id"]).drop("batch_id")
+
+    def __init__(self, gate: Gate, post: Poster | None):
+        self._gate, self._post = gate, post
+        self._log = gate.workspace.batch_table("alert_deliveries", POSTS)
+
+    def run_with_gate(self, pace: Pace = CATCH_UP) -> AlertDelivery:
+        """Run the gate until it ends, and deliver its alerts: beside it, if it keeps running."""
+        beside = self.start(pace) if pace.interval else None
+        try:
+            self._gate.run(pace)
+        finally:
+            if beside:
+                beside.stop()
+        self.deliver_pending()
+        return self
+
+    def start(self, pace: Pace) -> StreamingQuery:
+        """Deliver at every interval of `pace`, in a streaming query of its own."""
+        workspace = self._gate.workspace
+        ticks = workspace.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return start_batches(ticks, self._tick, workspace.checkpoint("alert_delivery"), pace)
+
+    def deliver_pending(self) -> None:
+        """Post the alerts that haven't been sent yet."""
+        sent = self._log.read().where(F.col("status") == SENT).select("message_id")
+        unsent = self._gate.alerts().join(sent, "message_id", "left_anti")
+        payload = webhook_payload().alias("payload")
+        with cached(unsent.select("message_id", "ride_id", "priority", payload)) as posts:
+            if not posts.count():
+                return
+            batch_id = self._log.next_batch_id()
+            self._log.append(self._send(posts), batch_id)
+        logged = self._log.batch(batch_id)
+        if missed := logged.read().where(F.col("status") != SENT).count():
+            log.warning("%d alerts were not posted; see %s", missed, logged.path)
+
+    def outcomes(self) -> DataFrame:
+        """Each alert's chat message, with the outcome of the latest try."""
+        return last_per_key(self._log.read(), ["message_id"], "batch_id").drop("batch_id")
+
+    def _send(self, posts: DataFrame) -> DataFrame:
+        if self._post:
+            return post_all(posts, self._post)
+        return posts.withColumns(
+            {
+                "status": F.lit(SKIPPED),
+                "attempts": F.lit(0).cast("long"),
+                "error": F.lit(f"{WEBHOOK_SETTING} is not set."),
+            }
+        )
+
+    def _tick(self, *_) -> None:
+        try:
+            self.deliver_pending()
+        except Exception:
+            log.exception("Alert delivery is behind; the next interval retries it")
 
 
 def alert_webhook_delivery(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, post: Poster | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    post: Poster | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Let the gate catch up, then post its alerts to the chat channel and log every outcome.
+    """Run the gate, post its alerts to the chat channel, and return the outcome for each.
 
     The channel is `post`, or else the address in the setting `WEBHOOK_SETTING`. Without either,
     the finished messages are logged as 'skipped'.
     """
-    url = spark.conf.get(WEBHOOK_SETTING, None)
-    gate = Gate(Workspace(spark, data_dir, warehouse_dir)).run()
-    return deliver_alerts(gate, post or (http_poster(url) if url else None))
+    gate = Gate(Workspace(spark, data_dir, warehouse_dir))
+    return AlertDelivery(gate, post or configured_channel(spark)).run_with_gate(pace).outcomes()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.dedupe import first_per_key
 from farelane.schemas import LIVE_RIDES
-from farelane.streaming.runner import CATCH_UP, Pace, in_hours_of, start_batches
+from farelane.streaming.runner import CATCH_UP, Pace, start_batches
 from farelane.workspace import Workspace
 
 
@@ -22,16 +22,17 @@ def stream_ride_dedupe(
 
     Rides without an id all pass. A watermark would also drop the only copy of a ride that arrives
     out of order, so the table itself is the memory: a batch is compared with the rides stored in
-    the hours around its own. Older ids are never read again, and a restart forgets nothing.
+    the hours around its own. Older ids are forgotten, as their folders are never opened again,
+    and a restart forgets none of the recent ones.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    passed = workspace.batch_table("deduped_rides", LIVE_RIDES)
+    passed = workspace.daily_log("deduped_rides", LIVE_RIDES, time="stored_at")
     has_id = F.col("ride_id").isNotNull()
 
     def admit(rides: DataFrame, batch_id: int) -> None:
         firsts = first_per_key(rides.where(has_id), ["ride_id"], ["stored_at"])
         if batch_id > 0:
-            recent = passed.read().where(has_id & in_hours_of(rides, "stored_at", memory_hours))
+            recent = passed.read_around(rides, memory_hours).where(F.col("batch_id") < batch_id)
             firsts = firsts.join(recent.select("ride_id"), "ride_id", "left_anti")
         passed.append(firsts.unionByName(rides.where(~has_id)), batch_id)
 

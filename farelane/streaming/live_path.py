@@ -12,6 +12,7 @@ from farelane.models.published import Models, day_after_history, retrain_all
 from farelane.models.registry import ModelRegistry
 from farelane.schemas import WHOLE, schema_of
 from farelane.serving import DASHBOARD, dashboard_rows, serving_models
+from farelane.streaming.alert_delivery import AlertDelivery, configured_channel
 from farelane.streaming.gate import Follower, Gate
 from farelane.streaming.runner import CATCH_UP, Pace
 from farelane.workspace import Workspace
@@ -51,11 +52,17 @@ def speed_layer_to_dashboard(
     pace: Pace = CATCH_UP,
     lookback: timedelta | None = None,
 ) -> DataFrame:
-    """Run queue messages through the gate and the saved models into the dashboard table."""
+    """Run queue messages through the gate and the saved models into the dashboard table.
+
+    If a chat channel is configured, the alerts are posted to it as well.
+    """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     serving_models(workspace)
     path = LivePath(workspace, workspace.registry, lookback)
-    path.gate.run(pace)
+    if channel := configured_channel(spark):
+        AlertDelivery(path.gate, channel).run_with_gate(pace)
+    else:
+        path.gate.run(pace)
     return path.dashboard().select(
         "message_id", "ride_id", "event_time", "source", "name", "distance", "surge_multiplier",
         "cluster_id", "actual_price", "predicted_price",

@@ -24,8 +24,8 @@ from farelane.operators.enrich import at_listed_places
 from farelane.schemas import TEXT, TIME, WHOLE, schema_of
 from farelane.serving import score, serving_models
 from farelane.sources.messages import MALFORMED_JSON, UNDECODABLE, validate
-from farelane.sources.tables import by_day, by_hash
-from farelane.streaming.runner import CATCH_UP, Pace, in_hours_of, start_batches, upsert_aggregate
+from farelane.sources.tables import by_day, by_hash, cached, empty_frame
+from farelane.streaming.runner import CATCH_UP, Pace, start_batches, upsert_aggregate
 from farelane.workspace import Workspace
 
 # The expected fault rates, as one in so many: 2% of rides lack data, 0.5% of messages are bad.
@@ -147,14 +147,15 @@ def stream_malformed_rate(
     redelivery keeps its publish time, so each batch logs its verdicts and recounts its hours.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    verdicts = workspace.batch_table("message_verdicts", VERDICTS)
-    schema = _rejection_rates(verdicts.read([])).schema
+    verdicts = workspace.daily_log("message_verdicts", VERDICTS, time="hour_start")
+    schema = _rejection_rates(empty_frame(spark, VERDICTS)).schema
     table = workspace.partitioned_table("malformed_rate", schema, by_day("hour_start"))
 
     def recount(arrivals: DataFrame, batch_id: int) -> None:
-        verdicts.append(arrivals, batch_id)
-        touched = in_hours_of(verdicts.batch(batch_id).read(), "hour_start")
-        table.upsert(_rejection_rates(verdicts.read().where(touched)), ["hour_start"])
+        with cached(arrivals):
+            verdicts.append(arrivals, batch_id)
+            touched = verdicts.read_around(arrivals)
+        table.upsert(_rejection_rates(touched), ["hour_start"])
 
     messages = workspace.read_stream("ride_messages", pace.files_per_batch)
     judged = validate(messages).select("message_id", hour_start("publish_time"), "reason")

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from farelane.models.registry import ModelRegistry
 from farelane.session import application_folder, prepare, scratch_folder
 from farelane.sources.inputs import CatalogInput, ParquetInput, locate_input
-from farelane.sources.tables import BatchTable, PartitionedTable, Partitioning, Table
+from farelane.sources.tables import BatchTable, DailyLog, PartitionedTable, Partitioning, Table
 
 MODEL_INPUTS = ("ride_history", "locations")
 
@@ -83,3 +83,6 @@ class Workspace:
 
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
         return BatchTable(self.spark, self.path(name), schema)
+
+    def daily_log(self, name: str, schema: StructType, time: str) -> DailyLog:
+        return DailyLog(self.spark, self.path(name), schema, time)

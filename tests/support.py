@@ -67,10 +67,12 @@ def deliver(folder, name, rows):
     table = Path(folder) / f"{name}.parquet"
     table.mkdir(parents=True, exist_ok=True)
     number = len(list(table.iterdir()))
-    file = table / f"part-{number:05d}.parquet"
+    # A running stream must not see the file before it is complete.
+    file = table / f".part-{number:05d}.parquet"
     pq.write_table(_arrow_table(name, rows), file)
     # A stream takes files by modification time, which is too coarse to order quick deliveries.
     os.utime(file, (1_700_000_000 + number, 1_700_000_000 + number))
+    file.rename(table / file.name.lstrip("."))
 
 
 def read_table(folder, name):

@@ -2,6 +2,7 @@
 
 import csv
 from collections import defaultdict
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -22,6 +23,7 @@ from tests.support import (
     read_table,
     ride,
     rows_of,
+    write_table,
 )
 
 STATEMENTS = all_statements()
@@ -62,6 +64,20 @@ def test_csv_files_are_cleaned_like_the_table_of_their_lines(spark, data_dir, tm
     assert [row.event_time for row in cleaned.preview] == times[:5]
 
 
+def test_control_characters_and_quotes_survive_the_cleaned_csv(spark, tmp_path):
+    # The texts are made up, and garbled on purpose.
+    pieces = ['"', ",", "\\", "\0", "\r", " ", "#", "a"]
+    texts = ["".join(chosen) for chosen in product(pieces, repeat=3)]
+    quoted = ['"' + text.replace('"', '""') + '"' for text in texts]
+    lines = [
+        {"line_id": number, "file_name": "a.csv", "line": f"{field},1,{field},,,,,5"}
+        for number, field in enumerate(quoted)
+    ]
+    write_table(tmp_path, "history_lines", lines)
+    cleaned = history_clean_export(spark, str(tmp_path)).select("id", "source").collect()
+    assert sorted(cleaned) == sorted(zip(texts, texts))
+
+
 def test_columns_are_found_by_their_header(spark, tmp_path):
     write_csv(tmp_path / "history_csv", "a.csv", SHORT_HEADER, '9.5,a,60.9,,"Go, ""XL"""', "NA,b")
     (row,) = rows_of(history_clean_export(spark, str(tmp_path)))

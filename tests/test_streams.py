@@ -2,8 +2,10 @@
 
 import json
 import random
+import time
 import urllib.request
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -16,7 +18,7 @@ from farelane.sources.tables import BatchTable
 from farelane.sources.webhook import http_poster, post_all
 from farelane.sql_statements import all_statements
 from farelane.streaming import gate as gate_module
-from farelane.streaming.alert_delivery import alert_webhook_delivery
+from farelane.streaming.alert_delivery import AlertDelivery, alert_webhook_delivery
 from farelane.streaming.dedupe import stream_ride_dedupe
 from farelane.streaming.gate import Gate, dead_letter_replay, ride_ingest_stream
 from farelane.streaming.runner import Pace
@@ -35,6 +37,7 @@ from tests.support import (
 
 JOBS, STATEMENTS = all_jobs(), all_statements()
 ONE_FILE_AT_A_TIME = Pace(files_per_batch=1)
+EVERY_SECOND = Pace(interval="1 second")
 
 
 @pytest.fixture
@@ -229,7 +232,8 @@ def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, wa
         rows = rows_of(alert_webhook_delivery(spark, feed, warehouse, post))
         return {row["message_id"]: (row["status"], row["attempts"], row["error"]) for row in rows}
 
-    assert outcomes(None) == {0: ("skipped", 0, None), 1: ("skipped", 0, None)}
+    no_channel = ("skipped", 0, "spark.farelane.webhook.secretUrl is not set.")
+    assert outcomes(None) == {0: no_channel, 1: no_channel}
     failure = ("failed", 3, "ConnectionError: channel is down")
     assert outcomes(channel("STORM")) == {0: failure, 1: ("sent", 1, None)}
     assert outcomes(channel("nothing")) == {0: ("sent", 1, None), 1: ("sent", 1, None)}
@@ -237,6 +241,38 @@ def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, wa
     assert Counter(card["color"] for card in cards) == {15105570: 1, 16776960: 1}
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
+def test_a_running_gate_stores_rides_while_a_post_hangs(spark, feed, warehouse, tmp_path):
+    posting, released = tmp_path / "posting", tmp_path / "released"
+
+    def slow_post(payload):
+        posting.touch()
+        while not released.exists():
+            time.sleep(0.1)
+
+    gate = Gate(Workspace(spark, feed, warehouse))
+    deliver(feed, "ride_messages", [message(1, alert_trigger="STORM")])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(alert_webhook_delivery, spark, feed, warehouse, slow_post, EVERY_SECOND)
+        try:
+            wait_until(posting.exists)
+            deliver(feed, "ride_messages", [message(2, alert_trigger="FREEZE")])
+            wait_until(lambda: gate.alerts().count() == 2)
+            released.touch()
+            wait_until(lambda: AlertDelivery(gate, None).outcomes().count() == 2)
+        finally:
+            released.touch()
+            for stream in spark.streams.active:
+                stream.stop()
+        assert [row.status for row in job.result().collect()] == ["sent", "sent"]
+
+
 def test_the_http_poster_sends_json(monkeypatch):
     requests = []
 

@@ -8,7 +8,7 @@ from farelane.models.registry import ModelRegistry, Release
 from farelane.plans.live_table import empty_table, live_table_reset, warehouse_setup
 from farelane.schemas import LIVE_RIDES, RIDE, TEXT, TIME, WHOLE, schema_of
 from farelane.session import scratch_folder
-from farelane.sources.tables import BatchTable, PartitionedTable, Table, by_day
+from farelane.sources.tables import BatchTable, DailyLog, PartitionedTable, Table, by_day
 from farelane.workspace import Workspace
 from tests.support import assert_same_rows, at, copy_tables, read_table, ride, write_table
 
@@ -66,6 +66,24 @@ def test_a_finished_batch_is_written_once_and_an_unfinished_one_is_invisible(spa
     assert {(row.key, row.batch_id) for row in table.read().collect()} == {("a", 0), ("b", 1)}
 
 
+def test_a_daily_log_opens_only_the_days_that_are_asked_for(spark, warehouse):
+    def hourly(*hours):
+        return spark.createDataFrame([("a", at(hours=hour), hour) for hour in hours], COUNTS)
+
+    log = DailyLog(spark, warehouse, COUNTS, "time")
+    assert log.read().count() == log.read_around(hourly(1)).count() == 0
+    log.append(hourly(-100, 22, 23), 0)
+    for _ in range(2):
+        log.append(hourly(24, 25, 26, 30, 100), 1)
+    nearby = log.read_around(hourly(24, 31, 500), margin_hours=1)
+    assert sorted(row["count"] for row in nearby.collect()) == [23, 24, 25, 30]
+    assert {Path(file).parts[-3] for file in nearby.inputFiles()} == {
+        "day=2019-02-04",
+        "day=2019-02-05",
+    }
+    assert log.read().count() == 8
+
+
 def test_setup_replaces_tables_that_have_been_appended_to(spark, odd_dir, warehouse):
     first = warehouse_setup(spark, odd_dir, warehouse).collect()
     rides = Table(spark, f"{warehouse}/stored_rides")

@@ -135,6 +135,22 @@ def test_busy_places_pull_the_centres(spark, data_dir):
     assert centres_of(places, rows) == pytest.approx(centres[labels], abs=1e-8)
 
 
+@pytest.mark.parametrize("heavy_every", [20, 27, 150])
+def test_a_few_very_busy_places_still_get_good_zones(spark, sample_dir, heavy_every):
+    places = Places(sample_dir)
+    rides = np.where(np.arange(len(places.names)) % heavy_every == 0, 1000, 1)
+    rows = [(*degrees, count) for degrees, count in zip(places.degrees.tolist(), rides.tolist())]
+    demand = spark.createDataFrame(rows, "lat double, lon double, rides long")
+    (model,) = fit_zones(demand, weight="rides")
+    labels = np.array([row.cluster_id - 1 for row in model.assign(demand).collect()])
+    assert_good_zoning(places.points, rides, labels, 6)
+
+
+def test_zones_weighted_by_no_demand_are_refused(spark, empty_dir):
+    with pytest.raises(ValueError, match="positive rides"):
+        zoning.demand_weighted_zones(spark, empty_dir)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "odd_dir", "empty_dir"])
 def test_zones_grow_from_the_busiest_places(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
