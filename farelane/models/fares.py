@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from farelane.functions.times import midnight
 from farelane.models.features import FEATURES, LEVELS, Encoding, time_features
 from farelane.models.zones import ZoneModel
+from farelane.operators.reuse import materialize
 from farelane.sources.files import Files
-from farelane.sources.tables import materialize
 
 # Rides before this day train the model; the later ones are held out to test it.
 CUT_DATE = date(2018, 12, 14)

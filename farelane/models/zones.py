@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from farelane.operators.kmeans import Centres, Point, cluster, settle
 from farelane.operators.metrics import cluster_quality
+from farelane.operators.reuse import cached
 from farelane.sources.files import Files
-from farelane.sources.tables import cached
 
 ZONE_COUNT = 6
 

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.projection import scanned_once
+from farelane.operators.reuse import scanned_once
 
 # Values in one band differ by less than 0.07%.
 BANDS_PER_DOUBLING = 1024

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.joins import lookup_join
 from farelane.operators.medians import exact_medians
-from farelane.operators.projection import scanned_once
-from farelane.sources.tables import materialize
+from farelane.operators.reuse import materialize, scanned_once
 
 # Centres are compared in blocks of about this many coordinates, a few megabytes each.
 COORDINATES_PER_BLOCK = 250_000

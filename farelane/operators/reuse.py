@@ -1,10 +1,15 @@
-"""Keeping the optimizer from repeating costly work."""
+"""Doing costly work only once: per row, per query, or for several queries."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.session import scratch_folder
+
 
 def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     """Like `withColumns` for new columns, but all columns are evaluated exactly once per row.
@@ -23,3 +28,23 @@ def scanned_once(aggregate: DataFrame) -> DataFrame:
     keeps each branch's own filters and column choice from reaching the aggregate.
     """
     return aggregate.select(F.inline(F.array(F.struct(*aggregate.columns))))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep `rows` on the executors during a `with` block. Lost parts are simply recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute `rows` once into the cluster's shared checkpoint folder.
+
+    The result survives the loss of executors, and its true size is known to later joins.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, purpose)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

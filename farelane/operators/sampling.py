@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from farelane.operators.dedupe import fingerprint
 from farelane.operators.joins import lookup_join
-from farelane.sources.tables import materialize
+from farelane.operators.reuse import materialize
 
 BUCKETS = 2**14
 
@@ -41,15 +41,15 @@ def sample_per_group(
             "group_rows": F.sum("_copies").over(Window.partitionBy(group)),
         }
     )
-    dealt = _draw(bucket_sizes, [group]).groupBy(group, "_bucket", "group_rows")
+    dealt = _draw(bucket_sizes, [group], size).groupBy(group, "_bucket", "group_rows")
     quotas = materialize(dealt.agg(F.count("*").alias("_quota")), "quotas")
 
     candidates = lookup_join(hashed, quotas, [group, "_bucket"])
-    drawn = _draw(candidates.groupBy(*candidates.columns).agg(copies), [group, "_bucket"])
+    drawn = _draw(candidates.groupBy(*candidates.columns).agg(copies), [group, "_bucket"], size)
     return drawn.select(*rows.columns, "group_rows")
 
 
-def _draw(items: DataFrame, urn: list[str]) -> DataFrame:
+def _draw(items: DataFrame, urn: list[str], largest_quota: int) -> DataFrame:
     """One row for each of `_quota` draws from every urn, which holds `_copies` of each item.
 
     Every copy gets a random waiting time, and the shortest waits win. An item's waits are made in
@@ -58,7 +58,9 @@ def _draw(items: DataFrame, urn: list[str]) -> DataFrame:
 
     def shortest_waits(waiting: DataFrame) -> DataFrame:
         place = F.row_number().over(Window.partitionBy(*urn).orderBy("_wait", "_hash"))
-        return waiting.withColumn("_place", place).where(F.col("_place") <= F.col("_quota"))
+        # Given a constant bound, each task keeps only its own top rows before the shuffle.
+        leading = waiting.withColumn("_place", place).where(F.col("_place") <= largest_quota)
+        return leading.where(F.col("_place") <= F.col("_quota"))
 
     contenders = shortest_waits(items.withColumn("_wait", _gap(F.lit(1).cast("long"))))
     turns = F.explode(F.sequence(F.lit(1).cast("long"), F.least("_copies", "_quota")))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.operators.projection import scanned_once
+from farelane.operators.reuse import scanned_once
 
 SLICE_SECONDS = 600
 MINUTES_PER_DAY = 1440
@@ -79,24 +79,23 @@ def _merge_neighbours(pieces: DataFrame, key: str, state: str, totals: Sequence[
     )
 
 
-def with_max_before(
+def with_least_after(
     rows: DataFrame,
     key: Sequence[str],
     time: str,
-    ties: Sequence[str],
-    value: str,
+    value: Column,
     result: str,
     slice_seconds: int = SLICE_SECONDS,
 ) -> DataFrame:
-    """Add the greatest `value` among the key's earlier rows, in order of `time` and `ties`."""
-    earlier_rows = (Window.unboundedPreceding, -1)
+    """Add the least `value` among the key's later rows. A key's rows must differ in `time`."""
+    later_rows = (Window.unboundedPreceding, -1)
     sliced = rows.withColumn("_slice", _slice_of(time, slice_seconds))
-    slices = sliced.groupBy(*key, "_slice").agg(F.max(value).alias("_greatest"))
-    earlier_slices = Window.partitionBy(*key).orderBy("_slice").rowsBetween(*earlier_rows)
-    carried = slices.withColumn("_greatest", F.max("_greatest").over(earlier_slices))
-    in_slice = Window.partitionBy(*key, "_slice").orderBy(time, *ties).rowsBetween(*earlier_rows)
-    greatest = F.greatest("_greatest", F.max(value).over(in_slice))
-    return sliced.join(carried, [*key, "_slice"]).select(*rows.columns, greatest.alias(result))
+    slices = sliced.groupBy(*key, "_slice").agg(F.min(value).alias("_least"))
+    later_slices = Window.partitionBy(*key).orderBy(F.desc("_slice")).rowsBetween(*later_rows)
+    carried = slices.withColumn("_least", F.min("_least").over(later_slices))
+    in_slice = Window.partitionBy(*key, "_slice").orderBy(F.desc(time)).rowsBetween(*later_rows)
+    least = F.least("_least", F.min(value).over(in_slice))
+    return sliced.join(carried, [*key, "_slice"]).select(*rows.columns, least.alias(result))
 
 
 def gaps(rows: DataFrame, time: str, min_seconds: int) -> DataFrame:
@@ -105,8 +104,8 @@ def gaps(rows: DataFrame, time: str, min_seconds: int) -> DataFrame:
     No such gap fits inside a slice of that length, so only each slice's first and last time count.
     """
     slices = rows.dropna(subset=time).groupBy(_slice_of(time, min_seconds).alias("slot"))
-    spans = scanned_once(slices.agg(F.min(time).alias("gap_end"), F.max(time).alias("last")))
-    linked = with_max_before(spans, [], "gap_end", [], "last", "gap_start", SECONDS_PER_DAY)
+    spans = scanned_once(slices.agg(F.min(time).alias("first"), F.max(time).alias("gap_start")))
+    linked = with_least_after(spans, [], "gap_start", F.col("first"), "gap_end", SECONDS_PER_DAY)
     seconds = (F.unix_micros("gap_end") - F.unix_micros("gap_start")) / 1e6
     measured = linked.select("gap_start", "gap_end", seconds.alias("seconds"))
     return measured.where(F.col("seconds") >= min_seconds)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from farelane.operators.dedupe import first_per_key
 from farelane.operators.joins import without_known_keys
+from farelane.operators.reuse import cached, materialize
 from farelane.schemas import LIVE_RIDES, RIDE_MESSAGES
 from farelane.sources.messages import PAYLOAD_KEYS, is_accepted, validate
-from farelane.sources.tables import cached, materialize
 from farelane.workspace import Workspace
 
 # Without one of these a ride can't be de-duplicated, placed in time, located or priced.

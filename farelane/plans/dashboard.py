@@ -13,6 +13,7 @@ from farelane.functions.numbers import whole_cents
 from farelane.functions.quality import dq_status
 from farelane.functions.times import midnight
 from farelane.operators.enrich import with_service_tier
+from farelane.operators.reuse import cached
 from farelane.schemas import NUMBER, TEXT, TIME, WHOLE, schema_of
 from farelane.serving import (
     DASHBOARD,
@@ -22,7 +23,7 @@ from farelane.serving import (
     priced_rides,
     serving_models,
 )
-from farelane.sources.tables import PartitionedTable, by_day, cached
+from farelane.sources.tables import PartitionedTable, by_day
 from farelane.workspace import Workspace
 
 DASHBOARD_VIEW = "ride_dashboard"

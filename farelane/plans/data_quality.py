@@ -19,9 +19,9 @@ from farelane.functions.weather import START_TAGS, weather_severity
 from farelane.models.published import published
 from farelane.operators.joins import lookup_join
 from farelane.operators.medians import exact_medians
+from farelane.operators.reuse import materialize
 from farelane.operators.timelines import gaps
 from farelane.serving import EVERYTHING, Slicers, listed_rides
-from farelane.sources.tables import materialize
 from farelane.workspace import Workspace
 
 # A distance is suspect beyond this factor of its route's usual one, in either direction.

@@ -12,7 +12,7 @@ from farelane.functions.numbers import parse_decimal
 from farelane.functions.times import format_time
 from farelane.operators.dedupe import last_per_key
 from farelane.operators.joins import lookup_join, narrowed_to
-from farelane.operators.projection import computed_once
+from farelane.operators.reuse import cached, computed_once, materialize
 from farelane.schemas import HISTORY_LINES, RIDE_HISTORY, TEXT, schema_of
 from farelane.sources.files import Files
 from farelane.sources.history_csv import (
@@ -28,7 +28,7 @@ from farelane.sources.history_csv import (
     ExportError,
     read_csv_export,
 )
-from farelane.sources.tables import PartitionedTable, Table, by_day, cached, materialize
+from farelane.sources.tables import PartitionedTable, Table, by_day
 from farelane.workspace import Workspace
 
 log = logging.getLogger(__name__)
@@ -166,16 +166,17 @@ def history_load_merge(
     an id go to a quarantine. Loading the same export again changes nothing.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
+    staged = workspace.table("history_to_load", RIDE_HISTORY)
     with cached(open_export(workspace).typed()) as lines:
         quarantine_broken(lines, workspace.table("broken_lines"))
         rides = with_outcome(lines, KEPT).select("line_id", *RIDE_HISTORY.names)
         workspace.table("history_without_id").replace(rides.where(F.col("id").isNull()))
         last_lines = last_per_key(rides.dropna(subset="id"), ["id"], "line_id")
-        latest = materialize(last_lines.drop("line_id"), "export")
+        staged.replace(last_lines.select(*RIDE_HISTORY.names))
 
     table = workspace.partitioned_table("history", MERGED_HISTORY, by_day("event_time"))
     given = workspace.read("ride_history").withColumn("origin", F.lit("kept"))
-    _merge_by_id(table, table.read() if table.exists() else given, latest)
+    _merge_by_id(table, table.read() if table.exists() else given, staged.read())
     return table.read()
 
 

@@ -14,8 +14,8 @@ from farelane.functions.weather import weather
 from farelane.models.published import published
 from farelane.operators.enrich import with_service_tier
 from farelane.operators.joins import lookup_join
-from farelane.operators.projection import scanned_once
 from farelane.operators.ranking import numbered_top
+from farelane.operators.reuse import scanned_once
 from farelane.serving import EVERYTHING, Slicers, listed_rides, priced_rides
 from farelane.workspace import Workspace
 

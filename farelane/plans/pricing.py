@@ -14,7 +14,7 @@ from farelane.models.price_rules import fit_price_rules, with_rule_price
 from farelane.models.published import Models, build_price_rules, published
 from farelane.operators.enrich import with_service_tier
 from farelane.operators.metrics import regression_metrics
-from farelane.sources.tables import materialize
+from farelane.operators.reuse import materialize
 from farelane.workspace import Workspace
 
 

@@ -11,8 +11,8 @@ from farelane.models.features import time_features
 from farelane.models.price_rules import paid_trips
 from farelane.operators.enrich import with_service_tier
 from farelane.operators.medians import exact_medians
-from farelane.operators.projection import scanned_once
 from farelane.operators.ranking import rank_by_size
+from farelane.operators.reuse import scanned_once
 from farelane.operators.sampling import sample_per_group
 from farelane.workspace import Workspace
 

@@ -10,11 +10,11 @@ from farelane.models.fares import CUT_DATE
 from farelane.models.price_rules import with_rule
 from farelane.models.published import retrain_all
 from farelane.operators.enrich import at_listed_places
+from farelane.operators.reuse import cached
 from farelane.plans.history import open_export, quarantine_broken, with_outcome
 from farelane.plans.training import holdout_figures
 from farelane.schemas import RIDE_HISTORY
 from farelane.sources.history_csv import KEPT
-from farelane.sources.tables import cached
 from farelane.workspace import Workspace
 
 

@@ -17,8 +17,8 @@ from farelane.models.zones import ZoneModel
 from farelane.operators.enrich import at_listed_places
 from farelane.operators.joins import lookup_join
 from farelane.operators.metrics import regression_metrics
+from farelane.operators.reuse import materialize
 from farelane.parallel import map_concurrently
-from farelane.sources.tables import materialize
 from farelane.workspace import Workspace
 
 TEST_PERIOD = timedelta(days=7)

@@ -18,7 +18,7 @@ from farelane.models.zones import (
 )
 from farelane.operators.dedupe import first_per_key
 from farelane.operators.metrics import cluster_quality
-from farelane.sources.tables import materialize
+from farelane.operators.reuse import materialize
 from farelane.workspace import Workspace
 
 log = logging.getLogger(__name__)

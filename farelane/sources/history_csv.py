@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from farelane.functions.numbers import parse_decimal
 from farelane.functions.times import from_epoch
 from farelane.operators.joins import lookup_join
-from farelane.operators.projection import computed_once
+from farelane.operators.reuse import computed_once, materialize
 from farelane.schemas import HISTORY_LINES, RIDE_HISTORY, TEXT
 from farelane.sources.files import Files
-from farelane.sources.tables import materialize
 
 # The header of the standard export.
 STANDARD_HEADER = (

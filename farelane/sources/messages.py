@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import parse_decimal
 from farelane.functions.times import format_time, parse_time
-from farelane.operators.projection import computed_once
+from farelane.operators.reuse import computed_once
 from farelane.schemas import NUMBER, RIDE, RIDE_MESSAGES, TIME
 
 # Ride columns whose payload key is spelled differently.

@@ -9,8 +9,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
@@ -19,7 +18,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farelane.schemas import TEXT, WHOLE, schema_of
-from farelane.session import scratch_folder
 from farelane.sources.files import Files
 
 # A folder counts as written once its success marker is there.
@@ -64,24 +62,6 @@ class Table:
         self.replace(empty_frame(self.spark, self.read().schema))
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Compute `rows` once into shared storage.
-
-    The result survives the loss of executors, and its true size is known to later joins.
-    """
-    spark = rows.sparkSession
-    return Table(spark, scratch_folder(spark, purpose)).replace(rows)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors during a `with` block. Lost parts are simply recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class Partitioning(NamedTuple):
     """The name of a partition column, and its value for a row. It takes few distinct values."""
 

@@ -14,8 +14,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farelane.functions.alerts import webhook_payload
 from farelane.operators.dedupe import last_per_key
+from farelane.operators.reuse import cached
 from farelane.schemas import TEXT, WHOLE, schema_of
-from farelane.sources.tables import cached
 from farelane.sources.webhook import OUTCOME, SENT, SKIPPED, Poster, http_poster, post_all
 from farelane.streaming.gate import Gate
 from farelane.streaming.runner import CATCH_UP, Pace, start_batches

@@ -23,9 +23,10 @@ from pyspark.sql.types import ArrayType
 from farelane.functions.alerts import alert_priority, is_alerting, severity_columns
 from farelane.operators.dedupe import first_per_key
 from farelane.operators.joins import lookup_join, narrowed_to, without_known_keys
+from farelane.operators.reuse import cached
 from farelane.schemas import RIDE, RIDE_MESSAGES, TEXT, TIME, WHOLE, schema_of
 from farelane.sources.messages import UNKNOWN_FIELD, is_accepted, validate
-from farelane.sources.tables import BatchTable, cached
+from farelane.sources.tables import BatchTable
 from farelane.streaming.runner import CATCH_UP, Pace, start_batches
 from farelane.workspace import Workspace
 

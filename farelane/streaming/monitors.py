@@ -21,10 +21,11 @@ from farelane.functions.weather import weather
 from farelane.models.price_rules import with_rule_price
 from farelane.models.published import published
 from farelane.operators.enrich import at_listed_places
+from farelane.operators.reuse import cached
 from farelane.schemas import TEXT, TIME, WHOLE, schema_of
 from farelane.serving import score, serving_models
 from farelane.sources.messages import MALFORMED_JSON, UNDECODABLE, validate
-from farelane.sources.tables import by_day, by_hash, cached, empty_frame
+from farelane.sources.tables import by_day, by_hash, empty_frame
 from farelane.streaming.runner import CATCH_UP, Pace, start_batches, upsert_aggregate
 from farelane.workspace import Workspace
 

@@ -13,15 +13,18 @@ from pyspark.sql.types import IntegerType
 from farelane.functions.weather import CLEAR, start_tag, weather_name, weather_severity
 from farelane.operators.dedupe import first_per_key
 from farelane.operators.enrich import at_listed_places
-from farelane.operators.timelines import with_max_before
+from farelane.operators.reuse import cached
+from farelane.operators.timelines import with_least_after
 from farelane.schemas import TEXT, TIME, schema_of
-from farelane.sources.tables import cached
 from farelane.streaming.runner import CATCH_UP, Pace, start_batches
 from farelane.workspace import Workspace
 
 READINGS = schema_of(source=TEXT, event_time=TIME, stored_at=TIME, severity=IntegerType())
 STARTS = schema_of(source=TEXT, event_time=TIME, stored_at=TIME, previous_weather=TEXT, tag=TEXT)
 
+# In epoch seconds: long before any time that a ride can have.
+DAWN_OF_TIME = -(10**12)
+
 
 def _long_ago() -> Column:
     """The `stored_at` of a place's settled reading, which puts it ahead of all arrivals."""
@@ -74,20 +77,32 @@ def _first_reports(readings: DataFrame) -> DataFrame:
 
 
 def _announcements(readings: DataFrame) -> DataFrame:
-    """The state before a reading is that of the newest reading among those stored before it."""
-    compared = with_max_before(
-        readings.withColumn("reading", F.struct("event_time", "severity")),
+    """The changes from each reading that counts to the next one that does.
+
+    A reading counts unless a newer one was stored before it, and the next to count is the first
+    stored of the newer ones. Put this way, the work is divided by event time, and stays parallel
+    when a backfill gives many rides the same `stored_at`.
+    """
+    clear_at_first = readings.groupBy("source").agg(
+        F.timestamp_seconds(F.lit(DAWN_OF_TIME)).alias("event_time"),
+        _long_ago().alias("stored_at"),
+        F.lit(CLEAR).alias("severity"),
+    )
+    linked = with_least_after(
+        readings.select(*READINGS.names).unionByName(clear_at_first),
         key=["source"],
-        time="stored_at",
-        ties=["event_time"],
-        value="reading",
-        result="state",
+        time="event_time",
+        value=F.struct("stored_at", "event_time", "severity"),
+        result="next",
     )
-    is_news = F.col("state").isNull() | (F.col("event_time") > F.col("state.event_time"))
-    previous = F.coalesce("state.severity", F.lit(CLEAR))
-    changes = compared.where(is_news & (F.col("stored_at") != _long_ago())).select(
-        "source", "event_time", "stored_at", weather_name(previous).alias("previous_weather"),
-        start_tag(previous, F.col("severity")).alias("tag"),
+    next_stored_at, severity = F.col("next.stored_at"), F.col("severity")
+    steps = linked.where((F.col("stored_at") <= next_stored_at) & (next_stored_at != _long_ago()))
+    changes = steps.select(
+        "source",
+        "next.event_time",
+        "next.stored_at",
+        weather_name(severity).alias("previous_weather"),
+        start_tag(severity, F.col("next.severity")).alias("tag"),
     )
     return changes.dropna(subset="tag")
 

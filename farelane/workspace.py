@@ -73,8 +73,8 @@ class Workspace:
     def checkpoint(self, stream_name: str) -> str:
         return self.path(f"checkpoints/{stream_name}")
 
-    def table(self, name: str) -> Table:
-        return Table(self.spark, self.path(name))
+    def table(self, name: str, schema: StructType | None = None) -> Table:
+        return Table(self.spark, self.path(name), schema)
 
     def partitioned_table(
         self, name: str, schema: StructType, partitioning: Partitioning

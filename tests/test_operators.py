@@ -13,9 +13,9 @@ from farelane.operators import joins
 from farelane.operators.dedupe import first_per_key
 from farelane.operators.medians import exact_medians
 from farelane.operators.metrics import cluster_quality, regression_metrics
+from farelane.operators.reuse import materialize
 from farelane.operators.sampling import sample_per_group
-from farelane.operators.timelines import gaps, runs, with_max_before
-from farelane.sources.tables import materialize
+from farelane.operators.timelines import gaps, runs, with_least_after
 from tests.support import assert_same_rows, at, rows_of
 
 
@@ -106,17 +106,18 @@ def test_runs_do_not_depend_on_the_slice_length(spark, slice_seconds):
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 30, 100_000])
-def test_the_running_maximum_crosses_slices(spark, slice_seconds):
+def test_the_least_later_value_is_found_across_slices(spark, slice_seconds):
     pick = random.Random(7)
     rows = [
-        (pick.choice("ab"), at(seconds=pick.randrange(200)), tie, pick.random())
-        for tie in range(300)
+        (key, at(seconds=second), pick.random() + second / 100)
+        for key in "ab"
+        for second in pick.sample(range(200), 150)
     ]
-    frame = spark.createDataFrame(rows, "key string, time timestamp, tie int, value double")
-    found = with_max_before(frame, ["key"], "time", ["tie"], "value", "before", slice_seconds)
-    assert {row.tie: row.before for row in found.collect()} == {
-        tie: max((row[3] for row in rows if row[0] == key and row[1:3] < (time, tie)), default=None)
-        for key, time, tie, _ in rows
+    frame = spark.createDataFrame(rows, "key string, time timestamp, value double")
+    found = with_least_after(frame, ["key"], "time", F.col("value"), "least", slice_seconds)
+    assert {row.value: row.least for row in found.collect()} == {
+        value: min((row[2] for row in rows if row[0] == key and row[1] > time), default=None)
+        for key, time, value in rows
     }
 
 
