@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from datetime import date, timedelta
 from typing import Any
 
+from pyspark.errors import AnalysisException
+
 from farelane.jobs import Job, all_jobs, summary
 from farelane.plans.history import clean_csv_folder
 from farelane.schemas import INPUT_TABLES
@@ -99,7 +101,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
             clean_csv_folder(build_session(), arguments.input_dir, arguments.output_dir)
         else:
             _run(parser, arguments)
-    except (ExportError, FileNotFoundError) as problem:
+    except (AnalysisException, ExportError, FileNotFoundError) as problem:
         parser.exit(1, f"farelane: {problem}\n")
 
 

@@ -24,9 +24,15 @@ FEATURES = (
 TEXT_FEATURES = ("cab_type", "name")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
 
-# Numbers are rounded up to whole steps, of one unit unless listed here. Rounding up keeps the
-# slightest rain apart from none, and 32.1 degrees apart from frost.
-STEPS_PER_UNIT = {"distance": 100, "surge_multiplier": 100, "precip_intensity": 100}
+# Numbers are rounded up to whole steps, of one unit unless listed here. That bounds how many
+# different rides the model can see. Rounding up keeps the slightest rain apart from none, and 32.1
+# degrees apart from frost.
+STEPS_PER_UNIT = {
+    "distance": 20,
+    "surge_multiplier": 20,
+    "temperature": 0.25,
+    "precip_intensity": 10,
+}
 
 # The number of levels that a tree can tell apart in one feature.
 LEVELS = 128

@@ -36,6 +36,7 @@ class ModelRegistry:
         self._files = Files(spark)
 
     def current(self) -> Release:
+        """The newest release that was written in full."""
         for note in sorted(self._files.glob(f"{self.path}/releases/*.json"), reverse=True):
             content = self._files.read_json(note)
             if content:
@@ -43,7 +44,8 @@ class ModelRegistry:
         return Release()
 
     def new_folder(self, name: str) -> str:
-        return f"{self.path}/{name}/{uuid.uuid4().hex[:12]}"
+        """An unused folder for a model; absolute, so that any later job can find it."""
+        return self._files.qualified(f"{self.path}/{name}/{uuid.uuid4().hex[:12]}")
 
     def publish(self, **folders: str | None) -> Release:
         """Replace the named models in one step; the others stay as they are."""

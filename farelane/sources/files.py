@@ -29,6 +29,11 @@ class Files:
         system, located = self._locate(path)
         return system.isDirectory(located)
 
+    def modified_at(self, path: str) -> float:
+        """In epoch seconds."""
+        system, located = self._locate(path)
+        return system.getFileStatus(located).getModificationTime() / 1000
+
     def is_plain_folder(self, path: str) -> bool:
         """Whether `path` is a folder without partitions, and without a streaming sink's log."""
         return self.is_folder(path) and not self.glob(f"{path}/{{*=*,_spark_metadata}}")
@@ -54,8 +59,7 @@ class Files:
         facts: list[Any] = [path]
         if system.exists(located):
             summary = system.getContentSummary(located)
-            changed = system.getFileStatus(located).getModificationTime()
-            facts += [summary.getFileCount(), summary.getLength(), changed]
+            facts += [summary.getFileCount(), summary.getLength(), self.modified_at(path)]
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
     def write_json(self, path: str, content: Any) -> None:

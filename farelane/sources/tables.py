@@ -8,7 +8,7 @@
 
 from __future__ import annotations
 
-import re
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -161,8 +161,9 @@ class PartitionedTable:
 class BatchTable:
     """An append-only table with one folder per `batch_id`.
 
-    A finished batch is never written again, which makes a replayed micro-batch harmless.
-    Readers see finished batches only.
+    Batches are written one after the other, numbered away from zero in either direction. A finished
+    batch is never written again, which makes a replayed micro-batch harmless. Readers see finished
+    batches only.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
@@ -173,11 +174,19 @@ class BatchTable:
         return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
     def has(self, batch_id: int) -> bool:
-        return self._files.exists(f"{self.batch(batch_id).path}/{MARKER}")
-
-    def batch_ids(self) -> list[int]:
-        markers = self._files.glob(f"{self.path}/batch_id=*/{MARKER}")
-        return sorted(int(re.findall(r"batch_id=(-?\d+)", marker)[-1]) for marker in markers)
+        return self._files.exists(self._marker(batch_id))
+
+    def batch_ids(self, written_since: float | None = None) -> list[int]:
+        """The finished batches. Those from zero up can be limited by an epoch time."""
+        folders = self._files.glob(f"{self.path}/batch_id=*")
+        started = sorted(int(folder.rpartition("=")[2]) for folder in folders)
+        # Only the outermost can be unfinished, which saves a request for each of the others.
+        unfinished = {number for number in {*started[:1], *started[-1:]} if not self.has(number)}
+        finished = [number for number in started if number not in unfinished]
+        if written_since is not None:
+            zero = bisect_left(finished, 0)
+            del finished[zero : bisect_left(finished, written_since, zero, key=self._written_at)]
+        return finished
 
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1
@@ -195,6 +204,12 @@ class BatchTable:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
+    def _marker(self, batch_id: int) -> str:
+        return f"{self.batch(batch_id).path}/{MARKER}"
+
+    def _written_at(self, batch_id: int) -> float:
+        return self._files.modified_at(self._marker(batch_id))
+
 
 class DailyLog:
     """An append-only table with a folder per day of its `time` column, and in it one per batch.
@@ -208,8 +223,9 @@ class DailyLog:
     def append(self, rows: DataFrame, batch_id: int) -> None:
         """Add a batch. A replayed batch replaces what it wrote before."""
         folders = {"day": by_day(self._time).value, "batch_id": F.lit(batch_id)}
-        writer = rows.select(*self.schema.names).withColumns(folders).write.partitionBy(*folders)
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+        placed = rows.select(*self.schema.names).withColumns(folders).hint("rebalance", "day")
+        writer = placed.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(folders))
 
     def read(self) -> DataFrame:
         """All rows, with their `batch_id`."""

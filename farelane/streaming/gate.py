@@ -113,11 +113,11 @@ class Gate:
         """The rides that replays have recovered from dead letters."""
         return self._rides.read(self._replay_ids()).drop("batch_id")
 
-    def current(self, table: BatchTable) -> DataFrame:
+    def current(self, table: BatchTable, written_since: float | None = None) -> DataFrame:
         """The rides table or a follower's, without the messages that were superseded."""
-        rows = table.read().drop("batch_id")
+        rows = table.read(table.batch_ids(written_since)).drop("batch_id")
         # A batch's list takes effect together with the rides that replace those on it.
-        in_effect = [number for number in self._superseded.batch_ids() if self._rides.has(number)]
+        in_effect = set(self._superseded.batch_ids()) & set(self._rides.batch_ids(written_since))
         if not in_effect:
             return rows
         beaten = self._superseded.read(in_effect).select("message_id")
@@ -153,6 +153,7 @@ class Gate:
                 letters = judged.where(~is_accepted()).groupBy(*RIDE_MESSAGES.names, "reason")
                 self._rejections.append(letters.agg(F.count("*").alias("deliveries")), batch_id)
                 self._store(judged.where(is_accepted()).select(*RIDE_MESSAGE.names), batch_id)
+            log.info("Stored batch %d in %s", batch_id, self._rides.path)
         for follower in self._followers:
             try:
                 self._update(follower)
@@ -182,11 +183,13 @@ class Gate:
 
     def _recent_rides(self, arrivals: DataFrame) -> DataFrame:
         # This also fills the cache of `arrivals`, so that their size is known to the join.
-        oldest = arrivals.agg(F.unix_micros(F.min("publish_time"))).first()[0]
+        oldest = arrivals.agg(F.unix_seconds(F.min("publish_time"))).first()[0]
         if self._lookback is None or oldest is None:
             return self.rides()
-        since = F.timestamp_micros(F.lit(oldest)) - F.lit(self._lookback)
-        return self.rides().where(F.col("publish_time") >= since)
+        since = oldest - self._lookback.total_seconds()
+        # A ride is stored after it is published, so older batches needn't even be opened.
+        recent = self.current(self._rides, written_since=since)
+        return recent.where(F.col("publish_time") >= F.timestamp_seconds(F.lit(since)))
 
     def _replay_ids(self) -> list[int]:
         return [number for number in self._rides.batch_ids() if number < 0]

@@ -96,6 +96,8 @@ ODD_PAYLOADS = [
         for value in ("1e999", "-1e999", "-0", "1E+2", '"1E+2"', '"\\u005b1]"', '"\\"a"', '"null"')
     ),
     '{},{"seal":"0"}]', '{"tip": 1e999, "alert_trigger": ["a"]}',
+    '{"name": "\\x}', '{"name": "a\n}', '{"name": "\\x, "source": "a"}',
+    '{"alert_trigger": ["\\x]}',
 ]
 ODD_BODIES = [
     None, "e30", "e30==", "e30= ", "e3 0=", "e30=\n", "e30 ", "=e30", "e30=e30=", "====", "%%%%",

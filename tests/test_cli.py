@@ -32,6 +32,12 @@ def test_an_option_that_a_job_does_not_take_is_refused(odd_dir, capsys):
     assert "latest_rides takes no pace options" in capsys.readouterr().err
 
 
+def test_a_missing_input_table_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "latest_rides", "--data", str(tmp_path)])
+    assert "live_rides.parquet" in capsys.readouterr().err
+
+
 def test_cleaning_reports_its_counts_or_what_is_missing(spark, tmp_path, capsys, caplog):
     arguments = ["clean-csv", str(tmp_path / "rides.csv"), str(tmp_path / "out")]
     with pytest.raises(SystemExit):

@@ -1,5 +1,6 @@
 """Stored tables, the model registry and the shared scratch folder."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -66,6 +67,17 @@ def test_a_finished_batch_is_written_once_and_an_unfinished_one_is_invisible(spa
     assert {(row.key, row.batch_id) for row in table.read().collect()} == {("a", 0), ("b", 1)}
 
 
+def test_old_batches_can_be_left_out_by_the_time_of_writing(spark, warehouse):
+    table = BatchTable(spark, warehouse, COUNTS)
+    for batch_id, written in {0: 100, 1: 200, -1: 250, 2: 300, 3: 400}.items():
+        table.append(counts(spark), batch_id)
+        os.utime(Path(table.batch(batch_id).path, "_SUCCESS"), (written, written))
+    Path(table.batch(-2).path).mkdir()
+    assert table.batch_ids() == table.batch_ids(written_since=100) == [-1, 0, 1, 2, 3]
+    assert table.batch_ids(written_since=300) == [-1, 2, 3]
+    assert table.batch_ids(written_since=401) == [-1]
+
+
 def test_a_daily_log_opens_only_the_days_that_are_asked_for(spark, warehouse):
     def hourly(*hours):
         return spark.createDataFrame([("a", at(hours=hour), hour) for hour in hours], COUNTS)
