@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,23 +9,22 @@ from farelane.operators.dedupe import fingerprint, first_per_key
 from farelane.operators.ranking import numbered_top
 from farelane.schemas import LIVE_RIDES, RIDE
 from farelane.sources.messages import encode_body, encode_payload
-from farelane.sources.tables import Table, empty_frame
+from farelane.sources.tables import Table
 from farelane.workspace import Workspace
 
 
 def warehouse_setup(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
-    """Create or replace `dim_locations` and an empty, typed `stored_rides`, and describe both."""
+    """Create or replace `dim_locations` and an empty, typed `stored_rides`, and describe both.
+
+    The gate appends to `stored_rides`, so this also discards the rides that it has stored so far.
+    """
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    contents = {
-        "dim_locations": workspace.read("locations").select("location_name", "lat", "lon"),
-        "stored_rides": empty_frame(spark, RIDE),
-    }
-    for name, rows in contents.items():
-        workspace.table(name).replace(rows)
-    described = [_describe(name, workspace.table(name).read()) for name in contents]
-    return reduce(DataFrame.unionByName, described)
+    locations = workspace.table("dim_locations")
+    locations.replace(workspace.read("locations").select("location_name", "lat", "lon"))
+    no_rides = workspace.batch_table("stored_rides", RIDE).start_over()
+    return _describe("dim_locations", locations.read()).union(_describe("stored_rides", no_rides))
 
 
 def _describe(table_name: str, stored: DataFrame) -> DataFrame:

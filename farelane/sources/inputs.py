@@ -50,10 +50,11 @@ class ParquetInput:
         long as its listing cache is off. So a plain folder is registered as the only partition of
         an external table. Other layouts show their new files after a REFRESH TABLE.
         """
-        if not Files(self.spark).is_plain_folder(self.path):
+        files = Files(self.spark)
+        if not files.is_plain_folder(self.path):
             return self.read()
-        table = f"farelane_folder_{hashlib.sha256(self.path.encode()).hexdigest()[:16]}"
-        folder = Files(self.spark).qualified(self.path)
+        folder = files.qualified(self.path)
+        table = f"farelane_folder_{hashlib.sha256(folder.encode()).hexdigest()[:16]}"
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({self.schema.toDDL()}, part INT)"
             " USING parquet PARTITIONED BY (part) LOCATION {folder}",

@@ -42,9 +42,6 @@ class Table:
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None):
         self.spark, self.path, self.schema = spark, path, schema
 
-    def exists(self) -> bool:
-        return Files(self.spark).exists(f"{self.path}/{MARKER}")
-
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(self.schema) if self.schema else self.spark.read
         return reader.parquet(self.path)
@@ -177,16 +174,28 @@ class BatchTable:
         return self._files.exists(self._marker(batch_id))
 
     def batch_ids(self, written_since: float | None = None) -> list[int]:
-        """The finished batches. Those from zero up can be limited by an epoch time."""
+        """The finished batches: all, or those written since a time in epoch seconds."""
         folders = self._files.glob(f"{self.path}/batch_id=*")
         started = sorted(int(folder.rpartition("=")[2]) for folder in folders)
         # Only the outermost can be unfinished, which saves a request for each of the others.
         unfinished = {number for number in {*started[:1], *started[-1:]} if not self.has(number)}
         finished = [number for number in started if number not in unfinished]
-        if written_since is not None:
-            zero = bisect_left(finished, 0)
-            del finished[zero : bisect_left(finished, written_since, zero, key=self._written_at)]
-        return finished
+        if written_since is None:
+            return finished
+        # From zero up, later batches have higher numbers; the negative ones are few.
+        zero = bisect_left(finished, 0)
+        first_recent = bisect_left(finished, written_since, zero, key=self._written_at)
+        below = [number for number in finished[:zero] if self._written_at(number) >= written_since]
+        return below + finished[first_recent:]
+
+    def start_over(self) -> DataFrame:
+        """Replace the table by one empty batch that holds its schema; return it as stored."""
+        placeholder = -1
+        rows = empty_frame(self.spark, self.schema)
+        writer = rows.withColumn("batch_id", F.lit(placeholder)).write.options(**WRITE_OPTIONS)
+        writer.parquet(self.path, mode="overwrite", partitionBy="batch_id")
+        self.batch(placeholder).replace(rows)
+        return self.spark.read.parquet(self.path).drop("batch_id")
 
     def next_batch_id(self) -> int:
         return max(self.batch_ids(), default=-1) + 1

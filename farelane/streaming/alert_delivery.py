@@ -7,6 +7,7 @@ hold up a ride.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,9 @@ log = logging.getLogger(__name__)
 WEBHOOK_SETTING = "spark.farelane.webhook.secretUrl"
 POSTS = schema_of(schema_of(message_id=WHOLE, ride_id=TEXT, priority=WHOLE, payload=TEXT), OUTCOME)
 
+# How far this machine's clock and the file system's may be apart.
+CLOCK_TOLERANCE_SECONDS = 900
+
 
 def configured_channel(spark: SparkSession) -> Poster | None:
     """The chat channel that `WEBHOOK_SETTING` names, if any."""
@@ -43,10 +47,11 @@ class AlertDelivery:
     def __init__(self, gate: Gate, post: Poster | None):
         self._gate, self._post = gate, post
         self._log = gate.workspace.batch_table("alert_deliveries", POSTS)
+        self._all_sent_before: float | None = None
 
     def run_with_gate(self, pace: Pace = CATCH_UP) -> AlertDelivery:
         """Run the gate until it ends, and deliver its alerts: beside it, if it keeps running."""
-        beside = self.start(pace) if pace.interval else None
+        beside = self.start(pace) if pace.interval and self._post else None
         try:
             self._gate.run(pace)
         finally:
@@ -62,23 +67,36 @@ class AlertDelivery:
         return start_batches(ticks, self._tick, workspace.checkpoint("alert_delivery"), pace)
 
     def deliver_pending(self) -> None:
-        """Post the alerts that haven't been sent yet."""
-        sent = self._log.read().where(F.col("status") == SENT).select("message_id")
-        unsent = self._gate.alerts().join(sent, "message_id", "left_anti")
-        payload = webhook_payload().alias("payload")
-        with cached(unsent.select("message_id", "ride_id", "priority", payload)) as posts:
-            if not posts.count():
-                return
-            batch_id = self._log.next_batch_id()
-            self._log.append(self._send(posts), batch_id)
-        logged = self._log.batch(batch_id)
-        if missed := logged.read().where(F.col("status") != SENT).count():
-            log.warning("%d alerts were not posted; see %s", missed, logged.path)
+        """Post the alerts that haven't been sent yet. Once all are, the old ones aren't reread."""
+        started, batch_id = time.time(), self._log.next_batch_id()
+        with cached(self._unsent()) as posts:
+            missed = posts.count()
+            if missed:
+                is_news = F.col("first_try") | (F.col("status") != SKIPPED)
+                self._log.append(self._send(posts).where(is_news), batch_id)
+                missed -= self._log.read([batch_id]).where(F.col("status") == SENT).count()
+        if missed:
+            log.warning("%d alerts were not posted; see %s", missed, self._log.path)
+        else:
+            self._all_sent_before = started - CLOCK_TOLERANCE_SECONDS
 
     def outcomes(self) -> DataFrame:
         """Each alert's chat message, with the outcome of the latest try."""
         return last_per_key(self._log.read(), ["message_id"], "batch_id").drop("batch_id")
 
+    def _unsent(self) -> DataFrame:
+        tries = self._log.read(self._log.batch_ids(self._all_sent_before))
+        tried = tries.groupBy("message_id").agg(F.bool_or(F.col("status") == SENT).alias("sent"))
+        alerts = self._gate.alerts(self._all_sent_before).join(tried, "message_id", "left")
+        first_try = F.col("sent").isNull()
+        return alerts.where(first_try | ~F.col("sent")).select(
+            "message_id",
+            "ride_id",
+            "priority",
+            webhook_payload().alias("payload"),
+            first_try.alias("first_try"),
+        )
+
     def _send(self, posts: DataFrame) -> DataFrame:
         if self._post:
             return post_all(posts, self._post)

@@ -4,8 +4,8 @@ Each ride is stored once, from its earliest message by publish time and then mes
 doesn't deliver in that order, so a message may arrive that beats a stored one. All tables stay
 append-only nevertheless: the beaten message is listed in `superseded`, and readers leave it out.
 
-The `rides` folder has all columns of `live_rides`, so dashboards and monitors can take it as that
-input. To them a superseded message is one more repeat of its ride.
+`stored_rides` has all columns of `live_rides`, so dashboards and monitors can take its folder as
+that input. To them a superseded message is one more repeat of its ride.
 """
 
 from __future__ import annotations
@@ -73,7 +73,7 @@ class Gate:
         lookback: timedelta | None = None,
     ):
         self.workspace, self._lookback = workspace, lookback
-        self._rides = workspace.batch_table("rides", STORED_RIDES)
+        self._rides = workspace.batch_table("stored_rides", STORED_RIDES)
         self._superseded = workspace.batch_table("superseded", schema_of(message_id=WHOLE))
         self._rejections = workspace.batch_table("dead_letters", REJECTIONS)
         self._alerts = workspace.batch_table("alerts", ALERTS)
@@ -96,9 +96,9 @@ class Gate:
         """Every stored ride, once."""
         return self.current(self._rides)
 
-    def alerts(self) -> DataFrame:
-        """The alerts of the stored rides."""
-        return self.current(self._alerts)
+    def alerts(self, written_since: float | None = None) -> DataFrame:
+        """The alerts of the stored rides: all, or those raised since a time in epoch seconds."""
+        return self.current(self._alerts, written_since)
 
     def dead_letters(self) -> DataFrame:
         """One row per rejected message that hasn't been recovered, with its `deliveries`."""
@@ -131,8 +131,8 @@ class Gate:
     def replay_dead_letters(self) -> None:
         """Store the dead letters whose only fault is unknown keys, unless their ride is stored.
 
-        Replays are numbered downwards from -1, apart from the stream's batches. Run it while the
-        stream is stopped.
+        Replays get negative numbers, apart from the stream's batches. Run it while the stream is
+        stopped.
         """
         letters = self.dead_letters().where(F.col("reason") == UNKNOWN_FIELD)
         repaired = validate(letters.select(*RIDE_MESSAGES.names))
@@ -143,7 +143,9 @@ class Gate:
         with cached(first_per_key(candidates, ["ride_key"], MESSAGE_ORDER)) as earliest:
             if earliest.count():
                 new = without_known_keys(earliest, self.rides().select(_ride_key()), "ride_key")
-                self._append_rides(new, min(self._replay_ids(), default=0) - 1)
+                # The alerts keep their numbers when the rides table is set up anew.
+                used_ids = [0, *self._rides.batch_ids(), *self._alerts.batch_ids()]
+                self._append_rides(new, min(used_ids) - 1)
         self.update_followers()
 
     def _route(self, judged: DataFrame, batch_id: int) -> None:

@@ -8,8 +8,9 @@ from farelane.jobs import all_jobs
 from farelane.schemas import INPUT_TABLES, LIVE_RIDES
 from farelane.sources.inputs import INPUT_SETTING
 from farelane.sql_statements import all_statements
+from farelane.streaming.runner import Pace
 from farelane.workspace import Workspace
-from tests.support import assert_same_rows, deliver, query, query_shared, ride
+from tests.support import assert_same_rows, copy_tables, deliver, message, query, query_shared, ride
 
 JOBS, STATEMENTS = all_jobs(), all_statements()
 
@@ -57,12 +58,45 @@ def test_pages_and_monitors_can_read_the_rides_that_the_gate_stored(
         odd_dir, "SELECT count(*) AS rides, count(event_time) AS timed FROM stored_messages"
     )
     folders = ["--data", odd_dir, "--warehouse", warehouse]
+    folders += ["--input", f"live_rides={warehouse}/stored_rides"]
     for job, rides in {"surge_range_check": "rides", "stream_missing_data_rate": "timed"}.items():
         output = str(tmp_path / job)
-        main(["run", job, *folders, "--input", f"live_rides={warehouse}/rides", "--output", output])
+        main(["run", job, *folders, "--output", output])
         assert spark.read.parquet(output).agg(F.sum("rides")).first()[0] == stored[rides]
 
 
+def test_streams_follow_the_gate_from_an_empty_table_on(
+    spark, odd_dir, tmp_path, warehouse, point_input
+):
+    def ingest(number):
+        deliver(data_dir, "ride_messages", [message(number, timestamp="2019-02-04 10:00:00")])
+        return JOBS["ride_ingest_stream"](spark, data_dir, warehouse).count()
+
+    def monitored_rides(monitor_dir):
+        hours = JOBS["stream_missing_data_rate"](spark, data_dir, monitor_dir, Pace(None, 1))
+        return [row.rides for row in hours.collect()]
+
+    data_dir = str(tmp_path / "data")
+    copy_tables(odd_dir, data_dir, "locations")
+    JOBS["warehouse_setup"](spark, data_dir, warehouse)
+    point_input("live_rides", f"{warehouse}/stored_rides")
+    assert monitored_rides(warehouse) == []
+
+    rides = Workspace(spark, data_dir).read_stream("live_rides")
+    running = rides.writeStream.start(format="memory", queryName="followed")
+    try:
+        running.processAllAvailable()
+        assert [ingest(1), ingest(2)] == [1, 2]
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    assert spark.table("followed").count() == JOBS["latest_rides"](spark, data_dir).count() == 2
+    assert monitored_rides(warehouse) == monitored_rides(str(tmp_path / "latecomer")) == [2]
+
+    JOBS["warehouse_setup"](spark, data_dir, warehouse)
+    assert ingest(3) == 1
+
+
 def test_a_growing_folder_is_listed_anew_for_every_query(spark, tmp_path):
     folder = tmp_path / "rider's data"
     deliver(folder, "live_rides", [ride()])

@@ -10,6 +10,7 @@ from farelane.models import fares
 from farelane.models.published import published, retrain_all
 from farelane.plans.dashboard import dashboard_view, sliced_dashboard
 from farelane.serving import Slicers
+from farelane.streaming import live_path
 from farelane.streaming.live_path import LivePath
 from farelane.streaming.runner import Pace
 from farelane.workspace import Workspace
@@ -207,6 +208,14 @@ def test_the_live_path_fills_the_dashboard_across_restarts(serving, sample_dir,
     assert_same_rows(result.dropna(subset="predicted_price").drop("predicted_price"), expected)
 
 
+def test_the_live_path_posts_its_alerts_to_a_configured_channel(serving, monkeypatch):
+    monkeypatch.setattr(live_path, "configured_channel", lambda spark: lambda payload: None)
+    deliver(serving.data_dir, "ride_messages", [message(1, surge_multiplier=2), message(2)])
+    run(serving, "speed_layer_to_dashboard")
+    (delivery,) = serving.table("alert_deliveries").read().collect()
+    assert (delivery.message_id, delivery.status) == (1, "sent")
+
+
 def test_a_running_stream_switches_to_a_new_release(serving, monkeypatch):
     def arrive(number):
         payload = {

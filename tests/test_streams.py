@@ -1,6 +1,7 @@
 """Streams give the same result however their input is cut, and wherever they are stopped."""
 
 import json
+import os
 import random
 import time
 import urllib.request
@@ -164,7 +165,7 @@ def test_the_gate_recovers_from_a_stop_just_before_the_rides(spark, feed, wareho
     append = BatchTable.append
 
     def stop_at_the_rides(table, rows, batch_id):
-        if table.path.endswith("/rides"):
+        if table.path.endswith("/stored_rides"):
             raise RuntimeError("stopped")
         append(table, rows, batch_id)
 
@@ -233,7 +234,8 @@ def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, wa
         return {row["message_id"]: (row["status"], row["attempts"], row["error"]) for row in rows}
 
     no_channel = ("skipped", 0, "spark.farelane.webhook.secretUrl is not set.")
-    assert outcomes(None) == {0: no_channel, 1: no_channel}
+    assert outcomes(None) == outcomes(None) == {0: no_channel, 1: no_channel}
+    assert spark.read.parquet(f"{warehouse}/alert_deliveries").count() == 2
     failure = ("failed", 3, "ConnectionError: channel is down")
     assert outcomes(channel("STORM")) == {0: failure, 1: ("sent", 1, None)}
     assert outcomes(channel("nothing")) == {0: ("sent", 1, None), 1: ("sent", 1, None)}
@@ -273,6 +275,22 @@ def test_a_running_gate_stores_rides_while_a_post_hangs(spark, feed, warehouse,
         assert [row.status for row in job.result().collect()] == ["sent", "sent"]
 
 
+def test_alerts_from_long_ago_are_not_posted_again(spark, feed, warehouse, tmp_path):
+    outbox = tmp_path / "outbox"
+
+    def post(payload):
+        with outbox.open("a", encoding="utf-8") as file:
+            file.write(payload + "\n")
+
+    delivery = AlertDelivery(Gate(Workspace(spark, feed, warehouse)), post)
+    for number in range(2):
+        deliver(feed, "ride_messages", [message(number, alert_trigger=f"STORM {number}")])
+        delivery.run_with_gate()
+        for marker in Path(warehouse).rglob("_SUCCESS"):
+            os.utime(marker, (1, 1))
+    assert list(Counter(outbox.read_text("utf-8").splitlines()).values()) == [1, 1]
+
+
 def test_the_http_poster_sends_json(monkeypatch):
     requests = []
 

@@ -74,8 +74,9 @@ def test_old_batches_can_be_left_out_by_the_time_of_writing(spark, warehouse):
         os.utime(Path(table.batch(batch_id).path, "_SUCCESS"), (written, written))
     Path(table.batch(-2).path).mkdir()
     assert table.batch_ids() == table.batch_ids(written_since=100) == [-1, 0, 1, 2, 3]
-    assert table.batch_ids(written_since=300) == [-1, 2, 3]
-    assert table.batch_ids(written_since=401) == [-1]
+    assert table.batch_ids(written_since=250) == [-1, 2, 3]
+    assert table.batch_ids(written_since=300) == [2, 3]
+    assert table.batch_ids(written_since=401) == []
 
 
 def test_a_daily_log_opens_only_the_days_that_are_asked_for(spark, warehouse):
@@ -98,10 +99,11 @@ def test_a_daily_log_opens_only_the_days_that_are_asked_for(spark, warehouse):
 
 def test_setup_replaces_tables_that_have_been_appended_to(spark, odd_dir, warehouse):
     first = warehouse_setup(spark, odd_dir, warehouse).collect()
-    rides = Table(spark, f"{warehouse}/stored_rides")
-    rides.append(spark.createDataFrame([ride()], LIVE_RIDES).select(*RIDE.names))
+    rides = BatchTable(spark, f"{warehouse}/stored_rides", RIDE)
+    rides.append(spark.createDataFrame([ride()], LIVE_RIDES), rides.next_batch_id())
     assert rides.read().count() == 1
     assert warehouse_setup(spark, odd_dir, warehouse).collect() == first
+    assert rides.read().count() == 0
 
 
 def test_an_emptied_table_keeps_its_schema_and_takes_appends(spark, odd_dir, warehouse):
