@@ -89,6 +89,7 @@ def job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
 
 
 def main(command_line: Sequence[str] | None = None) -> None:
+    """Run one command. A missing or unusable input ends it with a message and status 1."""
     parser = build_parser()
     arguments = parser.parse_args(command_line)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")

@@ -16,6 +16,8 @@ HIGH_SURGE = 2.0
 
 
 class Severity(NamedTuple):
+    """The trigger keyword that selects a severity, and how the chat channel shows it."""
+
     keyword: str | None
     color: int
     title: str

@@ -15,6 +15,7 @@ Job = Callable[..., DataFrame]
 
 
 def all_jobs() -> dict[str, Job]:
+    """Found by their signature, so a new job needs no registration."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming)

@@ -71,6 +71,7 @@ class FareModel:
         return self.trees.transform(prepared).drop("_features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
+        """Write trees, zones and encoding to a new folder, from which `load` restores them."""
         self.trees.write().save(f"{folder}/trees")
         self.zones.save(spark, folder)
         details = {"cut": self.cut.isoformat(), "encoding": asdict(self.encoding)}

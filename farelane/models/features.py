@@ -59,6 +59,7 @@ class Encoding:
 
     @classmethod
     def fit(cls, training: DataFrame) -> Encoding:
+        """Learn the means from a table with `FEATURES` and `price`."""
         summary = training.agg(F.count("*"), _mean("price"), *map(_mean, NUMERIC_FEATURES))
         rows, mean_price, *means = summary.first()
         if not rows:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import threading
+from collections.abc import Callable
 from datetime import date
 from functools import lru_cache
 
@@ -21,6 +23,9 @@ from farelane.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# Threads that miss the same kind of model wait for one of them to build it.
+_BUILDING = {name: threading.Lock() for name in Release().folders()}
+
 
 class Models:
     """The models and dimension tables of one release."""
@@ -120,17 +125,24 @@ def published(
 ) -> Models:
     """The workspace's current models. Any of the named ones that it lacks is built first."""
     registry = workspace.registry
+
+    def ensure(name: str, build: Callable[[], str]) -> None:
+        with _BUILDING[name]:
+            if not registry.current().folders()[name]:
+                registry.publish(**{name: build()})
+
+    def train() -> str:
+        history, table = workspace.read("ride_history"), workspace.table("training_data")
+        return build_fare_model(registry, registry.current().zones, history, table, CUT_DATE)
+
     release = registry.current()
     if (zones or fare_model) and not release.zones:
-        release = registry.publish(zones=build_zones(registry, workspace.read("locations")))
+        ensure("zones", lambda: build_zones(registry, workspace.read("locations")))
     if price_rules and not release.price_rules:
-        rules = build_price_rules(registry, workspace.read("ride_history"))
-        release = registry.publish(price_rules=rules)
+        ensure("price_rules", lambda: build_price_rules(registry, workspace.read("ride_history")))
     if fare_model and not release.fare_model:
-        history, training_table = workspace.read("ride_history"), workspace.table("training_data")
-        trained = build_fare_model(registry, release.zones, history, training_table, CUT_DATE)
-        release = registry.publish(fare_model=trained)
-    return Models(workspace.spark, release)
+        ensure("fare_model", train)
+    return Models(workspace.spark, registry.current())
 
 
 def day_after_history(history: DataFrame) -> date:

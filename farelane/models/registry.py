@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 import uuid
 from dataclasses import asdict, dataclass, replace
 
@@ -25,12 +26,14 @@ class Release:
 
 
 class ModelRegistry:
-    """Numbered releases of the models, for one publisher at a time and any number of readers.
+    """Numbered releases of the models, for one publishing application and any number of readers.
 
     A model is written to a new folder and only then named in a new release. So readers never see
     half a model, and replacing one doesn't break a query or stream that still uses the old one.
     """
 
+    _publishing = threading.Lock()
+
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
         self._files = Files(spark)
@@ -49,7 +52,9 @@ class ModelRegistry:
 
     def publish(self, **folders: str | None) -> Release:
         """Replace the named models in one step; the others stay as they are."""
-        previous = self.current()
-        release = replace(previous, version=previous.version + 1, **folders)
-        self._files.write_json(f"{self.path}/releases/{release.version:08d}.json", asdict(release))
+        with self._publishing:
+            previous = self.current()
+            release = replace(previous, version=previous.version + 1, **folders)
+            note = f"{self.path}/releases/{release.version:08d}.json"
+            self._files.write_json(note, asdict(release))
         return release

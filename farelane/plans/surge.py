@@ -43,8 +43,12 @@ def surge_heartbeat(spark: SparkSession, data_dir: str, slicers: Slicers = EVERY
         .agg(ride_count(), F.sum("surge_multiplier").alias("surge"), *surge_extremes())
     )
     return with_trailing_day(minutes, "minute_start", ["rides", "surge"]).select(
-        "minute_start", "rides", (F.col("surge") / F.col("rides")).alias("avg_surge"),
-        "min_surge", "max_surge", (F.col("surge_24h") / F.col("rides_24h")).alias("trend_24h"),
+        "minute_start",
+        "rides",
+        (F.col("surge") / F.col("rides")).alias("avg_surge"),
+        "min_surge",
+        "max_surge",
+        (F.col("surge_24h") / F.col("rides_24h")).alias("trend_24h"),
     )
 
 
@@ -67,8 +71,13 @@ def surge_driver_breakdown(
     overall = F.sum("surge").over(everything) / F.sum("rides").over(everything)
     mean = F.col("surge") / F.col("rides")
     return situations.select(
-        "is_rush_hour", "demand_level", weather_name(F.col("weather")).alias("weather"), "rides",
-        mean.alias("avg_surge"), "high_surge_rides", F.try_divide(mean, overall).alias("lift"),
+        "is_rush_hour",
+        "demand_level",
+        weather_name(F.col("weather")).alias("weather"),
+        "rides",
+        mean.alias("avg_surge"),
+        "high_surge_rides",
+        F.try_divide(mean, overall).alias("lift"),
     )
 
 

@@ -93,6 +93,7 @@ class CatalogInput:
         return self.spark.catalog.tableExists(self.table)
 
     def version(self) -> str | None:
+        """Unknown, so nothing that was learned from the table is shared between runs."""
         return None
 
     def read(self) -> DataFrame:

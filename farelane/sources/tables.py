@@ -107,6 +107,7 @@ class PartitionedTable:
         return rows.drop(self._column)
 
     def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The names of the partitions that `rows` belong in."""
         return {name for (name,) in rows.select(self._value).distinct().collect()}
 
     def replace(self, rows: DataFrame) -> None:
@@ -171,6 +172,7 @@ class BatchTable:
         return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
 
     def has(self, batch_id: int) -> bool:
+        """Whether the batch is finished."""
         return self._files.exists(self._marker(batch_id))
 
     def batch_ids(self, written_since: float | None = None) -> list[int]:
@@ -201,6 +203,7 @@ class BatchTable:
         return max(self.batch_ids(), default=-1) + 1
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Write a batch, unless it is finished already."""
         if not self.has(batch_id):
             self.batch(batch_id).replace(rows.select(*self.schema.names))
 

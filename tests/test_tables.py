@@ -6,7 +6,9 @@ from pathlib import Path
 import pytest
 
 from farelane.models.registry import ModelRegistry, Release
+from farelane.parallel import map_concurrently
 from farelane.plans.live_table import empty_table, live_table_reset, warehouse_setup
+from farelane.plans.operations import ops_kpi_cards, revenue_by_zone
 from farelane.schemas import LIVE_RIDES, RIDE, TEXT, TIME, WHOLE, schema_of
 from farelane.session import scratch_folder
 from farelane.sources.tables import BatchTable, DailyLog, PartitionedTable, Table, by_day
@@ -125,6 +127,13 @@ def test_a_release_replaces_only_the_named_models_and_ignores_a_torn_note(spark,
     assert registry.publish(fare_model="f1") == registry.current() == Release(3, "z2", "p1", "f1")
 
 
+def test_reports_that_run_at_once_build_each_missing_model_once(spark, odd_dir, warehouse):
+    reports = [ops_kpi_cards, revenue_by_zone] * 3
+    map_concurrently(spark, lambda report: report(spark, odd_dir, warehouse).count(), reports)
+    release = Workspace(spark, odd_dir, warehouse).registry.current()
+    assert release.version == 2 and release.zones and release.price_rules
+
+
 def test_models_are_shared_only_while_their_inputs_stay_the_same(spark, odd_dir, tmp_path):
     copy_tables(odd_dir, tmp_path, "ride_history", "locations")
     before = Workspace(spark, tmp_path).registry.path
