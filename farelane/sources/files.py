@@ -62,14 +62,17 @@ class Files:
             facts += [summary.getFileCount(), summary.getLength(), self.modified_at(path)]
         return hashlib.sha256(repr(facts).encode()).hexdigest()[:16]
 
-    def write_json(self, path: str, content: Any) -> None:
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, located = self._locate(path)
         stream = system.create(located, True)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, path: str, content: Any) -> None:
+        self.write_bytes(path, json.dumps(content, indent=1).encode())
+
     def read_json(self, path: str) -> Any:
         """The note's content, or None if it is absent or its writer stopped halfway."""
         system, located = self._locate(path)
