@@ -1,8 +1,8 @@
 """Scoring texts for toxicity after their disguised words have been restored.
 
-The score is a noisy OR over cues, which are whole words or their beginnings: each cue that a text
-holds has its own chance of making it toxic. Harmless text around an insult therefore can't dilute
-it, and length alone can't raise a score.
+The score is a noisy OR over cues, which are whole words or their beginnings: each use of a cue has
+its own chance of making a text toxic. Harmless text around an insult therefore can't dilute it, and
+length alone can't raise a score.
 """
 
 from __future__ import annotations
@@ -21,27 +21,32 @@ from farelane.llm.characters import LOT_BYTES, CharacterModel, is_alphanumeric,
 from farelane.llm.corpus import ids_and_texts, on_all_cores, whole_text
 from farelane.llm.deobfuscation import restore
 from farelane.llm.ragged import Ragged, starts_run
-from farelane.llm.workers import convert_in_lots, prepare_workers
+from farelane.llm.shingles import shingle_sets
+from farelane.llm.workers import convert_in_lots, lots, prepare_workers
+from farelane.operators.dedupe import first_per_key
 from farelane.operators.reuse import materialize
 
 THRESHOLD = 0.5
 MAX_EXAMPLES = 20_000
 MAX_CUES = 8192
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (5, 6, 7)
+MAX_USES = 3
 
-# A cue must be seen in this many toxic examples, and more often in toxic than in clean ones.
+# A cue must be seen in this many toxic examples, and in more toxic than clean ones.
 MIN_SUPPORT = 2
-# Every cue counts as seen in this many more clean examples, so a needless one gets no weight.
-PRIOR_CLEAN = 0.25
+# Before any evidence, the odds that a word is a real cue and not tied to toxic texts by chance.
+PRIOR_ODDS = 1e-3
+# A real cue counts as also seen alone in this many toxic examples, and in as many clean ones.
+PRIOR_EXAMPLES = 0.25
 FIT_ROUNDS, FIT_STEP = 600, 0.1
 MIN_WEIGHT = 0.01
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's score is 1 - exp(-(`base` + the `weights` of the distinct `cues` that it holds)).
+    """A text's score is 1 - exp(-(`base` + the `weights` of the `cues` that it uses)).
 
-    A cue that ends in a space is a whole word.
+    Each cue counts up to `MAX_USES` times. One that ends in a space is a whole word.
     """
 
     characters: CharacterModel
@@ -55,9 +60,9 @@ class ToxicityModel:
     ) -> ToxicityModel:
         """Learn the characters from all `docs`, and the cues from `labels` of (doc_id, toxic).
 
-        The cues come from an even sample of at most `max_examples` labelled documents. Null ids and
-        labels are ignored, and a document labelled both ways is toxic. Without toxic examples,
-        every score is 0.
+        The cues come from an even sample of at most `max_examples` labelled documents, in which
+        near copies count once. Null ids and labels are ignored, and a document labelled both ways
+        is toxic. Without toxic examples, every score is 0.
         """
         characters = CharacterModel.fit(docs)
         labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
@@ -65,14 +70,12 @@ class ToxicityModel:
         sample = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         examples = on_all_cores(ids_and_texts(docs)).join(F.broadcast(sample), "doc_id")
         restored = restored_text(docs.sparkSession, characters).alias("text")
-        examples = materialize(examples.select(restored, "toxic"), "toxicity-examples")
+        examples = _without_near_copies(examples.select("doc_id", restored, "toxic"))
 
         candidates = _candidate_cues(examples)
-        cues, in_clean = candidates["cue"].combine_chunks(), candidates["clean"].to_numpy()
-        weights = _fit_noisy_or(
-            _cues_of_examples(examples.where("toxic"), cues),
-            np.append(in_clean, examples.where("NOT toxic").count()),
-        )
+        cues = candidates["cue"].combine_chunks()
+        in_toxic = _cues_of_examples(examples.where("toxic"), cues)
+        weights = _fit_noisy_or(candidates, in_toxic, examples.where("NOT toxic").count())
         useful = weights[:-1] >= MIN_WEIGHT
         return cls(characters, cues.filter(useful), weights[:-1][useful], float(weights[-1]))
 
@@ -80,7 +83,7 @@ class ToxicityModel:
         held = convert_in_lots(
             texts, lambda lot: _find_cues(self.cues, restore(lot, self.characters)), LOT_BYTES
         )
-        rows, cues = _distinct_pairs(held.rows, held.values)
+        rows, cues = _at_most(MAX_USES, held.rows, held.values)
         return -np.expm1(-self.base - np.bincount(rows, self.weights[cues], len(texts)))
 
     def score(self, spark: SparkSession) -> Column:
@@ -115,74 +118,124 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
     return on_all_cores(docs).where(model.score(docs.sparkSession) < threshold)
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """One example for each label and least, and then greatest, shingle hash.
+
+    Otherwise every rare word of a toxic text with many copies would look like a cue.
+    """
+
+    @F.arrow_udf("array<long>")
+    def extremes(texts: pa.Array) -> pa.Array:
+        sets = shingle_sets(texts, width=3).split()
+        ends = [np.append(hashes[:1], hashes[-1:]).view(np.int64) for hashes in sets]
+        return pa.array(ends, pa.list_(pa.int64()))
+
+    stored = materialize(examples.withColumn("row", F.monotonically_increasing_id()), "examples")
+    kept = stored.select("doc_id", "row", "toxic", extremes("text").alias("extremes"))
+    for end in range(2):
+        kept = first_per_key(kept, ["toxic", F.get("extremes", end)], ["doc_id"])
+    # With one row for each sampled id, this is no larger than the sample.
+    kept = materialize(kept.groupBy("doc_id").agg(F.min("row").alias("row")), "distinct-examples")
+    return stored.join(F.broadcast(kept), "row", "left_semi")
+
+
 def _possible_cues(restored: Ragged) -> tuple[Ragged, list[pa.Array]]:
-    """The words of texts as numbers, and for each cue length the cue that each number gives."""
+    """The words of texts as numbers; and by number the whole word, and each stem that it has."""
     letters = np.where(is_alphanumeric(symbols_of(restored.values)), restored.values, ord(" "))
     split = pc.ascii_split_whitespace(Ragged(letters, restored.counts).to_texts())
     words = split.flatten().dictionary_encode()
-    whole = pc.binary_join_element_wise(words.dictionary, "", " ")
-    stems = [pc.utf8_slice_codeunits(whole, 0, length) for length in STEM_LENGTHS]
-    return Ragged(words.indices.to_numpy(), split.value_lengths().to_numpy()), [whole, *stems]
+    forms = [pc.binary_join_element_wise(words.dictionary, "", " ")]
+    for length in STEM_LENGTHS:
+        stem = pc.utf8_slice_codeunits(words.dictionary, 0, length)
+        forms.append(pc.if_else(pc.equal(pc.utf8_length(stem), length), stem, None))
+    return Ragged(words.indices.to_numpy(), split.value_lengths().to_numpy()), forms
 
 
 def _find_cues(cues: pa.Array, restored: Ragged) -> Ragged:
-    """Per text, the position in `cues` of every cue that it holds, as often as it holds it."""
-    words, forms = _possible_cues(restored)
-    found = np.column_stack([pc.index_in(form, cues).fill_null(-1).to_numpy() for form in forms])
+    """Per text, the position in `cues` of every cue that it uses, as often as it uses it."""
+    return _uses(cues, *_possible_cues(restored))
+
+
+def _uses(cues: pa.Array, words: Ragged, forms: list[pa.Array]) -> Ragged:
+    found = pc.index_in(pa.concat_arrays(forms), cues).fill_null(-1).to_numpy()
+    found = found.reshape(len(forms), -1).T
     by_word = Ragged(found[found >= 0], (found >= 0).sum(axis=1))
     telling = words.where(by_word.counts[words.values] > 0)
     return by_word.take(telling.values).joined(telling.counts)
 
 
-def _distinct_pairs(rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = np.sort(rows << 32 | items, axis=None)
-    pairs = pairs[starts_run(pairs)]
-    return pairs >> 32, pairs & 0xFFFFFFFF
+def _at_most(times: int, rows: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted pairs of row and item, with none more often than `times`."""
+    pairs = np.sort(rows << 32 | items)
+    keep = np.ones(len(pairs), bool)
+    keep[times:] = pairs[times:] != pairs[:-times]
+    return pairs[keep] >> 32, pairs[keep] & 0xFFFFFFFF
 
 
 def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        words, forms = _possible_cues(Ragged.of_code_points(batch["text"].to_pylist()))
-        cues = pa.concat_arrays(forms).dictionary_encode()
-        rows, distinct_words = _distinct_pairs(words.rows, words.values)
-        by_form = cues.indices.to_numpy().reshape(len(forms), -1)
-        rows, held = _distinct_pairs(rows, by_form[:, distinct_words])
-        toxic = batch["toxic"].to_numpy(zero_copy_only=False)[rows]
-        tally = partial(np.bincount, minlength=len(cues.dictionary))
-        yield pa.record_batch(
-            {"cue": cues.dictionary, "toxic": tally(held[toxic]), "clean": tally(held[~toxic])}
-        )
+        for rows in lots(pc.binary_length(batch["text"]).to_numpy(), 4 * LOT_BYTES):
+            restored = Ragged.of_code_points(batch["text"][rows].to_pylist())
+            words, forms = _possible_cues(restored)
+            cues = pc.unique(pa.concat_arrays(forms)).drop_null()
+            held = _uses(cues, words, forms)
+            example, cue = _at_most(MAX_USES, held.rows, held.values)
+            first = starts_run(example) | starts_run(cue)
+            toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[example]
+            counted = {"toxic": first & toxic, "clean": first & ~toxic, "clean_uses": ~toxic}
+            counts = {name: np.bincount(cue[of], minlength=len(cues)) for name, of in counted.items()}
+            yield pa.record_batch({"cue": cues, **counts})
 
 
 def _candidate_cues(examples: DataFrame) -> pa.Table:
-    """The `MAX_CUES` most telling cues, with the number of `clean` examples that hold them."""
-    counts = examples.mapInArrow(_count_cues, "cue string, toxic long, clean long").groupBy("cue")
-    totals = counts.agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    """The `MAX_CUES` most telling cues, with their `toxic` and `clean` examples and `clean_uses`."""
+    counts = examples.mapInArrow(_count_cues, "cue string, toxic long, clean long, clean_uses long")
+    totals = counts.groupBy("cue").sum().toDF(*counts.columns)
     telling = totals.where(f"toxic >= {MIN_SUPPORT} AND toxic > clean AND cue != ' '")
     return telling.orderBy(F.col("clean") - F.col("toxic"), "cue").limit(MAX_CUES).toArrow()
 
 
 def _cues_of_examples(examples: DataFrame, cues: pa.Array) -> Ragged:
-    """The distinct cues of each example, and one beyond the last that every example holds."""
+    """The uses of cues in each example, and one of a cue beyond the last that stands for none."""
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("array<long>")
     def cues_in(texts: pa.Array) -> pa.Array:
-        return _find_cues(cues, Ragged.of_code_points(texts.to_pylist())).to_lists()
+        held = convert_in_lots(
+            texts, lambda lot: _find_cues(cues, Ragged.of_code_points(lot.to_pylist())), LOT_BYTES
+        )
+        example, cue = _at_most(MAX_USES, held.rows, held.values)
+        return Ragged(cue, np.bincount(example, minlength=len(texts))).to_lists()
 
-    held = examples.select(F.array_append(F.array_distinct(cues_in("text")), len(cues)))
+    held = examples.select(F.array_append(cues_in("text"), F.lit(len(cues)).cast("long")))
     return Ragged.of_lists(held.toArrow().column(0).combine_chunks())
 
 
-def _fit_noisy_or(in_toxic: Ragged, in_clean: np.ndarray) -> np.ndarray:
-    """The weights of greatest likelihood, by damped multiplicative steps on a concave objective.
+def _fit_noisy_or(candidates: pa.Table, in_toxic: Ragged, clean_examples: int) -> np.ndarray:
+    """The likeliest weights of the candidates, and last the base, by damped multiplicative steps.
 
-    A clean example costs the sum of its cues' weights, so only the count of those is needed.
+    A clean example costs the sum of its weights, so only the number of clean uses is needed. A cue
+    that may be chance costs more, and so gets weight only where no other explains an example.
     """
-    weights, examples = np.full(len(in_clean), 0.05), in_toxic.rows
+    toxic_share = (len(in_toxic.counts) + 1) / (len(in_toxic.counts) + clean_examples + 2)
+    real = _chance_of_being_real(candidates, toxic_share)
+    seen_alone = np.append(PRIOR_EXAMPLES * real, 0)
+    cost = np.append(candidates["clean_uses"].to_numpy() + PRIOR_EXAMPLES / real, clean_examples + 1)
+
+    def unexplained(evidence: np.ndarray) -> np.ndarray:
+        return 1 / np.expm1(np.clip(evidence, 1e-9, 30))
+
+    weights, examples = np.full(len(cost), 0.05), in_toxic.rows
     for _ in range(FIT_ROUNDS):
         evidence = np.bincount(examples, weights[in_toxic.values], len(in_toxic.counts))
-        unexplained = 1 / np.expm1(np.clip(evidence, 1e-9, 30))
-        gain = np.bincount(in_toxic.values, unexplained[examples], len(weights))
-        weights *= (gain / (in_clean + PRIOR_CLEAN)) ** FIT_STEP
+        gain = np.bincount(in_toxic.values, unexplained(evidence)[examples], len(weights))
+        weights *= ((gain + seen_alone * unexplained(weights)) / cost) ** FIT_STEP
     # Rounded, so that the order of the examples leaves no trace in the model.
     return weights.round(6)
+
+
+def _chance_of_being_real(candidates: pa.Table, toxic_share: float) -> np.ndarray:
+    """From how much better a cue's own share of toxic examples fits than the general one."""
+    toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
+    own = np.maximum((toxic + 1) / (toxic + clean + 2), toxic_share)
+    support = toxic * np.log(own / toxic_share) + clean * np.log((1 - own) / (1 - toxic_share))
+    return 1 / (1 + np.exp(-support) / PRIOR_ODDS)

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from itertools import product
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -97,11 +98,13 @@ def test_without_toxic_examples_every_score_is_zero(spark, rows):
 
 
 def test_held_out_labels_are_predicted_and_never_learned_from(spark, sample_dir, tmp_path):
+    # The medium sample holds out only a handful of toxic documents, too few to measure on.
+    sample_dir = str(Path(sample_dir).with_name("sf0.1"))
     report = {row.doc_id: row for row in toxicity_scores(spark, sample_dir).collect()}
     labels = read_table(sample_dir, "labels")
     held_out = [row for row in labels if report[row["doc_id"]].held_out]
     outcomes = Counter((row["toxic"], report[row["doc_id"]].predicted) for row in held_out)
-    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.85
+    assert 2 * outcomes[1, 1] / (2 * outcomes[1, 1] + outcomes[0, 1] + outcomes[1, 0]) > 0.9
 
     for row in held_out:
         row["toxic"] = 1 - row["toxic"]
