@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.ml.functions import array_to_vector
@@ -12,21 +12,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import midnight
-from farelane.models.features import FEATURES, LEVELS, Encoding, time_features
+from farelane.models.features import FEATURES, Encoding, time_features
 from farelane.models.zones import ZoneModel
-from farelane.operators.reuse import materialize
 from farelane.sources.files import Files
 
 # Rides before this day train the model; the later ones are held out to test it.
 CUT_DATE = date(2018, 12, 14)
 
-TREE_SETTINGS = {"maxIter": 50, "stepSize": 0.3, "maxDepth": 4, "maxBins": LEVELS, "seed": 42}
+TREE_SETTINGS = {"maxIter": 50, "stepSize": 0.3, "maxDepth": 4, "maxBins": 128, "seed": 42}
 MIN_RIDES_PER_LEAF = 5
 
 # Every tree level is a pass over the training examples. A task should be long enough to be worth
 # starting, and short enough for its examples to stay in memory.
 MIN_EXAMPLES_PER_TASK = 15_000
 MAX_EXAMPLES_PER_TASK = 1_000_000
+COPIES_PER_BUNDLE = 256
 
 
 def is_before(cut: date) -> Column:
@@ -52,30 +52,27 @@ class FareModel:
         """Train on the rows before `cut` of a stored table with `FEATURES` and `price`."""
         training = training.where(is_before(cut))
         encoding = Encoding.fit(training)
-        # MLlib takes a leaf's least weight as a share, which has to stay below one half.
-        leaf_share = MIN_RIDES_PER_LEAF / (encoding.training_rows + 2 * MIN_RIDES_PER_LEAF)
         solver = GBTRegressor(
             featuresCol="_features",
             labelCol="price",
-            weightCol="rides",
             predictionCol="predicted_price",
-            minWeightFractionPerNode=leaf_share,
+            minInstancesPerNode=MIN_RIDES_PER_LEAF,
             **TREE_SETTINGS,
         )
-        return cls(solver.fit(_weighted_examples(training, encoding)), encoding, zones, cut)
+        return cls(solver.fit(_examples(training, encoding)), encoding, zones, cut)
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `predicted_price`, never null, to a table or stream of rides with `lat` and `lon`."""
-        numbers = self.encoding.encode({"cluster_id": self.zones.zone(), **time_features()})
-        prepared = rides.withColumn("_features", array_to_vector(F.array(*numbers)))
-        return self.trees.transform(prepared).drop("_features")
+        encoded = self.encoding.encode(rides, {"cluster_id": self.zones.zone(), **time_features()})
+        prepared = encoded.withColumn("_features", array_to_vector(F.col("_numbers")))
+        return self.trees.transform(prepared).drop("_numbers", "_features")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write trees, zones and encoding to a new folder, from which `load` restores them."""
         self.trees.write().save(f"{folder}/trees")
         self.zones.save(spark, folder)
-        details = {"cut": self.cut.isoformat(), "encoding": asdict(self.encoding)}
-        Files(spark).write_json(f"{folder}/fare_model.json", details)
+        self.encoding.save(spark, folder)
+        Files(spark).write_json(f"{folder}/fare_model.json", {"cut": self.cut.isoformat()})
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> FareModel:
@@ -84,34 +81,32 @@ class FareModel:
             raise FileNotFoundError(f"There is no fare model in {folder}.")
         return cls(
             GBTRegressionModel.load(f"{folder}/trees"),
-            Encoding(**details["encoding"]),
+            Encoding.load(spark, folder),
             ZoneModel.load(spark, folder),
             date.fromisoformat(details["cut"]),
         )
 
 
-def _weighted_examples(training: DataFrame, encoding: Encoding) -> DataFrame:
-    """One example for all `rides` that are encoded alike, with their mean price.
-
-    Under squared loss that leaves the gain of every split as it is, and the two hundred passes of
-    boosting then take as long as there are distinct examples, however many rides there are. The
-    examples are put in a fixed order, so that the same rides give the same model.
-    """
-    alike = training.select(*encoding.encode(), "price").groupBy(*FEATURES)
-    merged = alike.agg(F.avg("price").alias("price"), F.count("*").alias("rides"))
-    examples = materialize(merged, "examples")
-    count, cores = examples.count(), training.sparkSession.sparkContext.defaultParallelism
+def _examples(training: DataFrame, encoding: Encoding) -> DataFrame:
+    """Every training ride, in a fixed order, so that the same rides give the same model."""
+    count, cores = encoding.training_rows, training.sparkSession.sparkContext.defaultParallelism
     tasks = max(
         min(cores, count // MIN_EXAMPLES_PER_TASK), math.ceil(count / MAX_EXAMPLES_PER_TASK)
     )
-    ordered = examples.repartition(tasks, *FEATURES).sortWithinPartitions(*FEATURES)
-    return ordered.select(array_to_vector(F.array(*FEATURES)).alias("_features"), "price", "rides")
+    # Exact copies would all land in one task, so they travel as counts, in numbered bundles.
+    distinct = encoding.encode(training).groupBy("_numbers", "price").count()
+    firsts = F.sequence(F.lit(1).cast("long"), "count", F.lit(COPIES_PER_BUNDLE).cast("long"))
+    bundles = distinct.withColumn("first", F.explode(firsts))
+    ordered = bundles.repartition(tasks, *bundles.columns).sortWithinPartitions(*bundles.columns)
+    copies = F.sequence("first", F.least("count", F.col("first") + (COPIES_PER_BUNDLE - 1)))
+    examples = ordered.withColumn("copy", F.explode(copies))
+    return examples.select(array_to_vector(F.col("_numbers")).alias("_features"), "price")
 
 
 def feature_importance(spark: SparkSession, folder: str, learning_rate: float) -> DataFrame:
     """Per feature of a saved model: its splits, their mean gain and the mean rides reached."""
     splits = spark.read.parquet(f"{folder}/trees/data").where(F.col("nodeData.leftChild") >= 0)
-    # A node's statistics start with the summed weight of its examples.
+    # A node's statistics start with the number of its rides.
     rides_reached = F.col("nodeData.impurityStats")[0]
     # A node's gain is per ride, in units of the tree's own target. The first tree fits the price.
     # Later ones fit twice the residual and are added at rate w, which takes w(1 - w) of their

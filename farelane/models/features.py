@@ -5,10 +5,15 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.times import day_of_week, hour_of_day
+from farelane.operators.joins import lookup_join
+from farelane.operators.reuse import materialize
+from farelane.schemas import NUMBER, TEXT, schema_of
+from farelane.sources.files import Files
+from farelane.sources.tables import Table
 
 FEATURES = (
     "distance",
@@ -24,18 +29,7 @@ FEATURES = (
 TEXT_FEATURES = ("cab_type", "name")
 NUMERIC_FEATURES = tuple(name for name in FEATURES if name not in TEXT_FEATURES)
 
-# Numbers are rounded up to whole steps, of one unit unless listed here. That bounds how many
-# different rides the model can see. Rounding up keeps the slightest rain apart from none, and 32.1
-# degrees apart from frost.
-STEPS_PER_UNIT = {
-    "distance": 20,
-    "surge_multiplier": 20,
-    "temperature": 0.25,
-    "precip_intensity": 10,
-}
-
-# The number of levels that a tree can tell apart in one feature.
-LEVELS = 128
+TEXT_PRICES = schema_of(feature=TEXT, value=TEXT, price=NUMBER)
 
 
 def time_features() -> dict[str, Column]:
@@ -48,50 +42,59 @@ def time_features() -> dict[str, Column]:
 class Encoding:
     """Turns features into numbers, whatever is null or new.
 
-    A null number becomes its training mean. A text becomes the mean price of its training rides;
-    one that is null, unseen or too rare for a level of its own becomes the mean price of all rides.
+    Numbers stay as they are, and a null one becomes its training mean. A text becomes the mean
+    price of its training rides, or of all rides if it is null or unseen. Those prices are a stored
+    table of `TEXT_PRICES`, so there may be any number of classes and providers.
     """
 
     training_rows: int
     mean_price: float
     means: dict[str, float]
-    text_prices: dict[str, dict[str, float]]
+    text_prices: DataFrame
 
     @classmethod
     def fit(cls, training: DataFrame) -> Encoding:
-        """Learn the means from a table with `FEATURES` and `price`."""
-        summary = training.agg(F.count("*"), _mean("price"), *map(_mean, NUMERIC_FEATURES))
-        rows, mean_price, *means = summary.first()
-        if not rows:
+        """Learn all means in one pass over a table with `FEATURES` and `price`."""
+        groups = training.groupingSets([[], *[[name] for name in TEXT_FEATURES]], *TEXT_FEATURES)
+        feature = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in TEXT_FEATURES])
+        means = [_mean(name) for name in ("price", *NUMERIC_FEATURES)]
+        summary = groups.agg(feature.alias("feature"), F.count("*").alias("rides"), *means)
+        summary = materialize(summary.withColumn("value", F.coalesce(*TEXT_FEATURES)), "encoding")
+        overall = summary.where(F.col("feature").isNull()).first()
+        if not overall or not overall.rides:
             raise ValueError("There are no rides to train the fare model on.")
         return cls(
-            training_rows=rows,
-            mean_price=mean_price,
-            means={name: mean or 0.0 for name, mean in zip(NUMERIC_FEATURES, means)},
-            text_prices={name: _text_prices(training, name) for name in TEXT_FEATURES},
+            training_rows=overall.rides,
+            mean_price=overall.price,
+            means={name: overall[name] or 0.0 for name in NUMERIC_FEATURES},
+            text_prices=summary.dropna(subset="value").select(*TEXT_PRICES.names),
         )
 
-    def encode(self, derived: Mapping[str, Column] | None = None) -> list[Column]:
-        """The `FEATURES` as doubles, each from `derived` or else from the column of its name."""
-        values = {name: F.col(name) for name in FEATURES} | dict(derived or {})
-        return [self._number(name, values[name]).cast("double").alias(name) for name in FEATURES]
+    def encode(self, rides: DataFrame, derived: Mapping[str, Column] | None = None) -> DataFrame:
+        """Add `_numbers`: the `FEATURES`, each from `derived` or else the column of its name."""
+        values = {name: F.col(name) for name in NUMERIC_FEATURES} | dict(derived or {})
+        priced = rides
+        for name in TEXT_FEATURES:
+            prices = self.text_prices.where(F.col("feature") == name).select("value", "price")
+            priced = lookup_join(priced, prices.toDF(name, f"_{name}_price"), name, "left")
+            values[name] = F.col(f"_{name}_price")
+        numbers = [
+            F.coalesce(values[name].cast("double"), F.lit(self.means.get(name, self.mean_price)))
+            for name in FEATURES
+        ]
+        return priced.select(*rides.columns, F.array(*numbers).alias("_numbers"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Table(spark, f"{folder}/text_prices").replace(self.text_prices)
+        means = {"training_rows": self.training_rows, "mean_price": self.mean_price}
+        Files(spark).write_json(f"{folder}/encoding.json", means | {"means": self.means})
 
-    def _number(self, name: str, value: Column) -> Column:
-        if name in NUMERIC_FEATURES:
-            return F.ceil(F.coalesce(value, F.lit(self.means[name])) * STEPS_PER_UNIT.get(name, 1))
-        known = self.text_prices[name]
-        position = F.array_position(F.lit(list(known)).cast("array<string>"), value)
-        prices = F.lit([self.mean_price, *known.values()])
-        return F.get(prices, F.coalesce(position, F.lit(0)).cast("int"))
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Encoding:
+        text_prices = Table(spark, f"{folder}/text_prices", TEXT_PRICES).read()
+        return cls(text_prices=text_prices, **Files(spark).read_json(f"{folder}/encoding.json"))
 
 
 def _mean(column: str) -> Column:
     """Rounded, so that the order of summation leaves no trace in the model."""
-    return F.round(F.avg(column), 6)
-
-
-def _text_prices(training: DataFrame, feature: str) -> dict[str, float]:
-    texts = training.dropna(subset=feature).groupBy(feature)
-    priced = texts.agg(_mean("price"), F.count("*").alias("rides"))
-    commonest = priced.orderBy(F.desc("rides"), feature).take(LEVELS - 1)
-    return {text: price for text, price, _ in commonest}
+    return F.round(F.avg(column), 6).alias(column)

@@ -161,6 +161,38 @@ def test_training_copes_with_all_null_features_and_a_name_per_ride(
     assert list(unused["distance"].values()) == ["distance", 0, 0.0, 0.0]
 
 
+def test_each_of_hundreds_of_classes_is_priced_as_its_own(spark, odd_dir, tmp_path):
+    history = [
+        {
+            "event_time": CUT.replace(day=1 if trip < 40 else 20),
+            "source": "Quay",
+            "name": f"class {number}",
+            "distance": (distance := 0.5 + trip * 7 % 40 / 8),
+            "price": 5 + number * 37 % 300 / 5 + 2.5 * distance,
+        }
+        for number in range(300)
+        for trip in range(45)
+    ]
+    write_table(tmp_path, "ride_history", history)
+    copy_tables(odd_dir, tmp_path, "locations")
+    predicted = rows_of(training.fare_model_train(spark, str(tmp_path)))
+    mean_distance = sum(row["distance"] for row in history[:40]) / 40
+    by_class_mean = sum(2.5 * abs(row["distance"] - mean_distance) for row in predicted)
+    assert sum(abs(row["price"] - row["predicted_price"]) for row in predicted) < by_class_mean / 4
+
+
+def test_the_smallest_differences_in_a_feature_can_be_learned(spark, odd_dir, tmp_path, few_trees):
+    history = [
+        {"event_time": CUT.replace(day=day), "source": "Quay", "temperature": degrees, "price": price}
+        for degrees, price in ((33.01, 10.0), (33.02, 20.0))
+        for day in [1] * 20 + [22]
+    ]
+    write_table(tmp_path, "ride_history", history)
+    copy_tables(odd_dir, tmp_path, "locations")
+    predicted = training.fare_model_train(spark, str(tmp_path)).orderBy("temperature")
+    assert [row.predicted_price for row in predicted.collect()] == pytest.approx([10.0, 20.0])
+
+
 def test_the_same_rides_in_another_order_give_the_same_model(spark, odd_dir, tmp_path, few_trees):
     history, predictions = read_table(odd_dir, "ride_history"), []
     for name, files in {"whole": [history], "dealt": [history[::-2], history[::2]]}.items():
@@ -171,9 +203,7 @@ def test_the_same_rides_in_another_order_give_the_same_model(spark, odd_dir, tmp
     assert_same_rows(*predictions)
 
 
-def test_rides_that_are_merged_into_one_example_keep_their_weight(
-    spark, odd_dir, tmp_path, few_trees
-):
+def test_repeated_rides_all_count(spark, odd_dir, tmp_path, few_trees):
     def rides(count, day, distance, price):
         start = {"event_time": CUT.replace(day=day), "source": "Quay"}
         return [start | {"distance": distance, "price": price}] * count
