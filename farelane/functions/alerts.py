@@ -83,22 +83,17 @@ def severity_columns(priority: Column) -> dict[str, Column]:
 
 def message_texts() -> dict[str, Column]:
     """`MESSAGE_TEMPLATES` filled in from a ride's columns. No text is ever null."""
-    unknown_if_null = {
-        "source": F.col("source"),
-        "destination": F.col("destination"),
-        "surge": F.concat(F.lit("x"), plain_decimal(F.col("surge_multiplier"))),
-    }
-    absent_if_null = {
-        "id": F.substring("ride_id", 1, SHOWN_ID_LENGTH),
+    texts = ("alert_trigger", "source", "destination", "cab_type", "name")
+    numbers = ("distance", "temperature", "precip_intensity")
+    shown = {
         "event_time": format_time(F.col("event_time")),
-        **{name: F.col(name) for name in ("alert_trigger", "cab_type", "name")},
-        **{
-            name: plain_decimal(F.col(name))
-            for name in ("distance", "temperature", "precip_intensity")
-        },
+        **{name: F.col(name) for name in texts},
+        **{name: plain_decimal(F.col(name)) for name in numbers},
     }
-    values = {name: F.coalesce(text, F.lit("Unknown")) for name, text in unknown_if_null.items()}
-    values |= {name: F.coalesce(text, F.lit("N/A")) for name, text in absent_if_null.items()}
+    surge = F.concat(F.lit("x"), plain_decimal(F.col("surge_multiplier")))
+    values = {name: F.coalesce(text, F.lit("None")) for name, text in shown.items()}
+    values["surge"] = F.coalesce(surge, F.lit("Unknown"))
+    values["id"] = F.coalesce(F.substring("ride_id", 1, SHOWN_ID_LENGTH), F.lit("N/A"))
     return {name: _fill(template, values) for name, template in MESSAGE_TEMPLATES.items()}
 
 

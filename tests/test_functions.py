@@ -98,7 +98,7 @@ def test_the_severest_keyword_decides_whatever_the_surge(spark, surge):
 
 
 def test_alert_messages_fill_the_templates(spark, data_dir):
-    def shown(value, null="N/A"):
+    def shown(value, null="None"):
         return null if value is None else plain(value) if isinstance(value, float) else value
 
     expected = []
@@ -107,9 +107,9 @@ def test_alert_messages_fill_the_templates(spark, data_dir):
         has_keyword = any(word in (trigger or "") for word in ("DQ", "STORM", "FREEZE"))
         if (surge or 0) < 2 and not has_keyword:
             continue
-        source, destination = shown(row["source"], "Unknown"), shown(row["destination"], "Unknown")
+        source, destination = shown(row["source"]), shown(row["destination"])
         surge_text = "Unknown" if surge is None else f"x{plain(surge)}"
-        time = f"{row['event_time']:%Y-%m-%d %H:%M:%S}" if row["event_time"] else "N/A"
+        time = f"{row['event_time']:%Y-%m-%d %H:%M:%S}" if row["event_time"] else "None"
         car = f"{shown(row['cab_type'])} ({shown(row['name'])})"
         temperature, precipitation = shown(row["temperature"]), shown(row["precip_intensity"])
         expected.append(
@@ -120,7 +120,7 @@ def test_alert_messages_fill_the_templates(spark, data_dir):
                 "route": f"`{source}` ➝ `{destination}`\n({shown(row['distance'])} miles)",
                 "trip_info": f"**Car:** {car}\n**Surge:** `{surge_text}` 📈",
                 "environment": f"**Temp:** {temperature}°F\n**Precip:** {precipitation}",
-                "footer": f"📅 {time} | ID: {shown(row['ride_id'])[:8]}",
+                "footer": f"📅 {time} | ID: {shown(row['ride_id'], 'N/A')[:8]}",
             }
         )
     assert_same_rows(alert_message_format(spark, data_dir), expected)
