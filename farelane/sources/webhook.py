@@ -8,19 +8,26 @@ from __future__ import annotations
 
 import time
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import suppress
+from email.utils import parsedate_to_datetime
+from http import HTTPStatus
+from urllib.error import HTTPError
 from urllib.parse import urlsplit
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from farelane.schemas import TEXT, WHOLE, schema_of
 
 Poster = Callable[[str], None]
 
-SENT, FAILED, SKIPPED = "sent", "failed", "skipped"
+# The first two are final; the others are tried again.
+SENT, REJECTED, FAILED, SKIPPED = "sent", "rejected", "failed", "skipped"
 OUTCOME = schema_of(status=TEXT, attempts=WHOLE, error=TEXT)
 
+MAX_WAIT_SECONDS = 600.0
+
 
 def http_poster(url: str, timeout_seconds: float = 10.0) -> Poster:
     """A function that posts one document to `url`, and raises unless it is accepted."""
@@ -43,38 +50,58 @@ def post_all(
     max_attempts: int = 3,
     backoff_seconds: float = 0.5,
     max_failures_in_a_row: int = 10,
+    order_by: Sequence[str | Column] = (),
 ) -> DataFrame:
     """Post each row's `payload`, adding the columns of `OUTCOME`. A failure never raises.
 
-    At most `senders` posts are under way at once, which keeps within the channel's rate limit.
-    After `max_failures_in_a_row` a sender takes the channel to be down, and marks its remaining
-    rows as skipped instead of waiting for each of them to fail.
+    At most `senders` posts are under way at once, each sender going by `order_by`. A 429 is waited
+    out for as long as the channel asks. Any other 4xx rejects that one message for good.
+
+    After `max_failures_in_a_row` connection errors or 5xx, a sender takes the channel to be down,
+    and marks its remaining rows as skipped instead of waiting for each of them to fail.
 
     Write the result exactly once: every evaluation posts again, and so does a retried task.
     """
 
-    def deliver(payload: str) -> tuple[str, int, str | None]:
-        error = None
+    def requested_wait(answer: HTTPError) -> float:
+        """Retry-After holds seconds or a date."""
+        text = (answer.headers or {}).get("Retry-After", "")
+        for seconds_in in (float, lambda date: parsedate_to_datetime(date).timestamp() - time.time()):
+            with suppress(ValueError):
+                return min(seconds_in(text), MAX_WAIT_SECONDS)
+        return 0.0
+
+    def deliver(payload: str) -> tuple[str, int, str | None, bool]:
+        """The outcome, and whether it suggests that the channel is down."""
         for attempt in range(1, max_attempts + 1):
+            wait = backoff_seconds * 2 ** (attempt - 1)
             try:
                 post(payload)
-                return SENT, attempt, None
+                return SENT, attempt, None, False
+            except HTTPError as answer:
+                error, is_outage = f"HTTPError: {answer}", answer.code >= 500
+                if 400 <= answer.code < 500 and answer.code != HTTPStatus.TOO_MANY_REQUESTS:
+                    return REJECTED, attempt, error, False
+                wait = max(wait, requested_wait(answer))
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
+                is_outage = isinstance(failure, OSError)
             if attempt < max_attempts:
-                time.sleep(backoff_seconds * 2 ** (attempt - 1))
-        return FAILED, max_attempts, error
+                time.sleep(wait)
+        return FAILED, max_attempts, error, is_outage
 
     def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        failures_in_a_row = 0
+        outages_in_a_row, given_up = 0, (SKIPPED, 0, "The channel is down.", True)
         for batch in filter(len, batches):
             outcomes = []
             for payload in batch["payload"]:
-                is_down = failures_in_a_row >= max_failures_in_a_row
-                outcome = (SKIPPED, 0, "The channel is down.") if is_down else deliver(payload)
-                failures_in_a_row = 0 if outcome[0] == SENT else failures_in_a_row + 1
+                is_down = outages_in_a_row >= max_failures_in_a_row
+                *outcome, is_outage = given_up if is_down else deliver(payload)
+                outages_in_a_row = outages_in_a_row + 1 if is_outage else 0
                 outcomes.append(outcome)
             statuses, attempts, errors = zip(*outcomes)
             yield batch.assign(status=statuses, attempts=attempts, error=errors)
 
-    return messages.repartition(senders).mapInPandas(send, schema_of(messages.schema, OUTCOME))
+    dealt = messages.repartition(senders)
+    ordered = dealt.sortWithinPartitions(*order_by) if order_by else dealt
+    return ordered.mapInPandas(send, schema_of(messages.schema, OUTCOME))

@@ -9,7 +9,7 @@ from __future__ import annotations
 import logging
 import time
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,7 +17,8 @@ from farelane.functions.alerts import webhook_payload
 from farelane.operators.dedupe import last_per_key
 from farelane.operators.reuse import cached
 from farelane.schemas import TEXT, WHOLE, schema_of
-from farelane.sources.webhook import OUTCOME, SENT, SKIPPED, Poster, http_poster, post_all
+from farelane.sources.tables import BatchTable
+from farelane.sources.webhook import OUTCOME, REJECTED, SENT, SKIPPED, Poster, http_poster, post_all
 from farelane.streaming.gate import Gate
 from farelane.streaming.runner import CATCH_UP, Pace, start_batches
 from farelane.workspace import Workspace
@@ -38,16 +39,22 @@ def configured_channel(spark: SparkSession) -> Poster | None:
     return http_poster(url) if url else None
 
 
+def _is_final() -> Column:
+    return F.col("status").isin(SENT, REJECTED)
+
+
 class AlertDelivery:
     """Posts a gate's alerts at least once, and logs every outcome in `alert_deliveries`.
 
-    Alerts that failed, or were skipped for want of a working channel, are tried again next time.
+    Alerts that failed, or were skipped for want of a working channel, are tried again next time,
+    after the new ones. Those that the channel rejected are not. The log outlives a reset of the
+    gate's tables, so reading the queue again posts nothing twice.
     """
 
     def __init__(self, gate: Gate, post: Poster | None):
         self._gate, self._post = gate, post
-        self._log = gate.workspace.batch_table("alert_deliveries", POSTS)
-        self._all_sent_before: float | None = None
+        self._log = BatchTable(gate.workspace.spark, gate.workspace.path("alert_deliveries"), POSTS)
+        self._all_settled_before: float | None = None
 
     def run_with_gate(self, pace: Pace = CATCH_UP) -> AlertDelivery:
         """Run the gate until it ends, and deliver its alerts: beside it, if it keeps running."""
@@ -74,22 +81,22 @@ class AlertDelivery:
             if missed:
                 is_news = F.col("first_try") | (F.col("status") != SKIPPED)
                 self._log.append(self._send(posts).where(is_news), batch_id)
-                missed -= self._log.read([batch_id]).where(F.col("status") == SENT).count()
+                missed -= self._log.batch(batch_id).read().where(_is_final()).count()
         if missed:
             log.warning("%d alerts were not posted; see %s", missed, self._log.path)
         else:
-            self._all_sent_before = started - CLOCK_TOLERANCE_SECONDS
+            self._all_settled_before = started - CLOCK_TOLERANCE_SECONDS
 
     def outcomes(self) -> DataFrame:
         """Each alert's chat message, with the outcome of the latest try."""
         return last_per_key(self._log.read(), ["message_id"], "batch_id").drop("batch_id")
 
     def _unsent(self) -> DataFrame:
-        tries = self._log.read(self._log.batch_ids(self._all_sent_before))
-        tried = tries.groupBy("message_id").agg(F.bool_or(F.col("status") == SENT).alias("sent"))
-        alerts = self._gate.alerts(self._all_sent_before).join(tried, "message_id", "left")
-        first_try = F.col("sent").isNull()
-        return alerts.where(first_try | ~F.col("sent")).select(
+        tries = self._log.read(self._log.batch_ids(self._all_settled_before))
+        tried = tries.groupBy("message_id").agg(F.bool_or(_is_final()).alias("settled"))
+        alerts = self._gate.alerts(self._all_settled_before).join(tried, "message_id", "left")
+        first_try = F.col("settled").isNull()
+        return alerts.where(first_try | ~F.col("settled")).select(
             "message_id",
             "ride_id",
             "priority",
@@ -99,7 +106,7 @@ class AlertDelivery:
 
     def _send(self, posts: DataFrame) -> DataFrame:
         if self._post:
-            return post_all(posts, self._post)
+            return post_all(posts, self._post, order_by=[F.desc("first_try"), "priority"])
         return posts.withColumns(
             {
                 "status": F.lit(SKIPPED),
