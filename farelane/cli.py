@@ -6,7 +6,8 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
-from datetime import date, timedelta
+from dataclasses import fields
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.errors import AnalysisException
@@ -43,12 +44,14 @@ def build_parser() -> argparse.ArgumentParser:
     slicers = run.add_argument_group("dashboard slicers")
     slicers.add_argument("--first-date", type=date.fromisoformat)
     slicers.add_argument("--last-date", type=date.fromisoformat)
-    slicers.add_argument("--tier")
+    slicers.add_argument("--since", type=datetime.fromisoformat, help="first instant, in UTC")
+    slicers.add_argument("--until", type=datetime.fromisoformat, help="first instant left out")
+    slicers.add_argument("--tier", dest="service_tier")
     slicers.add_argument("--source")
     streams = run.add_argument_group("streams")
     streams.add_argument("--every", help="keep running at this interval, such as '30 seconds'")
     streams.add_argument("--files-per-batch", type=int)
-    streams.add_argument("--lookback", type=_hours, metavar="HOURS", help="longest re-send delay")
+    streams.add_argument("--strict", action="store_true", help="reject incomplete rides")
 
     clean = commands.add_parser("clean-csv", help="clean a folder of raw history CSV files")
     clean.add_argument("input_dir")
@@ -63,17 +66,13 @@ def _input_place(text: str) -> tuple[str, str]:
     return name, place
 
 
-def _hours(text: str) -> timedelta:
-    return timedelta(hours=float(text))
-
-
 def job_options(job: Job, arguments: argparse.Namespace) -> dict[str, Any]:
     """The job's keyword arguments. Raises ValueError for an option that it doesn't take."""
-    slicers = Slicers(arguments.first_date, arguments.last_date, arguments.tier, arguments.source)
+    slicers = Slicers(**{field.name: getattr(arguments, field.name) for field in fields(Slicers)})
     pace = Pace(arguments.every, arguments.files_per_batch)
     given = {
         "cut": arguments.cut,
-        "lookback": arguments.lookback,
+        "strict": arguments.strict or None,
         "slicers": slicers if slicers != Slicers() else None,
         "pace": pace if pace != Pace() else None,
     }

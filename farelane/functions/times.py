@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -23,6 +23,11 @@ def midnight(day: date) -> Column:
     return F.lit(day.isoformat()).cast("timestamp")
 
 
+def instant(moment: datetime) -> Column:
+    """A moment as a timestamp. Without a zone it is in UTC, not in this machine's zone."""
+    return F.lit(moment.isoformat()).cast("timestamp")
+
+
 def hour_of_day(time: Column) -> Column:
     """0 to 23."""
     return F.hour(time).cast("long")
@@ -44,6 +49,22 @@ def is_rush_hour(time: Column) -> Column:
     return is_rush_slot(day_of_week(time), hour_of_day(time))
 
 
+def rush_window(time: Column) -> Column:
+    """The `start` and `end` of the rush hours around an instant; null outside of them."""
+    day = F.date_trunc("day", time)
+    windows = [
+        F.when(
+            is_rush_hour(time) & hour_of_day(time).between(first, last),
+            F.struct(
+                F.timestamp_add("hour", F.lit(first), day).alias("start"),
+                F.timestamp_add("hour", F.lit(last + 1), day).alias("end"),
+            ),
+        )
+        for first, last in RUSH_HOURS
+    ]
+    return F.coalesce(*windows)
+
+
 def format_time(time: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS', with any fraction cut off."""
     return F.date_format(time, TIME_FORMAT)

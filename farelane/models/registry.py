@@ -8,6 +8,7 @@ from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import SparkSession
 
+from farelane.sources.changes import announce_change
 from farelane.sources.files import Files
 
 
@@ -40,11 +41,7 @@ class ModelRegistry:
 
     def current(self) -> Release:
         """The newest release that was written in full."""
-        for note in sorted(self._files.glob(f"{self.path}/releases/*.json"), reverse=True):
-            content = self._files.read_json(note)
-            if content:
-                return Release(**content)
-        return Release()
+        return Release(**self._files.newest_json(f"{self.path}/releases") or {})
 
     def new_folder(self, name: str) -> str:
         """An unused folder for a model; absolute, so that any later job can find it."""
@@ -57,4 +54,5 @@ class ModelRegistry:
             release = replace(previous, version=previous.version + 1, **folders)
             note = f"{self.path}/releases/{release.version:08d}.json"
             self._files.write_json(note, asdict(release))
+        announce_change(self._files.qualified(self.path))
         return release

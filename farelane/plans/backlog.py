@@ -9,12 +9,9 @@ from farelane.operators.dedupe import first_per_key
 from farelane.operators.joins import without_known_keys
 from farelane.operators.reuse import cached, materialize
 from farelane.schemas import LIVE_RIDES, RIDE_MESSAGES
-from farelane.sources.messages import PAYLOAD_KEYS, is_accepted, validate
+from farelane.sources.messages import is_accepted, missing_fields, validate
 from farelane.workspace import Workspace
 
-# Without one of these a ride can't be de-duplicated, placed in time, located or priced.
-ESSENTIAL_COLUMNS = ("ride_id", "event_time", "source", "name")
-
 GIVEN_RIDES_BATCH = 0
 
 
@@ -52,16 +49,12 @@ def ingest_essential_fields(
 ) -> DataFrame:
     """Find accepted messages in which an essential key is absent, null or empty.
 
-    The gate lets them through; here they go to `incomplete_messages`, with their bodies.
+    Only a strict gate rejects them; here they go to `incomplete_messages`, with their bodies.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    lacking = [
-        F.when(F.coalesce(F.col(column).cast("string"), F.lit("")) == "", PAYLOAD_KEYS[column])
-        for column in ESSENTIAL_COLUMNS
-    ]
     accepted = validate(workspace.read("ride_messages")).where(is_accepted())
-    incomplete = accepted.where(F.coalesce(*lacking).isNotNull()).select(
-        *RIDE_MESSAGES.names, "ride_id", F.array_compact(F.array(*lacking)).alias("missing_fields")
+    incomplete = accepted.where(F.size(missing_fields()) > 0).select(
+        *RIDE_MESSAGES.names, "ride_id", missing_fields().alias("missing_fields")
     )
     return workspace.table("incomplete_messages").replace(incomplete.distinct()).drop("body")
 

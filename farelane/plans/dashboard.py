@@ -4,41 +4,26 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from farelane.functions.measures import average_surge, revenue, ride_count, ride_date
-from farelane.functions.numbers import whole_cents
 from farelane.functions.quality import dq_status
-from farelane.functions.times import midnight
-from farelane.operators.enrich import with_service_tier
+from farelane.functions.times import is_rush_hour, midnight, rush_window
+from farelane.models.price_rules import with_rule_price
+from farelane.models.published import published
+from farelane.operators.enrich import at_listed_places, with_service_tier
 from farelane.operators.reuse import cached
-from farelane.schemas import NUMBER, TEXT, TIME, WHOLE, schema_of
-from farelane.serving import (
-    DASHBOARD,
-    EVERYTHING,
-    Slicers,
-    dashboard_rows,
-    priced_rides,
-    serving_models,
-)
-from farelane.sources.tables import PartitionedTable, by_day
+from farelane.schemas import NUMBER, TEXT, WHOLE, schema_of
+from farelane.serving import EVERYTHING, Slicers, priced_rides
+from farelane.sources.tables import by_day
+from farelane.streaming.runner import CATCH_UP, Pace, start_updates
+from farelane.views import DASHBOARD_VIEW, ServingView
 from farelane.workspace import Workspace
 
-DASHBOARD_VIEW = "ride_dashboard"
-
-# The selection that the daily cards open with.
-OPENING_SELECTION = Slicers(date(2019, 2, 5), date(2019, 2, 11), "everyday", "Orvane Terminal")
-
-FIRST_LOAD_UNTIL = date(2019, 2, 11)
 DAILY_REVENUE = schema_of(
-    ride_date=DateType(),
-    source=TEXT,
-    rides=WHOLE,
-    first_load_rides=WHOLE,
-    revenue=NUMBER,
-    last_stored_at=TIME,
+    ride_date=DateType(), source=TEXT, rides=WHOLE, first_load_rides=WHOLE, revenue=NUMBER
 )
 
 
@@ -47,13 +32,10 @@ def dashboard_view(
 ) -> DataFrame:
     """Publish the serving view: live rides with zone, rule price, prediction, error and status.
 
-    It replaces an older view of that name. It stores no rows, so it also shows the rides that are
-    appended later.
+    It replaces an older view of that name, in the warehouse and in this session. It stores no rows,
+    so it follows appended rides and retrained models; see `ServingView`.
     """
-    workspace = Workspace(spark, data_dir, warehouse_dir)
-    rides = dashboard_rows(workspace.input("live_rides").read_growing(), serving_models(workspace))
-    rides.select(*DASHBOARD.names).createOrReplaceTempView(name)
-    return spark.table(name)
+    return ServingView.publish(Workspace(spark, data_dir, warehouse_dir), name).register()
 
 
 def priced_ride_feed(
@@ -75,13 +57,35 @@ def sliced_dashboard(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    slicers: Slicers = OPENING_SELECTION,
+    slicers: Slicers = EVERYTHING,
 ) -> DataFrame:
     """The daily cards for one selection of dates, service tier and pickup place."""
     rides = priced_rides(Workspace(spark, data_dir, warehouse_dir), slicers)
     return rides.groupBy(ride_date()).agg(ride_count(), revenue().alias("revenue"), average_surge())
 
 
+def rush_window_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    slicers: Slicers = EVERYTHING,
+) -> DataFrame:
+    """The cards of every weekday's morning and evening rush hours, per service tier."""
+    workspace, time = Workspace(spark, data_dir, warehouse_dir), F.col("event_time")
+    rides = priced_rides(workspace, slicers).where(is_rush_hour(time))
+    bounds = [rush_window(time)[bound].alias(f"window_{bound}") for bound in ("start", "end")]
+    return (
+        with_service_tier(rides, workspace.read("car_classes"))
+        .groupBy(*bounds, "service_tier")
+        .agg(
+            ride_count(),
+            F.count_distinct("ride_id").alias("active_rides"),
+            revenue().alias("revenue"),
+            average_surge(),
+        )
+    )
+
+
 def slicer_summary(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -120,44 +124,36 @@ def daily_revenue_refresh(
     spark: SparkSession,
     data_dir: str,
     warehouse_dir: str | None = None,
-    first_load_until: date = FIRST_LOAD_UNTIL,
+    pace: Pace = CATCH_UP,
+    first_load_until: date | None = None,
 ) -> DataFrame:
     """Keep `daily_revenue` per pickup place up to date; late rides correct their earlier days.
 
-    The first run loads the rides stored before `first_load_until`. Every run then adds the rides
-    stored after the latest one that the table has counted. That mark is part of the rows
-    themselves, so repeating a stopped refresh counts nothing twice.
+    A checkpoint lists the files that have been counted, so a run reads exactly the new ones,
+    whatever times they hold, and repeating a stopped run counts nothing twice. The rides stored
+    before `first_load_until`, if given, make the table's first version, and stay counted apart.
     """
-    workspace = Workspace(spark, data_dir, warehouse_dir)
-    table = workspace.partitioned_table("daily_revenue", DAILY_REVENUE, by_day("ride_date"))
-    rides = priced_rides(workspace, EVERYTHING)
-    if not table.exists():
-        first_load = rides.where(F.col("stored_at") < midnight(first_load_until))
-        table.replace(_daily_totals(first_load, first_load_rides=F.count("*")))
-    counted_until = table.read().agg(F.unix_micros(F.max("last_stored_at"))).first()[0]
-    if counted_until is not None:
-        rides = rides.where(F.col("stored_at") > F.timestamp_micros(F.lit(counted_until)))
-    _add_to_totals(table, _daily_totals(rides, first_load_rides=F.lit(0).cast("long")))
-    return table.read().drop("last_stored_at")
-
-
-def _daily_totals(rides: DataFrame, first_load_rides: Column) -> DataFrame:
-    return rides.groupBy(ride_date(), "source").agg(
+    workspace, key = Workspace(spark, data_dir, warehouse_dir), ["ride_date", "source"]
+    table = workspace.summary_table("daily_revenue", DAILY_REVENUE, by_day("ride_date"))
+    arrivals = workspace.read_stream("live_rides", pace.files_per_batch)
+    rides = with_rule_price(
+        at_listed_places(arrivals, workspace.read("locations")),
+        published(workspace, price_rules=True).price_rules(),
+    )
+    in_first_load = F.col("stored_at") < midnight(first_load_until or date.min)
+    totals = rides.groupBy(ride_date(), "source").agg(
         ride_count(),
-        first_load_rides.alias("first_load_rides"),
+        F.count_if(in_first_load).alias("first_load_rides"),
         revenue().alias("revenue"),
-        F.max("stored_at").alias("last_stored_at"),
+        (F.sum(F.when(in_first_load, F.col("fare_cents"))) / 100).alias("first_load_revenue"),
     )
 
+    def merge(changes: DataFrame, _: int) -> None:
+        with cached(changes):
+            if first_load_until and not table.exists():
+                loaded = {"rides": F.col("first_load_rides"), "revenue": F.col("first_load_revenue")}
+                table.replace(changes.withColumns(loaded).where("rides > 0"))
+            table.upsert(changes.select(*DAILY_REVENUE.names), key)
 
-def _add_to_totals(table: PartitionedTable, arrivals: DataFrame) -> None:
-    with cached(arrivals):
-        days = table.partitions_of(arrivals)
-        combined = table.read(days).unionByName(arrivals)
-        totals = combined.groupBy("ride_date", "source").agg(
-            F.sum("rides").alias("rides"),
-            F.sum("first_load_rides").alias("first_load_rides"),
-            (F.sum(whole_cents(F.col("revenue"))) / 100).alias("revenue"),
-            F.max("last_stored_at").alias("last_stored_at"),
-        )
-        table.replace_partitions(days, totals)
+    start_updates(totals, merge, workspace.checkpoint("daily_revenue"), pace).awaitTermination()
+    return table.read()

@@ -9,6 +9,7 @@ from farelane.operators.dedupe import fingerprint, first_per_key
 from farelane.operators.ranking import numbered_top
 from farelane.schemas import LIVE_RIDES, RIDE
 from farelane.sources.messages import encode_body, encode_payload
+from farelane.sources.stored_rides import StoredRides
 from farelane.sources.tables import Table
 from farelane.workspace import Workspace
 
@@ -18,12 +19,13 @@ def warehouse_setup(
 ) -> DataFrame:
     """Create or replace `dim_locations` and an empty, typed `stored_rides`, and describe both.
 
-    The gate appends to `stored_rides`, so this also discards the rides that it has stored so far.
+    On a used warehouse it starts all that streams have written over with the rides: alerts, dead
+    letters, dashboard, monitors and checkpoints. Stop the streams first. Models and history stay.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     locations = workspace.table("dim_locations")
     locations.replace(workspace.read("locations").select("location_name", "lat", "lon"))
-    no_rides = workspace.batch_table("stored_rides", RIDE).start_over()
+    no_rides = StoredRides.start_over(spark, workspace.warehouse_dir)
     return _describe("dim_locations", locations.read()).union(_describe("stored_rides", no_rides))
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DoubleType,
     FloatType,
@@ -16,6 +17,7 @@ from pyspark.sql.types import (
 )
 
 TEXT, NUMBER, WHOLE, TIME = StringType(), DoubleType(), LongType(), TimestampType()
+FLAG = BooleanType()
 
 
 def schema_of(*parts: StructType, **columns: DataType) -> StructType:

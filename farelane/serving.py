@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import plain_decimal, round_cents
 from farelane.functions.quality import accuracy_status, dq_status
-from farelane.functions.times import midnight
+from farelane.functions.times import instant, midnight
 from farelane.models.features import time_features
 from farelane.models.price_rules import with_rule_price
 from farelane.models.published import Models, published
@@ -49,12 +49,18 @@ DASHBOARD = schema_of(
 
 @dataclass(frozen=True)
 class Slicers:
-    """The selection that every dashboard page offers. A slicer left out selects everything."""
+    """The selection that every dashboard page offers. A slicer left out selects everything.
+
+    Both dates are included. Of the instants, `since` is and `until` isn't; without a zone they are
+    in UTC. All slicers combine.
+    """
 
     first_date: date | None = None
     last_date: date | None = None
     service_tier: str | None = None
     source: str | None = None
+    since: datetime | None = None
+    until: datetime | None = None
 
     def apply(self, rides: DataFrame, workspace: Workspace) -> DataFrame:
         """Dates become bounds on `event_time` itself, so that the Parquet scan can skip by them."""
@@ -62,6 +68,10 @@ class Slicers:
             rides = rides.where(F.col("event_time") >= midnight(self.first_date))
         if self.last_date:
             rides = rides.where(F.col("event_time") < midnight(self.last_date + timedelta(days=1)))
+        if self.since:
+            rides = rides.where(F.col("event_time") >= instant(self.since))
+        if self.until:
+            rides = rides.where(F.col("event_time") < instant(self.until))
         if self.source is not None:
             rides = rides.where(F.col("source") == self.source)
         if self.service_tier is not None:

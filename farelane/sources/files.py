@@ -29,6 +29,10 @@ class Files:
         system, located = self._locate(path)
         return system.isDirectory(located)
 
+    def make_folder(self, path: str) -> None:
+        system, located = self._locate(path)
+        system.mkdirs(located)
+
     def modified_at(self, path: str) -> float:
         """In epoch seconds."""
         system, located = self._locate(path)
@@ -73,6 +77,11 @@ class Files:
     def write_json(self, path: str, content: Any) -> None:
         self.write_bytes(path, json.dumps(content, indent=1).encode())
 
+    def newest_json(self, folder: str) -> Any:
+        """The content of the last note by name that was written in full, or None."""
+        notes = map(self.read_json, sorted(self.glob(f"{folder}/*.json"), reverse=True))
+        return next(filter(None, notes), None)
+
     def read_json(self, path: str) -> Any:
         """The note's content, or None if it is absent or its writer stopped halfway."""
         system, located = self._locate(path)

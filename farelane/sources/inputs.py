@@ -2,7 +2,8 @@
 
 By default the table `name` is the Parquet file or folder `<data_dir>/<name>.parquet`. The setting
 `spark.farelane.input.<name>` points elsewhere: to a Parquet path if it holds a slash, and otherwise
-to a table or view of the session's catalog, in any format.
+to a table or view of the session's catalog, in any format. The path `<warehouse>/stored_rides`
+stands for the rides that the gate keeps in that warehouse.
 """
 
 from __future__ import annotations
@@ -11,12 +12,14 @@ import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from farelane.schemas import INPUT_TABLES
 from farelane.session import temporary_settings
 from farelane.sources.files import Files
+from farelane.sources.stored_rides import STORED_RIDES, STORED_RIDES_TABLE, StoredRides
 
 INPUT_SETTING = "spark.farelane.input.{}"
 
@@ -75,9 +78,45 @@ class ParquetInput:
             # The file source takes folders and patterns only; this pattern matches the one file.
             folder, _, file = path.rpartition("/")
             path = f"{folder}/{{{file}}}"
+        # By default Spark would skip a file that was copied in with a time over a week old.
+        reader = reader.option("maxFileAge", "36500d")
         return reader.schema(self.schema).parquet(path).to(self.schema)
 
 
+@dataclass(frozen=True)
+class GateInput:
+    """The rides that the gate has stored, each once, with the methods of `ParquetInput`."""
+
+    spark: SparkSession
+    warehouse_dir: str
+    schema: StructType
+
+    def __str__(self) -> str:
+        return f"{self.warehouse_dir}/{STORED_RIDES_TABLE}"
+
+    def exists(self) -> bool:
+        table = self._rides().table
+        return table.has(0) or table.has(-1)
+
+    def version(self) -> str | None:
+        return None
+
+    def read(self) -> DataFrame:
+        return self._rides().read().select(*self.schema.names)
+
+    def read_growing(self) -> DataFrame:
+        """The same as `read`. The gate announces its batches; see `farelane.sources.changes`."""
+        return self.read()
+
+    def read_stream(self, reader: DataStreamReader) -> DataFrame:
+        """A stream can't take a row back, so each ride comes as it was stored first."""
+        rows = ParquetInput(self.spark, self._rides().table.path, STORED_RIDES).read_stream(reader)
+        return rows.where(~F.col("is_correction")).select(*self.schema.names)
+
+    def _rides(self) -> StoredRides:
+        return StoredRides(self.spark, self.warehouse_dir)
+
+
 @dataclass(frozen=True)
 class CatalogInput:
     """A table or view of the session's catalog, with the methods of `ParquetInput`."""
@@ -109,8 +148,19 @@ class CatalogInput:
         return rows.select(*self.schema.names).to(self.schema)
 
 
-def locate_input(spark: SparkSession, data_dir: str, name: str) -> ParquetInput | CatalogInput:
+Input = ParquetInput | GateInput | CatalogInput
+
+
+def locate_input(spark: SparkSession, data_dir: str, name: str) -> Input:
     """Where the one of `INPUT_TABLES` with this name is to be read from."""
     place = spark.conf.get(INPUT_SETTING.format(name), f"{data_dir}/{name}.parquet")
-    kind = ParquetInput if "/" in place else CatalogInput
-    return kind(spark, place, INPUT_TABLES[name])
+    return input_at(spark, place, INPUT_TABLES[name])
+
+
+def input_at(spark: SparkSession, place: str, schema: StructType) -> Input:
+    if "/" not in place:
+        return CatalogInput(spark, place, schema)
+    folder, _, name = place.rstrip("/").rpartition("/")
+    if name == STORED_RIDES_TABLE and (gate := GateInput(spark, folder, schema)).exists():
+        return gate
+    return ParquetInput(spark, place, schema)

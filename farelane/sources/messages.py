@@ -32,6 +32,10 @@ UNDECODABLE = "undecodable"
 MALFORMED_JSON = "malformed_json"
 UNKNOWN_FIELD = "unknown_field"
 BAD_VALUE = "bad_value"
+MISSING_FIELD = "missing_field"
+
+# Without one of these a ride can't be de-duplicated, placed in time, located or priced.
+ESSENTIAL_COLUMNS = ("ride_id", "event_time", "source", "name")
 
 # The JVM tests a spelled-out character class several times faster than one made of ranges.
 BASE64_TEXT = rf"\A[{ascii_letters}{digits}+/]*+={{0,2}}\z"
@@ -79,6 +83,15 @@ def is_accepted() -> Column:
     return F.col("reason").isNull()
 
 
+def missing_fields() -> Column:
+    """The keys of the `ESSENTIAL_COLUMNS` that are absent, null or empty in a validated message."""
+    lacking = [
+        F.when(F.coalesce(F.col(column).cast("string"), F.lit("")) == "", PAYLOAD_KEYS[column])
+        for column in ESSENTIAL_COLUMNS
+    ]
+    return F.array_compact(F.array(*lacking))
+
+
 def decode_body(body: Column) -> Column:
     """The text of a body; null unless it is standard padded base64 of valid UTF-8.
 

@@ -2,12 +2,13 @@
 
 * `Table` is replaced as a whole.
 * `PartitionedTable` takes upserts, which rewrite only the partitions that they touch.
-* `BatchTable` grows by one numbered folder per load or micro-batch, and is never rewritten.
+* `BatchTable` grows by one numbered folder per load or micro-batch, and can be compacted.
 * `DailyLog` grows likewise, but day by day, for a stream that looks back at its own recent output.
 """
 
 from __future__ import annotations
 
+import uuid
 from bisect import bisect_left
 from collections.abc import Collection, Iterable, Sequence
 from itertools import groupby
@@ -118,6 +119,9 @@ class PartitionedTable:
         """Make `rows`, which may be computed from this table, the content of `partitions`."""
         if not partitions:
             return
+        if not self.exists():
+            self.replace(rows)
+            return
         self._finish_pending()
         self._write(rows, self._staging)
         self._files.write_json(self._pending_note, sorted(partitions))
@@ -159,14 +163,15 @@ class PartitionedTable:
 class BatchTable:
     """An append-only table with one folder per `batch_id`.
 
-    Batches are written one after the other, numbered away from zero in either direction. A finished
-    batch is never written again, which makes a replayed micro-batch harmless. Readers see finished
-    batches only.
+    Batches are written one after the other, numbered from zero. A finished batch is never written
+    again, which makes a replayed micro-batch harmless. Readers see finished batches only, and find
+    them by probing, so nobody lists the table's folder.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark, self.path, self.schema = spark, path, schema
         self._files = Files(spark)
+        self._numbered = schema_of(schema, batch_id=WHOLE)
 
     def batch(self, batch_id: int) -> Table:
         return Table(self.spark, f"{self.path}/batch_id={batch_id}", self.schema)
@@ -175,53 +180,95 @@ class BatchTable:
         """Whether the batch is finished."""
         return self._files.exists(self._marker(batch_id))
 
-    def batch_ids(self, written_since: float | None = None) -> list[int]:
+    def written_at(self, batch_id: int) -> float:
+        """When a batch was finished, in epoch seconds."""
+        return self._files.modified_at(self._marker(batch_id))
+
+    def next_batch_id(self) -> int:
+        """The number of finished batches, found in a number of probes that is logarithmic in it."""
+        beyond = 0
+        while self.has(beyond):
+            beyond = 2 * beyond + 1
+        return bisect_left(range(beyond), True, beyond // 2, key=lambda n: not self.has(n))
+
+    def batch_ids(self, written_since: float | None = None) -> range:
         """The finished batches: all, or those written since a time in epoch seconds."""
-        folders = self._files.glob(f"{self.path}/batch_id=*")
-        started = sorted(int(folder.rpartition("=")[2]) for folder in folders)
-        # Only the outermost can be unfinished, which saves a request for each of the others.
-        unfinished = {number for number in {*started[:1], *started[-1:]} if not self.has(number)}
-        finished = [number for number in started if number not in unfinished]
+        finished = range(self.next_batch_id())
         if written_since is None:
             return finished
-        # From zero up, later batches have higher numbers; the negative ones are few.
-        zero = bisect_left(finished, 0)
-        first_recent = bisect_left(finished, written_since, zero, key=self._written_at)
-        below = [number for number in finished[:zero] if self._written_at(number) >= written_since]
-        return below + finished[first_recent:]
-
-    def start_over(self) -> DataFrame:
-        """Replace the table by one empty batch that holds its schema; return it as stored."""
-        placeholder = -1
-        rows = empty_frame(self.spark, self.schema)
-        writer = rows.withColumn("batch_id", F.lit(placeholder)).write.options(**WRITE_OPTIONS)
-        writer.parquet(self.path, mode="overwrite", partitionBy="batch_id")
-        self.batch(placeholder).replace(rows)
-        return self.spark.read.parquet(self.path).drop("batch_id")
+        return finished[bisect_left(finished, written_since, key=self.written_at) :]
 
-    def next_batch_id(self) -> int:
-        return max(self.batch_ids(), default=-1) + 1
+    def create(self) -> DataFrame:
+        """Store the schema of a table that has no batch yet, and return the table as stored."""
+        self.batch(-1).replace(empty_frame(self.spark, self.schema))
+        return self.spark.read.parquet(self.path).drop("batch_id")
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Write a batch, unless it is finished already."""
-        if not self.has(batch_id):
+    def append(self, rows: DataFrame | None, batch_id: int) -> None:
+        """Write a batch, unless it is finished already. Without `rows` it takes no Spark job."""
+        if self.has(batch_id):
+            return
+        if rows is None:
+            self._files.write_bytes(self._marker(batch_id), b"")
+        else:
             self.batch(batch_id).replace(rows.select(*self.schema.names))
 
-    def read(self, batch_ids: Iterable[int] | None = None) -> DataFrame:
-        """The rows of all finished batches, or of the given ones, with their `batch_id`."""
-        schema = schema_of(self.schema, batch_id=WHOLE)
+    def append_batches(self, rows: DataFrame, batches: int) -> None:
+        """Fill the table up to this many `batches` in one job. Each row names its `batch_id`."""
+        missing = range(self.next_batch_id(), batches)
+        placed = rows.where(F.col("batch_id").between(missing.start, missing.stop - 1))
+        writer = placed.select(*self._numbered.names).hint("rebalance", "batch_id").write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy="batch_id")
+        for batch_id in missing:
+            self.append(None, batch_id)
+
+    def read(self, batch_ids: range | None = None) -> DataFrame:
+        """The rows of all finished batches, or of some consecutive ones, with their `batch_id`."""
         wanted = self.batch_ids() if batch_ids is None else batch_ids
-        folders = [self.batch(batch_id).path for batch_id in wanted]
-        if not folders:
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        # Whoever asks for recent batches only gets them cheaper from their own folders.
+        if wanted.start > 0 or not (compaction := self._compaction())["batches"]:
+            return self._scan_batches(wanted)
+        compacted = self._scan(compaction["days"].values()).where(F.col("batch_id") < wanted.stop)
+        return compacted.unionByName(self._scan_batches(wanted[compaction["batches"] :]))
+
+    def compact(self, time: str) -> int:
+        """Merge the batches since the last compaction into few files per day of `time`.
+
+        Days without new rows keep their files. The others are written to a new folder, and a note
+        then switches all readers over at once, so a stopped compaction changes nothing. It can run
+        beside the table's writer. Returns the number of days that it wrote.
+        """
+        previous = self._compaction()
+        new_batches = range(previous["batches"], self.next_batch_id())
+        if not new_batches:
+            return 0
+        arrivals, day = self._scan_batches(new_batches), by_day(time).value.alias("day")
+        touched = {name for (name,) in arrivals.select(day).distinct().collect()}
+        earlier = self._scan(previous["days"][name] for name in touched & previous["days"].keys())
+        folder = f"_compacted/{uuid.uuid4().hex[:12]}"
+        rows = earlier.unionByName(arrivals).select("*", day).hint("rebalance", "day")
+        rows.sortWithinPartitions("day", time).write.parquet(f"{self.path}/{folder}", partitionBy="day")
+        days = previous["days"] | {name: f"{folder}/day={name}" for name in touched}
+        note = f"{self.path}/_compactions/{new_batches.stop:012d}.json"
+        self._files.write_json(note, {"batches": new_batches.stop, "days": days})
+        return len(touched)
+
+    def _compaction(self) -> dict:
+        """How many `batches` have been compacted, and the folder of each of their `days`."""
+        return self._files.newest_json(f"{self.path}/_compactions") or {"batches": 0, "days": {}}
+
+    def _scan_batches(self, batch_ids: range) -> DataFrame:
+        return self._scan((f"batch_id={batch_id}" for batch_id in batch_ids), basePath=self.path)
+
+    def _scan(self, folders: Iterable[str], **options: str) -> DataFrame:
+        paths = [f"{self.path}/{folder}" for folder in folders]
+        if not paths:
+            return empty_frame(self.spark, self._numbered)
+        return self.spark.read.schema(self._numbered).options(**options).parquet(*paths)
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.batch(batch_id).path}/{MARKER}"
 
-    def _written_at(self, batch_id: int) -> float:
-        return self._files.modified_at(self._marker(batch_id))
-
 
 class DailyLog:
     """An append-only table with a folder per day of its `time` column, and in it one per batch.

@@ -1,18 +1,14 @@
 """The quality gate: queue messages in; rides, dead letters and alerts out.
 
-Each ride is stored once, from its earliest message by publish time and then message id. The queue
-doesn't deliver in that order, so a message may arrive that beats a stored one. All tables stay
-append-only nevertheless: the beaten message is listed in `superseded`, and readers leave it out.
-
-`stored_rides` has all columns of `live_rides`, so dashboards and monitors can take its folder as
-that input. To them a superseded message is one more repeat of its ride.
+Each ride is stored once, from its earliest message by publish time and then message id. A ride that
+was recovered from a dead letter yields to any accepted message. The best message of every ride so
+far is the stream's keyed state, so a batch costs the same however many rides have been stored.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,22 +17,30 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from farelane.functions.alerts import alert_priority, is_alerting, severity_columns
-from farelane.operators.dedupe import first_per_key
-from farelane.operators.joins import lookup_join, narrowed_to, without_known_keys
-from farelane.operators.reuse import cached
+from farelane.operators.joins import lookup_join
+from farelane.operators.reuse import cached, materialize
 from farelane.schemas import RIDE, RIDE_MESSAGES, TEXT, TIME, WHOLE, schema_of
-from farelane.sources.messages import UNKNOWN_FIELD, is_accepted, validate
-from farelane.sources.tables import BatchTable
-from farelane.streaming.runner import CATCH_UP, Pace, start_batches
+from farelane.sources.files import Files
+from farelane.sources.inputs import ParquetInput
+from farelane.sources.messages import (
+    MISSING_FIELD,
+    UNKNOWN_FIELD,
+    is_accepted,
+    missing_fields,
+    validate,
+)
+from farelane.sources.stored_rides import RIDE_MESSAGE, StoredRides
+from farelane.sources.tables import BatchTable, Table
+from farelane.streaming.runner import CATCH_UP, Pace, earliest_so_far, start_updates
 from farelane.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-MESSAGE_ORDER = ("publish_time", "message_id")
-RIDE_MESSAGE = schema_of(schema_of(message_id=WHOLE, publish_time=TIME), RIDE)
-# `dropped_keys` is null except for rides that were recovered from a dead letter.
-STORED_RIDES = schema_of(RIDE_MESSAGE, stored_at=TIME, dropped_keys=ArrayType(TEXT))
+MESSAGE_ORDER = ("recovered", "publish_time", "message_id")
 REJECTIONS = schema_of(RIDE_MESSAGES, reason=TEXT, deliveries=WHOLE)
+RECEIPTS = schema_of(
+    message_id=WHOLE, publish_time=TIME, ride_id=TEXT, reason=TEXT, missing_fields=ArrayType(TEXT)
+)
 ALERTS = schema_of(RIDE_MESSAGE, priority=WHOLE, color=WHOLE, title=TEXT)
 
 
@@ -53,37 +57,42 @@ def raise_alerts(rides: DataFrame) -> DataFrame:
     return alerting.withColumns(severity_columns(F.col("priority")))
 
 
-def _ride_key() -> Column:
-    """What is stored once: a ride id, or else the message. The suffix keeps the two apart."""
-    by_message = F.concat(F.col("message_id").cast("string"), F.lit("m"))
-    return F.coalesce(F.concat("ride_id", F.lit("r")), by_message).alias("ride_key")
-
-
 class Gate:
     """The gate's tables in one warehouse, and the stream that fills them.
 
-    A new message is checked against the ids of all stored rides. Where re-sends are known to
-    follow within some time, `lookback` narrows that to the rides published that long before.
+    A `strict` gate also rejects rides that lack an essential field. With `receipts` it keeps a row
+    for every message, so that `outcomes` can tell what became of each.
     """
 
     def __init__(
         self,
         workspace: Workspace,
         followers: Sequence[Follower] = (),
-        lookback: timedelta | None = None,
+        strict: bool = False,
+        receipts: bool = False,
     ):
-        self.workspace, self._lookback = workspace, lookback
-        self._rides = workspace.batch_table("stored_rides", STORED_RIDES)
-        self._superseded = workspace.batch_table("superseded", schema_of(message_id=WHOLE))
+        self.workspace, self._strict, self._keeps_receipts = workspace, strict, receipts
+        self._rides = StoredRides(workspace.spark, workspace.warehouse_dir)
         self._rejections = workspace.batch_table("dead_letters", REJECTIONS)
+        self._receipts = workspace.batch_table("receipts", RECEIPTS)
+        self._replays = Table(workspace.spark, workspace.live_path("replays"), RIDE_MESSAGES)
         self._alerts = workspace.batch_table("alerts", ALERTS)
         self._followers = [Follower(self._alerts, raise_alerts), *followers]
+        self._checkpoint = workspace.checkpoint("gate")
 
     def start(self, messages: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start on any stream of (message_id, publish_time, body), resuming an earlier run."""
-        rejected_body = F.when(~is_accepted(), F.col("body")).alias("body")
-        judged = validate(messages).select(*RIDE_MESSAGE.names, "reason", rejected_body)
-        return start_batches(judged, self._route, self.workspace.checkpoint("gate"), pace)
+        spark = self.workspace.spark
+        Files(spark).make_folder(self._replays.path)
+        replays = ParquetInput(spark, self._replays.path, RIDE_MESSAGES).read_stream(spark.readStream)
+        offered = messages.select(*RIDE_MESSAGES.names, F.lit(False).alias("recovered")).union(
+            replays.withColumn("recovered", F.lit(True))
+        )
+        # A ride is known by its id. One without, and a message as such, by the message's id.
+        has_id = F.col("is_ride") & F.col("ride_id").isNotNull()
+        key = ["is_ride", "ride_id", F.when(~has_id, F.col("message_id"))]
+        best = earliest_so_far(self._entries(self._judge(offered)), key, MESSAGE_ORDER)
+        return start_updates(best, self._route, self._checkpoint, pace)
 
     def run(self, pace: Pace = CATCH_UP) -> Gate:
         """Run on the workspace's `ride_messages` until the stream ends."""
@@ -94,34 +103,48 @@ class Gate:
 
     def rides(self) -> DataFrame:
         """Every stored ride, once."""
-        return self.current(self._rides)
+        return self._rides.read()
 
     def alerts(self, written_since: float | None = None) -> DataFrame:
         """The alerts of the stored rides: all, or those raised since a time in epoch seconds."""
-        return self.current(self._alerts, written_since)
+        return self._rides.current(self._alerts, written_since)
+
+    def current(self, table: BatchTable) -> DataFrame:
+        """A follower's rows for the messages that stand for their rides now."""
+        return self._rides.current(table)
 
     def dead_letters(self) -> DataFrame:
-        """One row per rejected message that hasn't been recovered, with its `deliveries`."""
+        """One row per rejected message that isn't stored as recovered, with its `deliveries`."""
         rejections = self._rejections.read()
-        if self._replay_ids():
-            recovered = self.recovered_rides().select("message_id")
+        if Files(self.workspace.spark).glob(f"{self._replays.path}/*.parquet"):
+            recovered = materialize(self.recovered_rides().select("message_id"), "recovered")
             rejections = lookup_join(rejections, recovered, "message_id", "left_anti")
         letters = rejections.groupBy(*RIDE_MESSAGES.names, "reason")
-        return letters.agg(F.sum("deliveries").alias("deliveries"))
+        return letters.agg(F.max("deliveries").alias("deliveries"))
 
     def recovered_rides(self) -> DataFrame:
-        """The rides that replays have recovered from dead letters."""
-        return self._rides.read(self._replay_ids()).drop("batch_id")
-
-    def current(self, table: BatchTable, written_since: float | None = None) -> DataFrame:
-        """The rides table or a follower's, without the messages that were superseded."""
-        rows = table.read(table.batch_ids(written_since)).drop("batch_id")
-        # A batch's list takes effect together with the rides that replace those on it.
-        in_effect = set(self._superseded.batch_ids()) & set(self._rides.batch_ids(written_since))
-        if not in_effect:
-            return rows
-        beaten = self._superseded.read(in_effect).select("message_id")
-        return lookup_join(rows, beaten, "message_id", "left_anti").select(*rows.columns)
+        """The stored rides that replays have recovered from dead letters."""
+        return self.rides().where(F.col("dropped_keys").isNotNull())
+
+    def outcomes(self) -> DataFrame:
+        """Each message with a receipt: stored, duplicate or rejected, and whether it `alerted`."""
+        stored = self.rides().select("message_id", F.lit("stored").alias("outcome"))
+        alerted = self.alerts().select("message_id", F.lit(True).alias("alerted"))
+        not_stored = F.when(is_accepted(), "duplicate").otherwise("rejected")
+        receipts = self._receipts.read().join(stored, "message_id", "left")
+        return receipts.join(alerted, "message_id", "left").withColumns(
+            {"outcome": F.coalesce("outcome", not_stored), "alerted": F.col("alerted").isNotNull()}
+        )
+
+    def tables_by_time(self) -> list[tuple[BatchTable, str]]:
+        """All tables that grow with every batch, each with the time by which it is looked up."""
+        return [
+            (self._rides.table, "event_time"),
+            (self._rides.corrections, "stored_at"),
+            (self._rejections, "publish_time"),
+            (self._receipts, "publish_time"),
+            *[(follower.table, "event_time") for follower in self._followers],
+        ]
 
     def update_followers(self) -> None:
         """Derive whatever the followers still lack. Unlike in the stream, a failure raises."""
@@ -129,76 +152,64 @@ class Gate:
             self._update(follower)
 
     def replay_dead_letters(self) -> None:
-        """Store the dead letters whose only fault is unknown keys, unless their ride is stored.
+        """Offer the letters whose only fault is unknown keys again, to be judged without those.
 
-        Replays get negative numbers, apart from the stream's batches. Run it while the stream is
-        stopped.
+        The stream takes them with its next batch, whether it is running or is started later.
         """
         letters = self.dead_letters().where(F.col("reason") == UNKNOWN_FIELD)
-        repaired = validate(letters.select(*RIDE_MESSAGES.names))
-        repaired = repaired.where(F.col("bad_key").isNull())
-        candidates = repaired.select(
-            *RIDE_MESSAGE.names, F.col("unknown_keys").alias("dropped_keys"), _ride_key()
+        letters = letters.select(*RIDE_MESSAGES.names, F.lit(True).alias("recovered"))
+        self._replays.append(self._judge(letters).where(is_accepted()).select(*RIDE_MESSAGES.names))
+
+    def _judge(self, offered: DataFrame) -> DataFrame:
+        is_repaired = F.col("recovered") & F.col("bad_key").isNull()
+        judged = validate(offered).withColumn("reason", F.when(~is_repaired, F.col("reason")))
+        is_incomplete = F.lit(self._strict) & is_accepted() & (F.size(missing_fields()) > 0)
+        return judged.withColumns(
+            {
+                "reason": F.when(is_incomplete, MISSING_FIELD).otherwise(F.col("reason")),
+                "ride_id": F.when(is_accepted(), F.col("ride_id")),
+                "missing_fields": F.when(is_incomplete, missing_fields()),
+                "dropped_keys": F.when(is_repaired, F.col("unknown_keys")),
+            }
+        )
+
+    def _entries(self, judged: DataFrame) -> DataFrame:
+        """What to remember of each message: its ride if it `is_ride`, else its verdict."""
+        needs_verdict = ~F.col("recovered") & (~is_accepted() | F.lit(self._keeps_receipts))
+        kinds = F.array_compact(F.array(F.when(is_accepted(), True), F.when(needs_verdict, False)))
+        of_ride = [name for name in (*RIDE.names, "dropped_keys") if name != "ride_id"]
+        return judged.withColumn("is_ride", F.explode(kinds)).select(
+            "is_ride", *MESSAGE_ORDER, "ride_id", "reason", "missing_fields",
+            *[_only_if(F.col("is_ride"), name) for name in of_ride],
+            _only_if(~is_accepted(), "body"),
         )
-        with cached(first_per_key(candidates, ["ride_key"], MESSAGE_ORDER)) as earliest:
-            if earliest.count():
-                new = without_known_keys(earliest, self.rides().select(_ride_key()), "ride_key")
-                # The alerts keep their numbers when the rides table is set up anew.
-                used_ids = [0, *self._rides.batch_ids(), *self._alerts.batch_ids()]
-                self._append_rides(new, min(used_ids) - 1)
-        self.update_followers()
 
-    def _route(self, judged: DataFrame, batch_id: int) -> None:
+    def _route(self, best: DataFrame, batch_id: int) -> None:
         """Store one micro-batch. The rides are written last, and mark the batch as done."""
-        if not self._rides.has(batch_id):
-            with cached(judged):
-                letters = judged.where(~is_accepted()).groupBy(*RIDE_MESSAGES.names, "reason")
-                self._rejections.append(letters.agg(F.count("*").alias("deliveries")), batch_id)
-                self._store(judged.where(is_accepted()).select(*RIDE_MESSAGE.names), batch_id)
-            log.info("Stored batch %d in %s", batch_id, self._rides.path)
+        is_stored = F.col("is_ride") & F.col("is_new")
+        with cached(best):
+            counts = best.agg(F.count("reason"), F.count_if(is_stored & F.col("was_known")))
+            rejected, corrected = counts.first()
+            self._rejections.append(best.where(~is_accepted()) if rejected else None, batch_id)
+            receipts = best.where("is_new AND NOT is_ride")
+            self._receipts.append(receipts if self._keeps_receipts else None, batch_id)
+            rides = best.where(is_stored).withColumnRenamed("was_known", "is_correction")
+            self._rides.append(rides, batch_id, has_corrections=corrected > 0)
+        log.info("Stored batch %d in %s", batch_id, self._rides.table.path)
         for follower in self._followers:
             try:
                 self._update(follower)
             except Exception:
                 log.exception("%s is behind; the next batch retries it", follower.table.path)
 
-    def _store(self, accepted: DataFrame, batch_id: int) -> None:
-        """Append each ride's earliest message, unless an earlier one is stored already."""
-        earliest = first_per_key(accepted.select("*", _ride_key()), ["ride_key"], MESSAGE_ORDER)
-        earliest = earliest.withColumn("dropped_keys", F.lit(None).cast("array<string>"))
-        if not self._rides.batch_ids():
-            self._append_rides(earliest, batch_id)
-            return
-        order = F.struct(*MESSAGE_ORDER)
-        with cached(earliest):
-            stored = self._recent_rides(earliest).select(_ride_key(), order.alias("rival"))
-            rivals = narrowed_to(stored, earliest, "ride_key")
-            wins = F.col("rival").isNull() | (order < F.col("rival"))
-            with cached(earliest.join(rivals, "ride_key", "left").where(wins)) as winners:
-                beaten = winners.select("rival.message_id").dropna()
-                if beaten.count():
-                    self._superseded.append(beaten, batch_id)
-                self._append_rides(winners, batch_id)
-
-    def _append_rides(self, rides: DataFrame, batch_id: int) -> None:
-        self._rides.append(rides.withColumn("stored_at", F.current_timestamp()), batch_id)
-
-    def _recent_rides(self, arrivals: DataFrame) -> DataFrame:
-        # This also fills the cache of `arrivals`, so that their size is known to the join.
-        oldest = arrivals.agg(F.unix_seconds(F.min("publish_time"))).first()[0]
-        if self._lookback is None or oldest is None:
-            return self.rides()
-        since = oldest - self._lookback.total_seconds()
-        # A ride is stored after it is published, so older batches needn't even be opened.
-        recent = self.current(self._rides, written_since=since)
-        return recent.where(F.col("publish_time") >= F.timestamp_seconds(F.lit(since)))
-
-    def _replay_ids(self) -> list[int]:
-        return [number for number in self._rides.batch_ids() if number < 0]
-
     def _update(self, follower: Follower) -> None:
-        for batch_id in sorted(set(self._rides.batch_ids()) - set(follower.table.batch_ids())):
-            follower.table.append(follower.derive(self._rides.batch(batch_id).read()), batch_id)
+        rides = self._rides.table
+        for batch_id in range(follower.table.next_batch_id(), rides.next_batch_id()):
+            follower.table.append(follower.derive(rides.batch(batch_id).read()), batch_id)
+
+
+def _only_if(condition: Column, name: str) -> Column:
+    return F.when(condition, F.col(name)).alias(name)
 
 
 def ride_ingest_stream(
@@ -206,13 +217,27 @@ def ride_ingest_stream(
     data_dir: str,
     warehouse_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    lookback: timedelta | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run the gate, and return the stored rides with whether each one raised an alert."""
-    rides = Gate(Workspace(spark, data_dir, warehouse_dir), lookback=lookback).run(pace).rides()
+    rides = Gate(Workspace(spark, data_dir, warehouse_dir), strict=strict).run(pace).rides()
     return rides.select("message_id", *RIDE.names, is_alerting().alias("alerted"))
 
 
+def strict_ingest_stream(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Run a gate that also rejects incomplete rides, and tell what became of every message.
+
+    A ride needs an id, a time, a pickup place and a car class. A rejected message never displaces
+    a complete copy, and `ride_id` is null where the payload doesn't fit the schema.
+    """
+    gate = Gate(Workspace(spark, data_dir, warehouse_dir), strict=True, receipts=True).run(pace)
+    return gate.outcomes().select(
+        "message_id", "ride_id", "outcome", "reason", "missing_fields", "alerted"
+    )
+
+
 def ingest_dead_letters(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -236,8 +261,9 @@ def dead_letter_replay(
 ) -> DataFrame:
     """Let the gate catch up, then recover the dead letters that only had extra keys.
 
-    Returns all rides recovered so far. The other letters stay, and a second replay adds nothing.
+    Returns the recovered rides for which no accepted message has come, before or since. The other
+    letters stay, and a second replay adds nothing.
     """
     gate = Gate(Workspace(spark, data_dir, warehouse_dir)).run()
     gate.replay_dead_letters()
-    return gate.recovered_rides().select("message_id", *RIDE.names, "dropped_keys")
+    return gate.run().recovered_rides().select("message_id", *RIDE.names, "dropped_keys")

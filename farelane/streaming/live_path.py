@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,6 @@ from farelane.streaming.runner import CATCH_UP, Pace
 from farelane.workspace import Workspace
 
 DASHBOARD_TABLE = schema_of(schema_of(message_id=WHOLE, model_version=WHOLE), DASHBOARD)
-WHILE_RETRAINING = Pace(interval="1 second")
 
 
 class LivePath:
@@ -28,12 +27,10 @@ class LivePath:
     `model_version`. Publishing a new release is all it takes to switch a running stream over.
     """
 
-    def __init__(
-        self, workspace: Workspace, registry: ModelRegistry, lookback: timedelta | None = None
-    ):
+    def __init__(self, workspace: Workspace, registry: ModelRegistry, strict: bool = False):
         self._registry = registry
         self._table = workspace.batch_table("dashboard", DASHBOARD_TABLE)
-        self.gate = Gate(workspace, [Follower(self._table, self._score)], lookback)
+        self.gate = Gate(workspace, [Follower(self._table, self._score)], strict)
 
     def dashboard(self) -> DataFrame:
         """The scored rides so far."""
@@ -50,7 +47,7 @@ def speed_layer_to_dashboard(
     data_dir: str,
     warehouse_dir: str | None = None,
     pace: Pace = CATCH_UP,
-    lookback: timedelta | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """Run queue messages through the gate and the saved models into the dashboard table.
 
@@ -58,7 +55,7 @@ def speed_layer_to_dashboard(
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     serving_models(workspace)
-    path = LivePath(workspace, workspace.registry, lookback)
+    path = LivePath(workspace, workspace.registry, strict)
     if channel := configured_channel(spark):
         AlertDelivery(path.gate, channel).run_with_gate(pace)
     else:
@@ -70,14 +67,21 @@ def speed_layer_to_dashboard(
 
 
 def stream_model_replacement(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, cut: date | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    cut: date | None = None,
+    pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Retrain and replace zones, price rules and fare model while the live path keeps scoring.
 
     The new models learn from the history before `cut`, by default all of it. Rides that arrive
     before they are published get the old release, and later ones the new; none waits or is scored
-    twice. Returns each ride's prediction on arrival beside that of the new release, which shows
-    how far the replacement moves the prices.
+    twice. With an interval the live path then runs on until it is stopped; without, it ends once
+    it has also caught up with what arrived during the training.
+
+    Returns each ride's prediction on arrival beside that of the new release, which shows how far
+    the replacement moves the prices.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     registry, history = workspace.own_registry, workspace.read("ride_history")
@@ -86,15 +90,15 @@ def stream_model_replacement(
         registry.publish(**in_force.folders())
 
     path = LivePath(workspace, registry)
-    query = path.gate.start(workspace.read_stream("ride_messages"), WHILE_RETRAINING)
+    query = path.gate.start(workspace.read_stream("ride_messages", pace.files_per_batch), pace)
     try:
         locations, training_table = workspace.read("locations"), workspace.table("training_data")
         cut = cut or day_after_history(history)
         models = retrain_all(registry, history, locations, training_table, cut)
-        query.processAllAvailable()
+        query.awaitTermination()
     finally:
         query.stop()
-    path.gate.update_followers()
+    path.gate.run(Pace(files_per_batch=pace.files_per_batch))
 
     on_arrival = path.dashboard().withColumnRenamed("predicted_price", "price_on_arrival")
     rescored = models.fare_model().predict(on_arrival)

@@ -1,7 +1,7 @@
 """Streams that keep a small summary table current.
 
-None of them has a watermark: a late ride still corrects its window. What they remember is one row
-per window or place, not per ride.
+None of them has a watermark: a late ride still corrects its window. Their state is on disk, and a
+batch touches only the keys that it brings.
 """
 
 from __future__ import annotations
@@ -22,11 +22,17 @@ from farelane.models.price_rules import with_rule_price
 from farelane.models.published import published
 from farelane.operators.enrich import at_listed_places
 from farelane.operators.reuse import cached
-from farelane.schemas import TEXT, TIME, WHOLE, schema_of
+from farelane.schemas import FLAG, NUMBER, TIME, WHOLE, schema_of
 from farelane.serving import score, serving_models
 from farelane.sources.messages import MALFORMED_JSON, UNDECODABLE, validate
-from farelane.sources.tables import by_day, by_hash, empty_frame
-from farelane.streaming.runner import CATCH_UP, Pace, start_batches, upsert_aggregate
+from farelane.sources.tables import by_day, by_hash
+from farelane.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    earliest_so_far,
+    start_updates,
+    upsert_aggregate,
+)
 from farelane.workspace import Workspace
 
 # The expected fault rates, as one in so many: 2% of rides lack data, 0.5% of messages are bad.
@@ -34,7 +40,15 @@ RIDES_PER_MISSING = 50
 MESSAGES_PER_REJECT = 200
 
 PLACE_BUCKETS = 4
-VERDICTS = schema_of(message_id=WHOLE, hour_start=TIME, reason=TEXT)
+REJECTION_RATES = schema_of(
+    hour_start=TIME,
+    messages=WHOLE,
+    rejected=WHOLE,
+    unreadable=WHOLE,
+    rejected_rate=NUMBER,
+    above_expected=FLAG,
+    last_batch=WHOLE,
+)
 
 
 def _listed_stream(workspace: Workspace, pace: Pace) -> DataFrame:
@@ -144,37 +158,40 @@ def stream_malformed_rate(
 ) -> DataFrame:
     """Keep the hourly rate of queue messages that the gate rejects in `malformed_rate`.
 
-    A message counts once, however late it is redelivered. That takes no state per message: a
-    redelivery keeps its publish time, so each batch logs its verdicts and recounts its hours.
+    A message counts once, however late it is redelivered: its id is looked up in the stream's
+    state, and a batch adds only the counts of its new ids.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
-    verdicts = workspace.daily_log("message_verdicts", VERDICTS, time="hour_start")
-    schema = _rejection_rates(empty_frame(spark, VERDICTS)).schema
-    table = workspace.partitioned_table("malformed_rate", schema, by_day("hour_start"))
-
-    def recount(arrivals: DataFrame, batch_id: int) -> None:
-        with cached(arrivals):
-            verdicts.append(arrivals, batch_id)
-            touched = verdicts.read_around(arrivals)
-        table.upsert(_rejection_rates(touched), ["hour_start"])
-
-    messages = workspace.read_stream("ride_messages", pace.files_per_batch)
-    judged = validate(messages).select("message_id", hour_start("publish_time"), "reason")
-    start_batches(judged, recount, workspace.checkpoint("malformed_rate"), pace).awaitTermination()
-    return table.read()
-
-
-def _rejection_rates(verdicts: DataFrame) -> DataFrame:
-    messages, rejected = F.count("*"), F.count("reason")
-    return (
-        verdicts.select(*VERDICTS.names)
-        .distinct()
-        .groupBy("hour_start")
-        .agg(
-            messages.alias("messages"),
-            rejected.alias("rejected"),
+    table = workspace.summary_table("malformed_rate", REJECTION_RATES, by_day("hour_start"))
+
+    def add_new(messages: DataFrame, batch_id: int) -> None:
+        arrivals = messages.where("is_new").groupBy(hour_start("publish_time"))
+        counts = arrivals.agg(
+            F.count("*").alias("messages"),
+            F.count("reason").alias("rejected"),
             F.count_if(F.col("reason").isin(UNDECODABLE, MALFORMED_JSON)).alias("unreadable"),
-            (rejected / messages).alias("rejected_rate"),
-            (rejected * MESSAGES_PER_REJECT > messages).alias("above_expected"),
+            F.lit(batch_id).cast("long").alias("last_batch"),
         )
+        with cached(counts):
+            days = table.partitions_of(counts)
+            stored = table.read(days).select(*counts.columns)
+            # The hours that a replayed batch has changed already carry its number.
+            uncounted = counts.join(stored, ["hour_start", "last_batch"], "left_anti")
+            table.replace_partitions(days, _rejection_rates(stored.unionByName(uncounted)))
+
+    judged = validate(workspace.read_stream("ride_messages", pace.files_per_batch))
+    messages = earliest_so_far(judged["message_id", "publish_time", "reason"], ["message_id"], [])
+    start_updates(messages, add_new, workspace.checkpoint("malformed_rate"), pace).awaitTermination()
+    return table.read().drop("last_batch")
+
+
+def _rejection_rates(counts: DataFrame) -> DataFrame:
+    messages, rejected = F.sum("messages"), F.sum("rejected")
+    return counts.groupBy("hour_start").agg(
+        messages.alias("messages"),
+        rejected.alias("rejected"),
+        F.sum("unreadable").alias("unreadable"),
+        (rejected / messages).alias("rejected_rate"),
+        (rejected * MESSAGES_PER_REJECT > messages).alias("above_expected"),
+        F.max("last_batch").alias("last_batch"),
     )

@@ -1,19 +1,28 @@
-"""Starting streams, and the two ways in which they write."""
+"""Starting streams, what they remember, and the ways in which they write."""
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from farelane.operators.dedupe import first_per_key
 from farelane.session import temporary_settings
 from farelane.sources.tables import Partitioning
 from farelane.workspace import Workspace
 
 BatchWriter = Callable[[DataFrame, int], None]
 
+# Over how many tasks a new stream spreads its state, for good. Each of them writes files in every
+# batch, so the default is no more than the cluster's cores.
+STATE_PARTITIONS_SETTING = "spark.farelane.statePartitions"
+
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -43,6 +52,43 @@ def start_batches(
     return pace.trigger(writer).option("checkpointLocation", checkpoint).start()
 
 
+def start_updates(
+    aggregate: DataFrame, write: BatchWriter, checkpoint: str, pace: Pace
+) -> StreamingQuery:
+    """Hand the changed groups of each micro-batch to `write`, which must read all of them.
+
+    Spark saves the state as the rows are read, also when a batch is replayed.
+    """
+    spark, setting = aggregate.sparkSession, "spark.sql.shuffle.partitions"
+    # A query copies the session's settings when it starts, and has no other way to get this one.
+    with _starting:
+        default = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
+        partitions = spark.conf.get(STATE_PARTITIONS_SETTING, str(default))
+        with temporary_settings(spark, {setting: partitions}):
+            return start_batches(aggregate, write, checkpoint, pace, output_mode="update")
+
+
+def earliest_so_far(
+    stream: DataFrame, key: Sequence[str | Column], order_by: Sequence[str]
+) -> DataFrame:
+    """For `start_updates`: each key of a batch, with its first row by `order_by` of all batches.
+
+    Adds when that row was `stored_at`, the key's `deliveries` so far, whether the row `is_new` in
+    this batch, and whether the key `was_known` before it. A batch looks up its own keys in the
+    state and reads nothing else, and copies are combined before they are shuffled.
+    """
+    # The time is fixed for a batch and its replays, and so tells the batches apart.
+    now = F.current_timestamp()
+    firsts = first_per_key(
+        stream.withColumn("stored_at", now),
+        key,
+        [*order_by, "stored_at"],
+        also=[F.count("*").alias("deliveries"), F.min("stored_at").alias("known_since")],
+    )
+    news = {"is_new": F.col("stored_at") == now, "was_known": F.col("known_since") != now}
+    return firsts.withColumns(news).drop("known_since")
+
+
 def append_rows(stream: DataFrame, workspace: Workspace, name: str, pace: Pace) -> DataFrame:
     """Append a stream to the table `name`, and return the table once the stream ends.
 
@@ -50,8 +96,9 @@ def append_rows(stream: DataFrame, workspace: Workspace, name: str, pace: Pace)
     """
     writer = stream.writeStream.format("parquet")
     writer = writer.option("checkpointLocation", workspace.checkpoint(name))
-    pace.trigger(writer).start(workspace.path(name)).awaitTermination()
-    return workspace.spark.read.schema(stream.schema).parquet(workspace.path(name))
+    folder = workspace.live_path(name)
+    pace.trigger(writer).start(folder).awaitTermination()
+    return workspace.spark.read.schema(stream.schema).parquet(folder)
 
 
 def upsert_aggregate(
@@ -66,18 +113,8 @@ def upsert_aggregate(
 
     Each change holds its group's full totals, so writing one twice does no harm.
     """
-    spark = workspace.spark
-    table = workspace.partitioned_table(name, aggregate.schema, partitioning)
-    # The state is one small row per group, and every state partition costs files in every batch.
-    setting = "spark.sql.shuffle.partitions"
-    partitions = min(int(spark.conf.get(setting)), spark.sparkContext.defaultParallelism)
-    with temporary_settings(spark, {setting: str(partitions)}):
-        query = start_batches(
-            aggregate,
-            lambda changes, _: table.upsert(changes, key),
-            workspace.checkpoint(name),
-            pace,
-            output_mode="update",
-        )
+    table = workspace.summary_table(name, aggregate.schema, partitioning)
+    checkpoint = workspace.checkpoint(name)
+    query = start_updates(aggregate, lambda rows, _: table.upsert(rows, key), checkpoint, pace)
     query.awaitTermination()
     return table.read()

@@ -13,14 +13,17 @@ from pyspark.sql.types import IntegerType
 from farelane.functions.weather import CLEAR, start_tag, weather_name, weather_severity
 from farelane.operators.dedupe import first_per_key
 from farelane.operators.enrich import at_listed_places
-from farelane.operators.reuse import cached
+from farelane.operators.joins import lookup_join
+from farelane.operators.reuse import cached, materialize
 from farelane.operators.timelines import with_least_after
-from farelane.schemas import TEXT, TIME, schema_of
+from farelane.schemas import TEXT, TIME, WHOLE, schema_of
 from farelane.streaming.runner import CATCH_UP, Pace, start_batches
 from farelane.workspace import Workspace
 
 READINGS = schema_of(source=TEXT, event_time=TIME, stored_at=TIME, severity=IntegerType())
 STARTS = schema_of(source=TEXT, event_time=TIME, stored_at=TIME, previous_weather=TEXT, tag=TEXT)
+# Up to which `stored_at` a place's starts are written, and in which batch it last began anew.
+PLACES = schema_of(source=TEXT, settled_until=TIME, restarted_in=WHOLE)
 
 # In epoch seconds: long before any time that a ride can have.
 DAWN_OF_TIME = -(10**12)
@@ -36,37 +39,62 @@ class WeatherWatch:
 
     The state holds each place's newest settled reading, and the readings with the latest
     `stored_at`. Those stay open, because the next batch may bring more of that instant.
+
+    Files may arrive out of order. A place that gets a reading from a time that it has settled is
+    worked out anew from `weather_readings`, and its earlier starts no longer count.
     """
 
     def __init__(self, workspace: Workspace):
         self._state = workspace.batch_table("weather_state", READINGS)
+        self._places = workspace.batch_table("weather_places", PLACES)
+        self._readings = workspace.batch_table("weather_readings", READINGS)
         self._starts = workspace.batch_table("weather_starts", STARTS)
 
     def process(self, arrivals: DataFrame, batch_id: int) -> None:
         """Take one micro-batch. The state is written last, and marks the batch as done."""
         if self._state.has(batch_id):
             return
-        carried = self._state.read([batch_id - 1] if batch_id else []).drop("batch_id")
-        with cached(_first_reports(arrivals.unionByName(carried))) as readings:
+        self._readings.append(arrivals, batch_id)
+        readings, places = self._unsettled(batch_id)
+        with cached(_first_reports(readings)) as readings:
             newest = readings.agg(F.unix_micros(F.max("stored_at"))).first()[0]
             is_open = F.col("stored_at") == F.timestamp_micros(F.lit(newest).cast("long"))
             self._starts.append(_announcements(readings).where(~is_open), batch_id)
-            settled = (
-                readings.where(~is_open)
-                .groupBy("source")
-                .agg(
-                    F.max("event_time").alias("event_time"),
-                    _long_ago().alias("stored_at"),
-                    F.max_by("severity", "event_time").alias("severity"),
-                )
+            closed = readings.where(~is_open)
+            marks = closed.select("source", F.col("stored_at").alias("settled_until"))
+            places = places.unionByName(marks, allowMissingColumns=True).groupBy("source")
+            latest = [F.max(name).alias(name) for name in ("settled_until", "restarted_in")]
+            self._places.append(places.agg(*latest), batch_id)
+            settled = closed.groupBy("source").agg(
+                F.max("event_time").alias("event_time"),
+                _long_ago().alias("stored_at"),
+                F.max_by("severity", "event_time").alias("severity"),
             )
             self._state.append(settled.unionByName(readings.where(is_open)), batch_id)
 
     def starts(self) -> DataFrame:
-        """The appended starts, and those that the open readings amount to so far."""
+        """The appended starts that still count, and those that the open readings amount to."""
         finished = self._state.batch_ids()
+        restarts = self._places.read(finished[-1:]).select("source", "restarted_in")
+        appended = lookup_join(self._starts.read(finished), restarts, "source", "left")
+        valid = appended.where(F.col("batch_id") >= F.coalesce("restarted_in", F.lit(0)))
         still_open = _announcements(self._state.read(finished[-1:]))
-        return self._starts.read(finished).drop("batch_id").unionByName(still_open)
+        return valid.select(*STARTS.names).unionByName(still_open)
+
+    def _unsettled(self, batch_id: int) -> tuple[DataFrame, DataFrame]:
+        """The readings that a batch has to go through, and the `PLACES` as it finds them."""
+        earlier, arrivals = range(batch_id), self._readings.batch(batch_id).read()
+        carried = self._state.read(earlier[-1:]).drop("batch_id")
+        places = self._places.read(earlier[-1:]).drop("batch_id")
+        overtaken = lookup_join(arrivals, places, "source").where("stored_at <= settled_until")
+        if earlier and not overtaken.isEmpty():
+            restarted = materialize(overtaken.select("source").distinct(), "restarted-places")
+            history = lookup_join(self._readings.read(earlier), restarted, "source", "left_semi")
+            carried = lookup_join(carried, restarted, "source", "left_anti")
+            carried = carried.unionByName(history.drop("batch_id"))
+            restarts = restarted.withColumn("restarted_in", F.lit(batch_id))
+            places = places.unionByName(restarts, allowMissingColumns=True)
+        return arrivals.unionByName(carried), places
 
 
 def _first_reports(readings: DataFrame) -> DataFrame:

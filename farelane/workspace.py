@@ -9,7 +9,8 @@ from pyspark.sql.types import StructType
 
 from farelane.models.registry import ModelRegistry
 from farelane.session import application_folder, prepare, scratch_folder
-from farelane.sources.inputs import CatalogInput, ParquetInput, locate_input
+from farelane.sources.generations import Generations
+from farelane.sources.inputs import Input, locate_input
 from farelane.sources.tables import BatchTable, DailyLog, PartitionedTable, Partitioning, Table
 
 MODEL_INPUTS = ("ride_history", "locations")
@@ -51,7 +52,7 @@ class Workspace:
         """The registry inside this run's warehouse, for models that learn from other data."""
         return ModelRegistry(self.spark, self.path("models"))
 
-    def input(self, name: str) -> ParquetInput | CatalogInput:
+    def input(self, name: str) -> Input:
         return locate_input(self.spark, self.data_dir, name)
 
     def read(self, name: str) -> DataFrame:
@@ -70,8 +71,12 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.warehouse_dir}/{name}"
 
+    def live_path(self, name: str) -> str:
+        """A place for what streams write, all of which is started over together."""
+        return f"{Generations(self.spark, self.warehouse_dir).current_folder()}/{name}"
+
     def checkpoint(self, stream_name: str) -> str:
-        return self.path(f"checkpoints/{stream_name}")
+        return self.live_path(f"checkpoints/{stream_name}")
 
     def table(self, name: str, schema: StructType | None = None) -> Table:
         return Table(self.spark, self.path(name), schema)
@@ -81,8 +86,14 @@ class Workspace:
     ) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), schema, partitioning)
 
+    def summary_table(
+        self, name: str, schema: StructType, partitioning: Partitioning
+    ) -> PartitionedTable:
+        """A partitioned table that a stream keeps current."""
+        return PartitionedTable(self.spark, self.live_path(name), schema, partitioning)
+
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
-        return BatchTable(self.spark, self.path(name), schema)
+        return BatchTable(self.spark, self.live_path(name), schema)
 
     def daily_log(self, name: str, schema: StructType, time: str) -> DailyLog:
-        return DailyLog(self.spark, self.path(name), schema, time)
+        return DailyLog(self.spark, self.live_path(name), schema, time)

@@ -4,6 +4,7 @@ import base64
 import json
 import math
 import os
+import time
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -84,6 +85,13 @@ def copy_tables(source, target, *names):
         write_table(target, name, read_table(source, name))
 
 
+def wait_until(condition, seconds=120):
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 def rows_of(frame):
     return frame.toArrow().to_pylist()
 

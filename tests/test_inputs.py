@@ -94,7 +94,8 @@ def test_streams_follow_the_gate_from_an_empty_table_on(
     assert monitored_rides(warehouse) == monitored_rides(str(tmp_path / "latecomer")) == [2]
 
     JOBS["warehouse_setup"](spark, data_dir, warehouse)
-    assert ingest(3) == 1
+    assert monitored_rides(warehouse) == [] and JOBS["latest_rides"](spark, data_dir).count() == 0
+    assert ingest(3) == 3 and monitored_rides(warehouse) == [3]
 
 
 def test_a_growing_folder_is_listed_anew_for_every_query(spark, tmp_path):

@@ -55,7 +55,7 @@ def test_live_rides_are_scanned_once_inside_the_jvm_without_all_pairs(
 
 
 def test_slicers_and_columns_reach_the_scan(spark, sample_dir):
-    (scan,) = scans_of(plan_of(spark, "sliced_dashboard", sample_dir), "live_rides")
+    (scan,) = scans_of(plan_of(spark, "terminal_week_cards", sample_dir), "live_rides")
     for pushed in ("GreaterThanOrEqual(event_time", "LessThan(event_time", "EqualTo(source"):
         assert pushed in scan
     read = re.findall(r"(\w+):", scan.rpartition("ReadSchema: ")[2])

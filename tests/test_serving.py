@@ -1,6 +1,7 @@
 """The serving view, the pages on top of it, and the live path that fills the dashboard table."""
 
-from datetime import date
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,15 @@ from farelane.models import fares
 from farelane.models.published import published, retrain_all
 from farelane.plans.dashboard import dashboard_view, sliced_dashboard
 from farelane.serving import Slicers
+from farelane.sources.inputs import INPUT_SETTING
 from farelane.streaming import live_path
 from farelane.streaming.live_path import LivePath
 from farelane.streaming.runner import Pace
+from farelane.views import ServingView
 from farelane.workspace import Workspace
 from tests.support import (
     assert_same_rows,
+    at,
     copy_tables,
     deliver,
     message,
@@ -23,10 +27,18 @@ from tests.support import (
     read_table,
     ride,
     rows_of,
+    wait_until,
 )
 
 JOBS = all_jobs()
 
+TRIP = {
+    "timestamp": "2019-02-04 10:00:00",
+    "source": "Orvane Terminal",
+    "name": "Zev Go",
+    "surge_multiplier": 2,
+}
+
 TIERED_VIEW = """(
     SELECT dashboard.*, coalesce(service_tier, 'Other') AS service_tier
     FROM dashboard LEFT JOIN car_classes USING (name)
@@ -177,6 +189,10 @@ def test_the_view_shows_rides_that_are_appended_later(spark, serving):
     [
         (Slicers(), "true"),
         (Slicers(last_date=date(2019, 2, 5)), "ride_date <= '2019-02-05'"),
+        (
+            Slicers(since=datetime(2019, 2, 4, 7), until=at(days=1, hours=9.5), source="Quay"),
+            "event_time >= '2019-02-04 07:00' AND event_time < '2019-02-05 09:30' AND source = 'Quay'",
+        ),
         (Slicers(service_tier="Other"), "service_tier = 'Other'"),
         (Slicers(date(2019, 2, 8), source="Quay"), "ride_date >= '2019-02-08' AND source = 'Quay'"),
     ],
@@ -186,7 +202,7 @@ def test_a_slicer_left_out_selects_everything(spark, odd_dir, slicers, condition
         SELECT ride_date, count(*) AS rides, sum(fare) AS revenue,
             avg(surge_multiplier) AS avg_surge
         FROM priced_rides WHERE {condition} GROUP BY ride_date"""
-    cards = sliced_dashboard(spark, odd_dir, slicers=slicers)
+    cards = sliced_dashboard(spark, odd_dir, **{"slicers": slicers} if slicers != Slicers() else {})
     assert_same_rows(cards, query_shared(odd_dir, statement))
 
 
@@ -208,6 +224,82 @@ def test_the_live_path_fills_the_dashboard_across_restarts(serving, sample_dir,
     assert_same_rows(result.dropna(subset="predicted_price").drop("predicted_price"), expected)
 
 
+def test_all_readers_agree_through_corrections_replays_compaction_and_a_reset(spark, serving):
+    def arrive(*messages):
+        deliver(serving.data_dir, "ride_messages", messages)
+        run(serving, "speed_layer_to_dashboard")
+
+    def trip(number, minute, ride_id, **extra):
+        return message(number, minute, ride_id=ride_id, distance=number, **TRIP, **extra)
+
+    def assert_all_show(*numbers):
+        path = LivePath(serving, serving.registry)
+        views = [ServingView(spark.newSession(), serving.warehouse_dir).read(), reports.table("live")]
+        for rides in (path.gate.rides(), path.gate.alerts(), path.dashboard(), *views):
+            assert sorted(row.distance for row in rides.collect()) == list(numbers)
+        cards = JOBS["ops_kpi_cards"](reports, serving.data_dir, serving.warehouse_dir).first()
+        revenue = sum(row.actual_price for row in path.dashboard().collect())
+        assert (cards.rides, cards.total_revenue or 0) == (len(numbers), pytest.approx(revenue))
+
+    reports = spark.newSession()
+    reports.conf.set(INPUT_SETTING.format("live_rides"), serving.path("stored_rides"))
+    run(serving, "warehouse_setup")
+    for name in ("ride_dashboard", "live"):
+        dashboard_view(reports, serving.data_dir, serving.warehouse_dir, name)
+
+    arrive(trip(2, 5, "a"), trip(3, 5, "b", tip=1), trip(4, 5, "c", tip=1))
+    assert_all_show(2)
+    assert sorted(row.message_id for row in run(serving, "dead_letter_replay").collect()) == [3, 4]
+    arrive(trip(1, 0, "a"))
+    assert_all_show(1, 3, 4)
+    compacted = {row.table_name: row for row in run(serving, "compact_gate_tables").collect()}
+    assert compacted["stored_rides"].files == compacted["dashboard"].files == 1
+    arrive(trip(5, 9, "b"), trip(6, 1, "c"))
+    assert_all_show(1, 5, 6)
+    assert run(serving, "dead_letter_replay").count() == 0
+
+    run(serving, "warehouse_setup")
+    assert_all_show()
+    arrive(trip(7, 9, "d"))
+    assert_all_show(1, 5, 6, 7)
+
+
+def test_a_published_view_follows_a_new_release(spark, serving, trained):
+    deliver(serving.data_dir, "live_rides", [ride()])
+    before = dashboard_view(spark, serving.data_dir, serving.warehouse_dir).first().base_fare
+    dearer = serving.table("dearer_rules")
+    dearer.replace(trained.price_rules().withColumn("base_fare", F.col("base_fare") + 1))
+    serving.registry.publish(price_rules=dearer.path)
+    reopened = ServingView(spark.newSession(), serving.warehouse_dir).read()
+    assert reopened.first().base_fare == spark.table("ride_dashboard").first().base_fare == before + 1
+    with pytest.raises(FileNotFoundError, match="unknown"):
+        ServingView(spark, serving.warehouse_dir, "unknown").read()
+
+
+def test_the_replacement_job_runs_on_and_scores_with_both_releases(spark, serving, monkeypatch):
+    def scored():
+        return LivePath(serving, serving.registry).dashboard().count()
+
+    def retrain_after_the_first_ride(*arguments):
+        wait_until(scored)
+        return retrain_all(*arguments)
+
+    monkeypatch.setitem(fares.TREE_SETTINGS, "maxIter", 3)
+    monkeypatch.setattr(live_path, "retrain_all", retrain_after_the_first_ride)
+    deliver(serving.data_dir, "ride_messages", [message(1, **TRIP)])
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(run, serving, "stream_model_replacement", pace=Pace("200 milliseconds"))
+        try:
+            wait_until(lambda: serving.registry.current().version == 2)
+            deliver(serving.data_dir, "ride_messages", [message(2, **TRIP)])
+            wait_until(lambda: scored() == 2)
+        finally:
+            for stream in spark.streams.active:
+                stream.stop()
+        versions = job.result().select("message_id", "model_version").collect()
+    assert sorted(versions) == [(1, 1), (2, 2)]
+
+
 def test_the_live_path_posts_its_alerts_to_a_configured_channel(serving, monkeypatch):
     monkeypatch.setattr(live_path, "configured_channel", lambda spark: lambda payload: None)
     deliver(serving.data_dir, "ride_messages", [message(1, surge_multiplier=2), message(2)])

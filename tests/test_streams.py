@@ -9,19 +9,22 @@ from collections import Counter, defaultdict
 from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from farelane.jobs import all_jobs
 from farelane.operators import joins
+from farelane.session import temporary_settings
 from farelane.sources.tables import BatchTable
 from farelane.sources.webhook import http_poster, post_all
 from farelane.sql_statements import all_statements
 from farelane.streaming import gate as gate_module
+from farelane.streaming import runner
 from farelane.streaming.alert_delivery import AlertDelivery, alert_webhook_delivery
 from farelane.streaming.dedupe import stream_ride_dedupe
-from farelane.streaming.gate import Gate, dead_letter_replay, ride_ingest_stream
+from farelane.streaming.gate import Gate, dead_letter_replay
 from farelane.streaming.runner import Pace
 from farelane.workspace import Workspace
 from tests.support import (
@@ -34,6 +37,7 @@ from tests.support import (
     read_table,
     ride,
     rows_of,
+    wait_until,
 )
 
 JOBS, STATEMENTS = all_jobs(), all_statements()
@@ -82,6 +86,8 @@ def run_with_restart(spark, job, feed, warehouse, table, pieces):
         ("stream_missing_data_rate", "live_rides"),
         ("stream_surge_by_source", "live_rides"),
         ("stream_malformed_rate", "ride_messages"),
+        ("stream_weather_starts", "live_rides"),
+        ("strict_ingest_stream", "ride_messages"),
     ],
 )
 def test_batches_in_any_order_and_a_restart_change_nothing(
@@ -98,7 +104,8 @@ def test_a_stream_joins_lookups_that_are_too_large_to_broadcast(spark, odd_dir,
     assert_same_rows(result, query(odd_dir, STATEMENTS["stream_live_kpis"]))
 
 
-def test_weather_starts_survive_cuts_between_rides_stored_at_one_instant(spark, feed, warehouse):
+@pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (3, 0, 4, 2, 1)])
+def test_weather_starts_survive_cuts_within_an_instant_and_late_files(spark, feed, warehouse, order):
     pick = random.Random(9)
     rides = [
         ride(
@@ -111,6 +118,7 @@ def test_weather_starts_survive_cuts_between_rides_stored_at_one_instant(spark,
         for number in range(300)
     ]
     pieces = [rides[:50], rides[50:60], [], rides[60:200], rides[200:]]
+    pieces = [pieces[position] for position in order]
     job = JOBS["stream_weather_starts"]
     result = run_with_restart(spark, job, feed, warehouse, "live_rides", pieces)
     expected = query(feed, STATEMENTS["stream_weather_starts"])
@@ -149,7 +157,7 @@ def assert_gate_tables_are_right(spark, feed, warehouse):
 def test_the_gate_stores_the_earliest_message_of_any_batch(spark, odd_dir, feed, warehouse):
     pieces = cut(read_table(odd_dir, "ride_messages"), 4)
     run_with_restart(spark, JOBS["ride_ingest_stream"], feed, warehouse, "ride_messages", pieces)
-    assert spark.read.parquet(f"{warehouse}/superseded").count() > 0
+    assert spark.read.parquet(f"{warehouse}/ride_corrections").count() > 0
     assert_gate_tables_are_right(spark, feed, warehouse)
 
     days = rows_of(JOBS["ingest_reconciliation"](spark, feed))
@@ -191,11 +199,57 @@ def test_failing_alerts_hold_up_no_ride_and_are_raised_later(spark, feed, wareho
     assert Gate(workspace).run().alerts().count() == 2
 
 
-def test_a_lookback_limits_how_far_back_ids_are_compared(spark, feed, warehouse):
-    for number, minute in enumerate([0, 60, 500]):
-        deliver(feed, "ride_messages", [message(number, minute, ride_id="a")])
-    rides = ride_ingest_stream(spark, feed, warehouse, ONE_FILE_AT_A_TIME, timedelta(hours=1))
-    assert sorted(row.message_id for row in rides.collect()) == [0, 2]
+@pytest.mark.parametrize("name", ["ride_ingest_stream", "stream_malformed_rate"])
+def test_a_batch_reads_no_more_as_the_stream_grows_older(spark, feed, warehouse, monkeypatch, name):
+    def bytes_read_so_far():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalInputBytes()
+
+    def start_measured(stream, write, *others, **options):
+        def measured(batch, batch_id):
+            before = bytes_read_so_far()
+            write(batch, batch_id)
+            read.append(bytes_read_so_far() - before)
+
+        return start_batches(stream, measured, *others, **options)
+
+    read, start_batches = [], runner.start_batches
+    monkeypatch.setattr(runner, "start_batches", start_measured)
+    for batch in range(20):
+        # The first ride is sent again in every batch, ever earlier, and the second ever later.
+        rides = [message(200 * batch + n, 30, ride_id=f"{batch}-{n}") for n in range(2, 200)]
+        rides += [message(200 * batch, 29 - batch, ride_id="a"), message(200 * batch + 1, 30, ride_id="b")]
+        deliver(feed, "ride_messages", rides)
+    with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        result = JOBS[name](spark, feed, warehouse, ONE_FILE_AT_A_TIME)
+    assert len(read) == 20 and 0 < max(read[-3:]) < 1.2 * min(read[1:4])
+    assert_same_rows(result, query(feed, STATEMENTS[name]))
+
+
+def test_a_strict_gate_stores_the_first_complete_copy(spark, feed, warehouse):
+    whole = {"ride_id": "a", "timestamp": "2019-02-04 10:00:00", "source": " ", "name": "Zev Go"}
+    deliver(feed, "ride_messages", [message(3, 3, **whole), message(4, 0, **whole, tip=1)])
+    deliver(feed, "ride_messages", [message(2, 2, **whole, surge_multiplier="2"), message(5)])
+    deliver(feed, "ride_messages", [message(1, 1, **whole | {"name": ""}, alert_trigger="DQ")] * 2)
+    outcomes = JOBS["strict_ingest_stream"](spark, feed, warehouse, ONE_FILE_AT_A_TIME)
+    assert sorted(outcomes.collect()) == [
+        (1, "a", "rejected", "missing_field", ["name"], False),
+        (2, "a", "stored", None, None, True),
+        (3, "a", "duplicate", None, None, False),
+        (4, None, "rejected", "unknown_field", None, False),
+        (5, None, "rejected", "missing_field", ["ride_id", "timestamp", "source", "name"], False),
+    ]
+    letters = Gate(Workspace(spark, feed, warehouse)).dead_letters().where("body IS NOT NULL")
+    assert sorted(letters.select("message_id", "deliveries").collect()) == [(1, 2), (4, 1), (5, 1)]
+
+
+def test_a_refresh_counts_later_files_whatever_their_stored_time(spark, feed, warehouse):
+    pieces = [[ride(stored_at=at(days=9, seconds=second))] for second in (5, 5, 4, -900_000)]
+    job = JOBS["daily_revenue_refresh"]
+    (day,) = run_with_restart(spark, job, feed, warehouse, "live_rides", pieces).collect()
+    (from_scratch,) = query(feed, STATEMENTS["revenue_after_first_week"])
+    assert (day.rides, day.revenue) == (4, pytest.approx(from_scratch["revenue"]))
 
 
 def test_a_replay_moves_letters_to_the_rides_once(spark, odd_dir, warehouse):
@@ -243,11 +297,34 @@ def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, wa
     assert Counter(card["color"] for card in cards) == {15105570: 1, 16776960: 1}
 
 
-def wait_until(condition, seconds=120):
-    deadline = time.monotonic() + seconds
-    while not condition():
-        assert time.monotonic() < deadline
-        time.sleep(0.2)
+def test_rejected_alerts_hold_up_no_other_and_are_not_posted_again(spark, feed, warehouse, tmp_path):
+    outbox = tmp_path / "outbox"
+
+    def post(payload):
+        with outbox.open("a") as file:
+            file.write(".")
+        if "STORM" in payload:
+            raise HTTPError("", 400, "Bad Request", {}, None)
+
+    triggers = ["STORM"] * 400 + ["DQ"] * 40
+    deliver(feed, "ride_messages", [message(n, alert_trigger=t) for n, t in enumerate(triggers)])
+    for _ in range(2):
+        outcomes = alert_webhook_delivery(spark, feed, warehouse, post).collect()
+        assert Counter(row.status for row in outcomes) == {"rejected": 400, "sent": 40}
+        assert len(outbox.read_text()) == 440
+
+
+def test_a_rate_limit_is_waited_out_and_posts_keep_their_order(spark):
+    tries = []
+
+    def post(payload):
+        tries.append(time.monotonic())
+        if tries[-1] < tries[0] + 1:
+            raise HTTPError("", 429, "Too Many Requests", {"Retry-After": "1"}, None)
+
+    posts = spark.createDataFrame([("b",), ("a",)], "payload string")
+    outcomes = post_all(posts, post, senders=1, backoff_seconds=0, order_by=["payload"])
+    assert outcomes.collect() == [("a", "sent", 2, None), ("b", "sent", 1, None)]
 
 
 def test_a_running_gate_stores_rides_while_a_post_hangs(spark, feed, warehouse, tmp_path):
@@ -316,11 +393,11 @@ def test_a_bad_webhook_address_is_refused_without_being_shown(address):
 
 def test_a_sender_records_errors_and_stops_trying_once_the_channel_is_down(spark):
     def refuse(payload):
-        raise ValueError("refused")
+        raise ConnectionError("refused")
 
     posts = spark.createDataFrame([("{}",)] * 6, "payload string")
     outcomes = post_all(posts, refuse, senders=1, backoff_seconds=0, max_failures_in_a_row=2)
     assert Counter(outcomes.drop("payload").collect()) == {
-        ("failed", 3, "ValueError: refused"): 2,
+        ("failed", 3, "ConnectionError: refused"): 2,
         ("skipped", 0, "The channel is down."): 4,
     }

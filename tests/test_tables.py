@@ -9,9 +9,12 @@ from farelane.models.registry import ModelRegistry, Release
 from farelane.parallel import map_concurrently
 from farelane.plans.live_table import empty_table, live_table_reset, warehouse_setup
 from farelane.plans.operations import ops_kpi_cards, revenue_by_zone
-from farelane.schemas import LIVE_RIDES, RIDE, TEXT, TIME, WHOLE, schema_of
+from farelane.schemas import LIVE_RIDES, TEXT, TIME, WHOLE, schema_of
 from farelane.session import scratch_folder
+from farelane.sources.files import Files
+from farelane.sources.stored_rides import StoredRides
 from farelane.sources.tables import BatchTable, DailyLog, PartitionedTable, Table, by_day
+from farelane.streaming.gate import ride_ingest_stream
 from farelane.workspace import Workspace
 from tests.support import assert_same_rows, at, copy_tables, read_table, ride, write_table
 
@@ -71,14 +74,54 @@ def test_a_finished_batch_is_written_once_and_an_unfinished_one_is_invisible(spa
 
 def test_old_batches_can_be_left_out_by_the_time_of_writing(spark, warehouse):
     table = BatchTable(spark, warehouse, COUNTS)
-    for batch_id, written in {0: 100, 1: 200, -1: 250, 2: 300, 3: 400}.items():
+    for batch_id, written in enumerate([100, 200, 300, 400]):
         table.append(counts(spark), batch_id)
         os.utime(Path(table.batch(batch_id).path, "_SUCCESS"), (written, written))
-    Path(table.batch(-2).path).mkdir()
-    assert table.batch_ids() == table.batch_ids(written_since=100) == [-1, 0, 1, 2, 3]
-    assert table.batch_ids(written_since=250) == [-1, 2, 3]
-    assert table.batch_ids(written_since=300) == [2, 3]
-    assert table.batch_ids(written_since=401) == []
+    Path(table.batch(4).path).mkdir()
+    assert list(table.batch_ids()) == list(table.batch_ids(written_since=100)) == [0, 1, 2, 3]
+    assert list(table.batch_ids(written_since=250)) == [2, 3]
+    assert list(table.batch_ids(written_since=300)) == [2, 3]
+    assert list(table.batch_ids(written_since=401)) == []
+
+
+def test_any_number_of_batches_is_found_without_a_listing(spark, warehouse, monkeypatch):
+    monkeypatch.delattr(Files, "glob")
+    table = BatchTable(spark, warehouse, COUNTS)
+    for batch_id in range(40):
+        assert table.next_batch_id() == batch_id
+        table.append(None, batch_id)
+
+
+def test_compaction_rewrites_only_days_with_new_rows_and_changes_no_row(spark, warehouse):
+    table = BatchTable(spark, warehouse, COUNTS)
+    rows = [("a", 0, 1), ("a", 0, 1), ("", 1, 2), (None, None, 3)]
+    for batch_id in range(4):
+        table.append(counts(spark, *rows), batch_id)
+    open_reader = table.read().drop("batch_id")
+    assert table.compact("time") == 3
+    compacted = set(table.read().inputFiles())
+    assert len(compacted) == 3
+    assert_same_rows(open_reader, counts(spark, *rows * 4))
+
+    table.append(counts(spark, ("late", 0, 4)), table.next_batch_id())
+    for days_written in (1, 0):
+        assert_same_rows(table.read().drop("batch_id"), counts(spark, *rows * 4, ("late", 0, 4)))
+        assert table.compact("time") == days_written
+    files = set(table.read().inputFiles())
+    assert (len(files), len(files & compacted)) == (3, 2)
+    assert (table.read(range(2)).count(), table.read(range(3, 5)).count()) == (8, 5)
+
+
+def test_a_stopped_compaction_changes_nothing_and_can_be_repeated(spark, warehouse, monkeypatch):
+    table, rows = BatchTable(spark, warehouse, COUNTS), counts(spark, ("a", 0, 1), ("b", 0, 2))
+    table.append_batches(rows.withColumn("batch_id", rows["count"]), 3)
+    with monkeypatch.context() as stopped:
+        stopped.setattr(Files, "write_json", lambda files, path, _: files.write_bytes(path, b'{"ba'))
+        table.compact("time")
+    for files in (2, 1):
+        assert_same_rows(table.read().drop("batch_id"), rows)
+        assert len(table.read().inputFiles()) == files
+        table.compact("time")
 
 
 def test_a_daily_log_opens_only_the_days_that_are_asked_for(spark, warehouse):
@@ -101,11 +144,10 @@ def test_a_daily_log_opens_only_the_days_that_are_asked_for(spark, warehouse):
 
 def test_setup_replaces_tables_that_have_been_appended_to(spark, odd_dir, warehouse):
     first = warehouse_setup(spark, odd_dir, warehouse).collect()
-    rides = BatchTable(spark, f"{warehouse}/stored_rides", RIDE)
-    rides.append(spark.createDataFrame([ride()], LIVE_RIDES), rides.next_batch_id())
-    assert rides.read().count() == 1
+    ride_ingest_stream(spark, odd_dir, warehouse)
+    assert StoredRides(spark, warehouse).read().count() > 0
     assert warehouse_setup(spark, odd_dir, warehouse).collect() == first
-    assert rides.read().count() == 0
+    assert StoredRides(spark, warehouse).read().count() == 0
 
 
 def test_an_emptied_table_keeps_its_schema_and_takes_appends(spark, odd_dir, warehouse):
