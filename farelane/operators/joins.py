@@ -27,19 +27,27 @@ def lookup_join(
     """An inner, left, semi or anti join of a table or stream of `facts` to a lookup table.
 
     A lookup within `BROADCAST_LIMIT_BYTES` is broadcast, and `facts` isn't shuffled at all. A
-    larger one is joined by a shuffle in which each key is salted over several tasks, which
-    adaptive execution splits further where needed.
+    larger one takes a `salted_join`.
 
     An aggregate counts as large as its input, so store it first; see `materialize`.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    lookup_bytes = source_bytes(lookup)
-    if lookup_bytes <= BROADCAST_LIMIT_BYTES:
+    if source_bytes(lookup) <= BROADCAST_LIMIT_BYTES:
         return facts.join(F.broadcast(lookup), keys, how)
+    return salted_join(facts, lookup, keys, how)
+
+
+def salted_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A `lookup_join` by a shuffle in which each key is salted over several tasks.
+
+    Adaptive execution splits those further where needed.
+    """
     salts = MAX_SALTS
     if not facts.isStreaming:
         # The copies of the lookup shouldn't outweigh the facts.
-        salts = max(2, min(salts, source_bytes(facts) // lookup_bytes))
+        salts = max(2, min(salts, source_bytes(facts) // max(source_bytes(lookup), 1)))
     # Salting by input partition also separates rows that are exact copies of each other.
     salted = facts.withColumn("_salt", F.spark_partition_id() % salts)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
