@@ -12,19 +12,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm.components import connected_components, with_component
 from farelane.llm.corpus import ids_and_texts, keep_documents, on_all_cores
-from farelane.llm.parity_sketch import Similarity, merge_similar, pigeonhole_keys
+from farelane.llm.parity_sketch import Comparison, Similarity, pigeonhole_keys
 from farelane.llm.ragged import Ragged, starts_run
 from farelane.llm.shared_keys import KEY_COLUMNS, key_columns, with_shared_key
 from farelane.llm.shingles import shingle_sets
@@ -50,14 +50,19 @@ def similarity_classes(
     shingle_words: int = SHINGLE_WORDS,
     threshold: float = THRESHOLD,
     tile_docs: int = TILE_DOCS,
+    count_links: bool = False,
 ) -> DataFrame:
     """Per row: doc_id, n_shingles, and component_id, the smallest id that it reaches by links.
 
     Two documents link if their `shingle_sets` have a Jaccard similarity of `threshold` or more.
     No link is missed; shingles are compared by 64-bit hashes. Texts of any length count whole.
 
+    `count_links` adds n_links, the number of other rows that a row links with. Copies are counted
+    in bulk, but all pairs within a group of differing near copies must then be compared.
+
     A text without words links with nothing. So does a row with a null id, whose component is null.
-    Rows that share an id are one document, which has the links of all their texts.
+    Rows that share an id are one document, which reaches what any of its texts does and has the
+    n_links of its best-linked text.
     """
     similarity = Similarity.at_least(threshold)
     spark = prepare_workers(docs.sparkSession)
@@ -76,12 +81,13 @@ def similarity_classes(
     members = lookup_join(shared, pivots, "key").select("pivot", "doc_id").distinct()
     members = materialize(members, "neighbourhoods")
 
-    sets, copies = _distinct_sets(lookup_join(texts, members, "doc_id", "left_semi"), shingle_words)
-    tiles = _Tiles(sets, members, similarity, tile_docs)
-    components = connected_components(tiles.inner_links().unionByName(copies))
+    sets = _sets_with_copies(lookup_join(texts, members, "doc_id", "left_semi"), shingle_words)
+    tiles = _Tiles(sets.where("row = first.row"), members, similarity, tile_docs)
+    components = connected_components(tiles.inner_links().union(sets["doc_id", "first.doc_id"]))
     if tiles.any_cut():
         components = connected_components(tiles.links_of_strays(components).unionByName(components))
-    return with_component(survey.select("doc_id", "n_shingles"), components)
+    classes = with_component(survey.select("doc_id", "n_shingles"), components)
+    return _with_link_counts(classes, sets, tiles.partners()) if count_links else classes
 
 
 def drop_near_copies(
@@ -141,18 +147,47 @@ class _Tiles:
         targets = place(members, each="groups", one="tiles", probe=False)
         return self._links(probes.unionByName(targets))
 
+    def partners(self) -> DataFrame:
+        """For the `row` of each distinct set, how many `partners` with other sets it has.
+
+        Every two tiles of a neighbourhood meet, and a pair counts under its smallest pivot.
+        """
+        members = lookup_join(self._members, self._cuts, "pivot")
+        earlier = Window.partitionBy("doc_id").orderBy("pivot")
+        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
+        placed = members.withColumn("met_in", F.collect_list("pivot").over(earlier))
+        own, other = _one_of("tiles"), F.col("other_tile")
+        placed = placed.withColumn("other_tile", F.explode(_all_of("tiles"))).withColumns(
+            {
+                "tile": F.least(own, other) * F.col("tiles") + F.greatest(own, other),
+                "probe": own <= other,
+                "target": own >= other,
+            }
+        )
+        counted = self._compare(placed, "met_in", _count_tile, "row long, partners long")
+        return counted.groupBy("row").agg(F.sum("partners").alias("partners"))
+
     def _count_tiles(self, members: DataFrame) -> DataFrame:
         load = F.greatest(F.count("*") / self._tile_docs, F.sum("size") / TILE_SHINGLES)
         tiles = F.least(F.ceil(load), F.count("*"))
         return members.groupBy("pivot").agg(F.count("*").alias("docs"), tiles.alias("tiles"))
 
     def _links(self, placed: DataFrame) -> DataFrame:
-        places = placed.select("doc_id", "pivot", "tile", "component_id", "probe", "target")
-        filled = lookup_join(self._sets, materialize(places, "places"), "doc_id")
+        return self._compare(placed, "component_id", _link_tile, "node long, other long")
+
+    def _compare(
+        self,
+        placed: DataFrame,
+        detail: str,
+        result: Callable[[pa.Table, Comparison], pa.Table],
+        schema: str,
+    ) -> DataFrame:
+        """Send each set to the tiles in which its document is placed, and work through those."""
+        places = placed.select("doc_id", "pivot", "tile", "probe", "target", detail)
+        sets = self._sets.select("doc_id", "row", "copies", "shingles")
+        tiles = lookup_join(sets, materialize(places, "places"), "doc_id").groupBy("pivot", "tile")
         similarity = self._similarity
-        return filled.groupBy("pivot", "tile").applyInArrow(
-            lambda tile: _link_tile(tile, similarity), "node long, other long"
-        )
+        return tiles.applyInArrow(lambda tile: result(tile, _comparison(tile, similarity)), schema)
 
 
 def _all_of(count: str) -> Column:
@@ -195,8 +230,8 @@ def _keys(
         yield pa.record_batch(key_columns(keys.values) | {"doc_id": batch["doc_id"].take(keys.rows)})
 
 
-def _distinct_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-    """Each distinct set under its smallest id, and the links to it from its other documents."""
+def _sets_with_copies(texts: DataFrame, width: int) -> DataFrame:
+    """Each text's set, with the `first` of the rows that have this set and their number."""
 
     @F.arrow_udf("binary")
     def set_of(batch: pa.Array) -> pa.Array:
@@ -211,17 +246,32 @@ def _distinct_sets(texts: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         }
     )
     sets = materialize(sets, "shingle-sets")
-    firsts = sets.groupBy("digest").agg(F.min(F.struct("doc_id", "row")).alias("first"))
-    paired = lookup_join(sets, materialize(firsts, "distinct-sets"), "digest")
-    return (
-        paired.where("row = first.row").select("doc_id", "size", "shingles"),
-        paired.select(F.col("doc_id").alias("node"), F.col("first.doc_id").alias("other")),
-    )
+    first = F.min(F.struct("doc_id", "row")).alias("first")
+    distinct = sets.groupBy("digest").agg(first, F.count("*").alias("copies"))
+    return lookup_join(sets, materialize(distinct, "distinct-sets"), "digest")
 
 
-def _link_tile(tile: pa.Table, similarity: Similarity) -> pa.Table:
+def _with_link_counts(classes: DataFrame, sets: DataFrame, partners: DataFrame) -> DataFrame:
+    of_set = sets.select("doc_id", "first.row", "copies")
+    counted = lookup_join(of_set, materialize(partners, "partners"), "row", "left")
+    links = F.col("copies") - 1 + F.coalesce("partners", F.lit(0))
+    by_id = materialize(counted.groupBy("doc_id").agg(F.max(links).alias("n_links")), "link-counts")
+    return lookup_join(classes, by_id, "doc_id", "left").fillna(0, "n_links")
+
+
+def _comparison(tile: pa.Table, similarity: Similarity) -> Comparison:
     packed = Ragged.of_bytes(tile["shingles"].combine_chunks())
     sets = Ragged(packed.values.view(np.uint64), packed.counts // 8)
-    before, probes, targets = (tile[name].to_numpy() for name in ("component_id", "probe", "target"))
-    after = merge_similar(sets, before, probes, targets, similarity)
+    return Comparison(sets, tile["probe"].to_numpy(), tile["target"].to_numpy(), similarity)
+
+
+def _link_tile(tile: pa.Table, comparison: Comparison) -> pa.Table:
+    before = tile["component_id"].to_numpy()
+    after = comparison.merged(before)
     return pa.table({"node": before[before != after], "other": after[before != after]})
+
+
+def _count_tile(tile: pa.Table, comparison: Comparison) -> pa.Table:
+    met_in = [set(pivots) for pivots in tile["met_in"].to_pylist()]
+    partners = comparison.partners(tile["copies"].to_numpy(), met_in)
+    return pa.table({"row": tile["row"], "partners": partners})

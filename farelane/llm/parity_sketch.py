@@ -7,6 +7,7 @@ sketches differ in at most as many places as the sets differ in tokens. Sets com
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -90,33 +91,53 @@ def bit_sketches(sets: Ragged) -> np.ndarray:
     return sketches.view(np.uint64).reshape(-1, words)
 
 
-def merge_similar(
-    sets: Ragged, labels: np.ndarray, probes: np.ndarray, targets: np.ndarray, similarity: Similarity
-) -> np.ndarray:
-    """`labels` after the classes of each probe and each similar target have become one.
-
-    `probes` and `targets` are masks. A pair is verified on the sets themselves only if it would
-    join two classes and its Hamming distance allows it. A class is labelled by its least label.
-    """
-    labels, targets = labels.copy(), targets.copy()
-    sketches, members = bit_sketches(sets), sets.split()
-    for probe in np.flatnonzero(probes):
-        targets[probe] = False
-        others = np.flatnonzero(targets & (labels != labels[probe]))
-        allowed = similarity.allowed_difference(sets.counts[probe] + sets.counts[others])
-        distance = np.bitwise_count(sketches[others] ^ sketches[probe]).sum(axis=1, dtype=np.int64)
-        possible = distance <= allowed
-        for other, limit in zip(others[possible].tolist(), allowed[possible].tolist()):
-            low, high = sorted((labels[probe], labels[other]))
-            if low != high and _difference(members[probe], members[other]) <= limit:
-                labels[labels == high] = low
-    return labels
-
-
-def _difference(one: np.ndarray, other: np.ndarray) -> int:
-    both = np.concatenate([one, other])
-    both.sort()
-    return len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
+class Comparison:
+    """Sets of which each of the `probes` is to be compared with each of the `targets`, both masks."""
+
+    def __init__(self, sets: Ragged, probes: np.ndarray, targets: np.ndarray, least: Similarity):
+        self._sizes, self._members, self._sketches = sets.counts, sets.split(), bit_sketches(sets)
+        self._probes, self._targets, self._least = probes, targets, least
+
+    def merged(self, labels: np.ndarray) -> np.ndarray:
+        """`labels` after the classes of all similar sets have become one, under the least label.
+
+        Only a pair that would join two classes is verified.
+        """
+        labels = labels.copy()
+        for probe, others in self._meetings():
+            for other in self._near(probe, others[labels[others] != labels[probe]]):
+                low, high = sorted((labels[probe], labels[other]))
+                if low != high and self._are_similar(probe, other):
+                    labels[labels == high] = low
+        return labels
+
+    def partners(self, weights: np.ndarray, met_in: Sequence[set[int]]) -> np.ndarray:
+        """Per set, the summed weights of its similar ones, unless the two have `met_in` one place."""
+        totals = np.zeros(len(weights), np.int64)
+        for probe, others in self._meetings():
+            for other in self._near(probe, others):
+                if met_in[probe].isdisjoint(met_in[other]) and self._are_similar(probe, other):
+                    totals[probe] += weights[other]
+                    totals[other] += weights[probe]
+        return totals
+
+    def _meetings(self) -> Iterator[tuple[int, np.ndarray]]:
+        unmet = self._targets.copy()
+        for probe in np.flatnonzero(self._probes):
+            unmet[probe] = False
+            yield probe, np.flatnonzero(unmet)
+
+    def _near(self, probe: int, others: np.ndarray) -> list[int]:
+        """The others that the Hamming distance doesn't rule out."""
+        differing = np.bitwise_count(self._sketches[others] ^ self._sketches[probe])
+        allowed = self._least.allowed_difference(self._sizes[probe] + self._sizes[others])
+        return others[differing.sum(axis=1, dtype=np.int64) <= allowed].tolist()
+
+    def _are_similar(self, one: int, other: int) -> bool:
+        both = np.concatenate([self._members[one], self._members[other]])
+        both.sort()
+        difference = len(both) - 2 * np.count_nonzero(both[1:] == both[:-1])
+        return difference <= self._least.allowed_difference(len(both))
 
 
 def _band(sizes: np.ndarray) -> np.ndarray:
