@@ -227,7 +227,8 @@ def _keys(
         sets = shingle_sets(batch["text"], width)
         is_rare = boilerplate.value.get_indexer(sets.values.view(np.int64)) < 0
         keys = pigeonhole_keys(sets, is_rare, similarity)
-        yield pa.record_batch(key_columns(keys.values) | {"doc_id": batch["doc_id"].take(keys.rows)})
+        owners = batch["doc_id"].take(keys.rows)
+        yield pa.record_batch(key_columns(keys.values) | {"doc_id": owners})
 
 
 def _sets_with_copies(texts: DataFrame, width: int) -> DataFrame:

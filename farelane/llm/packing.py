@@ -128,7 +128,7 @@ def pack_documents(
     Each task packs its own partition, in a fixed order, so nothing is shuffled and a repeated task
     gives the same sequences. Their ids are unique but not consecutive.
 
-    A null or empty text is just `end_id`. Null and repeated ids, and repeated rows, are packed each.
+    A null or empty text is just `end_id`. Every row is packed, whatever its id, repeats included.
     """
     if min(window, min_cut) < 1:
         raise ValueError("Windows and cuts need at least one token.")

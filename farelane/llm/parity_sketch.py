@@ -92,7 +92,7 @@ def bit_sketches(sets: Ragged) -> np.ndarray:
 
 
 class Comparison:
-    """Sets of which each of the `probes` is to be compared with each of the `targets`, both masks."""
+    """Sets, of which each of the `probes` meets each of the `targets`; both are masks."""
 
     def __init__(self, sets: Ragged, probes: np.ndarray, targets: np.ndarray, least: Similarity):
         self._sizes, self._members, self._sketches = sets.counts, sets.split(), bit_sketches(sets)
@@ -112,7 +112,7 @@ class Comparison:
         return labels
 
     def partners(self, weights: np.ndarray, met_in: Sequence[set[int]]) -> np.ndarray:
-        """Per set, the summed weights of its similar ones, unless the two have `met_in` one place."""
+        """Per set, the weights of its similar ones, but for those that it has `met_in` a place."""
         totals = np.zeros(len(weights), np.int64)
         for probe, others in self._meetings():
             for other in self._near(probe, others):

@@ -85,8 +85,8 @@ class PieceModel:
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ids of texts without nulls."""
-        spaced = pc.replace_substring(texts, SPACE_SIGN, " ")
-        prefixed = pc.if_else(pc.equal(texts, ""), texts, pc.binary_replace_slice(spaced, 0, 0, " "))
+        spaced = pc.binary_replace_slice(pc.replace_substring(texts, SPACE_SIGN, " "), 0, 0, " ")
+        prefixed = pc.if_else(pc.equal(texts, ""), texts, spaced)
         return convert_in_lots(prefixed, self._encode_lot, LOT_BYTES)
 
     def decode(self, ids: Ragged) -> pa.Array:
@@ -204,11 +204,11 @@ class PieceModel:
     def _with_byte_fallback(self, symbols: np.ndarray, characters: np.ndarray) -> Ragged:
         """Per symbol its id, or the ids of its bytes where the model lacks the character."""
         unknown = symbols < 0
-        spelled = np.frombuffer(characters[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)
+        spelled = characters[unknown].tobytes().decode("utf-32-le").encode()
         counts = np.ones(len(symbols), np.int64)
         counts[unknown] = np.searchsorted([0, 0x80, 0x800, 0x10000], characters[unknown], "right")
         ids = np.repeat(symbols, counts).astype(np.int32)
-        ids[ids < 0] = self._byte_ids[spelled]
+        ids[ids < 0] = self._byte_ids[np.frombuffer(spelled, np.uint8)]
         return Ragged(ids, counts)
 
 

@@ -31,6 +31,9 @@ LABELERS = (
 # What the classifier sees of a value besides its kind and its votes.
 SHAPES = {"digits": "[0-9]", "capitals": r"\p{Lu}", "parts": "[ ./-]", "long": "^.{16}"}
 
+# Up to two short words may stand between a cue and its value, as in "card number is".
+_SHORTLY_BEFORE = r"""(?:[ :="'.#]++\p{L}{1,7}+){0,2}[ :="'.#]*+$"""
+
 
 @dataclass(frozen=True)
 class SpanClassifier:
@@ -182,7 +185,12 @@ def _located(found: Column) -> Column:
     )
 
 
+def _vote(opinion: Column) -> Column:
+    return F.coalesce(2 * opinion.cast("int") - 1, F.lit(0))
+
+
 def _judged(match: Column) -> Column:
+    """A match with the votes of all `LABELERS`, and its `SHAPES`."""
     value = match["value"]
 
     def by_kind(result: Callable[[Kind], Column | None]) -> Column:
@@ -195,8 +203,7 @@ def _judged(match: Column) -> Column:
         return found if kind.expects == name else F.when(found, True)
 
     def announced_by(words: str) -> Column:
-        cue = rf"(?iu)(?<!\p{{L}}){any_of(words)}(?:[ :=\"'.#]++\p{{L}}{{1,7}}+){{0,2}}[ :=\"'.#]*+$"
-        return match["before"].rlike(cue)
+        return match["before"].rlike(rf"(?iu)(?<!\p{{L}}){any_of(words)}{_SHORTLY_BEFORE}")
 
     is_filler = value.rlike(r"(\w)\1{5}|1234567|(?i:xxxx)|^(\p{L}+) \2\b")
     is_glued = match["before"].rlike(r"[\p{L}\p{N}]\z") | match["after"].rlike(r"^(?:\w|[.-]\d)")
@@ -219,6 +226,6 @@ def _judged(match: Column) -> Column:
         match["kind"].alias("kind"),
         match["end"].alias("end"),
         (is_base_kind & F.coalesce(opinions["check"], F.lit(True))).alias("base"),
-        *[F.coalesce(2 * opinions[name].cast("int") - 1, F.lit(0)).alias(name) for name in LABELERS],
+        *[_vote(opinions[name]).alias(name) for name in LABELERS],
         *[value.rlike(pattern).cast("int").alias(name) for name, pattern in SHAPES.items()],
     )

@@ -125,7 +125,9 @@ def _with_bytes(runs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
         start = run["start"] - F.col("piece") + 1
         return run.withField("data", F.substring(data, start, run["windows"] + (length - 1)))
 
-    answers = let(F.col("data"), lambda data: F.transform("requests", lambda run: answer(data, run)))
+    answers = let(
+        F.col("data"), lambda data: F.transform("requests", lambda run: answer(data, run))
+    )
     return materialize(asked.select(*_DOC, F.inline(answers)), "run-bytes")
 
 
@@ -139,7 +141,8 @@ def _cut(length: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterat
         begins, found = pieces.offsets[piece] + skipped, []
         for lot in lots(sizes, LOT_BYTES):
             data = [pieces.values[at : at + size] for at, size in zip(begins[lot], sizes[lot])]
-            keys, part, *place = minimizer_runs(Ragged(np.hstack(data), sizes[lot]), length, choices)
+            texts = Ragged(np.concatenate(data), sizes[lot])
+            keys, part, *place = minimizer_runs(texts, length, choices)
             found.append((keys, part + lot.start, *place))
         if not found:
             continue
@@ -210,7 +213,8 @@ def _merged(spans: Column) -> Column:
 
     def join(starts: Column, reach: Column) -> Column:
         opening = F.filter(starts, lambda start, at: (at == 0) | (start > F.get(reach, at - 1)))
-        closing = F.filter(reach, lambda end, at: F.coalesce(F.get(starts, at + 1) > end, F.lit(True)))
+        last = F.size(starts) - 1
+        closing = F.filter(reach, lambda end, at: (at == last) | (F.get(starts, at + 1) > end))
         return F.zip_with(opening, closing, span)
 
     def join_sorted(ordered: Column) -> Column:
@@ -226,7 +230,7 @@ def _without(data: Column, removed: Column) -> Column:
     ends = F.array_append(removed["start"], F.octet_length(data))
 
     def gaps(whole: Column) -> Column:
-        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a).cast("string"))
+        return F.zip_with(starts, ends, lambda a, b: F.substring(whole, a + 1, b - a))
 
     # These casts only relabel the bytes, so characters that a span has cut in two survive them.
-    return F.array_join(let(data, gaps), "").cast("binary")
+    return F.array_join(let(data, gaps).cast("array<string>"), "").cast("binary")

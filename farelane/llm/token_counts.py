@@ -100,8 +100,8 @@ def _encode_chunks(
     for batch in batches:
         chunks = batch.to_pylist()
         for chunk in chunks:
-            chunk["tokens"], at, before = _stable_boundaries(model.value, piece_lengths, chunk["data"])
-            at += chunk["start"]
+            tokens, at, before = _stable_boundaries(model.value, piece_lengths, chunk["data"])
+            chunk["tokens"], at = tokens, at + chunk["start"]
             for side, seam in (("head", chunk["chunk"]), ("tail", chunk["chunk"] + 1)):
                 near = abs(at - seam * size) < overlap
                 chunk[side] = list(zip(at[near].tolist(), before[near].tolist()))

@@ -65,8 +65,8 @@ class ToxicityModel:
         is toxic. Without toxic examples, every score is 0.
         """
         characters = CharacterModel.fit(docs)
-        labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic")).dropna()
-        by_id = labelled.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+        labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).alias("toxic"))
+        by_id = labelled.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
         sample = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
         examples = on_all_cores(ids_and_texts(docs)).join(F.broadcast(sample), "doc_id")
         restored = restored_text(docs.sparkSession, characters).alias("text")
@@ -183,12 +183,13 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             first = starts_run(example) | starts_run(cue)
             toxic = batch["toxic"][rows].to_numpy(zero_copy_only=False)[example]
             counted = {"toxic": first & toxic, "clean": first & ~toxic, "clean_uses": ~toxic}
-            counts = {name: np.bincount(cue[of], minlength=len(cues)) for name, of in counted.items()}
+            tally = partial(np.bincount, minlength=len(cues))
+            counts = {name: tally(cue[wanted]) for name, wanted in counted.items()}
             yield pa.record_batch({"cue": cues, **counts})
 
 
 def _candidate_cues(examples: DataFrame) -> pa.Table:
-    """The `MAX_CUES` most telling cues, with their `toxic` and `clean` examples and `clean_uses`."""
+    """The `MAX_CUES` most telling, with their `toxic` and `clean` examples and `clean_uses`."""
     counts = examples.mapInArrow(_count_cues, "cue string, toxic long, clean long, clean_uses long")
     totals = counts.groupBy("cue").sum().toDF(*counts.columns)
     telling = totals.where(f"toxic >= {MIN_SUPPORT} AND toxic > clean AND cue != ' '")
@@ -219,7 +220,8 @@ def _fit_noisy_or(candidates: pa.Table, in_toxic: Ragged, clean_examples: int) -
     toxic_share = (len(in_toxic.counts) + 1) / (len(in_toxic.counts) + clean_examples + 2)
     real = _chance_of_being_real(candidates, toxic_share)
     seen_alone = np.append(PRIOR_EXAMPLES * real, 0)
-    cost = np.append(candidates["clean_uses"].to_numpy() + PRIOR_EXAMPLES / real, clean_examples + 1)
+    clean_uses = candidates["clean_uses"].to_numpy()
+    cost = np.append(clean_uses + PRIOR_EXAMPLES / real, clean_examples + 1)
 
     def unexplained(evidence: np.ndarray) -> np.ndarray:
         return 1 / np.expm1(np.clip(evidence, 1e-9, 30))

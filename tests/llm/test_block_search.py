@@ -30,10 +30,12 @@ def brute_force(vectors, query_ids, k):
 @pytest.mark.parametrize("tile_rows", [25, 8192])
 def test_ties_signs_and_odd_rows_agree_with_brute_force(spark, tile_rows):
     vectors = dict(enumerate(np.random.default_rng(0).integers(-2, 3, (300, 4)).tolist(), -100))
-    vectors |= {500: [], 505: [9], 510: [0, 0, 0, 0, 7, 7], **dict.fromkeys(range(600, 750), [2] * 4)}
+    vectors |= {500: [], 505: [9], 510: [0, 0, 0, 0, 7, 7]}
+    vectors |= dict.fromkeys(range(600, 750), [2] * 4)
     ignored = [(None, [9] * 4), (900, None), (905, [9, None]), (505, [9]), (505, [9, 9])]
     rows = vectors_of(spark, [*vectors.items(), *ignored])
-    found = top_inner_products(rows.where("vec_id % 5 = 0"), rows, 5, block_rows=4, tile_rows=tile_rows)
+    queries = rows.where("vec_id % 5 = 0")
+    found = top_inner_products(queries, rows, 5, block_rows=4, tile_rows=tile_rows)
     assert tally(found) == Counter(brute_force(vectors, [i for i in vectors if i % 5 == 0], 5))
 
 
@@ -59,9 +61,8 @@ def test_fewer_candidates_than_asked_for(spark, rows, expected):
 
 def test_quantizing_rounds_down_and_refuses_what_cannot_be_scored(spark):
     refused = [None, [None], [math.nan], [1.0, math.inf], [-math.inf], [3e38]]
-    rows = table(
-        spark, enumerate([[0.5, -0.001], [], *refused]), id=pa.int64(), vector=pa.list_(pa.float32())
-    )
+    vectors = [[0.5, -0.001], [], *refused]
+    rows = table(spark, enumerate(vectors), id=pa.int64(), vector=pa.list_(pa.float32()))
     found = rows.orderBy("id").select(quantized(F.col("vector"), 256)).collect()
     assert [vector for (vector,) in found] == [[128, -1], [], *[None] * len(refused)]
 

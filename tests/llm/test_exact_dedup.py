@@ -26,7 +26,8 @@ def brute_force(rows):
 
 def test_odd_rows_agree_with_brute_force(spark):
     long = prose(100_000)
-    rows = [*odd_rows(), (50, long), (51, long.replace(" ", "\n ")), (52, long + "!"), (None, "one")]
+    rows = [*odd_rows(), (50, long), (51, long.replace(" ", "\n ")), (52, long + "!")]
+    rows.append((None, "one"))
     rows += [(-3, "Two words\t"), (60, "Two words"), (61, "two words "), (62, "Two\xa0words ")]
     assert tally(exact_copies(corpus(spark, rows))) == brute_force(rows)
 

@@ -16,7 +16,8 @@ from tests.support import read_table
 
 
 def ids_of(path, texts):
-    encoded = Tokenizer.from_file(path).encode_batch([t or "" for t in texts], add_special_tokens=False)
+    texts = [text or "" for text in texts]
+    encoded = Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)
     return [encoding.ids for encoding in encoded]
 
 
@@ -71,14 +72,16 @@ def test_windows_that_can_never_fill_are_closed_as_room_runs_out(monkeypatch):
 def test_remembered_words_give_the_ids_of_the_library(monkeypatch, name, memory):
     monkeypatch.setattr(word_tokenizer, "LOT_BYTES", 500)
     monkeypatch.setattr(word_tokenizer, "REMEMBERED_BYTES", memory)
-    texts = [*ODD_TEXTS[1:], prose(3000), "it 's\x1cA\x85b \N{COMBINING ACUTE ACCENT}x", "z" * 40_000]
+    texts = [*ODD_TEXTS[1:], prose(3000), "it 's\x1cA\x85b \N{COMBINING ACUTE ACCENT}x"]
+    texts += ["a `quoted` word, ` and ``", "z" * 40_000]
     encoded = WordTokenizer(tokenizer_file(name)).encode(pa.array(texts))
     assert encoded.to_lists().to_pylist() == ids_of(tokenizer_file(name), texts)
 
 
 def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, word_tokenizer_path):
     rows = odd_rows()
-    packed = pack_documents(corpus(spark, rows), word_tokenizer_path, end_id=1, window=256, min_cut=1)
+    docs = corpus(spark, rows)
+    packed = pack_documents(docs, word_tokenizer_path, end_id=1, window=256, min_cut=1)
     pieces, found, expected = packed.collect(), Counter(), Counter()
     for piece in pieces:
         placed = enumerate(np.frombuffer(piece.ids, "<u4").tolist(), piece.start)
@@ -88,7 +91,8 @@ def test_every_id_of_odd_rows_lies_in_exactly_one_piece(spark, word_tokenizer_pa
     assert found == expected
     assert max(sequence_lengths(pieces)) == 256
     assert "Exchange" not in plan_of(packed)
-    assert tally(packed, "doc_id", "sequence_id") == Counter((p.doc_id, p.sequence_id) for p in pieces)
+    again = tally(packed, "doc_id", "sequence_id")
+    assert again == Counter((piece.doc_id, piece.sequence_id) for piece in pieces)
 
 
 @pytest.mark.parametrize(("text", "length"), [("a b c", 4), ("a b c d", 16)])

@@ -34,8 +34,10 @@ def brute_force(rows, length, keep_first):
 
 
 def found(frame):
-    rows = frame.collect()
-    return Counter((i, size, tuple(map(tuple, spans)), bytes(kept)) for i, size, spans, kept in rows)
+    return Counter(
+        (doc_id, size, tuple(map(tuple, spans)), bytes(kept))
+        for doc_id, size, spans, kept in frame.collect()
+    )
 
 
 def test_previous_factors_point_to_equal_earlier_windows():
@@ -53,9 +55,10 @@ def test_previous_factors_point_to_equal_earlier_windows():
 def test_removals_agree_with_brute_force(spark, length, keep_first, max_bucket_runs):
     passage, chance = prose(300, seed=1), random.Random(0)
     exact, short = prose(200, seed=2)[:length], prose(200, seed=3)[: length - 1]
-    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", exact, "é" + exact + "é", "a" * 900]
+    texts = [f"<{exact}>", f"[{exact}]", f"<{short}>", f"[{short}]", exact]
+    texts += ["é" + exact + "é", "a" * 900, prose(120_000, seed=99)[131_000:131_600]]
     texts += ["ũ" + exact + "è", "abc" * 150, "xy" * (length // 2), passage[:-9] + passage[9:]]
-    texts += [prose(120_000, seed=99)[131_000:131_600], passage[: length // 2], passage[length // 2 :]]
+    texts += [passage[: length // 2], passage[length // 2 :]]
     for seed in range(10, 50):
         start = chance.randrange(600)
         texts.append(prose(20, seed) + passage[start : start + 900] + prose(90, seed + 100))

@@ -74,8 +74,11 @@ def test_null_ids_decode_to_the_empty_text(spark, piece_model_path):
 
 
 @pytest.mark.parametrize(("chunk_bytes", "overlap_bytes"), [(2**15, 64), (101, 7), (9, 1)])
-def test_counts_never_depend_on_the_chunks(spark, model, piece_model_path, chunk_bytes, overlap_bytes):
-    rows = [*odd_rows(), *enumerate([*WITHOUT_BOUNDARIES, "é🙂" * 400, "ab " * 101, "a" * 70_000], 50)]
+def test_counts_never_depend_on_the_chunks(
+    spark, model, piece_model_path, chunk_bytes, overlap_bytes
+):
+    texts = [*WITHOUT_BOUNDARIES, "é🙂" * 400, "ab " * 101, "a" * 70_000]
+    rows = [*odd_rows(), *enumerate(texts, 50)]
     rows = [row for row in rows if len(row[1] or "") < 1000 * chunk_bytes]
     counts = count_tokens(corpus(spark, rows), piece_model_path, chunk_bytes, overlap_bytes)
     assert tally(counts) == Counter(

@@ -41,8 +41,8 @@ def labels_of(spark, rows):
 @pytest.fixture(scope="module")
 def model(spark):
     chance = random.Random(0)
-    insults = [chance.choice(INSULTS) + chance.choice(" !") if i % 4 == 0 else "" for i in range(400)]
-    rows = [(i, f"{prose(20, i)} {insult} {prose(20, -i - 500)}.") for i, insult in enumerate(insults)]
+    insults = ["" if i % 4 else chance.choice(INSULTS) + chance.choice(" !") for i in range(400)]
+    rows = [(i, f"{prose(20, i)} {word} {prose(20, -i - 500)}.") for i, word in enumerate(insults)]
     labels = [(i, int(bool(insult))) for i, insult in enumerate(insults)]
     labels += [(None, 1), (1, None), (0, 0), (9999, 1)]
     return ToxicityModel.fit(corpus(spark, rows + odd_rows(1000)), labels_of(spark, labels))
