@@ -151,7 +151,7 @@ def daily_revenue_refresh(
     def merge(changes: DataFrame, _: int) -> None:
         with cached(changes):
             if first_load_until and not table.exists():
-                loaded = {"rides": F.col("first_load_rides"), "revenue": F.col("first_load_revenue")}
+                loaded = {name: F.col(f"first_load_{name}") for name in ("rides", "revenue")}
                 table.replace(changes.withColumns(loaded).where("rides > 0"))
             table.upsert(changes.select(*DAILY_REVENUE.names), key)
 

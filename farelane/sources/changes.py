@@ -11,7 +11,7 @@ _readers: dict[Hashable, tuple[Collection[str], Callable[[], object]]] = {}
 
 
 def follow_changes(reader: Hashable, places: Collection[str], update: Callable[[], object]) -> None:
-    """Call `update` after each change of one of the `places`, instead of what `reader` did before."""
+    """Call `update` after each change of one of the `places`. A reader has one such entry."""
     _readers[reader] = (places, update)
 
 

@@ -247,7 +247,8 @@ class BatchTable:
         earlier = self._scan(previous["days"][name] for name in touched & previous["days"].keys())
         folder = f"_compacted/{uuid.uuid4().hex[:12]}"
         rows = earlier.unionByName(arrivals).select("*", day).hint("rebalance", "day")
-        rows.sortWithinPartitions("day", time).write.parquet(f"{self.path}/{folder}", partitionBy="day")
+        writer = rows.sortWithinPartitions("day", time).write
+        writer.parquet(f"{self.path}/{folder}", partitionBy="day")
         days = previous["days"] | {name: f"{folder}/day={name}" for name in touched}
         note = f"{self.path}/_compactions/{new_batches.stop:012d}.json"
         self._files.write_json(note, {"batches": new_batches.stop, "days": days})

@@ -66,9 +66,10 @@ def post_all(
     def requested_wait(answer: HTTPError) -> float:
         """Retry-After holds seconds or a date."""
         text = (answer.headers or {}).get("Retry-After", "")
-        for seconds_in in (float, lambda date: parsedate_to_datetime(date).timestamp() - time.time()):
-            with suppress(ValueError):
-                return min(seconds_in(text), MAX_WAIT_SECONDS)
+        with suppress(ValueError):
+            return float(text)
+        with suppress(ValueError):
+            return parsedate_to_datetime(text).timestamp() - time.time()
         return 0.0
 
     def deliver(payload: str) -> tuple[str, int, str | None, bool]:
@@ -82,7 +83,7 @@ def post_all(
                 error, is_outage = f"HTTPError: {answer}", answer.code >= 500
                 if 400 <= answer.code < 500 and answer.code != HTTPStatus.TOO_MANY_REQUESTS:
                     return REJECTED, attempt, error, False
-                wait = max(wait, requested_wait(answer))
+                wait = max(wait, min(requested_wait(answer), MAX_WAIT_SECONDS))
             except Exception as failure:
                 error = f"{type(failure).__name__}: {failure}"
                 is_outage = isinstance(failure, OSError)

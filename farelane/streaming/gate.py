@@ -84,9 +84,9 @@ class Gate:
         """Start on any stream of (message_id, publish_time, body), resuming an earlier run."""
         spark = self.workspace.spark
         Files(spark).make_folder(self._replays.path)
-        replays = ParquetInput(spark, self._replays.path, RIDE_MESSAGES).read_stream(spark.readStream)
+        replays = ParquetInput(spark, self._replays.path, RIDE_MESSAGES)
         offered = messages.select(*RIDE_MESSAGES.names, F.lit(False).alias("recovered")).union(
-            replays.withColumn("recovered", F.lit(True))
+            replays.read_stream(spark.readStream).withColumn("recovered", F.lit(True))
         )
         # A ride is known by its id. One without, and a message as such, by the message's id.
         has_id = F.col("is_ride") & F.col("ride_id").isNotNull()

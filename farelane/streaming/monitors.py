@@ -181,7 +181,8 @@ def stream_malformed_rate(
 
     judged = validate(workspace.read_stream("ride_messages", pace.files_per_batch))
     messages = earliest_so_far(judged["message_id", "publish_time", "reason"], ["message_id"], [])
-    start_updates(messages, add_new, workspace.checkpoint("malformed_rate"), pace).awaitTermination()
+    checkpoint = workspace.checkpoint("malformed_rate")
+    start_updates(messages, add_new, checkpoint, pace).awaitTermination()
     return table.read().drop("last_batch")
 
 

@@ -183,8 +183,8 @@ def test_each_of_hundreds_of_classes_is_priced_as_its_own(spark, odd_dir, tmp_pa
 
 def test_the_smallest_differences_in_a_feature_can_be_learned(spark, odd_dir, tmp_path, few_trees):
     history = [
-        {"event_time": CUT.replace(day=day), "source": "Quay", "temperature": degrees, "price": price}
-        for degrees, price in ((33.01, 10.0), (33.02, 20.0))
+        {"event_time": CUT.replace(day=day), "source": "Quay", "temperature": warm, "price": price}
+        for warm, price in ((33.01, 10.0), (33.02, 20.0))
         for day in [1] * 20 + [22]
     ]
     write_table(tmp_path, "ride_history", history)

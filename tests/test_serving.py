@@ -191,7 +191,8 @@ def test_the_view_shows_rides_that_are_appended_later(spark, serving):
         (Slicers(last_date=date(2019, 2, 5)), "ride_date <= '2019-02-05'"),
         (
             Slicers(since=datetime(2019, 2, 4, 7), until=at(days=1, hours=9.5), source="Quay"),
-            "event_time >= '2019-02-04 07:00' AND event_time < '2019-02-05 09:30' AND source = 'Quay'",
+            "event_time >= '2019-02-04 07:00' AND event_time < '2019-02-05 09:30'"
+            " AND source = 'Quay'",
         ),
         (Slicers(service_tier="Other"), "service_tier = 'Other'"),
         (Slicers(date(2019, 2, 8), source="Quay"), "ride_date >= '2019-02-08' AND source = 'Quay'"),
@@ -234,7 +235,8 @@ def test_all_readers_agree_through_corrections_replays_compaction_and_a_reset(sp
 
     def assert_all_show(*numbers):
         path = LivePath(serving, serving.registry)
-        views = [ServingView(spark.newSession(), serving.warehouse_dir).read(), reports.table("live")]
+        reopened = ServingView(spark.newSession(), serving.warehouse_dir)
+        views = [reopened.read(), reports.table("live")]
         for rides in (path.gate.rides(), path.gate.alerts(), path.dashboard(), *views):
             assert sorted(row.distance for row in rides.collect()) == list(numbers)
         cards = JOBS["ops_kpi_cards"](reports, serving.data_dir, serving.warehouse_dir).first()
@@ -271,7 +273,8 @@ def test_a_published_view_follows_a_new_release(spark, serving, trained):
     dearer.replace(trained.price_rules().withColumn("base_fare", F.col("base_fare") + 1))
     serving.registry.publish(price_rules=dearer.path)
     reopened = ServingView(spark.newSession(), serving.warehouse_dir).read()
-    assert reopened.first().base_fare == spark.table("ride_dashboard").first().base_fare == before + 1
+    for view in (reopened, spark.table("ride_dashboard")):
+        assert view.first().base_fare == before + 1
     with pytest.raises(FileNotFoundError, match="unknown"):
         ServingView(spark, serving.warehouse_dir, "unknown").read()
 

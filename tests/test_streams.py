@@ -105,7 +105,7 @@ def test_a_stream_joins_lookups_that_are_too_large_to_broadcast(spark, odd_dir,
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 3, 4), (3, 0, 4, 2, 1)])
-def test_weather_starts_survive_cuts_within_an_instant_and_late_files(spark, feed, warehouse, order):
+def test_weather_starts_survive_cuts_in_an_instant_and_late_files(spark, feed, warehouse, order):
     pick = random.Random(9)
     rides = [
         ride(
@@ -219,7 +219,8 @@ def test_a_batch_reads_no_more_as_the_stream_grows_older(spark, feed, warehouse,
     for batch in range(20):
         # The first ride is sent again in every batch, ever earlier, and the second ever later.
         rides = [message(200 * batch + n, 30, ride_id=f"{batch}-{n}") for n in range(2, 200)]
-        rides += [message(200 * batch, 29 - batch, ride_id="a"), message(200 * batch + 1, 30, ride_id="b")]
+        rides += [message(200 * batch, 29 - batch, ride_id="a")]
+        rides += [message(200 * batch + 1, 30, ride_id="b")]
         deliver(feed, "ride_messages", rides)
     with temporary_settings(spark, {"spark.sql.shuffle.partitions": "1"}):
         result = JOBS[name](spark, feed, warehouse, ONE_FILE_AT_A_TIME)
@@ -297,7 +298,7 @@ def test_alerts_are_posted_once_and_failed_posts_are_tried_again(spark, feed, wa
     assert Counter(card["color"] for card in cards) == {15105570: 1, 16776960: 1}
 
 
-def test_rejected_alerts_hold_up_no_other_and_are_not_posted_again(spark, feed, warehouse, tmp_path):
+def test_rejected_alerts_hold_up_no_other_and_are_posted_once(spark, feed, warehouse, tmp_path):
     outbox = tmp_path / "outbox"
 
     def post(payload):

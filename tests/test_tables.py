@@ -116,7 +116,7 @@ def test_a_stopped_compaction_changes_nothing_and_can_be_repeated(spark, warehou
     table, rows = BatchTable(spark, warehouse, COUNTS), counts(spark, ("a", 0, 1), ("b", 0, 2))
     table.append_batches(rows.withColumn("batch_id", rows["count"]), 3)
     with monkeypatch.context() as stopped:
-        stopped.setattr(Files, "write_json", lambda files, path, _: files.write_bytes(path, b'{"ba'))
+        stopped.setattr(Files, "write_json", lambda files, path, _: files.write_bytes(path, b"{"))
         table.compact("time")
     for files in (2, 1):
         assert_same_rows(table.read().drop("batch_id"), rows)

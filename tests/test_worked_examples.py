@@ -48,7 +48,7 @@ def test_price_rules_round_halves_away_from_zero_after_the_fit(run):
         *[past(miles, price, name="third") for miles, price in [(30.0, 20.0), (33.0, 21.0)]],
         *[past(miles, price, name=None) for miles, price in [(1.0, 1.0), (2.0, 0.875)]],
         *[past(2.0, price, name="flat") for price in (4.0, 4.0, 6.0)],
-        *[past(miles, price, name="third") for miles, price in [(0.0, 9.0), (9.0, 0.0), (None, 9.0)]],
+        *[past(*unusable, name="third") for unusable in [(0.0, 9.0), (9.0, 0.0), (None, 9.0)]],
         past(1.0, 1.0, name="Third", event_time=None, source=None),
     ]
     assert_rows(
@@ -70,7 +70,7 @@ def test_copies_yield_to_the_earliest_and_then_to_the_smallest_with_nulls_last(r
         ride(ride_id=None, stored_at=at(days=1)),
         ride(ride_id=None, destination=None),
     ]
-    unique = run("live_rides_dedupe", rides).select("ride_id", "destination", "copies", "conflicting")
+    unique = run("live_rides_dedupe", rides)["ride_id", "destination", "copies", "conflicting"]
     assert_rows(unique, ("", "Z", 4, True), (None, "Quay", 2, False), (None, None, 1, False))
 
 
