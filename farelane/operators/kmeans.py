@@ -21,6 +21,8 @@ from farelane.operators.sampling import exponential_draw
 STARTS = 32
 TRIAL_PASSES = 4
 
+POINTS_PER_TASK = 5_000
+
 MAX_PASSES = 300
 # Centres that move less than this differ by summation order only.
 SETTLED = 1e-10
@@ -40,6 +42,7 @@ class Run(NamedTuple):
 
 def cluster(points: DataFrame, counts: Sequence[int]) -> list[Centres]:
     """The best centres found for each number of clusters; fewer if there are fewer points."""
+    points = _in_full_tasks(points)
     seeds = _seed(points, max(counts))
     starts = [centres[:count] for count in counts for centres in seeds]
     for _ in range(TRIAL_PASSES):
@@ -63,6 +66,11 @@ def settle(points: DataFrame, starts: Sequence[Centres]) -> list[Centres]:
     raise RuntimeError(f"The centres did not settle within {MAX_PASSES} passes.")
 
 
+def _in_full_tasks(points: DataFrame) -> DataFrame:
+    """No more tasks than the points can keep busy. With only one, a pass needs no shuffle."""
+    return points.coalesce(max(1, math.ceil(points.count() / POINTS_PER_TASK)))
+
+
 def _seed(points: DataFrame, count: int) -> list[Centres]:
     """`STARTS` sets of starting centres by k-means++, of which every prefix is one too.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import parse_decimal
@@ -81,15 +81,16 @@ def write_clean_export(export: Export, workspace: Workspace) -> CleanedExport:
     # The line id lets the sort split a crowded second, or all the null times, over several tasks.
     oldest_first = (F.asc_nulls_last("event_time"), "line_id")
     as_text = {"event_time": format_time(F.col("event_time"))}
+    outcomes, counts = (KEPT, DROPPED, BROKEN), Observation()
+    tallies = [F.count_if(F.col("outcome") == outcome).alias(outcome) for outcome in outcomes]
     with cached(export.typed()) as lines:
-        counts = dict(lines.groupBy("outcome").count().collect())
-        quarantine_broken(lines, workspace.table("broken_lines"))
+        quarantine_broken(lines.observe(counts, *tallies), workspace.table("broken_lines"))
         ordered = with_outcome(lines, KEPT).orderBy(*oldest_first).withColumns(as_text)
         rides = ordered.select(*RIDE_HISTORY.names)
         rides.write.options(**CSV_WRITE_OPTIONS).csv(folder, mode="overwrite")
         preview = ordered.select("event_time", "price", "source").take(PREVIEW_ROWS)
 
-    kept, dropped, broken = (counts.get(outcome, 0) for outcome in (KEPT, DROPPED, BROKEN))
+    kept, dropped, broken = (counts.get[outcome] for outcome in outcomes)
     log.info("Loaded %d rows and dropped %d without a price", kept + dropped, dropped)
     log.info("Set aside %d broken lines. The oldest rides: %s", broken, preview)
     written = workspace.spark.read.options(**CSV_READ_OPTIONS).csv(folder, schema=rides.schema)
