@@ -49,19 +49,17 @@ class SpanClassifier:
 
         Only the distinct combinations of kind, votes and shapes are collected, with their counts.
         """
-        signals = [*LABELERS, *SHAPES, "base"]
+        signals = [*LABELERS, *SHAPES]
         found = on_all_cores(docs).select(F.inline(_candidates(whole_text())))
         tally = sorted(found.groupBy("kind", *signals).count().collect())
         table = np.array(tally, np.int64).reshape(-1, len(signals) + 2)
         kinds, votes, shapes, cases = np.split(table, [1, 1 + len(LABELERS), -1], axis=1)
-        # Matches that fail their check mustn't borrow trust from those that pass it.
-        in_doubt = shapes[:, -1:] == 0
-        features = np.hstack([shapes, in_doubt & (kinds == np.arange(len(KINDS)))])
+        features = np.hstack([shapes, kinds == np.arange(len(KINDS))])
         reliability = estimate_reliabilities(votes, cases.ravel())
         weights = train_classifier(votes, features, cases.ravel(), reliability).round(6).tolist()
         return cls(
             dict(zip(LABELERS, reliability.tolist())),
-            dict(zip([*LABELERS, *SHAPES], weights)),
+            dict(zip(signals, weights)),
             weights[len(signals) :],
         )
 
@@ -70,21 +68,18 @@ class SpanClassifier:
 
         Base spans always stay, and may overlap. Others need a probability of `threshold`, and are
         left out where they lie within an earlier span. A match of a base kind that fails its check
-        and is accepted all the same has the kind "unverified_" and that name.
+        is never reported; it only serves the fit as a counterexample.
         """
 
         def is_accepted(candidate: Column) -> Column:
             terms = [candidate[name] * weight for name, weight in self.weights.items()]
             prior = F.get(F.lit(self.kind_weights), candidate["kind"])
-            return candidate["base"] | (sum(terms, prior) >= float(logit(threshold)))
+            is_likely = sum(terms, prior) >= float(logit(threshold))
+            return F.when(_is_base_kind(candidate), candidate["base"]).otherwise(is_likely)
 
         def reported(candidate: Column, covered_to: Column) -> Column:
-            names = [f"unverified_{kind.name}" if kind.base else kind.name for kind in KINDS]
-            names = F.when(candidate["base"], F.lit([kind.name for kind in KINDS])).otherwise(
-                F.lit(names)
-            )
-            found = span(candidate["start"], candidate["end"])
-            found = found.withField("kind", F.get(names, candidate["kind"]))
+            name = F.get(F.lit([kind.name for kind in KINDS]), candidate["kind"])
+            found = span(candidate["start"], candidate["end"]).withField("kind", name)
             is_new = candidate["base"] | (candidate["end"] > covered_to)
             return F.when(is_new, found.withField("base", candidate["base"]))
 
@@ -185,6 +180,10 @@ def _located(found: Column) -> Column:
     )
 
 
+def _is_base_kind(match: Column) -> Column:
+    return match["kind"].isin([number for number, kind in enumerate(KINDS) if kind.base])
+
+
 def _vote(opinion: Column) -> Column:
     return F.coalesce(2 * opinion.cast("int") - 1, F.lit(0))
 
@@ -220,12 +219,11 @@ def _judged(match: Column) -> Column:
         "impersonal_cue": F.when(announced_by(IMPERSONAL_CUES), False),
         "glued": F.when(is_glued, False),
     }
-    is_base_kind = match["kind"].isin([number for number, kind in enumerate(KINDS) if kind.base])
     return F.struct(
         (match["end"] - F.length(value)).alias("start"),
         match["kind"].alias("kind"),
         match["end"].alias("end"),
-        (is_base_kind & F.coalesce(opinions["check"], F.lit(True))).alias("base"),
+        (_is_base_kind(match) & F.coalesce(opinions["check"], F.lit(True))).alias("base"),
         *[_vote(opinions[name]).alias(name) for name in LABELERS],
         *[value.rlike(pattern).cast("int").alias(name) for name, pattern in SHAPES.items()],
     )

@@ -83,7 +83,7 @@ def _is_iban(value: Column) -> Column:
 class Kind:
     """`pattern` finds the candidates in texts that hold `needs`: a string, or `A_DIGIT`.
 
-    A candidate of a `base` kind that passes its `check` is always reported. The other patterns
+    A candidate of a `base` kind is reported exactly if it passes its `check`. The other patterns
     feed the labelers: the value's `usual_form`, a `listed` part of it, and a `cue` word before it.
     A missing listed part or cue speaks against the candidate only if it is named in `expects`.
     """
@@ -130,9 +130,9 @@ KINDS = (
         needs=A_DIGIT,
         base=True,
         check=_is_card,
-        usual_form=r"^(?:[0-9]{15,16}|[0-9]{4}(?:[ -][0-9]{4,6}){2,3})$",
         listed=rf"^{any_of(CARD_PREFIXES)}.{{11}}",
         cue="amex card carte credit karte mastercard tarjeta visa",
+        expects="listed",
     ),
     Kind(
         "phone",

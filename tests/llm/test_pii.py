@@ -41,10 +41,10 @@ MASKED = {
     "IBAN DE89 3704 0044 0532 0130 00": "IBAN [IBAN]",
     "she lives at 12 Maple Street now": "she lives at [ADDRESS] now",
     'password = "q7w8e9r0t1y2u3"': 'password = "[CREDENTIAL]"',
-    "my card number is 4539 1488 0343 6460": "my card number is [UNVERIFIED_CARD]",
 }
 CLEAN = [
     "Apache License, Version 2.0, released 2004-01-15 in New York",
+    "parcel 4539148803436460 and 9436346619525194",
     "commit 9fceb02d0ae598e95dc970b74767f19372d61af8",
     "order 4539 1488 0343 6460 has 12 Large Boxes, version 1.2.3.400",
 ]
