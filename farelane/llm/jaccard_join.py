@@ -75,7 +75,8 @@ def similarity_classes(
     make_keys = partial(
         _keys, shingle_words, similarity, spark.sparkContext.broadcast(_boilerplate(survey))
     )
-    keys = texts.dropna(subset="doc_id").mapInArrow(make_keys, f"{KEY_COLUMNS}, doc_id long")
+    ordered = texts.dropna(subset="doc_id").sortWithinPartitions("doc_id", "text")
+    keys = ordered.mapInArrow(make_keys, f"{KEY_COLUMNS}, doc_id long")
     shared = materialize(with_shared_key(keys), "shared-keys")
     pivots = materialize(shared.groupBy("key").agg(F.min("doc_id").alias("pivot")), "pivots")
     members = lookup_join(shared, pivots, "key").select("pivot", "doc_id").distinct()

@@ -16,6 +16,7 @@ def key_columns(keys: np.ndarray) -> dict[str, np.ndarray]:
 
     The salt numbers a key's rows within the batch. Only the first has to meet those of other
     batches to learn whether it is alone, so a batch sends at most one row of a key to any task.
+    Batches must come in a fixed order, so that a repeated task sends each row the same way.
     """
     order = np.argsort(keys, kind="stable")
     copies = np.diff(np.flatnonzero(starts_run(keys[order])), append=len(keys))

@@ -85,7 +85,7 @@ def _repeated_windows(
     pieces = texts.select(*_DOC, F.lit(0).alias("start"), "data")
     widest = length - length // 6
     for choices in sorted({widest, math.isqrt(widest), 1}, reverse=True):
-        runs = pieces.mapInArrow(
+        runs = pieces.sortWithinPartitions(*_PLACE).mapInArrow(
             partial(_cut, length, choices), f"{KEY_COLUMNS}, digest long, {_WINDOWS}, piece int"
         )
         runs = materialize(with_shared_key(runs), "runs")
