@@ -22,6 +22,8 @@ from farelane.sources.files import Files
 # Spark's own limit is in rows, which says little about documents.
 BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20)}
 
+_ARCHIVE = "farelane-workers.zip"
+
 # A space after at least four bytes of a word, none of which could end SentencePiece's space sign.
 _WORD_END = re.compile(rb"(?<=[^ \x81]{4}) ")
 
@@ -30,8 +32,8 @@ def prepare_workers(spark: SparkSession) -> SparkSession:
     """Bound the batches that Python workers get, and send them the package."""
     for key, value in BATCH_SETTINGS.items():
         spark.conf.set(key, value)
-    files, archive = Files(spark), f"{application_folder(spark)}/farelane-workers.zip"
-    if not files.exists(archive):
+    if not any(file.endswith(_ARCHIVE) for file in spark.sparkContext.listFiles):
+        files, archive = Files(spark), f"{application_folder(spark)}/{_ARCHIVE}"
         files.write_bytes(archive, _package_archive())
         spark.sparkContext.addPyFile(files.qualified(archive))
     return prepare(spark)
