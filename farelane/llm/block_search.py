@@ -15,8 +15,8 @@ from farelane.llm.workers import prepare_workers
 from farelane.operators.reuse import materialize
 
 BLOCK_ROWS = 16
-# A task holds about this many queries and this many indexed vectors at a time.
-TILE_ROWS = 8192
+# A task holds about this many vector components of the queries, and as many of the index.
+TILE_VALUES = 2**20
 # While both vectors stay below this squared length, their inner product fits 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
 
@@ -81,13 +81,13 @@ def top_inner_products(
     k: int,
     exclude_own_id: bool = True,
     block_rows: int = BLOCK_ROWS,
-    tile_rows: int = TILE_ROWS,
+    tile_values: int = TILE_VALUES,
 ) -> DataFrame:
     """Each query's `k` best matches, or all if there are fewer: query_id, rank, vec_id, score.
 
     Both tables have a `vec_id` and a whole-number `vector`; see `quantized`. They are cut into
-    groups of about `tile_rows`, and each group of queries meets each group of vectors in a task
-    that builds a `BlockIndex`. Neither table is broadcast, and a task returns `k` rows per query.
+    groups of about `tile_values` components, and each group of queries meets each group of vectors
+    in a task that builds a `BlockIndex`. Nothing is broadcast, and a task returns `k` rows a query.
 
     Ties go to the smaller vec_id. Rows with a null id, vector or component take no part, and of
     rows that share an id only the smallest vector does. Shorter vectors count as padded with zeros.
@@ -95,8 +95,8 @@ def top_inner_products(
     if k < 1:
         raise ValueError("k must be at least 1.")
     prepare_workers(vectors.sparkSession)
-    queries, query_groups = _in_groups(queries, "query_group", tile_rows)
-    vectors, shards = _in_groups(vectors, "shard", tile_rows)
+    queries, query_groups = _in_groups(queries, "query_group", tile_values)
+    vectors, shards = _in_groups(vectors, "shard", tile_values)
     tile = ("query_group", "shard")
     asked = queries.withColumn("shard", _each_of(shards)).groupBy(*tile)
     indexed = vectors.withColumn("query_group", _each_of(query_groups)).groupBy(*tile)
@@ -112,7 +112,8 @@ def _in_groups(rows: DataFrame, name: str, size: int) -> tuple[DataFrame, int]:
     is_complete = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     by_id = rows.where(is_complete).groupBy(F.col("vec_id").cast("long").alias("vec_id"))
     usable = materialize(by_id.agg(F.min("vector").cast("array<long>").alias("vector")), "vectors")
-    groups = max(1, math.ceil(usable.count() / size))
+    values = usable.agg(F.sum(F.size("vector") + 1)).first()[0]
+    groups = math.ceil((values or 1) / size)
     return usable.withColumn(name, F.pmod(F.hash("vec_id"), F.lit(groups))), groups
 
 

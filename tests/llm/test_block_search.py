@@ -27,15 +27,15 @@ def brute_force(vectors, query_ids, k):
             yield query_id, rank, vec_id, -negated
 
 
-@pytest.mark.parametrize("tile_rows", [25, 8192])
-def test_ties_signs_and_odd_rows_agree_with_brute_force(spark, tile_rows):
+@pytest.mark.parametrize("tile_values", [125, 2**20])
+def test_ties_signs_and_odd_rows_agree_with_brute_force(spark, tile_values):
     vectors = dict(enumerate(np.random.default_rng(0).integers(-2, 3, (300, 4)).tolist(), -100))
     vectors |= {500: [], 505: [9], 510: [0, 0, 0, 0, 7, 7]}
     vectors |= dict.fromkeys(range(600, 750), [2] * 4)
     ignored = [(None, [9] * 4), (900, None), (905, [9, None]), (505, [9]), (505, [9, 9])]
     rows = vectors_of(spark, [*vectors.items(), *ignored])
     queries = rows.where("vec_id % 5 = 0")
-    found = top_inner_products(queries, rows, 5, block_rows=4, tile_rows=tile_rows)
+    found = top_inner_products(queries, rows, 5, block_rows=4, tile_values=tile_values)
     assert tally(found) == Counter(brute_force(vectors, [i for i in vectors if i % 5 == 0], 5))
 
 
