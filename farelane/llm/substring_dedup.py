@@ -25,7 +25,7 @@ from farelane.llm.previous_factors import minimizer_runs, previous_factors
 from farelane.llm.ragged import Ragged, ranges, starts_run
 from farelane.llm.shared_keys import KEY_COLUMNS, key_columns, with_shared_key
 from farelane.llm.workers import lots, prepare_workers
-from farelane.operators.joins import lookup_join
+from farelane.operators.joins import lookup_join, salted_join
 from farelane.operators.reuse import materialize
 
 MIN_LENGTH = 400
@@ -93,7 +93,7 @@ def _repeated_windows(
         variants = runs.groupBy("key", "digest").agg(first, F.count("*").alias("copies"))
         variants = materialize(variants, "variants")
 
-        copies = lookup_join(runs, variants.where("copies > 1"), ["key", "digest"])
+        copies = salted_join(runs, variants.where("copies > 1"), ["key", "digest"])
         is_first = F.struct(*_PLACE, "windows", "piece") == F.col("first")
         yield (copies.where(~is_first) if keep_first else copies).select(*_PLACE, "windows")
 
