@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import heapq
 from itertools import pairwise
 from pathlib import Path
 
@@ -12,17 +11,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 
-from farelane.llm.ragged import Ragged, code_points, offsets_of, ranges, sums_by_row
+from farelane.llm.merges import MergeTable
+from farelane.llm.ragged import Ragged, code_points, offsets_of, sums_by_row
 from farelane.llm.workers import convert_in_lots, lots
 
 SPACE_SIGN = "▁"
 LOT_BYTES = 2**21
 LOT_IDS = 2**18
 
-# A word takes a round per merge, so its cost grows with the square of its length.
-MAX_ROUND_SYMBOLS = 256
-
-_NO_MERGE = 2**30
 _PROBE = "  Two  spaces,\ta ﬁligree Ａ and 12\n\U0001f9ff "
 # Python's stand-ins for undecodable bytes, each of which SentencePiece shows as U+FFFD.
 _STRAY_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\N{REPLACEMENT CHARACTER}")
@@ -48,17 +44,18 @@ class PieceModel:
 
     def _index_merges(self, pieces: dict[str, int]) -> None:
         letters = {ord(name): i for name, i in pieces.items() if len(name) == 1}
-        merges = {
-            pieces[name[:cut]] << 32 | pieces[name[cut:]]: i
-            for name, i in pieces.items()
-            for cut in range(1, len(name))
-            if name[:cut] in pieces and name[cut:] in pieces
-        }
-        scores = np.array([self.library.get_score(i) for i in merges.values()])
-        # A failed lookup gives -1, and so finds the entry that is appended to each table.
+        # A failed lookup gives -1, and so finds the entry that is appended here.
         self._letters, self._letter_ids = pd.Index(letters), np.array([*letters.values(), -1])
-        self._pairs, self._pair_ids = pd.Index(merges), np.array([*merges.values(), -1])
-        self._pair_ranks = np.append(np.unique(-scores, return_inverse=True)[1], _NO_MERGE)
+        scores = np.array([self.library.get_score(i) for i in range(self.size)])
+        ranks = np.unique(-scores, return_inverse=True)[1].tolist()
+        self._merges = MergeTable(
+            {
+                (pieces[name[:cut]], pieces[name[cut:]]): (ranks[i], i)
+                for name, i in pieces.items()
+                for cut in range(1, len(name))
+                if name[:cut] in pieces and name[cut:] in pieces
+            }
+        )
         self._neighbours = pd.Index(
             sorted({ord(a) << 32 | ord(b) for name in pieces for a, b in pairwise(name)})
         )
@@ -132,75 +129,10 @@ class PieceModel:
         opens_run = np.ones(len(symbols), bool)
         opens_run[1:] = self.separates(characters)
         opens_run[offsets_of(lengths)[:-1]] = True
-        starts = np.flatnonzero(opens_run)
-        sizes = np.diff(starts, append=len(symbols))
-
-        survives = np.ones(len(symbols), bool)
-        long = sizes > MAX_ROUND_SYMBOLS
-        self._merge_in_rounds(symbols, survives, starts[~long], sizes[~long])
-        for start, end in zip(starts[long], starts[long] + sizes[long]):
-            self._merge_by_queue(symbols[start:end], survives[start:end])
+        survives = self._merges.merge(symbols, opens_run)
         ids = self._with_byte_fallback(symbols[survives], characters[survives])
         return ids.joined(sums_by_row(survives, lengths))
 
-    def _pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        return self._pairs.get_indexer(left << 32 | right)
-
-    def _merge_in_rounds(
-        self, symbols: np.ndarray, survives: np.ndarray, starts: np.ndarray, sizes: np.ndarray
-    ) -> None:
-        """Merge in place. In each round, every word merges the leftmost of its best pairs.
-
-        `at` lists the live symbols of the unfinished words, and `pairs` what each forms with the
-        next. A merged piece takes the place of its left symbol.
-        """
-        at = ranges(starts, sizes)
-        pairs = self._pair(symbols[at], symbols[np.roll(at, -1)])
-        pairs[np.cumsum(sizes) - 1] = -1
-        while len(sizes):
-            bounds = offsets_of(sizes)
-            ranked = self._pair_ranks[pairs] << 32 | np.arange(len(at))
-            best = np.minimum.reduceat(ranked, bounds[:-1])
-            merging = best >> 32 < _NO_MERGE
-            left = best[merging] & 0xFFFFFFFF
-            symbols[at[left]], survives[at[left + 1]] = self._pair_ids[pairs[left]], False
-
-            pairs[left] = -1
-            inner = left[left + 2 < bounds[1:][merging]]
-            pairs[inner] = self._pair(symbols[at[inner]], symbols[at[inner + 2]])
-            inner = left[left > bounds[:-1][merging]]
-            pairs[inner - 1] = self._pair(symbols[at[inner - 1]], symbols[at[inner]])
-
-            live = np.repeat(merging, sizes)
-            live[left + 1] = False
-            at, pairs, sizes = at[live], pairs[live], sizes[merging] - 1
-
-    def _merge_by_queue(self, symbols: np.ndarray, survives: np.ndarray) -> None:
-        """The same merges in the same order, for one word that is too long for rounds."""
-        size, queue = len(symbols), []
-        before, after = list(range(-1, size)), list(range(1, size + 1))
-
-        def pair_at(left: int) -> int:
-            if left < 0 or after[left] == size or not survives[left]:
-                return -1
-            key = int(symbols[left]) << 32 | int(symbols[after[left]])
-            return self._pairs.get_loc(key) if key in self._pairs else -1
-
-        def offer(left: int) -> None:
-            if (pair := pair_at(left)) >= 0:
-                heapq.heappush(queue, (int(self._pair_ranks[pair]), left, pair))
-
-        for left in range(size):
-            offer(left)
-        while queue:
-            _, left, pair = heapq.heappop(queue)
-            if pair_at(left) == pair:
-                right = after[left]
-                symbols[left], survives[right] = self._pair_ids[pair], False
-                after[left], before[after[right]] = after[right], left
-                offer(before[left])
-                offer(left)
-
     def _with_byte_fallback(self, symbols: np.ndarray, characters: np.ndarray) -> Ragged:
         """Per symbol its id, or the ids of its bytes where the model lacks the character."""
         unknown = symbols < 0

@@ -1,10 +1,10 @@
-"""A `tokenizers` model that is asked about each distinct word only once."""
+"""The ids of a `tokenizers` model, without running its whole pipeline on every word."""
 
 from __future__ import annotations
 
 import json
 from functools import cached_property
-from itertools import chain
+from itertools import chain, count
 from pathlib import Path
 
 import numpy as np
@@ -12,57 +12,89 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from farelane.llm.ragged import Ragged
+from farelane.llm.merges import MergeTable
+from farelane.llm.ragged import Ragged, starts_run
 from farelane.llm.workers import convert_in_lots
 
-LOT_BYTES = 8 * 2**20
-REMEMBERED_BYTES = 24 * 2**20
+LOT_BYTES = 2**21
 CALL_BYTES = 2**15
 
-_PROBE = " It's  a\ttest,\n\nof 12 words\x0b\x0c\r! "
+# A plain word consists of letters of Latin-1, and may end in any of these signs.
+_LETTERS = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_CLOSING_SIGNS = '!"#$%&()*+,./:;=?@{}~'
 
 
 class WordTokenizer:
     """Gives texts the library's ids, without special tokens added, truncation or padding.
 
-    Where the tokenizer splits at white space and drops it, a text's ids are those of its words.
-    These are then remembered, up to `REMEMBERED_BYTES`. Other tokenizers get whole texts.
+    A byte-level BPE model with word ends, which lowers the case and drops white space, is applied
+    to each distinct word of a lot once. Plain words go straight through its merges, and the others
+    to the library. Any model for which that fails a probe gets whole texts instead.
     """
 
     def __init__(self, path: str):
         definition = json.loads(Path(path).read_text("utf-8"))
         self._definition = json.dumps(definition | {"truncation": None, "padding": None})
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
+        self._merges = None
+        if definition["model"].get("end_of_word_suffix"):
+            self._index_merges(definition["model"])
+        added = [token["content"] for token in definition["added_tokens"]]
+        words = [f"The{letter}re" for letter in _LETTERS]
+        words += [f"end{signs}" for signs in (*_CLOSING_SIGNS, _CLOSING_SIGNS, "...")]
+        self._probe = " ".join([" It's  a\ttest\n\nof 12\x0b\x0c\r!", _LETTERS, *added, *words])
+
+    def _index_merges(self, model: dict) -> None:
+        ids = model["vocab"]
+        pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+        merges = {(ids[a], ids[b]): (rank, ids.get(a + b, -1)) for rank, (a, b) in enumerate(pairs)}
+        self._merges = MergeTable(merges)
+        # Such a vocabulary writes a visible byte as itself, and the others from U+0100 on.
+        own, stand_ins = map(chr, range(0x100)), map(chr, count(0x100))
+        signs = [sign if sign.isprintable() and sign != " " else next(stand_ins) for sign in own]
+        ends = ("", model["end_of_word_suffix"])
+        self._byte_ids = np.array([[ids.get(sign + end, -1) for sign in signs] for end in ends])
 
     @cached_property
     def _library(self) -> Tokenizer:
         return Tokenizer.from_str(self._definition)
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        whole, by_word = self._ask(pa.array([_PROBE])), self._ask(pa.array(_PROBE.split()))
-        return np.array_equal(whole.values, by_word.values)
+    def goes_by_word(self) -> bool:
+        probe = pa.array([self._probe])
+        return self._merges is not None and np.array_equal(
+            self._encode_by_word(probe).values, self._ask_library(probe).values
+        )
 
     def encode(self, texts: pa.Array) -> Ragged:
-        if self._drops_white_space:
-            return convert_in_lots(texts.cast(pa.string()), self._encode_by_word, LOT_BYTES)
-        return self._ask(texts)
+        if self.goes_by_word:
+            return convert_in_lots(texts, self._encode_by_word, LOT_BYTES)
+        return self._ask_library(texts)
 
     def _encode_by_word(self, texts: pa.Array) -> Ragged:
         split = pc.ascii_split_whitespace(texts)
-        known = len(self._words)
-        # A dictionary is in order of first appearance, so the known words keep their numbers.
-        numbered = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
-        new_ids = convert_in_lots(numbered.dictionary[known:], self._ask, CALL_BYTES)
-        ids = pa.concat_arrays([self._ids, new_ids.to_lists()])
-        if numbered.dictionary.nbytes + ids.nbytes <= REMEMBERED_BYTES:
-            self._words, self._ids = numbered.dictionary, ids
-        by_word = Ragged.of_lists(ids.take(numbered.indices[known:]))
-        return by_word.joined(split.value_lengths().to_numpy())
-
-    def _ask(self, texts: pa.Array) -> Ragged:
-        strings = texts.to_numpy(zero_copy_only=False).tolist()
-        encoded = self._library.encode_batch_fast(strings, add_special_tokens=False)
-        ids = [encoding.ids for encoding in encoded]
-        counts = np.fromiter(map(len, ids), np.int64, len(ids))
-        return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), counts)
+        words = split.flatten().dictionary_encode()
+        is_plain = pc.match_substring_regex(words.dictionary, f"^[{_LETTERS}]+[{_CLOSING_SIGNS}]*$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False)
+        plain = self._merge(words.dictionary.filter(is_plain))
+        others = self._ask_library(words.dictionary.filter(~is_plain))
+        both = Ragged(*map(np.concatenate, zip(plain, others)))
+        row = np.where(is_plain, is_plain.cumsum(), len(plain.counts) + (~is_plain).cumsum()) - 1
+        return both.take(row[words.indices.to_numpy()]).joined(split.value_lengths().to_numpy())
+
+    def _merge(self, plain_words: pa.Array) -> Ragged:
+        """The letters and the signs merge apart, and the last byte of either has a word end."""
+        words = Ragged.of_bytes(pc.utf8_lower(plain_words))
+        opens = starts_run(np.isin(words.values, list(_CLOSING_SIGNS.encode())))
+        opens[words.offsets[:-1]] = True
+        symbols = self._byte_ids[np.roll(opens, -1).view(np.uint8), words.values]
+        survives = self._merges.merge(symbols, opens)
+        return Ragged(symbols.astype(np.uint32), words.counts).where(survives)
+
+    def _ask_library(self, texts: pa.Array) -> Ragged:
+        def ask(some: pa.Array) -> Ragged:
+            encoded = self._library.encode_batch_fast(some.to_pylist(), add_special_tokens=False)
+            ids = [encoding.ids for encoding in encoded]
+            counts = np.fromiter(map(len, ids), np.int64, len(ids))
+            return Ragged(np.fromiter(chain.from_iterable(ids), np.uint32), counts)
+
+        return convert_in_lots(texts, ask, CALL_BYTES, cut_long=False)

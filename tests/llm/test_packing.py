@@ -68,13 +68,15 @@ def test_windows_that_can_never_fill_are_closed_as_room_runs_out(monkeypatch):
 
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-@pytest.mark.parametrize("memory", [0, 2**20])
-def test_remembered_words_give_the_ids_of_the_library(monkeypatch, name, memory):
+def test_texts_get_the_ids_of_the_library(monkeypatch, name):
     monkeypatch.setattr(word_tokenizer, "LOT_BYTES", 500)
-    monkeypatch.setattr(word_tokenizer, "REMEMBERED_BYTES", memory)
     texts = [*ODD_TEXTS[1:], prose(3000), "it 's\x1cA\x85b \N{COMBINING ACUTE ACCENT}x"]
     texts += ["a `quoted` word, ` and ``", "z" * 40_000]
-    encoded = WordTokenizer(tokenizer_file(name)).encode(pa.array(texts))
+    signs = [*map(chr, range(0x180)), *"aeinst .,!'" * 30]
+    texts += ["".join(random.Random(seed).choices(signs, k=200)) for seed in range(500)]
+    tokenizer = WordTokenizer(tokenizer_file(name))
+    assert tokenizer.goes_by_word == name.startswith("word")
+    encoded = tokenizer.encode(pa.array(texts))
     assert encoded.to_lists().to_pylist() == ids_of(tokenizer_file(name), texts)
 
 
