@@ -27,8 +27,8 @@ from farelane.llm.corpus import ids_and_texts, keep_documents, on_all_cores
 from farelane.llm.parity_sketch import Comparison, Similarity, pigeonhole_keys
 from farelane.llm.ragged import Ragged, starts_run
 from farelane.llm.shared_keys import KEY_COLUMNS, key_columns, with_shared_key
-from farelane.llm.shingles import shingle_sets
-from farelane.llm.workers import prepare_workers
+from farelane.llm.shingles import LOT_BYTES, shingle_sets
+from farelane.llm.workers import convert_in_lots, prepare_workers
 from farelane.operators.joins import lookup_join
 from farelane.operators.reuse import materialize
 
@@ -224,10 +224,13 @@ def _keys(
     boilerplate: Broadcast[pd.Index],
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = shingle_sets(batch["text"], width)
+    def keys_of(texts: pa.Array) -> Ragged:
+        sets = shingle_sets(texts, width)
         is_rare = boilerplate.value.get_indexer(sets.values.view(np.int64)) < 0
-        keys = pigeonhole_keys(sets, is_rare, similarity)
+        return pigeonhole_keys(sets, is_rare, similarity)
+
+    for batch in batches:
+        keys = convert_in_lots(batch["text"], keys_of, LOT_BYTES, cut_long=False)
         owners = batch["doc_id"].take(keys.rows)
         yield pa.record_batch(key_columns(keys.values) | {"doc_id": owners})
 

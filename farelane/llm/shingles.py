@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -18,6 +20,10 @@ def shingle_sets(texts: pa.Array, width: int) -> Ragged:
     Words are parted by ASCII white space, and A to Z count as lower case. Fewer words than `width`
     make one shingle, and no words none.
     """
+    return convert_in_lots(texts, partial(_shingle_sets, width=width), LOT_BYTES, cut_long=False)
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> Ragged:
     words = convert_in_lots(texts, _word_hashes, LOT_BYTES)
     # Each text is followed by blanks, which fill the one shingle of a short text.
     starts = offsets_of(words.counts + width)

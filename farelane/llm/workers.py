@@ -57,16 +57,19 @@ def lots(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = end
 
 
-def convert_in_lots(texts: pa.Array, convert: Callable[[pa.Array], Ragged], limit: int) -> Ragged:
-    """Apply a word-by-word conversion to about `limit` bytes of text at a time.
+def convert_in_lots(
+    texts: pa.Array, convert: Callable[[pa.Array], Ragged], limit: int, cut_long: bool = True
+) -> Ragged:
+    """Apply a conversion to about `limit` bytes of text at a time.
 
-    A longer text is cut between words, and the values of its parts are put together again.
+    With `cut_long`, which suits a conversion that goes word by word, a longer text is cut between
+    words, and the values of its parts are put together again.
     """
     sizes = pc.binary_length(texts).to_numpy()
     values, counts = [], np.zeros(len(texts), np.int64)
     for rows in lots(sizes, limit):
         lot = texts[rows]
-        for part in _parts(lot, limit) if sizes[rows.start] > limit else [lot]:
+        for part in _parts(lot, limit) if cut_long and sizes[rows.start] > limit else [lot]:
             converted = convert(part)
             values.append(converted.values)
             counts[rows] += converted.counts
