@@ -29,7 +29,7 @@ from farelane.llm.ragged import Ragged, starts_run
 from farelane.llm.shared_keys import KEY_COLUMNS, key_columns, with_shared_key
 from farelane.llm.shingles import LOT_BYTES, shingle_sets
 from farelane.llm.workers import convert_in_lots, prepare_workers
-from farelane.operators.joins import lookup_join
+from farelane.operators.joins import lookup_join, salted_join
 from farelane.operators.reuse import materialize
 
 SHINGLE_WORDS = 5
@@ -79,7 +79,7 @@ def similarity_classes(
     keys = ordered.mapInArrow(make_keys, f"{KEY_COLUMNS}, doc_id long")
     shared = materialize(with_shared_key(keys), "shared-keys")
     pivots = materialize(shared.groupBy("key").agg(F.min("doc_id").alias("pivot")), "pivots")
-    members = lookup_join(shared, pivots, "key").select("pivot", "doc_id").distinct()
+    members = salted_join(shared, pivots, ["key"]).select("pivot", "doc_id").distinct()
     members = materialize(members, "neighbourhoods")
 
     sets = _sets_with_copies(lookup_join(texts, members, "doc_id", "left_semi"), shingle_words)
