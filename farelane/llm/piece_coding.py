@@ -41,3 +41,17 @@ def decode(rows: DataFrame, model_path: str) -> DataFrame:
         return model.value.decode(Ragged.of_lists(ids))
 
     return rows.withColumn("decoded", text_of("ids"))
+
+
+def round_trip(docs: DataFrame, model_path: str) -> DataFrame:
+    """The same as `decode` after `encode`, which Spark would plan as two encodings of each text."""
+    model = shared_model(docs.sparkSession, model_path)
+
+    @F.arrow_udf("ids array<int>, decoded string")
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = model.value.encode(texts)
+        fields = [ids.to_lists(), model.value.decode(ids)]
+        return pa.StructArray.from_arrays(fields, ["ids", "decoded"])
+
+    both = there_and_back(whole_text())
+    return on_all_cores(docs).withColumns({"ids": both["ids"], "decoded": both["decoded"]})

@@ -131,8 +131,7 @@ def piece_round_trips(
 ) -> DataFrame:
     """Per document, digests of its SentencePiece ids and of the text that they decode to."""
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
-    encoded = piece_coding.encode(read_table(spark, data_dir, "documents"), model)
-    return piece_coding.decode(encoded, model).select(
+    return piece_coding.round_trip(read_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
