@@ -32,6 +32,7 @@ MIN_LENGTH = 400
 MAX_BUCKET_RUNS = 256
 LOT_BYTES = 2**17
 LOT_SUFFIXES = 2**13
+BATCH_RUNS = 2**17
 
 # Corpus order is by id, nulls last. `version` tells apart different texts under one id.
 _DOC = ("doc", "version")
@@ -132,31 +133,48 @@ def _with_bytes(runs: DataFrame, pieces: DataFrame, length: int) -> DataFrame:
 
 
 def _cut(length: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        pieces = Ragged.of_bytes(batch["data"])
-        # Long pieces are taken in parts that overlap by all but one byte of a window.
-        parts = np.maximum(pieces.counts - length + LOT_BYTES, 0) // LOT_BYTES
-        piece, skipped = np.repeat(np.arange(len(batch)), parts), LOT_BYTES * ranges(0, parts)
-        sizes = np.minimum(pieces.counts[piece] - skipped, LOT_BYTES + length - 1)
-        begins, found = pieces.offsets[piece] + skipped, []
-        for lot in lots(sizes, LOT_BYTES):
-            data = [pieces.values[at : at + size] for at, size in zip(begins[lot], sizes[lot])]
-            texts = Ragged(np.concatenate(data), sizes[lot])
-            keys, part, *place = minimizer_runs(texts, length, choices)
-            found.append((keys, part + lot.start, *place))
-        if not found:
-            continue
-        keys, part, start, windows = map(np.concatenate, zip(*found))
-        owners = batch.select(_PLACE).take(piece[part])
-        columns = {
-            "digest": _digests(pieces.values, begins[part] + start, windows + length - 1),
-            "doc": owners["doc"],
-            "version": owners["version"],
-            "start": (owners["start"].to_numpy() + skipped[part] + start).astype(np.int32),
-            "windows": windows.astype(np.int32),
-            "piece": owners["start"],
-        }
-        yield pa.record_batch(key_columns(keys) | columns)
+    """The runs of the pieces, in batches of about `BATCH_RUNS` however densely they lie."""
+    waiting, rows = [], 0
+    for pieces in batches:
+        for runs in _runs_by_lot(pieces, length, choices):
+            waiting.append(runs)
+            rows += len(runs)
+            if rows >= BATCH_RUNS:
+                yield _salted(waiting)
+                waiting, rows = [], 0
+    if waiting:
+        yield _salted(waiting)
+
+
+def _salted(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    runs = pa.concat_batches(batches)
+    details = {name: runs[name] for name in runs.schema.names if name != "key"}
+    return pa.record_batch(key_columns(runs["key"].to_numpy()) | details)
+
+
+def _runs_by_lot(batch: pa.RecordBatch, length: int, choices: int) -> Iterator[pa.RecordBatch]:
+    pieces = Ragged.of_bytes(batch["data"])
+    # Long pieces are taken in parts that overlap by all but one byte of a window.
+    parts = np.maximum(pieces.counts - length + LOT_BYTES, 0) // LOT_BYTES
+    piece, skipped = np.repeat(np.arange(len(batch)), parts), LOT_BYTES * ranges(0, parts)
+    sizes = np.minimum(pieces.counts[piece] - skipped, LOT_BYTES + length - 1)
+    begins = pieces.offsets[piece] + skipped
+    for lot in lots(sizes, LOT_BYTES):
+        data = np.concatenate([pieces.values[at:][:n] for at, n in zip(begins[lot], sizes[lot])])
+        texts = Ragged(data, sizes[lot])
+        keys, part, start, windows = minimizer_runs(texts, length, choices)
+        owners = batch.select(_PLACE).take(piece[lot][part])
+        yield pa.record_batch(
+            {
+                "key": keys,
+                "digest": _digests(data, texts.offsets[part] + start, windows + length - 1),
+                "doc": owners["doc"],
+                "version": owners["version"],
+                "start": (owners["start"].to_numpy() + skipped[lot][part] + start).astype(np.int32),
+                "windows": windows.astype(np.int32),
+                "piece": owners["start"],
+            }
+        )
 
 
 def _digests(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
