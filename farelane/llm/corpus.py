@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.operators.dedupe import first_per_key
 from farelane.operators.joins import lookup_join, source_bytes
 from farelane.operators.reuse import materialize
 from farelane.session import prepare
@@ -45,15 +44,16 @@ def keep_documents(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The rows of `docs` that stay, given one (doc_id, kept) in `verdicts` for each of them.
 
     Rows that share an id, or lack one, stay if any of them is kept. Those among them that also
-    share their text are reduced to the one that sorts first.
+    share their text are reduced to the one that sorts first as text.
     """
     # Unlike a bare null, a struct that holds one is equal to itself in a join.
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id")).alias("key")
     by_id = verdicts.groupBy(key).agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     exceptions = materialize(by_id.where("NOT kept OR rows > 1"), "verdicts")
     judged = lookup_join(docs.select(key, F.struct("*").alias("row")), exceptions, "key", "left")
-    staying = judged.where(F.col("kept").isNull())
+    staying = judged.where(F.col("kept").isNull()).select("row")
     if not exceptions.where("kept").isEmpty():
-        repeats = first_per_key(judged.where("kept"), ["key", F.col("row.text")], [])
-        staying = staying.unionByName(repeats)
+        first = F.min_by("row", F.col("row").cast("string")).alias("row")
+        repeats = judged.where("kept").groupBy("key", "row.text").agg(first)
+        staying = staying.union(repeats.select("row"))
     return staying.select("row.*")

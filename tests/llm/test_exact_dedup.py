@@ -57,7 +57,7 @@ def test_texts_with_the_same_beginning_and_hash_are_told_apart(spark, monkeypatc
 
 def test_dropping_keeps_one_unchanged_row_of_each_group(spark):
     rows = [(2, "a b"), (1, "a\nb"), (1, "a\nb"), (3, None), (4, ""), (None, "a b"), (5, "c")]
-    docs = corpus(spark, rows)
+    docs = corpus(spark, rows).selectExpr("*", "map('cannot be', 'sorted') AS details")
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
     assert tally(kept, "doc_id", "text") == Counter([(1, "a\nb"), (3, None), (5, "c")])
