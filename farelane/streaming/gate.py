@@ -61,7 +61,8 @@ class Gate:
     """The gate's tables in one warehouse, and the stream that fills them.
 
     A `strict` gate also rejects rides that lack an essential field. With `receipts` it keeps a row
-    for every message, so that `outcomes` can tell what became of each.
+    for every message, so that `outcomes` can tell what became of each. Once a gate has run with
+    either, all gates on its tables have it, until the warehouse is set up anew.
     """
 
     def __init__(
@@ -71,7 +72,11 @@ class Gate:
         strict: bool = False,
         receipts: bool = False,
     ):
-        self.workspace, self._strict, self._keeps_receipts = workspace, strict, receipts
+        self.workspace, self._files = workspace, Files(workspace.spark)
+        self._options_note = workspace.live_path("gate.json")
+        earlier = self._files.read_json(self._options_note) or {}
+        self._strict = strict or earlier.get("strict", False)
+        self._keeps_receipts = receipts or earlier.get("receipts", False)
         self._rides = StoredRides(workspace.spark, workspace.warehouse_dir)
         self._rejections = workspace.batch_table("dead_letters", REJECTIONS)
         self._receipts = workspace.batch_table("receipts", RECEIPTS)
@@ -83,7 +88,10 @@ class Gate:
     def start(self, messages: DataFrame, pace: Pace = CATCH_UP) -> StreamingQuery:
         """Start on any stream of (message_id, publish_time, body), resuming an earlier run."""
         spark = self.workspace.spark
-        Files(spark).make_folder(self._replays.path)
+        options = {"strict": self._strict, "receipts": self._keeps_receipts}
+        if options != self._files.read_json(self._options_note):
+            self._files.write_json(self._options_note, options)
+        self._files.make_folder(self._replays.path)
         replays = ParquetInput(spark, self._replays.path, RIDE_MESSAGES)
         offered = messages.select(*RIDE_MESSAGES.names, F.lit(False).alias("recovered")).union(
             replays.read_stream(spark.readStream).withColumn("recovered", F.lit(True))
@@ -116,7 +124,7 @@ class Gate:
     def dead_letters(self) -> DataFrame:
         """One row per rejected message that isn't stored as recovered, with its `deliveries`."""
         rejections = self._rejections.read()
-        if Files(self.workspace.spark).glob(f"{self._replays.path}/*.parquet"):
+        if self._files.glob(f"{self._replays.path}/*.parquet"):
             recovered = materialize(self.recovered_rides().select("message_id"), "recovered")
             rejections = lookup_join(rejections, recovered, "message_id", "left_anti")
         letters = rejections.groupBy(*RIDE_MESSAGES.names, "reason")

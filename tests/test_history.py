@@ -6,10 +6,12 @@ from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from farelane.plans.backlog import ingest_essential_fields, ingest_merge_new_rides
 from farelane.plans.dashboard import daily_revenue_refresh
 from farelane.plans.history import clean_csv_folder, history_clean_export, history_load_merge
+from farelane.plans.saved_reports import SECOND_WEEK
 from farelane.session import temporary_settings
 from farelane.sources.history_csv import STANDARD_HEADER, ExportError, read_csv_export
 from farelane.sources.tables import PartitionedTable
@@ -156,11 +158,14 @@ def test_a_revenue_refresh_counts_each_ride_once_across_stops(
     def stop(*_):
         raise RuntimeError("stopped")
 
-    with monkeypatch.context() as stopped, pytest.raises(RuntimeError):
+    def refresh():
+        return daily_revenue_refresh(spark, folder, warehouse, first_load_until=SECOND_WEEK)
+
+    with monkeypatch.context() as stopped, pytest.raises(StreamingQueryException):
         stopped.setattr(PartitionedTable, "replace_partitions", stop)
-        daily_revenue_refresh(spark, str(folder), warehouse)
-    daily_revenue_refresh(spark, str(folder), warehouse)
+        refresh()
+    refresh()
     deliver(folder, "live_rides", [ride(event_time=at(hours=1), stored_at=at(days=30))])
-    daily_revenue_refresh(spark, str(folder), warehouse)
-    refreshed = daily_revenue_refresh(spark, str(folder), warehouse)
-    assert_same_rows(refreshed, query(folder, STATEMENTS["daily_revenue_refresh"]))
+    refresh()
+    refreshed = refresh()
+    assert_same_rows(refreshed, query(folder, STATEMENTS["revenue_after_first_week"]))

@@ -244,6 +244,10 @@ def test_a_strict_gate_stores_the_first_complete_copy(spark, feed, warehouse):
     letters = Gate(Workspace(spark, feed, warehouse)).dead_letters().where("body IS NOT NULL")
     assert sorted(letters.select("message_id", "deliveries").collect()) == [(1, 2), (4, 1), (5, 1)]
 
+    deliver(feed, "ride_messages", [message(6, ride_id="b"), message(7, ride_id="c", tip=1)])
+    assert dead_letter_replay(spark, feed, warehouse).count() == 0
+    assert JOBS["ride_ingest_stream"](spark, feed, warehouse).count() == 1
+
 
 def test_a_refresh_counts_later_files_whatever_their_stored_time(spark, feed, warehouse):
     pieces = [[ride(stored_at=at(days=9, seconds=second))] for second in (5, 5, 4, -900_000)]
