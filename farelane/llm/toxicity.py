@@ -34,8 +34,9 @@ MAX_USES = 3
 
 # A cue must be seen in this many toxic examples, and in more toxic than clean ones.
 MIN_SUPPORT = 2
-# Before any evidence, the odds that a word is a real cue and not tied to toxic texts by chance.
-PRIOR_ODDS = 1e-3
+# Of all words and stems in toxic examples, about this many are taken to be real cues. The more
+# there are to choose from, the more evidence it takes to rule out chance.
+EXPECTED_CUES = 60
 # A real cue counts as also seen alone in this many toxic examples, and in as many clean ones.
 PRIOR_EXAMPLES = 0.25
 FIT_ROUNDS, FIT_STEP = 600, 0.1
@@ -189,9 +190,11 @@ def _count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _candidate_cues(examples: DataFrame) -> pa.Table:
-    """The `MAX_CUES` most telling, with their `toxic` and `clean` examples and `clean_uses`."""
+    """The `MAX_CUES` most telling, with their examples, `clean_uses` and `prior_odds`."""
     counts = examples.mapInArrow(_count_cues, "cue string, toxic long, clean long, clean_uses long")
     totals = counts.groupBy("cue").sum().toDF(*counts.columns)
+    totals = materialize(totals.where("toxic > 0"), "cue-counts")
+    totals = totals.withColumn("prior_odds", F.lit(EXPECTED_CUES / max(totals.count(), 1)))
     telling = totals.where(f"toxic >= {MIN_SUPPORT} AND toxic > clean AND cue != ' '")
     return telling.orderBy(F.col("clean") - F.col("toxic"), "cue").limit(MAX_CUES).toArrow()
 
@@ -240,4 +243,4 @@ def _chance_of_being_real(candidates: pa.Table, toxic_share: float) -> np.ndarra
     toxic, clean = candidates["toxic"].to_numpy(), candidates["clean"].to_numpy()
     own = np.maximum((toxic + 1) / (toxic + clean + 2), toxic_share)
     support = toxic * np.log(own / toxic_share) + clean * np.log((1 - own) / (1 - toxic_share))
-    return 1 / (1 + np.exp(-support) / PRIOR_ODDS)
+    return 1 / (1 + np.exp(-support) / candidates["prior_odds"].to_numpy())
