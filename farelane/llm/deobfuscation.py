@@ -38,6 +38,8 @@ SEPARATORS = " .-_*/~"
 
 # The channel's negative log probabilities. Reading a character as itself costs nothing.
 LOOK_ALIKE_COST, SEPARATOR_COST, REPEAT_COST = 1.5, 1.0, 2.0
+# The exception: within spaced-out letters, few separators are true ones.
+SPACED_BOUNDARY_COST = 4.0
 
 # A longer stretch of suspect text is decoded in parts of this length.
 MAX_STRETCH = 64
@@ -68,23 +70,25 @@ class Lattice:
         self.written, self._symbols = written, symbols_of(written)
         roles = _channel_tables()[0].take(written)
         alphanumeric, look_alike = is_alphanumeric(self._symbols), roles & _LOOK_ALIKE > 0
-        self._disguised = look_alike & ((roles & _CLOSING == 0) | _next(alphanumeric))
+        closing, separator = roles & _CLOSING > 0, roles & _SEPARATOR > 0
+        word_goes_on = _next(alphanumeric | (look_alike & ~closing))
+        self._disguised = look_alike & (~closing | word_goes_on | _previous(separator & ~closing))
         self._letterlike = alphanumeric | self._disguised
         between_letters = _previous(self._letterlike) & _next(self._letterlike)
-        self._separates = (roles & _SEPARATOR > 0) & between_letters
+        self._separates = separator & between_letters
+        lone = self._letterlike & ~_previous(self._letterlike) & ~_next(self._letterlike)
+        between_lone = self._separates & _previous(lone) & _next(lone)
+        self._spacing = between_lone & (_previous(between_lone, 2) | _next(between_lone, 2))
         self._repeats = self._letterlike & (written == _previous(written))
 
     def suspect_stretches(self) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of the words, spaced out or not, that show traces of disguise."""
         latin, space = is_latin(self._symbols), self._symbols == SPACE
-        lone = self._letterlike & ~_previous(self._letterlike) & ~_next(self._letterlike)
-        between_lone = self._separates & _previous(lone) & _next(lone)
-        spacing = between_lone & (_previous(between_lone, 2) | _next(between_lone, 2))
-        unusual = self._disguised | spacing | (self._separates & ~space)
+        unusual = self._disguised | self._spacing | (self._separates & ~space)
         traces = unusual & (_previous(latin) | _next(latin))
         traces |= latin & self._repeats & _previous(self._repeats)
 
-        ends = np.flatnonzero(space & ~spacing)
+        ends = np.flatnonzero(space & ~self._spacing)
         words = np.unique(np.searchsorted(ends, np.flatnonzero(traces)))
         starts, ends = np.where(words > 0, ends[words - 1] + 1, 0), ends[words]
         parts = -((starts - ends) // MAX_STRETCH)
@@ -100,7 +104,8 @@ class Lattice:
         )
         replaced = np.where(letters > 0, LOOK_ALIKE_COST, np.inf)
         readings = np.column_stack([written, np.full_like(written, _NOTHING), letters])
-        return readings, np.column_stack([np.zeros(len(at)), dropped, replaced])
+        kept = np.where(self._spacing[at], SPACED_BOUNDARY_COST, 0.0)
+        return readings, np.column_stack([kept, dropped, replaced])
 
 
 def restore(texts: pa.Array, model: CharacterModel) -> Ragged:

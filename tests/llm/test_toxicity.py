@@ -26,6 +26,7 @@ DISGUISED = {
     "id*ot!": "idiot!",
     "stuuuupiiid": "stupid",
     "$tup!d": "stupid",
+    "s t u p ! d": "stupid",
     "stu-pid": "stupid",
     "l 0 s 3 r": "loser",
     "ｌｏｓｅｒ": "loser",
