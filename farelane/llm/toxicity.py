@@ -39,6 +39,7 @@ MIN_SUPPORT = 2
 EXPECTED_CUES = 60
 # A real cue counts as also seen alone in this many toxic examples, and in as many clean ones.
 PRIOR_EXAMPLES = 0.25
+TRUSTED_FROM = 0.95
 FIT_ROUNDS, FIT_STEP = 600, 0.1
 MIN_WEIGHT = 0.01
 
@@ -47,13 +48,17 @@ MIN_WEIGHT = 0.01
 class ToxicityModel:
     """A text's score is 1 - exp(-(`base` + the `weights` of the `cues` that it uses)).
 
-    Each cue counts up to `MAX_USES` times. One that ends in a space is a whole word.
+    Each cue counts up to `MAX_USES` times. One that ends in a space is a whole word. A long text
+    meets many doubtful cues by chance, so beyond `ordinary_bytes` only the `trusted` ones, which
+    are almost surely real, keep their full weight.
     """
 
     characters: CharacterModel
     cues: pa.Array
     weights: np.ndarray
+    trusted: np.ndarray
     base: float
+    ordinary_bytes: float
 
     @classmethod
     def fit(
@@ -76,16 +81,23 @@ class ToxicityModel:
         candidates = _candidate_cues(examples)
         cues = candidates["cue"].combine_chunks()
         in_toxic = _cues_of_examples(examples.where("toxic"), cues)
-        weights = _fit_noisy_or(candidates, in_toxic, examples.where("NOT toxic").count())
-        useful = weights[:-1] >= MIN_WEIGHT
-        return cls(characters, cues.filter(useful), weights[:-1][useful], float(weights[-1]))
+        sizes = examples.agg(F.count_if(~F.col("toxic")), F.avg(F.octet_length("text")))
+        clean_examples, mean_bytes = sizes.first()
+        toxic_share = (len(in_toxic.counts) + 1) / (len(in_toxic.counts) + clean_examples + 2)
+        real = _chance_of_being_real(candidates, toxic_share)
+        weights, base = _fit_noisy_or(candidates, real, in_toxic, clean_examples)
+        useful, ordinary = weights >= MIN_WEIGHT, 2 * (mean_bytes or 1)
+        trusted = real[useful] >= TRUSTED_FROM
+        return cls(characters, cues.filter(useful), weights[useful], trusted, base, ordinary)
 
     def score_texts(self, texts: pa.Array) -> np.ndarray:
         held = convert_in_lots(
             texts, lambda lot: _find_cues(self.cues, restore(lot, self.characters)), LOT_BYTES
         )
         rows, cues = _at_most(MAX_USES, held.rows, held.values)
-        return -np.expm1(-self.base - np.bincount(rows, self.weights[cues], len(texts)))
+        shortness = np.minimum(self.ordinary_bytes / pc.binary_length(texts).to_numpy()[rows], 1)
+        weights = self.weights[cues] * np.where(self.trusted[cues], 1, shortness)
+        return -np.expm1(-self.base - np.bincount(rows, weights, len(texts)))
 
     def score(self, spark: SparkSession) -> Column:
         """The score of a row's whole `text`. One that is null or empty gets the `base` alone."""
@@ -214,14 +226,14 @@ def _cues_of_examples(examples: DataFrame, cues: pa.Array) -> Ragged:
     return Ragged.of_lists(held.toArrow().column(0).combine_chunks())
 
 
-def _fit_noisy_or(candidates: pa.Table, in_toxic: Ragged, clean_examples: int) -> np.ndarray:
-    """The likeliest weights of the candidates, and last the base, by damped multiplicative steps.
+def _fit_noisy_or(
+    candidates: pa.Table, real: np.ndarray, in_toxic: Ragged, clean_examples: int
+) -> tuple[np.ndarray, float]:
+    """The likeliest weights of the candidates, and the base, by damped multiplicative steps.
 
     A clean example costs the sum of its weights, so only the number of clean uses is needed. A cue
     that may be chance costs more, and so gets weight only where no other explains an example.
     """
-    toxic_share = (len(in_toxic.counts) + 1) / (len(in_toxic.counts) + clean_examples + 2)
-    real = _chance_of_being_real(candidates, toxic_share)
     seen_alone = np.append(PRIOR_EXAMPLES * real, 0)
     clean_uses = candidates["clean_uses"].to_numpy()
     cost = np.append(clean_uses + PRIOR_EXAMPLES / real, clean_examples + 1)
@@ -235,7 +247,7 @@ def _fit_noisy_or(candidates: pa.Table, in_toxic: Ragged, clean_examples: int) -
         gain = np.bincount(in_toxic.values, unexplained(evidence)[examples], len(weights))
         weights *= ((gain + seen_alone * unexplained(weights)) / cost) ** FIT_STEP
     # Rounded, so that the order of the examples leaves no trace in the model.
-    return weights.round(6)
+    return weights[:-1].round(6), round(float(weights[-1]), 6)
 
 
 def _chance_of_being_real(candidates: pa.Table, toxic_share: float) -> np.ndarray:
