@@ -13,6 +13,7 @@ from urllib.error import HTTPError
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from farelane.jobs import all_jobs
 from farelane.operators import joins
@@ -201,20 +202,22 @@ def test_failing_alerts_hold_up_no_ride_and_are_raised_later(spark, feed, wareho
 
 @pytest.mark.parametrize("name", ["ride_ingest_stream", "stream_malformed_rate"])
 def test_a_batch_reads_no_more_as_the_stream_grows_older(spark, feed, warehouse, monkeypatch, name):
-    def bytes_read_so_far():
-        context = spark.sparkContext._jsc.sc()
-        context.listenerBus().waitUntilEmpty()
-        return context.statusStore().executorSummary("driver").totalInputBytes()
+    def read_measured(reader, *paths):
+        rows = read_parquet(reader, *paths)
+        opened.append(joins.source_bytes(rows))
+        return rows
 
     def start_measured(stream, write, *others, **options):
         def measured(batch, batch_id):
-            before = bytes_read_so_far()
+            opened.clear()
             write(batch, batch_id)
-            read.append(bytes_read_so_far() - before)
+            read.append(sum(opened))
 
         return start_batches(stream, measured, *others, **options)
 
-    read, start_batches = [], runner.start_batches
+    opened, read = [], []
+    read_parquet, start_batches = DataFrameReader.parquet, runner.start_batches
+    monkeypatch.setattr(DataFrameReader, "parquet", read_measured)
     monkeypatch.setattr(runner, "start_batches", start_measured)
     for batch in range(20):
         # The first ride is sent again in every batch, ever earlier, and the second ever later.
