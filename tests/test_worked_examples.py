@@ -30,8 +30,8 @@ HISTORY = [past(1.0, 5.0), past(3.0, 9.0)]
 
 @pytest.fixture
 def run(spark, tmp_path):
-    def run_on(name, rides=(), history=HISTORY):
-        tables = {"locations": LOCATIONS, "car_classes": CAR_CLASSES}
+    def run_on(name, rides=(), history=HISTORY, **other_tables):
+        tables = {"locations": LOCATIONS, "car_classes": CAR_CLASSES, **other_tables}
         for table, rows in (tables | {"live_rides": rides, "ride_history": history}).items():
             write_table(tmp_path, table, rows)
         return JOBS[name](spark, str(tmp_path))
@@ -297,3 +297,59 @@ def test_the_week_has_every_slot_and_starts_on_sunday(run):
     week = run("weekly_demand_profile", history=[*history, past(1.0, 9.0, event_time=None)])
     assert (week.count(), week.where("is_rush_hour").count()) == (168, 30)
     assert_rows(week.where("rides > 0"), (1, 23, False, 1, -2.0, 1.0), (2, 19, True, 1, 4.0, 1.0))
+
+
+def test_routes_are_ordered_exact_pairs_and_rare_ones_count_only_in_the_total(run):
+    routes = {("Quay", "Mill"): 1990, ("Mill", "Quay"): 5, ("quay", "Mill"): 4, ("Quay ", ""): 1}
+    routes |= {(None, "Mill"): 50, ("Quay", None): 50}
+    rides = [
+        ride(source=source, destination=destination)
+        for (source, destination), repeats in routes.items()
+        for _ in range(repeats)
+    ]
+    assert_rows(
+        run("approx_busiest_routes", rides),
+        ("Quay", "Mill", 1990, 2000),
+        ("Mill", "Quay", 5, 2000),
+        ("quay", "Mill", 4, 2000),
+    )
+
+
+def test_clusters_that_share_a_centre_are_not_held_against_each_other(run):
+    def point(label, x, dimensions=64):
+        return {"label": label, "embedding": [x] + [0.0] * (dimensions - 1)}
+
+    usable = [(1, -1.0), (1, 1.0), (2, -3.0), (2, 3.0), (3, 10.0), (3, 10.0)]
+    unusable = [(None, 5.0), (1, None), (1, float("nan")), (2, float("inf")), (4, 5.0, 63)]
+    points = [point(*values) for values in usable + unusable]
+    overall = ((0.1 + 0.3 + 0.3) / 3, (1 + 1 + 9 + 9) / 6)
+    assert_rows(
+        run("cluster_quality_given_labels", embeddings=points),
+        (1, 2, 1.0, 0.1, *overall),
+        (2, 2, 3.0, 0.3, *overall),
+        (3, 2, 0.0, 0.3, *overall),
+    )
+
+
+def test_a_field_is_missing_junk_or_a_number_and_broken_lines_are_no_records(run):
+    # The junk values and broken lines are made up for the test.
+    whole = 'a,100.5,Quay,"NA",Zevrin,x,na, -2e1 ,3,1,cold,x,0,x'
+    records = [whole, whole, "b,noon,,Mill,None,x,Zev Go,7,1e999"]
+    lines = [
+        {"line_id": number, "file_name": "rides.csv", "line": line}
+        for number, line in enumerate([*records, "", 'c,1,Qu"ay', f"{whole},x"])
+    ]
+    assert_rows(
+        run("history_field_profile", history_lines=lines),
+        ("id", 3, 0, 0, None, None),
+        ("timestamp", 3, 0, 1, 100.5, 100.5),
+        ("source", 3, 1, 0, None, None),
+        ("destination", 3, 2, 0, None, None),
+        ("cab_type", 3, 1, 0, None, None),
+        ("name", 3, 0, 0, None, None),
+        ("price", 3, 0, 0, -20.0, 7.0),
+        ("distance", 3, 0, 1, 3.0, 3.0),
+        ("surge_multiplier", 3, 1, 0, 1.0, 1.0),
+        ("temperature", 3, 1, 2, None, None),
+        ("precipIntensity", 3, 1, 0, 0.0, 0.0),
+    )
