@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm.ragged import Ragged, ranges
+from farelane.llm.ragged import Ragged
 from farelane.llm.workers import prepare_workers
 from farelane.operators.reuse import materialize
 
@@ -19,6 +19,13 @@ BLOCK_ROWS = 16
 TILE_VALUES = 2**20
 # While both vectors stay below this squared length, their inner product fits 64 bits.
 MAX_SQUARED_LENGTH = 2.0**62
+# Queries are searched in lots that have about this many bounds, one for each query and block.
+LOT_BOUNDS = 2**22
+
+# Whole numbers below this are exact as doubles.
+_EXACT_DOUBLES = 2**53
+# Below every score: it marks a place in a ranking that no row has taken.
+_VACANT = -np.iinfo(np.int64).max
 
 
 def quantized(vector: Column, scale: int) -> Column:
@@ -32,6 +39,35 @@ def quantized(vector: Column, scale: int) -> Column:
     return F.when(squared_length < MAX_SQUARED_LENGTH, F.transform(scaled, lambda x: F.floor(x)))
 
 
+class Rankings:
+    """For each of several queries, the `ids` and `scores` of its best `k` rows so far."""
+
+    def __init__(self, query_ids: np.ndarray, k: int, exclude_own_id: bool):
+        self._query_ids, self._k, self._exclude_own_id = query_ids, k, exclude_own_id
+        self.ids = np.zeros((len(query_ids), k), np.int64)
+        self.scores = np.full((len(query_ids), k), _VACANT)
+
+    def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
+        """Rank the rows `ids` for the `queries` at some positions. Ties go to the smaller id."""
+        contested = scores.max(axis=1) >= self.scores[queries, -1]
+        if not contested.any():
+            return
+        queries, scores = queries[contested], scores[contested].astype(np.int64)
+        if self._exclude_own_id:
+            scores[self._query_ids[queries, None] == ids] = _VACANT
+        ids = np.hstack([self.ids[queries], np.broadcast_to(ids, scores.shape)])
+        scores = np.hstack([self.scores[queries], scores])
+        best = np.lexsort((ids, -scores))[:, : self._k]
+        self.ids[queries] = np.take_along_axis(ids, best, axis=1)
+        self.scores[queries] = np.take_along_axis(scores, best, axis=1)
+
+    def matches(self) -> np.ndarray:
+        """One row of query id, vector id and score for each place that is taken."""
+        taken = self.scores != _VACANT
+        query_ids = np.repeat(self._query_ids, taken.sum(axis=1))
+        return np.column_stack([query_ids, self.ids[taken], self.scores[taken]])
+
+
 class BlockIndex:
     """Vectors in blocks of consecutive rows, with each block's term maxima and forward index.
 
@@ -43,36 +79,51 @@ class BlockIndex:
         terms = np.hstack([vectors, -vectors])
         order = np.lexsort((ids, terms.argmax(axis=1)))
         self._ids, self._forward = ids[order], vectors[order]
-        self._starts = np.arange(0, len(ids), block_rows)
-        self._sizes = np.diff(self._starts, append=len(ids))
-        self._maxima = np.maximum.reduceat(terms[order], self._starts).astype(np.float64)
+        starts = np.arange(0, len(ids), block_rows)
+        self._blocks = [slice(start, start + block_rows) for start in starts]
+        self._largest = int(terms.max())
+        self._maxima = np.maximum.reduceat(terms[order], starts).astype(np.float64)
         # Bounds are summed in floating point, where they can't overflow but must not round down.
         self._maxima += np.abs(self._maxima) * 1e-9
         self.blocks_scored = 0
 
-    def search(self, query: np.ndarray, k: int, exclude: int | None) -> tuple[np.ndarray, ...]:
-        """The ids and scores of the best `k` rows, ties to the smaller id.
-
-        Blocks are scored from the highest bound down, in ever larger steps, until the next bound
-        is below the kth score. A block whose bound equals that score may still win a tie.
+    def search(
+        self, query_ids: np.ndarray, queries: np.ndarray, k: int, exclude_own_id: bool
+    ) -> np.ndarray:
+        """The `Rankings.matches` of all queries, each one's best first."""
+        k, at_once = min(k, len(self._ids)), max(1, LOT_BOUNDS // len(self._blocks))
+        found = []
+        for first in range(0, len(queries), at_once):
+            lot = slice(first, first + at_once)
+            rankings = Rankings(query_ids[lot], k, exclude_own_id)
+            self._rank(queries[lot], rankings)
+            found.append(rankings.matches())
+        return np.vstack(found)
+
+    def _rank(self, queries: np.ndarray, rankings: Rankings) -> None:
+        """Each query takes its blocks from the highest bound down, in ever larger steps.
+
+        It stops where the bounds fall below its kth score; a block whose bound equals that score
+        may still win a tie. The queries that reach a block in one step share one matrix product.
         """
-        bounds = self._maxima @ np.maximum(np.concatenate([query, -query]), 0)
-        waiting = np.argsort(-bounds)
-        ids, scores, step = self._ids[:0], np.zeros(0, np.int64), 1
-        while len(waiting):
-            blocks, waiting = waiting[:step], waiting[step:]
-            self.blocks_scored += len(blocks)
-            rows = ranges(self._starts[blocks], self._sizes[blocks])
-            found = self._forward[rows] @ query
-            wanted = found >= (scores[-1] if len(scores) == k else found.min())
-            if exclude is not None:
-                wanted &= self._ids[rows] != exclude
-            ids, scores = np.append(ids, self._ids[rows[wanted]]), np.append(scores, found[wanted])
-            best = np.lexsort((ids, -scores))[:k]
-            ids, scores, step = ids[best], scores[best], 4 * step
-            if len(scores) == k:
-                waiting = waiting[bounds[waiting] >= scores[-1]]
-        return ids, scores
+        bounds = self._maxima @ np.maximum(np.hstack([queries, -queries]), 0).T
+        falling = np.sort(bounds, axis=0)[::-1]
+        forward, queries = self._as_fastest_exact_type(queries)
+        waiting, reach = np.ones(bounds.shape, bool), 1
+        while waiting.any():
+            due = waiting & (bounds >= falling[reach - 1])
+            self.blocks_scored += np.count_nonzero(due)
+            for block in np.flatnonzero(due.any(axis=1)):
+                rows, asking = self._blocks[block], np.flatnonzero(due[block])
+                rankings.offer(asking, self._ids[rows], (forward[rows] @ queries[asking].T).T)
+            waiting &= ~due & (bounds >= rankings.scores[:, -1])
+            reach = min(4 * reach, len(bounds))
+
+    def _as_fastest_exact_type(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Index and queries as doubles, which multiply far faster, if no sum can then round."""
+        largest_sum = self._largest * int(np.abs(queries).sum(axis=1).max())
+        number = np.float64 if largest_sum < _EXACT_DOUBLES else np.int64
+        return self._forward.astype(number, copy=False), queries.astype(number, copy=False)
 
 
 def top_inner_products(
@@ -124,14 +175,12 @@ def _each_of(count: int) -> Column:
 def _search_tile(
     k: int, exclude_own_id: bool, block_rows: int, queries: pa.Table, vectors: pa.Table
 ) -> pa.Table:
-    found = [np.zeros((3, 0), np.int64)]
+    found = np.zeros((0, 3), np.int64)
     if len(queries) and len(vectors):
         asked, indexed = _padded(queries["vector"], vectors["vector"])
         index = BlockIndex(vectors["vec_id"].to_numpy(), indexed, block_rows)
-        for query_id, query in zip(queries["vec_id"].to_pylist(), asked):
-            ids, scores = index.search(query, k, query_id if exclude_own_id else None)
-            found.append(np.stack([np.full(len(ids), query_id), ids, scores]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+        found = index.search(queries["vec_id"].to_numpy(), asked, k, exclude_own_id)
+    return pa.table(list(found.T), ["query_id", "vec_id", "score"])
 
 
 def _padded(*columns: pa.ChunkedArray) -> list[np.ndarray]:

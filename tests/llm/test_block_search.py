@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.llm import block_search
 from farelane.llm.block_search import BlockIndex, quantized, top_inner_products
 from farelane.llm.queries import nearest_embeddings, statement
 from tests.llm.support import table, tally
@@ -44,12 +45,23 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     vectors = chance.integers(-3, 4, (4000, 32))
     vectors[np.arange(4000), chance.integers(0, 32, 4000)] = chance.choice([-100, 100], 4000)
     index = BlockIndex(np.arange(4000), vectors, block_rows=16)
-    for vec_id in range(20):
-        ids, _ = index.search(vectors[vec_id], 5, exclude=None)
-        assert ids.tolist() == np.argsort(-vectors @ vectors[vec_id], kind="stable")[:5].tolist()
+    found = index.search(np.arange(20), vectors[:20], 5, exclude_own_id=False)
+    best = np.argsort(-vectors[:20] @ vectors.T, kind="stable")[:, :5]
+    assert found[:, 1].tolist() == best.ravel().tolist()
     assert index.blocks_scored < 0.1 * 20 * 4000 / 16
 
 
+@pytest.mark.parametrize("offset", [0, 2**20, 2**29])
+@pytest.mark.parametrize("k", [1, 5, 500])
+def test_lots_of_queries_are_ranked_exactly_even_where_doubles_would_round(monkeypatch, offset, k):
+    monkeypatch.setattr(block_search, "LOT_BOUNDS", 200)
+    ids = np.arange(-40, 61)
+    vectors = np.random.default_rng(k).integers(-3, 4, (len(ids), 3)) + [offset, -offset, 0]
+    found = BlockIndex(ids, vectors, block_rows=4).search(ids, vectors, k, exclude_own_id=True)
+    expected = brute_force(dict(zip(ids.tolist(), vectors.tolist())), ids.tolist(), k)
+    assert found.tolist() == [[query_id, vec_id, score] for query_id, _, vec_id, score in expected]
+
+
 @pytest.mark.parametrize(
     ("rows", "expected"),
     [([], []), ([(0, [1])], []), ([(0, [1]), (1, [-2])], [(0, 1, 1, -2), (1, 1, 0, -2)])],
