@@ -104,6 +104,13 @@ class CharacterModel:
             probabilities = (seen + kinds * probabilities) / (seen.sum(-1, keepdims=True) + kinds)
         return cls(-np.log(probabilities).reshape(CONTEXTS, SYMBOLS).astype(np.float32))
 
+    def costs_at(self, symbols: np.ndarray, positions: np.ndarray) -> np.ndarray:
+        """The costs of some of the symbols of a text that ends in white space."""
+        context = np.zeros(len(positions), np.int64)
+        for distance in range(ORDER - 1, 0, -1):
+            context = context_after(context, symbols.take(positions - distance, mode="wrap"))
+        return self.costs[context, symbols[positions]]
+
 
 def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(CONTEXTS * SYMBOLS, np.int64)

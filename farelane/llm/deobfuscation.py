@@ -3,7 +3,7 @@
 The disguise is taken as a noisy channel. Each written character may stand for itself, for a letter
 that it resembles, or for nothing. These readings form a lattice, and Viterbi's algorithm finds the
 path that is cheapest under the channel and a `CharacterModel` together. Words that show no trace of
-the channel have only one path and are passed through.
+the channel are passed through.
 """
 
 from __future__ import annotations
@@ -35,11 +35,15 @@ LOOK_ALIKES = {
 # At the end of a word these are punctuation, not letters.
 CLOSING_SIGNS = "!*"
 SEPARATORS = " .-_*/~"
+# Spaced-out letters have at most this many separators between them, as in "w - o - r - d".
+MAX_SPACING = 3
 
 # The channel's negative log probabilities. Reading a character as itself costs nothing.
 LOOK_ALIKE_COST, SEPARATOR_COST, REPEAT_COST = 1.5, 1.0, 2.0
 # The exception: within spaced-out letters, few separators are true ones.
 SPACED_BOUNDARY_COST = 4.0
+# Ordinary words double letters too. That is suspect only where the model charges more than this.
+UNUSUAL_DOUBLE_COST = 6.0
 
 # A longer stretch of suspect text is decoded in parts of this length.
 MAX_STRETCH = 64
@@ -75,18 +79,20 @@ class Lattice:
         self._disguised = look_alike & (~closing | word_goes_on | _previous(separator & ~closing))
         self._letterlike = alphanumeric | self._disguised
         between_letters = _previous(self._letterlike) & _next(self._letterlike)
-        self._separates = separator & between_letters
         lone = self._letterlike & ~_previous(self._letterlike) & ~_next(self._letterlike)
-        between_lone = self._separates & _previous(lone) & _next(lone)
-        self._spacing = between_lone & (_previous(between_lone, 2) | _next(between_lone, 2))
+        self._spacing = _spacing(lone, separator)
+        self._separates = (separator & between_letters) | self._spacing
         self._repeats = self._letterlike & (written == _previous(written))
 
-    def suspect_stretches(self) -> tuple[np.ndarray, np.ndarray]:
+    def suspect_stretches(self, model: CharacterModel) -> tuple[np.ndarray, np.ndarray]:
         """The starts and lengths of the words, spaced out or not, that show traces of disguise."""
         latin, space = is_latin(self._symbols), self._symbols == SPACE
         unusual = self._disguised | self._spacing | (self._separates & ~space)
         traces = unusual & (_previous(latin) | _next(latin))
         traces |= latin & self._repeats & _previous(self._repeats)
+        # The model ignores accents, and so can't tell how usual a doubled accented letter is.
+        doubled = np.flatnonzero(latin & self._repeats & (self.written <= ord("z")))
+        traces[doubled] |= model.costs_at(self._symbols, doubled) > UNUSUAL_DOUBLE_COST
 
         ends = np.flatnonzero(space & ~self._spacing)
         words = np.unique(np.searchsorted(ends, np.flatnonzero(traces)))
@@ -112,7 +118,7 @@ def restore(texts: pa.Array, model: CharacterModel) -> Ragged:
     """The code points of the likeliest reading of each text, in lower case."""
     text = folded(texts)
     lattice, meant = Lattice(text.values), text.values.copy()
-    starts, lengths = lattice.suspect_stretches()
+    starts, lengths = lattice.suspect_stretches(model)
     for first in range(0, len(starts), STRETCHES_AT_ONCE):
         some = slice(first, first + STRETCHES_AT_ONCE)
         _decode(lattice, model, starts[some], lengths[some], meant)
@@ -161,10 +167,27 @@ def _decode(
         chosen = parent[chosen]
 
 
-def _previous(values: np.ndarray, distance: int = 1) -> np.ndarray:
+def _spacing(lone: np.ndarray, separator: np.ndarray) -> np.ndarray:
+    """The separators between three or more evenly spaced `lone` letters.
+
+    A gap that is wider than one beside it parts two spaced-out words, and so isn't included.
+    """
+    starts = np.flatnonzero(lone) + 1
+    widths = np.diff(starts, append=len(lone) + 1) - 1
+    is_gap = widths <= MAX_SPACING
+    for offset in range(MAX_SPACING):
+        is_gap &= (offset >= widths) | separator.take(starts + offset, mode="clip")
+    widths[~is_gap] = MAX_SPACING + 1
+    even = is_gap & (widths == np.minimum(_previous(widths), _next(widths)))
+    spacing = np.zeros(len(lone), bool)
+    spacing[ranges(starts[even], widths[even])] = True
+    return spacing
+
+
+def _previous(values: np.ndarray) -> np.ndarray:
     """Before the text's beginning lies its end, which is white space."""
-    return np.roll(values, distance)
+    return np.roll(values, 1)
 
 
-def _next(values: np.ndarray, distance: int = 1) -> np.ndarray:
-    return np.roll(values, -distance)
+def _next(values: np.ndarray) -> np.ndarray:
+    return np.roll(values, -1)

@@ -32,7 +32,15 @@ DISGUISED = {
     "ｌｏｓｅｒ": "loser",
     "m\N{CYRILLIC SMALL LETTER O}r\N{ZERO WIDTH SPACE}on": "moron",
     "m0000r0n": "moron",
+    "stuupid": "stupid",
+    "iiddiioott": "idiot",
+    "lloser": "loser",
+    "m - o - r - o - n": "moron",
+    "i. d. 1. o. t": "idiot",
+    "l  o  s  e  r": "loser",
+    "s t u p i d   a   l o s e r": "stupid   a   loser",
 }
+USUAL_DOUBLES = "coffee balloon committee"
 
 
 def labels_of(spark, rows):
@@ -44,6 +52,7 @@ def model(spark):
     chance = random.Random(0)
     insults = ["" if i % 4 else chance.choice(INSULTS) + chance.choice(" !") for i in range(400)]
     rows = [(i, f"{prose(20, i)} {word} {prose(20, -i - 500)}.") for i, word in enumerate(insults)]
+    rows += [(i, USUAL_DOUBLES) for i in range(400, 440)]
     labels = [(i, int(bool(insult))) for i, insult in enumerate(insults)]
     labels += [(None, 1), (1, None), (0, 0), (9999, 1)]
     return ToxicityModel.fit(corpus(spark, rows + odd_rows(1000)), labels_of(spark, labels))
@@ -55,10 +64,17 @@ def restored(model, texts):
 
 def test_disguised_words_are_restored_and_others_left(model):
     untouched = ["", "in 2019, 15 of 400", "ha! je, ki.", "漢字 привет"]
+    untouched += ["1. 2. 3.", "ööber", USUAL_DOUBLES]
     texts = [f"ba {written} ce" for written in DISGUISED] + untouched
     assert restored(model, texts) == [f"ba {meant} ce" for meant in DISGUISED.values()] + untouched
 
 
+def test_a_text_is_restored_alike_whatever_shares_its_batch(model):
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("id1!  .-", k=chance.randrange(12))) for _ in range(300)]
+    assert restored(model, texts) == [restored(model, [text])[0] for text in texts]
+
+
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     def language_cost(text):
         context, total = np.int64(0), 0.0
