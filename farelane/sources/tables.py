@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farelane.operators.reuse import cached
 from farelane.schemas import TEXT, WHOLE, schema_of
 from farelane.sources.files import Files
 
@@ -132,11 +133,11 @@ class PartitionedTable:
         if not self.exists():
             self.replace(changes)
             return
-        # Written down first, so that a stateful stream behind `changes` is evaluated only once.
-        changes = Table(self.spark, f"{self.path}.changes").replace(changes)
-        touched = self.partitions_of(changes)
-        unchanged = self.read(touched).join(changes, list(key), "left_anti")
-        self.replace_partitions(touched, unchanged.unionByName(changes))
+        # Cached, so that a stateful stream behind `changes` isn't evaluated for each use.
+        with cached(changes):
+            touched = self.partitions_of(changes)
+            unchanged = self.read(touched).join(changes, list(key), "left_anti")
+            self.replace_partitions(touched, unchanged.unionByName(changes))
 
     def _scan(self, path: str) -> DataFrame:
         return self.spark.read.schema(schema_of(self.schema, **{self._column: TEXT})).parquet(path)
