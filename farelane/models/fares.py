@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from farelane.functions.times import midnight
 from farelane.models.features import FEATURES, Encoding, time_features
 from farelane.models.zones import ZoneModel
+from farelane.operators.boosting import fit_boosted_trees
 from farelane.sources.files import Files
 
 # Rides before this day train the model; the later ones are held out to test it.
@@ -52,14 +53,14 @@ class FareModel:
         """Train on the rows before `cut` of a stored table with `FEATURES` and `price`."""
         training = training.where(is_before(cut))
         encoding = Encoding.fit(training)
-        solver = GBTRegressor(
+        settings = GBTRegressor(
             featuresCol="_features",
             labelCol="price",
             predictionCol="predicted_price",
             minInstancesPerNode=MIN_RIDES_PER_LEAF,
             **TREE_SETTINGS,
         )
-        return cls(solver.fit(_examples(training, encoding)), encoding, zones, cut)
+        return cls(fit_boosted_trees(_examples(training, encoding), settings), encoding, zones, cut)
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add `predicted_price`, never null, to a table or stream of rides with `lat` and `lon`."""
@@ -93,14 +94,14 @@ def _examples(training: DataFrame, encoding: Encoding) -> DataFrame:
     tasks = max(
         min(cores, count // MIN_EXAMPLES_PER_TASK), math.ceil(count / MAX_EXAMPLES_PER_TASK)
     )
+    numbers = [F.col("_numbers")[index].alias(name) for index, name in enumerate(FEATURES)]
     # Exact copies would all land in one task, so they travel as counts, in numbered bundles.
-    distinct = encoding.encode(training).groupBy("_numbers", "price").count()
+    distinct = encoding.encode(training).groupBy(*numbers, "price").count()
     firsts = F.sequence(F.lit(1).cast("long"), "count", F.lit(COPIES_PER_BUNDLE).cast("long"))
     bundles = distinct.withColumn("first", F.explode(firsts))
     ordered = bundles.repartition(tasks, *bundles.columns).sortWithinPartitions(*bundles.columns)
     copies = F.sequence("first", F.least("count", F.col("first") + (COPIES_PER_BUNDLE - 1)))
-    examples = ordered.withColumn("copy", F.explode(copies))
-    return examples.select(array_to_vector(F.col("_numbers")).alias("_features"), "price")
+    return ordered.withColumn("copy", F.explode(copies)).select(*FEATURES, "price")
 
 
 def feature_importance(spark: SparkSession, folder: str, learning_rate: float) -> DataFrame:
