@@ -13,6 +13,7 @@ BYTES_PER_RIDE = 25
 
 TRAINING_CUTS = {
     "model_residuals_by_tier": ["2018-12-14"],
+    "fare_feature_importance": ["2018-12-14"],
 }
 
 
