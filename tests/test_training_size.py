@@ -14,6 +14,7 @@ BYTES_PER_RIDE = 25
 TRAINING_CUTS = {
     "model_residuals_by_tier": ["2018-12-14"],
     "fare_feature_importance": ["2018-12-14"],
+    "dashboard_view": ["2018-12-14"],
 }
 
 
