@@ -56,15 +56,17 @@ def validate(messages: DataFrame) -> DataFrame:
     decoded = messages.withColumn("_payload", decode_body(F.col("body")))
     parsed = _with_entries(decoded)
     texts = {f"_{column}": _last_value(key) for column, key in PAYLOAD_KEYS.items()}
-    values = {column: _typed_value(column) for column in RIDE.names}
+    values = {f"_typed_{column}": _typed_value(column) for column in RIDE.names}
     typed = parsed.withColumns(texts).withColumns(values)
 
     misfits = [
-        F.when(F.col(column).isNull() & F.col(f"_{column}").isNotNull(), key)
+        F.when(F.col(f"_typed_{column}").isNull() & F.col(f"_{column}").isNotNull(), key)
         for column, key in PAYLOAD_KEYS.items()
     ]
+    # The ride's columns too, or a later filter on them would repeat the parsing for each mention.
     checked = computed_once(
         typed,
+        **{column: F.col(f"_typed_{column}") for column in RIDE.names},
         unknown_keys=F.sort_array(F.array_except("_keys", F.lit(list(PAYLOAD_KEYS.values())))),
         bad_key=F.coalesce(*misfits),
     )

@@ -7,6 +7,7 @@ import pytest
 from farelane.jobs import all_jobs
 from farelane.operators import joins
 from farelane.session import temporary_settings
+from farelane.sources.tables import Table
 from farelane.sql_statements import all_statements
 from tests.support import assert_same_rows, query
 
@@ -68,6 +69,12 @@ def test_a_message_is_decoded_and_parsed_once(spark, sample_dir, job):
     assert (plan.count("unbase64("), plan.count("from_json(ArrayType(MapType")) == (1, 1)
 
 
+def test_picking_incomplete_messages_does_not_parse_them_again(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(Table, "replace", lambda _, rows: rows)
+    plan = plan_of(spark, "ingest_essential_fields", odd_dir)
+    assert (plan.count("unbase64("), plan.count("from_json(ArrayType(MapType")) == (1, 1)
+
+
 @pytest.mark.parametrize(
     "job", ["history_load_merge", "ingest_merge_new_rides", "route_distance_outliers"]
 )
