@@ -13,6 +13,7 @@ BYTES_PER_RIDE = 25
 
 TRAINING_CUTS = {
     "model_residuals_by_tier": ["2018-12-14"],
+    "stream_model_replacement": ["2018-12-14", "9999-01-01"],
     "fare_feature_importance": ["2018-12-14"],
     "dashboard_view": ["2018-12-14"],
 }
