@@ -16,6 +16,7 @@ TRAINING_CUTS = {
     "stream_model_replacement": ["2018-12-14", "9999-01-01"],
     "fare_feature_importance": ["2018-12-14"],
     "dashboard_view": ["2018-12-14"],
+    "fare_model_rolling_backtest": ["2018-11-30", "2018-12-07", "2018-12-14"],
 }
 
 
