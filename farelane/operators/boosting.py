@@ -4,12 +4,15 @@ MLlib's GBTRegressor holds several JVM objects per example, and caches new ones
 the executors hold columnar blocks, with a byte per feature and two doubles per example. Each tree
 level is one aggregation over all blocks, whose result has the same size for any number of examples.
 Bins and splits follow MLlib's rules, so the trees are the ones that it would grow.
+
+A pass sums only the smaller side of each large split. The other side is what that leaves of their
+parent, and the next tree's root follows from this tree's leaves.
 """
 
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import islice
 
@@ -30,6 +33,10 @@ BATCHES_PER_BLOCK = 4
 TREES_PER_CACHE = 10
 # The histograms of more tasks than this are added up on the executors first.
 MAX_DIRECT_TASKS = 64
+# Deriving a histogram from others saves nothing for few examples, and loses too many digits if the
+# node holds only a tiny share of the squares that were summed.
+MIN_DERIVED_EXAMPLES = 10_000
+MIN_DERIVED_SHARE = 1e-4
 
 # The examples' bins, a row per feature, with their labels and their predictions so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -38,6 +45,8 @@ Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 Splits = dict[int, tuple[int, int]]
 # A tree's splits, and what it adds to the prediction at each node.
 Step = tuple[Splits, np.ndarray]
+# Per node: the count, sum and sum of squares of its examples' targets, by feature and bin.
+Histograms = dict[int, np.ndarray]
 
 
 def fit_boosted_trees(examples: DataFrame, settings: GBTRegressor) -> GBTRegressionModel:
@@ -56,6 +65,8 @@ def fit_boosted_trees(examples: DataFrame, settings: GBTRegressor) -> GBTRegress
     weights = [1.0] + [settings.getStepSize()] * (settings.getMaxIter() - 1)
     trees: list[Node] = []
     pending: list[Step] = []
+    width = max(map(len, edges)) + 1
+    root, squares = None, 0.0
     try:
         for weight in weights:
             if len(pending) == TREES_PER_CACHE:
@@ -63,10 +74,15 @@ def fit_boosted_trees(examples: DataFrame, settings: GBTRegressor) -> GBTRegress
                 older.unpersist()
                 pending = []
             # The first tree fits the label, and later ones the gradient: twice the residual.
-            splits, nodes = _grow(blocks, pending, 2.0 if trees else 1.0, edges, settings)
+            summed = partial(_summed, blocks, pending, width, 2.0 if trees else 1.0)
+            if root is None or not _is_derivable(_totals(root), squares):
+                root = summed({}, [1])[1]
+                squares = _totals(root)[2]
+            splits, nodes, leaves = _grow(root, summed, squares, edges, settings)
             additions = np.zeros(max(nodes) + 1)
             additions[list(nodes)] = [node.prediction * weight for node in nodes.values()]
             pending = [*pending, (splits, additions)]
+            root = _next_root(leaves, 2.0 * additions) if trees and leaves else None
             trees.append(nodes[1])
     finally:
         blocks.unpersist()
@@ -136,41 +152,81 @@ def _blocks(edges: Sequence[np.ndarray], batches: Iterator[Row]) -> Iterator[Blo
 
 
 def _grow(
-    blocks: RDD,
-    pending: Sequence[Step],
-    factor: float,
+    root: np.ndarray,
+    summed: Callable[[Splits, list[int]], Histograms],
+    squares: float,
     edges: Sequence[np.ndarray],
     settings: GBTRegressor,
-) -> tuple[Splits, dict[int, Node]]:
-    """A tree for `factor` times the residuals that are left after the `pending` steps."""
+) -> tuple[Splits, dict[int, Node], Histograms]:
+    """A tree from its root's histogram, with those of its leaves if the next root can use them."""
     splits: Splits = {}
-    nodes: dict[int, Node] = {}
-    level, width = [1], max(map(len, edges)) + 1
+    nodes = {1: _node(_totals(root))}
+    level, leaves = {1: root}, {}
+    keeps_leaves = _is_derivable(nodes[1].moments, squares)
+
+    def may_split(number: int) -> bool:
+        is_mixed = number == 1 or abs(nodes[number].impurity) >= sys.float_info.epsilon
+        return is_mixed and number.bit_length() <= settings.getMaxDepth()
+
     while level:
-        parts = blocks.map(partial(_advanced, pending)).map(
-            partial(_histograms, dict(splits), level, width, factor)
-        )
-        is_wide = parts.getNumPartitions() > MAX_DIRECT_TASKS
-        histograms = parts.treeReduce(np.add) if is_wide else parts.reduce(np.add)
-        parents, level = level, []
-        for number, histogram in zip(parents, histograms):
-            left = histogram.cumsum(axis=2)
+        direct, derived = [], []
+        for number, histogram in level.items():
+            node, left = nodes[number], histogram.cumsum(axis=2)
             right = left[:, :, -1:] - left
-            node = nodes.setdefault(number, _node(left[:, 0, -1]))
             gains = _gains(node.impurity, left, right, settings.getMinInstancesPerNode())
-            feature, last_bin = divmod(int(gains.argmax()), width)
-            levels_left = settings.getMaxDepth() - number.bit_length()
-            if gains.max() <= 0 or levels_left < 0:
+            if gains.max() <= 0 or not may_split(number):
+                leaves[number] = histogram
                 continue
-            splits[number] = feature, last_bin
+            splits[number] = feature, last_bin = divmod(int(gains.argmax()), gains.shape[1])
             node.feature, node.threshold = feature, float(edges[feature][last_bin])
             node.gain = float(gains.max())
             node.children = tuple(_node(side[:, feature, last_bin]) for side in (left, right))
-            for child_number, child in enumerate(node.children, 2 * number):
-                nodes[child_number] = child
-                if levels_left and abs(child.impurity) >= sys.float_info.epsilon:
-                    level.append(child_number)
-    return splits, nodes
+            children = dict(enumerate(node.children, 2 * number))
+            nodes |= children
+            smaller, larger = sorted(children, key=lambda child: nodes[child].moments[0])
+            if _is_derivable(nodes[larger].moments, squares):
+                direct.append(smaller)
+                derived.append((larger, histogram, smaller))
+            else:
+                direct += [child for child in children if keeps_leaves or may_split(child)]
+        level = summed(dict(splits), direct) if direct else {}
+        for larger, parent, smaller in derived:
+            rest = parent - level[smaller]
+            # Rounding must leave nothing in an empty bin, or it would decide between equal splits.
+            level[larger] = np.where(rest[0] > 0, rest, 0.0)
+    return splits, nodes, leaves if keeps_leaves else {}
+
+
+def _is_derivable(moments: Sequence[float], summed_squares: float) -> bool:
+    count, _, squares = moments
+    return count >= MIN_DERIVED_EXAMPLES and squares > MIN_DERIVED_SHARE * summed_squares
+
+
+def _totals(histogram: np.ndarray) -> np.ndarray:
+    return histogram[:, 0].cumsum(axis=1)[:, -1]
+
+
+def _next_root(leaves: Histograms, drops: np.ndarray) -> np.ndarray:
+    """The histogram of all examples, once the targets in each leaf have fallen by its drop."""
+    parts = []
+    for number, (count, total, squares) in leaves.items():
+        lowered = total - drops[number] * count
+        parts.append([count, lowered, squares - drops[number] * (total + lowered)])
+    return np.sum(parts, axis=0)
+
+
+def _summed(
+    blocks: RDD,
+    pending: Sequence[Step],
+    width: int,
+    factor: float,
+    splits: Splits,
+    numbers: list[int],
+) -> Histograms:
+    """One pass for some nodes. Targets are `factor` times what the `pending` steps leave over."""
+    parts = blocks.map(partial(_histograms, pending, splits, numbers, width, factor))
+    is_wide = parts.getNumPartitions() > MAX_DIRECT_TASKS
+    return dict(zip(numbers, parts.treeReduce(np.add) if is_wide else parts.reduce(np.add)))
 
 
 def _advanced(steps: Sequence[Step], block: Block) -> Block:
@@ -183,28 +239,35 @@ def _advanced(steps: Sequence[Step], block: Block) -> Block:
 def _nodes_reached(bins: np.ndarray, splits: Splits) -> np.ndarray:
     reached = np.ones(bins.shape[1], np.min_scalar_type(2 * max(splits, default=0) + 1))
     for number, (feature, last_bin) in splits.items():
-        reached += (reached == number) * (reached.dtype.type(number) + (bins[feature] > last_bin))
+        is_here, goes_right = reached == number, bins[feature] > last_bin
+        reached += is_here.view(np.uint8) * (goes_right.view(np.uint8) + reached.dtype.type(number))
     return reached
 
 
 def _histograms(
-    splits: Splits, level: list[int], width: int, factor: float, block: Block
+    pending: Sequence[Step],
+    splits: Splits,
+    numbers: list[int],
+    width: int,
+    factor: float,
+    block: Block,
 ) -> np.ndarray:
-    """Per node of the `level`: the targets' count, sum and sum of squares, by feature and bin."""
-    bins, labels, predictions = block
+    """A block's histograms for some nodes. The examples of other nodes are set aside first."""
+    reached = _nodes_reached(block[0], splits)
+    rows = np.flatnonzero(np.any([reached == number for number in numbers], axis=0))
+    bins, labels, predictions = _advanced(pending, tuple(part.take(rows, -1) for part in block))
     targets = factor * (labels - predictions)
     moments = (None, targets, targets * targets)
-    # Examples that have ended in a leaf share one spare slot.
-    slots = np.full(2 * max(splits, default=0) + 2, len(level))
-    slots[level] = range(len(level))
-    offsets = (slots * width).take(_nodes_reached(bins, splits))
-    sums = np.empty((len(level) + 1, len(moments), len(bins), width))
+    slots = np.zeros(max(numbers) + 1, int)
+    slots[numbers] = range(len(numbers))
+    offsets = (slots * width).take(reached.take(rows))
+    sums = np.empty((len(numbers), len(moments), len(bins), width))
     for feature, row in enumerate(bins):
         cells = offsets + row
         for moment, terms in enumerate(moments):
             counted = np.bincount(cells, terms, len(sums) * width)
             sums[:, moment, feature] = counted.reshape(-1, width)
-    return sums[:-1]
+    return sums
 
 
 def _gains(impurity: float, left: np.ndarray, right: np.ndarray, min_count: int) -> np.ndarray:

@@ -44,3 +44,33 @@ def test_a_label_that_is_no_finite_number_is_refused(spark, label):
     examples = spark.createDataFrame([(1.0, 2.0), (2.0, label)], "length double, label double")
     with pytest.raises(Exception, match="must be finite"):
         boosting.fit_boosted_trees(examples, GBTRegressor(maxIter=1))
+
+
+def predictions_of(model, examples):
+    vectors = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    return model.transform(vectors).select("prediction").toPandas()
+
+
+@pytest.mark.parametrize(
+    ("label", "share_summed"), [("label", 0.45), ("if(kind = 3, label + 1e5, label)", 0.6)]
+)
+def test_large_nodes_are_derived_without_changing_the_trees(
+    spark, monkeypatch, label, share_summed
+):
+    counts, sum_up = [], boosting._summed
+
+    def sum_and_count(*arguments):
+        histograms = sum_up(*arguments)
+        counts[-1] += sum(histogram[0, 0].sum() for histogram in histograms.values())
+        return histograms
+
+    monkeypatch.setattr(boosting, "_summed", sum_and_count)
+    settings = GBTRegressor(maxIter=12, stepSize=0.3, maxDepth=2, minInstancesPerNode=5, seed=42)
+    examples, models = examples_of(spark, 60_000, 2).withColumn("label", F.expr(label)), []
+    for least in (boosting.MIN_DERIVED_EXAMPLES, float("inf")):
+        monkeypatch.setattr(boosting, "MIN_DERIVED_EXAMPLES", least)
+        counts.append(0)
+        models.append(boosting.fit_boosted_trees(examples, settings))
+    assert counts[0] < share_summed * counts[1]
+    found, wanted = (predictions_of(model, examples) for model in models)
+    np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9)
