@@ -11,6 +11,7 @@ parent, and the next tree's root follows from this tree's leaves.
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark import RDD, StorageLevel, cloudpickle
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from farelane.operators.tree_models import Node, as_boosted_model
 
@@ -29,6 +31,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 MIN_EDGE_SAMPLE = 10_000
 BATCHES_PER_BLOCK = 4
+MAX_CACHED_EXAMPLES_PER_TASK = 5_000_000
 # Tasks apply the latest trees on the fly, so the blocks are cached anew only now and then.
 TREES_PER_CACHE = 10
 # The histograms of more tasks than this are added up on the executors first.
@@ -38,6 +41,8 @@ MAX_DIRECT_TASKS = 64
 MIN_DERIVED_EXAMPLES = 10_000
 MIN_DERIVED_SHARE = 1e-4
 
+BINNED_BATCHES = "number int, bins binary, labels binary"
+
 # The examples' bins, a row per feature, with their labels and their predictions so far.
 Block = tuple[np.ndarray, np.ndarray, np.ndarray]
 # Per node, parents first: its feature and the last bin that goes left. The root is node 1, and the
@@ -56,9 +61,10 @@ def fit_boosted_trees(examples: DataFrame, settings: GBTRegressor) -> GBTRegress
     the model takes its column names from them.
     """
     try:
-        edges = _bin_edges(examples.persist(), settings)
-        binned = examples.mapInArrow(partial(_binned, edges), "bins binary, labels binary")
-        blocks = _stored(binned.rdd.mapPartitions(partial(_blocks, edges)))
+        count = examples.persist().count()
+        edges = _bin_edges(examples, count, settings)
+        binned = examples.mapInArrow(partial(_binned, edges), BINNED_BATCHES)
+        blocks = _stored(_in_few_tasks(binned, count).rdd.mapPartitions(partial(_blocks, edges)))
     finally:
         examples.unpersist()
 
@@ -94,9 +100,23 @@ def _stored(blocks: RDD) -> RDD:
     return blocks
 
 
-def _bin_edges(examples: DataFrame, settings: GBTRegressor) -> list[np.ndarray]:
+def _in_few_tasks(batches: DataFrame, examples: int) -> DataFrame:
+    """The binned batches, in a fixed order, in no more tasks per core than their size calls for.
+
+    Starting a task costs about as much as summing a million examples, and every pass pays it anew.
+    """
+    cores = batches.sparkSession.sparkContext.defaultParallelism
+    tasks = cores * math.ceil(examples / (cores * MAX_CACHED_EXAMPLES_PER_TASK))
+    if batches.rdd.getNumPartitions() <= tasks:
+        return batches
+    traced = batches.withColumn("origin", F.spark_partition_id())
+    dealt = traced.repartitionById(tasks, (F.col("origin") + F.col("number")) % tasks)
+    return dealt.sortWithinPartitions("origin", "number")
+
+
+def _bin_edges(examples: DataFrame, count: int, settings: GBTRegressor) -> list[np.ndarray]:
     """Each feature's possible thresholds, placed on the bounded sample that MLlib would draw."""
-    spark, count = examples.sparkSession, examples.count()
+    spark = examples.sparkSession
     bins = min(settings.getMaxBins(), count)
     share = min(1.0, max(bins**2, MIN_EDGE_SAMPLE) / count)
     if share < 1:
@@ -135,13 +155,14 @@ def _bin_type(edges: Sequence[np.ndarray]) -> np.dtype:
 def _binned(
     edges: Sequence[np.ndarray], batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """A row per batch, with the bytes of its bins and of its labels."""
-    for batch in batches:
+    """A row per batch, with its number in the task and the bytes of its bins and of its labels."""
+    for number, batch in enumerate(batches):
         numbers = np.array([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         if not np.isfinite(numbers).all():
             raise ValueError("Features and labels must be finite numbers.")
         bins = np.array(list(map(np.searchsorted, edges, numbers)), _bin_type(edges))
-        yield pa.record_batch({"bins": [bins.tobytes()], "labels": [numbers[-1].tobytes()]})
+        contents = {"bins": [bins.tobytes()], "labels": [numbers[-1].tobytes()]}
+        yield pa.record_batch({"number": pa.array([number], pa.int32())} | contents)
 
 
 def _blocks(edges: Sequence[np.ndarray], batches: Iterator[Row]) -> Iterator[Block]:

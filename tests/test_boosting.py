@@ -74,3 +74,31 @@ def test_large_nodes_are_derived_without_changing_the_trees(
     assert counts[0] < share_summed * counts[1]
     found, wanted = (predictions_of(model, examples) for model in models)
     np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9)
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """The blocks that each pass reads, with how they are stored at that time."""
+    seen, sum_up = [], boosting._summed
+
+    def note_and_sum(blocks, *arguments):
+        seen.append((blocks, blocks.getStorageLevel()))
+        return sum_up(blocks, *arguments)
+
+    monkeypatch.setattr(boosting, "_summed", note_and_sum)
+    return seen
+
+
+@pytest.mark.parametrize("tasks_per_core", [1, 2])
+def test_passes_take_no_more_tasks_than_the_examples_need(
+    spark, monkeypatch, passes, tasks_per_core
+):
+    monkeypatch.setattr(boosting, "MAX_CACHED_EXAMPLES_PER_TASK", 3000 // tasks_per_core)
+    cores = spark.sparkContext.defaultParallelism
+    settings = GBTRegressor(maxIter=3, stepSize=0.3, maxDepth=2, minInstancesPerNode=5, seed=42)
+    examples = examples_of(spark, 3000 * cores, 2 * cores + 1)
+    model = boosting.fit_boosted_trees(examples, settings)
+    assert {blocks.getNumPartitions() for blocks, _ in passes} == {tasks_per_core * cores}
+    vectors = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
+    found, wanted = (predictions_of(trees, examples) for trees in (model, settings.fit(vectors)))
+    np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9)
