@@ -96,7 +96,8 @@ def fit_boosted_trees(examples: DataFrame, settings: GBTRegressor) -> GBTRegress
 
 
 def _stored(blocks: RDD) -> RDD:
-    blocks.persist(StorageLevel.MEMORY_AND_DISK).count()
+    """Cached as they are. Spark would compress a serialized cache, and unpack it in every pass."""
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER).count()
     return blocks
 
 

@@ -102,3 +102,9 @@ def test_passes_take_no_more_tasks_than_the_examples_need(
     vectors = examples.select(array_to_vector(F.array(*FEATURES)).alias("features"), "label")
     found, wanted = (predictions_of(trees, examples) for trees in (model, settings.fit(vectors)))
     np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-9)
+
+
+def test_passes_read_blocks_that_need_no_unpacking_and_can_spill(spark, monkeypatch, passes):
+    monkeypatch.setattr(boosting, "TREES_PER_CACHE", 1)
+    boosting.fit_boosted_trees(examples_of(spark, 90, 1), GBTRegressor(maxIter=2, maxDepth=1))
+    assert [(level.deserialized, level.useDisk) for _, level in passes] == [(True, True)] * 2
