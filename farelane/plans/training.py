@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -110,18 +110,27 @@ def fare_model_rolling_backtest(
     models = published(workspace, zones=True)
     rows = models.training_rows(workspace.read("ride_history"), max(cuts) + TEST_PERIOD)
     rides = materialize(rows, "backtest")
-    zones, locations = models.zone_model(), models.zoned_locations()
-    results = map_concurrently(spark, lambda cut: _backtest(rides, locations, zones, cut), cuts)
-    return reduce(DataFrame.unionByName, results)
+    totals = materialize(_daily_class_totals(rides), "class_totals")
+    backtest = partial(_backtest, rides, totals, models.zoned_locations(), models.zone_model())
+    return reduce(DataFrame.unionByName, map_concurrently(spark, backtest, cuts))
 
 
-def _backtest(rides: DataFrame, locations: DataFrame, zones: ZoneModel, cut: date) -> DataFrame:
-    training = rides.where(is_before(cut))
+def _daily_class_totals(rides: DataFrame) -> DataFrame:
+    """All that the baselines need, so that one pass over the rides serves every cut."""
+    days = rides.groupBy(F.date_trunc("day", "event_time").alias("event_time"), "name")
+    return days.agg(ride_count(), F.sum("price").alias("paid"))
+
+
+def _backtest(
+    rides: DataFrame, totals: DataFrame, locations: DataFrame, zones: ZoneModel, cut: date
+) -> DataFrame:
+    training, earlier = rides.where(is_before(cut)), totals.where(is_before(cut))
     test = rides.where(~is_before(cut) & is_before(cut + TEST_PERIOD))
-    train_rows, mean_price = training.agg(F.count("*"), F.avg("price")).first()
+    mean = F.sum("paid") / F.sum("rides")
+    train_rows, mean_price = earlier.agg(F.zeroifnull(F.sum("rides")), mean).first()
     baseline = prediction = F.lit(None).cast("double")
     if train_rows:
-        class_means = training.groupBy("name").agg(F.avg("price").alias("class_mean"))
+        class_means = earlier.groupBy("name").agg(mean.alias("class_mean"))
         test = lookup_join(test, materialize(class_means, "class_means"), "name", "left")
         model = FareModel.fit(training, zones, cut)
         test = model.predict(at_listed_places(test, locations, "lat", "lon"))

@@ -234,6 +234,30 @@ def test_each_weekly_model_beats_the_class_means(spark, sample_dir):
         assert row["mae"] <= 0.75 * baseline["mae"]
 
 
+def test_one_pass_over_the_rides_gives_the_baselines_of_all_cuts(
+    spark, odd_dir, tmp_path, monkeypatch, few_trees
+):
+    passes, store = [], training.materialize
+
+    def store_and_note(rows, purpose):
+        passes.append(any("/backtest-" in file for file in rows.inputFiles()))
+        return store(rows, purpose)
+
+    rides = [(1, "A", 10.0), (1, "A", 10.0), (2, "A", 16.0), (2, None, 4.0), (7, "A", 20.0)]
+    rides += [(8, "B", 30.0), (14, "A", 15.0), (15, None, 18.0)]
+    history = [
+        {"event_time": CUT.replace(day=day), "source": "Quay", "name": name, "price": price}
+        for day, name, price in rides
+    ]
+    write_table(tmp_path, "ride_history", history)
+    copy_tables(odd_dir, tmp_path, "locations")
+    monkeypatch.setattr(training, "materialize", store_and_note)
+    rows = rows_of(training.fare_model_rolling_backtest(spark, str(tmp_path)))
+    figures = [(row["train_rows"], row["test_rows"], row["baseline_mae"]) for row in rows]
+    assert figures == [(0, 4, None), (4, 2, 14.0), (6, 2, 2.0)]
+    assert sum(passes) == 1
+
+
 def test_a_rebuild_that_stopped_publishes_nothing_and_can_be_repeated(
     spark, sample_dir, warehouse, monkeypatch
 ):
