Shuffle the rides once in slicer_summary

Symptom: slicer_summary shuffled about twice as many bytes as its input tables hold.
Evidence: On 0.074 GB, grouping by cell and ride id wrote 72 MB and removed almost no rows; the window over ride ids then wrote another 72 MB.
Fix: Group within the window's own shuffle and sort. One extra scan of the id column finds much repeated ids, which are still combined first so that they can't fill one task.
Effect: at 1 GB of input CPU 244 -> 283 s, shuffle 1.48 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.96 GB, longest task 7 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 767 -> 754 s, shuffle 8.89 -> 4.56 GB, spill 0.00 -> 0.00 GB, read 2.26 -> 5.78 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 237 -> 272 s, shuffle 1.48 -> 0.85 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.96 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -18,6 +18,19 @@ def ride_count() -> Column:
     return F.count("*").alias("rides")
 
 
+def ride_totals() -> list[Column]:
+    """The aggregates `rides`, `surge_count` and `surge_sum`, which add up over groups."""
+    surge = F.col("surge_multiplier")
+    return [ride_count(), F.count(surge).alias("surge_count"), F.sum(surge).alias("surge_sum")]
+
+
+def one_ride_totals() -> list[Column]:
+    """The `ride_totals` of a single ride."""
+    surge = F.col("surge_multiplier")
+    surge_count = surge.isNotNull().cast("int").alias("surge_count")
+    return [F.lit(1).alias("rides"), surge_count, surge.alias("surge_sum")]
+
+
 def revenue() -> Column:
     """The sum of the rule prices, exact to the cent; null if no ride has one."""
     return F.sum("fare_cents") / 100

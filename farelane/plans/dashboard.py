@@ -8,13 +8,21 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
-from farelane.functions.measures import average_surge, revenue, ride_count, ride_date
+from farelane.functions.measures import (
+    average_surge,
+    one_ride_totals,
+    revenue,
+    ride_count,
+    ride_date,
+    ride_totals,
+)
 from farelane.functions.quality import dq_status
 from farelane.functions.times import is_rush_hour, midnight, rush_window
 from farelane.models.price_rules import with_rule_price
 from farelane.models.published import published
 from farelane.operators.enrich import at_listed_places, with_service_tier
 from farelane.operators.reuse import cached
+from farelane.operators.shuffles import combine_where, count_keys, merge_for_window
 from farelane.schemas import NUMBER, TEXT, WHOLE, schema_of
 from farelane.serving import EVERYTHING, Slicers, priced_rides
 from farelane.sources.tables import by_day
@@ -93,18 +101,21 @@ def slicer_summary(
 
     A plain cube would shuffle every ride id eight times to count distinct ones. But an id that
     occurs under one date, tier and source only can simply be added up, so only the few ids that
-    occur under several take part in the distinct count.
+    occur under several take part in the distinct count. One shuffle by id tells them apart.
     """
     workspace = Workspace(spark, data_dir, warehouse_dir)
     cell = ("ride_date", "service_tier", "source")
     sums = ("rides", "fare_cents", "surge_sum", "surge_count")
     rides = with_service_tier(priced_rides(workspace, EVERYTHING), workspace.read("car_classes"))
-    per_id = rides.groupBy(ride_date(), "service_tier", "source", "ride_id").agg(
-        ride_count(),
-        F.sum("fare_cents").alias("fare_cents"),
-        F.sum("surge_multiplier").alias("surge_sum"),
-        F.count("surge_multiplier").alias("surge_count"),
+    is_frequent, tasks = count_keys(workspace.read("live_rides"), ["ride_id"])
+    parts = combine_where(
+        rides.select("*", ride_date()),
+        is_frequent,
+        key=[*cell, "ride_id"],
+        aggregates=[*ride_totals(), F.sum("fare_cents").alias("fare_cents")],
+        alone=[*one_ride_totals(), "fare_cents"],
     )
+    per_id = merge_for_window(parts, ["ride_id"], cell, {name: F.sum(name) for name in sums}, tasks)
     cells_of_id = F.count("ride_id").over(Window.partitionBy("ride_id"))
     per_cell = (
         per_id.withColumn("cells", cells_of_id)

@@ -75,6 +75,13 @@ def test_picking_incomplete_messages_does_not_parse_them_again(spark, odd_dir, m
     assert (plan.count("unbase64("), plan.count("from_json(ArrayType(MapType")) == (1, 1)
 
 
+def test_the_slicer_summary_shuffles_and_sorts_ride_ids_once(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(Table, "replace", lambda _, rows: rows)
+    plan = plan_of(spark, "slicer_summary", sample_dir)
+    assert len(re.findall(r"Exchange hashpartitioning\(.*\bride_id#", plan)) == 1
+    assert plan.count("Sort [") == 1
+
+
 @pytest.mark.parametrize(
     "job", ["history_load_merge", "ingest_merge_new_rides", "route_distance_outliers"]
 )

@@ -94,6 +94,24 @@ def test_an_id_under_several_slicer_settings_is_active_once_in_their_total(run):
     )
 
 
+@pytest.mark.parametrize("copies", [1, 2, 50])
+def test_copies_and_missing_ids_add_rides_but_no_active_ones(run, copies):
+    rides = [
+        ride(ride_id="once"),
+        *[ride(ride_id="twice", surge_multiplier=surge) for surge in (2.0, None)],
+        *[ride(ride_id="", source=place) for place in ("Orvane Terminal", "Quay")],
+        *[ride(ride_id=None, source=place) for place in ("Orvane Terminal", "Quay")],
+        *[ride(ride_id="unseen", **{name: None}) for name in ("source", "event_time")],
+    ]
+    summary = run("slicer_summary", rides * copies)
+    assert_rows(
+        summary.where("ride_date IS NULL AND service_tier IS NULL"),
+        (None, None, None, 7 * copies, 3, 46.0 * copies, 7 / 6),
+        (None, None, "Orvane Terminal", 5 * copies, 3, 32.0 * copies, 1.25),
+        (None, None, "Quay", 2 * copies, 1, 14.0 * copies, 1.0),
+    )
+
+
 def test_current_weather_and_trigger_may_come_from_different_rides(run):
     rides = [
         ride(event_time=at(hours=14), precip_intensity=-1.0, alert_trigger=""),
