Shuffle the rides once in weather_spells

Symptom: weather_spells shuffled one and a half times as many bytes as its input table holds.
Evidence: On 0.044 GB, grouping rides into readings wrote 25 MB and removed almost no rows; dealing the readings into time slices then wrote another 34 MB.
Fix: Form the readings within the shuffle and sort of the time slices, for weather_starts too. One extra scan of place and time finds slices crowded with equal times, which are still combined first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 225 -> 224 s, shuffle 0.61 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.16 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 529 -> 518 s, shuffle 3.05 -> 1.28 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 1.53 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 336 -> 268 MB; with hot keys, at 1 GB of input CPU 224 -> 234 s, shuffle 0.61 -> 0.22 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.16 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 203 -> 168 MB.

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.operators.reuse import scanned_once
+from farelane.operators.shuffles import KeyCounts, count_keys, merge_for_window
 
 SLICE_SECONDS = 600
 MINUTES_PER_DAY = 1440
@@ -23,6 +24,13 @@ def _slice_of(time: str, seconds: int) -> Column:
     return F.floor(F.unix_seconds(time) / seconds)
 
 
+def count_readings(
+    table: DataFrame, key: str, time: str, slice_seconds: int = SLICE_SECONDS
+) -> KeyCounts:
+    """`count_keys` for `runs`: the slices in which many readings share a time, and its `tasks`."""
+    return count_keys(table, [key, _slice_of(time, slice_seconds)], [time])
+
+
 def runs(
     readings: DataFrame,
     key: str,
@@ -30,16 +38,22 @@ def runs(
     state: str,
     totals: Sequence[str] = (),
     slice_seconds: int = SLICE_SECONDS,
+    tasks: int | None = None,
 ) -> DataFrame:
-    """The longest runs of unchanged `state` in each key's readings, which must differ in `time`.
+    """The longest runs of unchanged `state` in each key's readings.
+
+    Readings that share a `time` count as one, with their greatest state. They meet in one task, so
+    combine them first where there may be many; see `count_readings`.
 
     Returns `key`, `state`, `first_time`, `last_time`, the sum of each of `totals`, the
     `previous_state` and the `next_time` at which the following run starts.
     """
-    as_runs = readings.select(
+    sliced = readings.withColumn("_slice", _slice_of(time, slice_seconds))
+    per_time = {state: F.max(state)} | {name: F.sum(name) for name in totals}
+    as_runs = merge_for_window(sliced, [key, "_slice"], [time], per_time, tasks).select(
         key,
         state,
-        _slice_of(time, slice_seconds).alias("_slice"),
+        "_slice",
         F.col(time).alias("first_time"),
         F.col(time).alias("last_time"),
         F.lit(None).cast(readings.schema[state].dataType).alias("previous_state"),

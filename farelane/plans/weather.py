@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farelane.functions.measures import ride_count
+from farelane.functions.measures import one_ride_totals, ride_totals
 from farelane.functions.weather import CLEAR, start_tag, weather_name, weather_severity
-from farelane.operators.timelines import runs
+from farelane.operators.shuffles import combine_where
+from farelane.operators.timelines import count_readings, runs
 from farelane.serving import EVERYTHING, listed_rides
 from farelane.workspace import Workspace
 
 
 def _spells(workspace: Workspace) -> DataFrame:
     """Rides that share a place and a time form one reading, with their severest weather."""
-    readings = (
+    rides = (
         listed_rides(workspace, EVERYTHING)
         .withColumn("severity", weather_severity())
         .dropna(subset="severity")
-        .groupBy("source", "event_time")
-        .agg(
-            F.max("severity").alias("severity"),
-            ride_count(),
-            F.sum("surge_multiplier").alias("surge_sum"),
-            F.count("surge_multiplier").alias("surge_count"),
-        )
     )
-    return runs(readings, "source", "event_time", "severity", ["rides", "surge_sum", "surge_count"])
+    is_frequent, tasks = count_readings(workspace.read("live_rides"), "source", "event_time")
+    readings = combine_where(
+        rides,
+        is_frequent,
+        key=["source", "event_time"],
+        aggregates=[F.max("severity").alias("severity"), *ride_totals()],
+        alone=["severity", *one_ride_totals()],
+    )
+    totals = ["rides", "surge_sum", "surge_count"]
+    return runs(readings, "source", "event_time", "severity", totals, tasks=tasks)
 
 
 def weather_spells(spark: SparkSession, data_dir: str) -> DataFrame:

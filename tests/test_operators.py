@@ -15,7 +15,7 @@ from farelane.operators.medians import exact_medians
 from farelane.operators.metrics import cluster_quality, regression_metrics
 from farelane.operators.reuse import materialize
 from farelane.operators.sampling import sample_per_group
-from farelane.operators.timelines import gaps, runs, with_least_after
+from farelane.operators.timelines import count_readings, gaps, runs, with_least_after
 from tests.support import assert_same_rows, at, rows_of
 
 
@@ -105,6 +105,17 @@ def test_runs_do_not_depend_on_the_slice_length(spark, slice_seconds):
     assert_same_rows(runs(frame, "key", "time", "state", ["rides"], slice_seconds), expected)
 
 
+def test_a_slice_crowded_with_equal_times_is_singled_out(spark):
+    in_burst = F.col("id") % 5 == 0
+    second = F.when(in_burst, F.col("id") % 599).otherwise(F.col("id") * 60)
+    readings = spark.range(50_000).withColumns(
+        {"key": F.lit("busy"), "time": F.timestamp_seconds(second)}
+    )
+    frequent = readings.where(count_readings(readings, "key", "time").is_frequent)
+    assert frequent.where(in_burst).count() == 10_000
+    assert frequent.where(~in_burst).count() < 4000
+
+
 @pytest.mark.parametrize("slice_seconds", [1, 30, 100_000])
 def test_the_least_later_value_is_found_across_slices(spark, slice_seconds):
     pick = random.Random(7)

@@ -82,6 +82,12 @@ def test_the_slicer_summary_shuffles_and_sorts_ride_ids_once(spark, sample_dir,
     assert plan.count("Sort [") == 1
 
 
+@pytest.mark.parametrize("job", ["weather_spells", "weather_starts"])
+def test_weather_is_shuffled_once_into_slices_and_once_to_connect_them(spark, sample_dir, job):
+    plan = plan_of(spark, job, sample_dir)
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Sort [")) == (2, 2)
+
+
 @pytest.mark.parametrize(
     "job", ["history_load_merge", "ingest_merge_new_rides", "route_distance_outliers"]
 )

@@ -112,6 +112,26 @@ def test_copies_and_missing_ids_add_rides_but_no_active_ones(run, copies):
     )
 
 
+@pytest.mark.parametrize("copies", [1, 2, 50])
+def test_all_rides_of_an_instant_belong_to_the_spell_of_its_severest_weather(run, copies):
+    start, rain, end = at(minutes=1), at(minutes=11), at(hours=3)
+    just_after = at(minutes=11, microseconds=1)
+    rides = [
+        ride(event_time=start, surge_multiplier=None),
+        ride(event_time=rain, ride_id=None),
+        ride(event_time=rain, precip_intensity=0.1, surge_multiplier=2.0),
+        ride(event_time=rain, surge_multiplier=None),
+        *[ride(event_time=time) for time in (just_after, end)],
+        *[ride(**{name: None}) for name in ("source", "event_time", "precip_intensity")],
+    ]
+    assert_rows(
+        run("weather_spells", rides * copies).drop("source"),
+        (start, start, rain, "CLEAR", copies, None),
+        (rain, rain, just_after, "RAINING", 3 * copies, 1.5),
+        (just_after, end, None, "CLEAR", 2 * copies, 1.0),
+    )
+
+
 def test_current_weather_and_trigger_may_come_from_different_rides(run):
     rides = [
         ride(event_time=at(hours=14), precip_intensity=-1.0, alert_trigger=""),
